@@ -220,10 +220,12 @@ def _fit_times(train: DataFrame, model: AdditiveModel) -> dict[str, Table]:
         f"struct('{name}' AS effect, {EFFECT_KEYS[name]} AS key_value, {name} AS value)"
         for name in TIME_EFFECTS
     )
+    # All cells of a key agree on its values; unlike first(), min() needs no sort to pick them.
+    values = array_of(f"min(value[{i}])" for i in range(len(model.variants)))
     effects = checkpointed(
         cells.select("n", F.inline(entries))
         .groupBy("effect", "key_value")
-        .agg(F.sum("n").alias("n"), F.first("value").alias("value")),
+        .agg(F.sum("n").alias("n"), values.alias("value")),
         **{name: F.expr(f"count_if(effect = '{name}')") for name in TIME_EFFECTS},
     )
     return {

@@ -21,6 +21,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,15 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import array_of, dot
 from halfstar.models.least_squares import (
-    Entries,
+    Problems,
     normal_sums,
     normal_sums_sql,
-    solve_entries,
+    solve_problems,
     solve_sums,
     sums_width,
 )
 from halfstar.operators.blocks import (
-    Block,
+    Columns,
     map_blocks,
     pack_by_user,
     run_lengths,
@@ -178,7 +179,8 @@ def fit_many(
     pairs = ratings.groupBy("user_id", "movie_id")
     widest = max(sums_width(settings.rank) for settings in candidates)
     if movies.rows and fits_broadcast(spark, movies.rows * widest * WORD_BYTES):
-        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"])
+        ids = np.sort(movies.frame.select("movie_id").toArrow()["movie_id"].to_numpy())
+        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"], partial(_lay_out, movie_ids=ids))
         alternate = partial(_alternate_in_blocks, packed)
     else:
         alternate = partial(_alternate_by_joins, staged(pairs.agg(*sums, squares)).frame)
@@ -213,38 +215,42 @@ def _starting_vectors(movies: Table, settings: Settings, start: FactorModel | No
     return checkpointed(counted.withColumn("factors", factors))
 
 
-@dataclass(frozen=True)
-class _MovieSide:
-    """What a pass sends to every task: the sorted movie ids and their current vectors."""
+class _Block(NamedTuple):
+    """A block's users with their numbers of ratings, and its entries arranged for both sides."""
+
+    user_ids: np.ndarray
+    n: np.ndarray
+    by_user: Problems
+    by_movie: Problems
+
+
+class _MovieSide(NamedTuple):
+    """What a pass sends to every task: the movie vectors in the order of their ids."""
 
-    ids: np.ndarray
     vectors: np.ndarray
     penalty: float
 
 
-def _solve_users(block: Block, movies: _MovieSide) -> tuple[Entries, np.ndarray]:
-    partner = np.searchsorted(movies.ids, block["movie_id"])
-    entries = Entries(run_lengths(block["user_id"]), partner, block["n"], block["total"])
-    return entries, solve_entries(entries, movies.vectors, movies.penalty)
+def _lay_out(entries: Columns, movie_ids: np.ndarray) -> _Block:
+    count, total, sizes = entries["n"], entries["total"], run_lengths(entries["user_id"])
+    starts, user = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    movie = np.searchsorted(movie_ids, entries["movie_id"])
+    order, raters = np.argsort(movie, kind="stable"), np.bincount(movie, minlength=len(movie_ids))
+    return _Block(
+        entries["user_id"][starts],
+        np.add.reduceat(count, starts),
+        by_user=Problems(sizes, movie, count, total),
+        by_movie=Problems(raters, user[order], count[order], total[order]),
+    )
 
 
-def _movie_sums(block: Block, movies: _MovieSide) -> np.ndarray:
-    by_user, users = _solve_users(block, movies)
-    user = np.repeat(np.arange(len(users)), by_user.sizes)
-    order = np.argsort(by_user.partner)
-    sizes = np.bincount(by_user.partner, minlength=len(movies.ids))
-    by_movie = Entries(sizes, user[order], by_user.count[order], by_user.total[order])
-    return normal_sums(by_movie, users)
+def _movie_sums(block: _Block, movies: _MovieSide) -> np.ndarray:
+    return normal_sums(block.by_movie, solve_problems(block.by_user, *movies))
 
 
-def _user_rows(block: Block, movies: _MovieSide) -> dict[str, np.ndarray | pa.Array]:
-    entries, users = _solve_users(block, movies)
-    starts = entries.sizes.cumsum() - entries.sizes
-    return {
-        "user_id": block["user_id"][starts],
-        "n": np.add.reduceat(block["n"], starts),
-        "factors": to_lists(users),
-    }
+def _user_rows(block: _Block, movies: _MovieSide) -> dict[str, np.ndarray | pa.Array]:
+    vectors = to_lists(solve_problems(block.by_user, *movies))
+    return {"user_id": block.user_ids, "n": block.n, "factors": vectors}
 
 
 def _alternate_in_blocks(
@@ -252,12 +258,12 @@ def _alternate_in_blocks(
 ) -> tuple[Table, Table, list[tuple[float, float]]]:
     spark, rank = packed.frame.sparkSession, settings.rank
     table = movies.frame.toArrow().sort_by("movie_id")
-    ids, vectors = table["movie_id"].to_numpy(), to_matrix(table["factors"], rank)
+    vectors = to_matrix(table["factors"], rank)
     solve = partial(solve_sums, rank=rank, penalty=settings.penalty)
     passes = []
     for _ in range(settings.passes):
-        side = _MovieSide(ids, np.ascontiguousarray(vectors), settings.penalty)
-        solved = sum_over_blocks(packed, side, _movie_sums, len(ids), solve)
+        side = _MovieSide(vectors, settings.penalty)
+        solved = sum_over_blocks(packed, side, _movie_sums, len(vectors), solve)
         vectors = solved[:, :rank]
         passes.append(tuple(solved[:, rank:].sum(axis=0).tolist()))
 

@@ -1,17 +1,20 @@
 """The additive model at the joint minimum of its penalised squared error.
 
 One pass over the effects only approximates that minimum, and repeating the pass approaches it
-slowly, because users and rating years can largely stand in for each other. So the user effects are
-eliminated: for given movie and time effects they have a closed form, which every task works out for
-its own block of users. What remains is a linear system with one unknown per movie and calendar
-key. Conjugate gradients solve it in about a dozen passes, none of which shuffles a rating.
+slowly, because movies, years and ages can largely stand in for each other. So the user effects are
+eliminated: given the *shared* effects of movies and time they have a closed form, which every task
+works out for its own blocks of users. What remains is a linear system with one unknown per movie
+and calendar key. Conjugate gradients solve it in a few passes, none of which shuffles a rating.
 
 If even those unknowns exceed the broadcast limit, the effects are refitted in turn by joins.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,16 @@ from pyspark.sql import functions as F
 
 from halfstar.models import additive
 from halfstar.models.additive import DEFAULT_PENALTY, EFFECT_KEYS, AdditiveModel, Variant
-from halfstar.operators.blocks import Block, map_blocks, pack_by_user, run_lengths, sum_over_blocks
+from halfstar.operators.blocks import (
+    Columns,
+    map_blocks,
+    pack_by_user,
+    run_lengths,
+    sum_over_blocks,
+)
 from halfstar.operators.lookup import fits_broadcast
-from halfstar.session import concurrently, map_concurrently
-from halfstar.sources.scratch import checkpointed
+from halfstar.session import map_concurrently
+from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed
 
 TOLERANCE = 0.005
 MAX_STEPS = 1_000
@@ -33,6 +42,8 @@ _SHARED_EFFECTS = {name: key for name, key in EFFECT_KEYS.items() if name != "b_
 # Stands in for a null time key in the blocks' arrays. No month, year or age comes near it.
 _NULL_KEY = -(2**31)
 
+_Operator = Callable[[np.ndarray], np.ndarray]
+
 
 def fit(
     train: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: float = TOLERANCE
@@ -48,106 +59,143 @@ def fit(
     if not start.n:
         return start
     shared_size = sum(start.effects[name].size for name in _SHARED_EFFECTS)
-    descend = _conjugate_gradients if fits_broadcast(train.sparkSession, shared_size) else _backfit
+    descend = _solve_in_blocks if fits_broadcast(train.sparkSession, shared_size) else _backfit
     return descend(train, start, tolerance)
 
 
-@dataclass(frozen=True)
-class _Guess:
-    """Values for the shared effects, one effect after the other in the order of their ``keys``.
+class _Block(NamedTuple):
+    """Cells of ratings, sorted by user. ``places`` locates each cell's five shared effects."""
+
+    user_ids: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
 
-    Without ``mu`` the ratings count as zero, which leaves the linear part of the residuals.
-    """
 
-    keys: dict[str, np.ndarray]
+class _Guess(NamedTuple):
+    """All shared effects in one array. Without ``mu`` the ratings count as lying at the mean."""
+
     values: np.ndarray
     penalty: float
     mu: float | None
 
 
-def _filled(key: str) -> Column:
-    return F.coalesce(key, F.lit(_NULL_KEY)).alias(key)
+def _lay_out(cells: Columns, keys: dict[str, np.ndarray]) -> _Block:
+    offsets = np.cumsum([0, *map(len, keys.values())])
+    places = [offset + np.searchsorted(keys[key], cells[key]) for offset, key in zip(offsets, keys)]
+    sizes = run_lengths(cells["user_id"])
+    user_ids = cells["user_id"][sizes.cumsum() - 1]
+    return _Block(user_ids, sizes, np.array(places, np.int32), cells["n"], cells["total"])
 
 
-def _solve_users(block: Block, guess: _Guess) -> tuple[list[np.ndarray], np.ndarray, Block]:
-    """Each row's places among the shared values, its residual, and the users' best effects."""
-    places, offset = [], 0
-    for key, known in guess.keys.items():
-        places.append(offset + np.searchsorted(known, block[key]))
-        offset += len(known)
-    residual = -block["n"] * sum(guess.values[place] for place in places)
+def _solve_users(block: _Block, guess: _Guess) -> tuple[Columns, np.ndarray]:
+    """The users with their best effects, and the residual that is then left in each cell."""
+    residual = -block.n * guess.values[block.places].sum(axis=0)
     if guess.mu is not None:
-        residual += block["total"] - block["n"] * guess.mu
-
-    sizes = run_lengths(block["user_id"])
-    starts = sizes.cumsum() - sizes
-    n = np.add.reduceat(block["n"], starts)
+        residual += block.total - block.n * guess.mu
+    starts = block.sizes.cumsum() - block.sizes
+    n = np.add.reduceat(block.n, starts)
     effect = np.add.reduceat(residual, starts) / (n + guess.penalty)
-    users = {"user_id": block["user_id"][starts], "n": n, "b_u": effect}
-    return places, residual - block["n"] * np.repeat(effect, sizes), users
+    users = {"user_id": block.user_ids, "n": n, "b_u": effect}
+    return users, residual - block.n * np.repeat(effect, block.sizes)
+
+
+def _user_rows(block: _Block, guess: _Guess) -> Columns:
+    return _solve_users(block, guess)[0]
+
+
+def _residual_sums(block: _Block, guess: _Guess) -> np.ndarray:
+    _, residual = _solve_users(block, guess)
+    return sum(np.bincount(place, residual, len(guess.values)) for place in block.places)[:, None]
+
+
+def _overlaps(block: _Block, shape: tuple[int, int]) -> np.ndarray:
+    """How many ratings each shared key has in common with each time key; those come last."""
+    keys, time_keys = shape
+    cells = block.places[:, None].astype(int) * time_keys + block.places[1:] - (keys - time_keys)
+    weights = np.broadcast_to(block.n, cells.shape)
+    return np.bincount(cells.ravel(), weights.ravel(), keys * time_keys).reshape(shape)
+
+
+def _preconditioner(packed: Table, stiffness: np.ndarray, movies: int, penalty: float) -> _Operator:
+    """Solve for all shared effects as if the user effects were fixed.
+
+    That cuts the passes about tenfold. If the overlaps are too many to collect, each key is
+    solved as if all other effects were fixed.
+    """
+    shape = (len(stiffness), len(stiffness) - movies)
+    if not fits_broadcast(packed.frame.sparkSession, shape[0] * shape[1] * WORD_BYTES):
+        return lambda slope: slope / stiffness
+    with_movies, with_times = np.split(sum_over_blocks(packed, shape, _overlaps, shape[0]), [movies])
+    shares = with_movies / stiffness[:movies, None]
+    inverse = np.linalg.inv(with_times + penalty * np.eye(shape[1]) - with_movies.T @ shares)
 
+    def solve(slope: np.ndarray) -> np.ndarray:
+        times = inverse @ (slope[movies:] - slope[:movies] @ shares)
+        return np.r_[slope[:movies] / stiffness[:movies] - shares @ times, times]
 
-def _residual_sums(block: Block, guess: _Guess) -> np.ndarray:
-    places, residual, _ = _solve_users(block, guess)
-    return sum(np.bincount(place, residual, len(guess.values)) for place in places)[:, None]
+    return solve
 
 
-def _user_rows(block: Block, guess: _Guess) -> Block:
-    return _solve_users(block, guess)[2]
+def _conjugate_gradients(
+    slope: np.ndarray, curvature: _Operator, precondition: _Operator, allowed_slope: np.ndarray
+) -> np.ndarray:
+    """The move that takes a quadratic's downhill ``slope`` within the allowance everywhere."""
+    move, direction, steepness = np.zeros_like(slope), np.zeros_like(slope), 1.0
+    for _ in range(MAX_STEPS):
+        if (np.abs(slope) < allowed_slope).all():
+            return move
+        step = precondition(slope)
+        direction, steepness = step + (slope @ step) / steepness * direction, slope @ step
+        bend = curvature(direction)
+        stride = steepness / (direction @ bend)
+        move, slope = move + stride * direction, slope - stride * bend
+    raise RuntimeError(f"The joint fit has not converged in {MAX_STEPS} steps.")
+
 
+def _filled(key: str) -> Column:
+    return F.coalesce(key, F.lit(_NULL_KEY)).alias(key)
 
-def _conjugate_gradients(train: DataFrame, start: AdditiveModel, tolerance: float) -> AdditiveModel:
+
+def _solve_in_blocks(train: DataFrame, start: AdditiveModel, tolerance: float) -> AdditiveModel:
     spark, penalty = train.sparkSession, start.variants[0].penalty
 
     def sorted_effect(name: str) -> pa.Table:
-        key = _SHARED_EFFECTS[name]
-        effect = start.effect_table(name).withColumn("order", _filled(key))
+        effect = start.effect_table(name).withColumn("order", _filled(EFFECT_KEYS[name]))
         return effect.toArrow().sort_by("order")
 
-    # A user has at most one row per movie and month, however many ratings they give.
-    cells = train.groupBy("user_id", *map(_filled, _SHARED_EFFECTS.values())).agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total")
-    )
-    packed, tables = concurrently(
-        spark,
-        lambda: pack_by_user(cells, start.n),
-        lambda: dict(zip(_SHARED_EFFECTS, map_concurrently(spark, sorted_effect, _SHARED_EFFECTS))),
-    )
-    keys = {_SHARED_EFFECTS[name]: table["order"].to_numpy() for name, table in tables.items()}
+    tables = dict(zip(_SHARED_EFFECTS, map_concurrently(spark, sorted_effect, _SHARED_EFFECTS)))
+    keys = {EFFECT_KEYS[name]: table["order"].to_numpy() for name, table in tables.items()}
     values = np.concatenate([table[name].to_numpy() for name, table in tables.items()])
     stiffness = np.concatenate([table["n"].to_numpy() for table in tables.values()]) + penalty
 
+    # A user has at most one cell per movie and month, however many ratings they give.
+    cells = train.groupBy("user_id", *map(_filled, keys)).agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total")
+    )
+    packed = pack_by_user(cells, start.n, partial(_lay_out, keys=keys))
+
     def downhill(point: np.ndarray, mu: float | None) -> np.ndarray:
-        guess = _Guess(keys, point, penalty, mu)
-        sums = sum_over_blocks(packed, guess, _residual_sums, len(point))
+        sums = sum_over_blocks(packed, _Guess(point, penalty, mu), _residual_sums, len(point))
         return sums[:, 0] - penalty * point
 
-    slope = downhill(values, start.mu)
-    direction = refit = slope / stiffness
-    for _ in range(MAX_STEPS):
-        if np.abs(refit).max() < tolerance:
-            break
-        bend = -downhill(direction, None)
-        steepness = slope @ refit
-        stride = steepness / (direction @ bend)
-        values, slope = values + stride * direction, slope - stride * bend
-        refit = slope / stiffness
-        direction = refit + (slope @ refit) / steepness * direction
-    else:
-        raise RuntimeError(f"The joint fit has not converged in {MAX_STEPS} steps.")
-
-    users = map_blocks(
-        packed, _Guess(keys, values, penalty, start.mu), _user_rows, "user_id long, n long, b_u double"
+    values += _conjugate_gradients(
+        downhill(values, start.mu),
+        curvature=lambda direction: -downhill(direction, None),
+        precondition=_preconditioner(packed, stiffness, len(tables["b_i"]), penalty),
+        allowed_slope=tolerance * stiffness,
     )
+
+    solution = _Guess(values, penalty, start.mu)
+    users = map_blocks(packed, solution, _user_rows, "user_id bigint, n bigint, b_u double")
     frames = {"b_u": checkpointed(users).frame}
     pieces = np.split(values, np.cumsum([len(table) for table in tables.values()]))
     for (name, table), piece in zip(tables.items(), pieces):
         frames[name] = spark.createDataFrame(table.drop_columns(name).append_column(name, [piece]))
     effects = {
-        name: replace(
-            start.effects[name], frame=frames[name].selectExpr(key, "n", f"array({name}) AS value")
-        )
-        for name, key in EFFECT_KEYS.items()
+        name: replace(table, frame=frames[name].selectExpr(key, "n", f"array({name}) AS value"))
+        for (name, key), table in zip(EFFECT_KEYS.items(), start.effects.values())
     }
     return replace(start, effects=effects)
 
@@ -156,18 +204,19 @@ def _backfit(train: DataFrame, model: AdditiveModel, tolerance: float) -> Additi
     for _ in range(MAX_STEPS):
         # A key is off by at most the sum of the largest moves made since it was refitted.
         moved = 0.0
-        for name, key in EFFECT_KEYS.items():
-            own = f"{name}[0]"
-            value = model.variants[0].effect(name, f"sum(rating - pred + {own})", "count(1)")
-            refitted = checkpointed(
-                model.attach(train)
-                .withColumn("pred", model.prediction())
-                .groupBy(key)
-                .agg(*map(F.expr, ["count(1) AS n", f"array({value}) AS value", f"min({own}) AS old"])),
-                moved=F.expr("max(abs(value[0] - old))"),
-            )
+        for name in EFFECT_KEYS:
+            refitted = _refit(train, model, name)
             moved += refitted.stats["moved"]
-            model = replace(model, effects={**model.effects, name: refitted.select(key, "n", "value")})
+            model = replace(model, effects={**model.effects, name: refitted})
         if moved < tolerance:
             return model
     raise RuntimeError(f"The joint fit has not converged in {MAX_STEPS} sweeps.")
+
+
+def _refit(train: DataFrame, model: AdditiveModel, name: str) -> Table:
+    key, own = EFFECT_KEYS[name], f"{name}[0]"
+    value = model.variants[0].effect(name, f"sum(rating - pred + {own})", "count(1)")
+    aggregates = map(F.expr, ["count(1) AS n", f"array({value}) AS value", f"min({own}) AS old"])
+    refitted = model.attach(train).withColumn("pred", model.prediction()).groupBy(key)
+    table = checkpointed(refitted.agg(*aggregates), moved=F.expr("max(abs(value[0] - old))"))
+    return table.select(key, "n", "value")

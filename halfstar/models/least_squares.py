@@ -12,53 +12,71 @@ many ratings never has to be gathered in one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 # Keys are solved in batches of about this many entries, which stay in the processor's cache.
-_BATCH_ENTRIES = 16_384
+_BATCH_ENTRIES = 8_192
 
 
-@dataclass(frozen=True)
-class Entries:
-    """Entries sorted by key. Key k has ``sizes[k]`` of them; ``partner`` indexes the vectors."""
+class _Batch(NamedTuple):
+    """Keys with similarly many entries, one row each, padded with the partner -1."""
 
-    sizes: np.ndarray
+    keys: np.ndarray
+    n: np.ndarray
     partner: np.ndarray
-    count: np.ndarray
-    total: np.ndarray
-
-
-def _batches(
-    entries: Entries, vectors: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys of similar size, with their rating counts and zero-padded designs and targets."""
-    sizes = entries.sizes
-    starts = sizes.cumsum() - sizes
-    widths = np.where(sizes > 0, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(int), 0)
-    root = np.r_[np.sqrt(entries.count), 0.0]
-    target = np.r_[entries.total / root[:-1], 0.0]
-    for width in np.unique(widths[widths > 0]):
-        alike, offsets = np.flatnonzero(widths == width), np.arange(width)
-        step = max(_BATCH_ENTRIES // width, 1)
-        for keys in np.split(alike, range(step, len(alike), step)):
-            at = np.where(offsets < sizes[keys, None], starts[keys, None] + offsets, -1)
-            weight = root[at]
-            design = vectors.take(entries.partner[at], axis=0)
-            design *= weight[..., None]
-            yield keys, (weight * weight).sum(axis=1), design, target[at][..., None]
+    target: np.ndarray
+    repeated: np.ndarray
+    repeat_weight: np.ndarray
+
+
+class Problems:
+    """The entries of many keys, arranged once so that every pass is stacked matrix arithmetic.
+
+    The entries are given sorted by key, and key k has ``sizes[k]`` of them.
+    """
+
+    def __init__(
+        self, sizes: np.ndarray, partner: np.ndarray, count: np.ndarray, total: np.ndarray
+    ) -> None:
+        self.n_keys = len(sizes)
+        self._batches = []
+        starts = sizes.cumsum() - sizes
+        # An entry of several ratings counts as their mean, weighted by the root of their number.
+        target = np.r_[total / np.sqrt(count), 0.0]
+        partner, count = np.r_[partner, -1].astype(np.int32), np.r_[count, 0]
+        size_class = np.ceil(3 * np.log2(sizes + 1))
+        for members in (np.flatnonzero(size_class == c) for c in np.unique(size_class[sizes > 0])):
+            offsets = np.arange(sizes[members].max())
+            step = max(_BATCH_ENTRIES // max(len(offsets), 8), 1)
+            for keys in np.split(members, range(step, len(members), step)):
+                at = np.where(offsets < sizes[keys, None], starts[keys, None] + offsets, -1)
+                n, repeated = count[at].sum(axis=1), np.flatnonzero(count[at] > 1)
+                weight = np.sqrt(count[at.flat[repeated]])
+                self._batches.append(_Batch(keys, n, partner[at], target[at], repeated, weight))
+
+    def regressions(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch: the keys, their numbers of ratings, their design matrices and their targets."""
+        rank = vectors.shape[1]
+        padded = np.vstack([vectors, np.zeros(rank)])
+        for batch in self._batches:
+            design = padded.take(batch.partner, axis=0)
+            design.reshape(-1, rank)[batch.repeated] *= batch.repeat_weight[:, None]
+            yield batch.keys, batch.n, design, batch.target[..., None]
 
 
 def _ridge(gram: np.ndarray, right: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(gram + strength[:, None, None] * np.eye(gram.shape[1]), right)
+    """Solve stacked systems after adding ``strength`` to their diagonals, in place."""
+    np.einsum("kii->ki", gram)[...] += strength[:, None]
+    return np.linalg.solve(gram, right)
 
 
-def solve_entries(entries: Entries, vectors: np.ndarray, penalty: float) -> np.ndarray:
+def solve_problems(problems: Problems, vectors: np.ndarray, penalty: float) -> np.ndarray:
     """The solution for every key, given all of its entries."""
     rank = vectors.shape[1]
-    solved = np.zeros((len(entries.sizes), rank))
-    for keys, n, design, target in _batches(entries, vectors):
+    solved = np.zeros((problems.n_keys, rank))
+    for keys, n, design, target in problems.regressions(vectors):
         if design.shape[1] < rank:
             # Most users have fewer ratings than factors, and the dual system is the smaller one.
             solution = design.mT @ _ridge(design @ design.mT, target, penalty * n)
@@ -73,13 +91,13 @@ def sums_width(rank: int) -> int:
     return 1 + rank + rank * (rank + 1) // 2
 
 
-def normal_sums(entries: Entries, vectors: np.ndarray) -> np.ndarray:
+def normal_sums(problems: Problems, vectors: np.ndarray) -> np.ndarray:
     """The normal sums of every key, over some of its entries."""
     rank = vectors.shape[1]
     rows, columns = np.triu_indices(rank)
-    sums = np.zeros((len(entries.sizes), sums_width(rank)))
-    for keys, n, design, target in _batches(entries, vectors):
-        triangle = (design.mT @ design)[:, rows, columns]
+    sums = np.zeros((problems.n_keys, sums_width(rank)))
+    for keys, n, design, target in problems.regressions(vectors):
+        triangle = (design.mT @ design).reshape(len(keys), -1).take(rows * rank + columns, axis=1)
         sums[keys] = np.column_stack([n, (design.mT @ target)[..., 0], triangle])
     return sums
 
@@ -99,9 +117,11 @@ def solve_sums(sums: np.ndarray, rank: int, penalty: float) -> np.ndarray:
     """
     n, right = sums[:, 0], sums[:, 1 : rank + 1]
     rows, columns = np.triu_indices(rank)
-    gram = np.empty((len(sums), rank, rank))
-    gram[:, rows, columns] = gram[:, columns, rows] = sums[:, rank + 1 :]
+    places = np.empty((rank, rank), int)
+    places[rows, columns] = places[columns, rows] = np.arange(rank + 1, sums.shape[1])
+    gram = sums.take(places, axis=1)
+    partner_lengths = np.trace(gram, axis1=1, axis2=2)
     solved = _ridge(gram, right[..., None], penalty * n)[..., 0]
     own_lengths = n * (solved * solved).sum(axis=1)
     gain = (solved * right).sum(axis=1) + penalty * own_lengths
-    return np.column_stack([solved, gain, own_lengths + np.trace(gram, axis1=1, axis2=2)])
+    return np.column_stack([solved, gain, own_lengths + partner_lengths])

@@ -38,7 +38,7 @@ def recommend(
     found = top_products(
         _among(model.users, "user_id", users, "query"),
         _among(model.movies, "movie_id", movies, "item"),
-        rated.selectExpr("user_id AS query", "movie_id AS item").distinct(),
+        rated.selectExpr("user_id AS query", "movie_id AS item"),
         length,
     )
     return found.withColumnsRenamed({"query": "user_id", "item": "movie_id"})

@@ -1,7 +1,8 @@
 """Blocks of whole users, for work that needs all of a user's ratings side by side.
 
-The ratings are shuffled into blocks once and stored. An iterative fit then makes pass after pass
-over them, and in each pass shuffles only one array of sums per task.
+The ratings are shuffled into blocks once, laid out for the work at hand and checkpointed. An
+iterative fit then makes pass after pass over them, and in each pass shuffles only one array of sums
+per task.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.scratch import Table, staged
+from halfstar.sources.scratch import Table, checkpointed
 
-Block = dict[str, np.ndarray]
+Columns = dict[str, np.ndarray]
+
+ROWS_PER_TASK = range(25_000, 4_000_000)
+ROWS_PER_BLOCK = 500_000
 
-ROWS_PER_BLOCK = range(25_000, 1_000_000)
 _MIN_ROWS_PER_SLAB = 32
 
 
-def block_count(spark: SparkSession, rows: int, rows_per_block: range = ROWS_PER_BLOCK) -> int:
-    """Enough blocks that none is too large, and as many more as it pays to give to idle cores."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // rows_per_block.start)
-    return max(math.ceil(rows / rows_per_block.stop), worthwhile, 1)
+def task_count(spark: SparkSession, rows: int, rows_per_task: range = ROWS_PER_TASK) -> int:
+    """Enough tasks that none is too large, in whole waves of cores unless they would be tiny."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / rows_per_task.stop / cores)
+    return max(min(waves * cores, rows // rows_per_task.start), 1)
 
 
 def block_of(key: str, count: int) -> Column:
@@ -53,22 +57,28 @@ def run_lengths(ids: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(np.r_[True, ids[1:] != ids[:-1], True]))
 
 
-def pack_by_user(rows: DataFrame, row_bound: int) -> Table:
-    """Store non-null numeric rows with one block per row: an array per column, sorted by user.
+def pack_by_user(rows: DataFrame, row_bound: int, lay_out: Callable[[Columns], Any]) -> Table:
+    """Cut at most ``row_bound`` rows into blocks, and store what ``lay_out`` makes of each.
 
-    The caller must have grouped the rows so that no user can have too many, for instance to one
-    per user and movie.
+    ``lay_out`` gets a block's columns, sorted by user. The rows must be numeric without nulls, and
+    grouped so that no user can have too many, for instance to one per user and movie.
     """
     names = rows.columns
-    schema = ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes)
 
-    def pack(block: pa.Table) -> pa.Table:
-        ordered = block.sort_by("user_id")
-        return pa.table({name: to_lists(ordered[name].to_numpy()[None]) for name in names})
+    def pack(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by("user_id")
+        block = lay_out({name: ordered[name].to_numpy() for name in names})
+        return pa.table({"number": group["number"][:1], "block": [cloudpickle.dumps(block)]})
+
+    tasks = task_count(rows.sparkSession, row_bound)
+    count = tasks * (row_bound // tasks // ROWS_PER_BLOCK + 1)
+    blocked = rows.withColumn("number", block_of("user_id", count)).repartitionById(tasks, "number")
+    return checkpointed(blocked.groupBy("number").applyInArrow(pack, "number int, block binary"))
+
 
-    count = block_count(rows.sparkSession, row_bound)
-    blocked = rows.withColumn("block", block_of("user_id", count)).repartitionById(count, "block")
-    return staged(blocked.groupBy("block").applyInArrow(pack, schema))
+def unpack(block: pa.BinaryScalar) -> Any:
+    """What ``lay_out`` returned for a value of the ``block`` column."""
+    return cloudpickle.loads(block.as_buffer())
 
 
 def _broadcast(blocks: Table, shared: Any) -> Broadcast:
@@ -76,21 +86,21 @@ def _broadcast(blocks: Table, shared: Any) -> Broadcast:
     return blocks.frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(shared))
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], broadcast: Broadcast) -> Iterator[tuple[Block, Any]]:
+def _with_shared(batches: Iterable[pa.RecordBatch], broadcast: Broadcast) -> Iterator[tuple]:
     shared = cloudpickle.loads(broadcast.value)
     for batch in batches:
-        for row in range(batch.num_rows):
-            yield {name: batch[name][row].values.to_numpy() for name in batch.schema.names}, shared
+        for block in batch["block"]:
+            yield unpack(block), shared
 
 
 def map_blocks(
-    blocks: Table, shared: Any, transform: Callable[[Block, Any], dict[str, Any]], schema: str
+    blocks: Table, shared: Any, transform: Callable[[Any, Any], dict[str, Any]], schema: str
 ) -> DataFrame:
     """Turn each block into the columns of ``schema``. The size of ``shared`` must be checked."""
     broadcast = _broadcast(blocks, shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pa.record_batch, starmap(transform, _unpack(batches, broadcast)))
+        return map(pa.record_batch, starmap(transform, _with_shared(batches, broadcast)))
 
     return blocks.frame.mapInArrow(run, schema)
 
@@ -98,7 +108,7 @@ def map_blocks(
 def sum_over_blocks(
     blocks: Table,
     shared: Any,
-    contribute: Callable[[Block, Any], np.ndarray],
+    contribute: Callable[[Any, Any], np.ndarray],
     height: int,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
@@ -112,7 +122,7 @@ def sum_over_blocks(
     slabs = min(blocks.rows, math.ceil(height / _MIN_ROWS_PER_SLAB))
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(starmap(contribute, _unpack(batches, broadcast)))
+        total = sum(starmap(contribute, _with_shared(batches, broadcast)))
         if isinstance(total, np.ndarray):
             yield _encode_slabs(dict(enumerate(np.array_split(total, slabs))))
 

@@ -1,8 +1,8 @@
 """Each movie's nearest neighbours, by the exact cosine of their columns in a sparse matrix.
 
-No pair of a user's movies ever becomes a row. A task takes a block of whole users and works out
-one movie's products with all other movies at a time, already summed over the block. Those rows of
-the product matrix are added up across blocks and cut down to the best neighbours. No user and no
+No pair of a user's movies ever becomes a row. A task takes blocks of whole users and works out
+one movie's products with all other movies at a time, already summed over those users. These rows of
+the product matrix are added up across tasks and cut down to the best neighbours. No user and no
 partner is capped or sampled.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,18 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.blocks import block_count, block_of, run_lengths
+from halfstar.operators.blocks import Columns, pack_by_user, run_lengths, unpack
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
 from halfstar.sources.scratch import Table
 
-ENTRIES_PER_BLOCK = 10_000_000
+ENTRIES_PER_TASK = 12_000_000
 
 # Similarities are compared at this many decimals, so that the order of summation breaks no tie.
 COMPARED_DECIMALS = 9
 
-# While there are fewer blocks than cores, up to this many tasks share the movies of one block.
-_MAX_STRIPS = 8
+# An input too small to fill this many tasks is given to several, each for a strip of the movies.
+_MIN_TASKS = 8
+_TERMS_AT_ONCE = 1 << 15
+_ROWS_PER_MERGE = 8
 _CELLS_PER_BATCH = 1 << 20
 
 _PRODUCTS_SCHEMA = "movie int, partners binary, products binary, common binary"
@@ -48,7 +50,7 @@ class _Products(NamedTuple):
 
 
 def nearest_movies(
-    entries: Table, length: int, min_common: int, entries_per_block: int = ENTRIES_PER_BLOCK
+    entries: Table, length: int, min_common: int, entries_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
     """Per ``movie_id``: up to ``length`` neighbours with a positive cosine, the nearest first.
 
@@ -68,17 +70,16 @@ def nearest_movies(
         .selectExpr("user_id", "int(movie) AS movie", "value / norm AS value")
     )
 
-    blocks = max(math.ceil(entries.rows / entries_per_block), 1)
-    cores = block_count(entries.frame.sparkSession, entries.rows, range(25_000, entries_per_block))
-    strips = min(max(cores // blocks, 1), _MAX_STRIPS)
-    tasks = (
-        unit_entries.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
-        .repartitionById(blocks * strips, block_of("user_id", blocks) * strips + F.col("strip"))
-    )
+    packed = pack_by_user(unit_entries, entries.rows, _lay_out)
+    groups = max(math.ceil(entries.rows / entries_per_task), 1)
+    strips = min(max(packed.rows // groups, 1), math.ceil(_MIN_TASKS / groups))
+    strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
+    task = F.col("number") % groups * strips + F.col("strip")
+    tasks = packed.frame.withColumn("strip", strip).repartitionById(groups * strips, task)
     width = movies.rows
-    multiply = partial(_block_products, width=width, strips=strips)
+    multiply = partial(_task_products, width=width, strips=strips)
     select = partial(_best_partners, length=length, min_common=min_common)
-    if blocks == 1:
+    if groups == 1:
         found = tasks.mapInArrow(lambda block: select(multiply(block)), _NEIGHBOURS_SCHEMA)
     else:
         found = (
@@ -102,30 +103,46 @@ def _sum_by_partner(
         distinct, slots = np.unique(partners, return_inverse=True)
         return _Products(movie, distinct, np.bincount(slots, products), np.bincount(slots, common))
     counts = np.bincount(partners, common)
-    distinct = np.flatnonzero(counts)
+    distinct = np.flatnonzero(counts > 0)
     return _Products(movie, distinct, np.bincount(partners, products)[distinct], counts[distinct])
 
 
-def _block_products(
+def _lay_out(entries: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return run_lengths(entries["user_id"]), entries["movie"], entries["value"]
+
+
+def _partial_products(
     batches: Iterable[pa.RecordBatch], width: int, strips: int
 ) -> Iterator[_Products]:
-    batches = list(batches)
-    if not batches:
+    """Movie by movie, the products over a task's users, in pieces that fit the processor's cache."""
+    rows = [row for batch in batches for row in zip(batch["strip"], batch["block"])]
+    if not rows:
+        return
+    sizes, movie, value = map(np.concatenate, zip(*(unpack(block) for _, block in rows)))
+    own = np.flatnonzero(movie % strips == rows[0][0].as_py())
+    if not len(own):
         return
-    block = pa.Table.from_batches(batches).sort_by("user_id")
-    movie, value = block["movie"].to_numpy().astype(np.intp), block["value"].to_numpy()
-    sizes = run_lengths(block["user_id"].to_numpy())
-    starts, user = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
-
-    own = np.flatnonzero(movie % strips == block["strip"][0].as_py())
     own = own[np.argsort(movie[own], kind="stable")]
-    for rated in np.split(own, np.flatnonzero(np.diff(movie[own])) + 1) if len(own) else ():
-        # The positions of all entries of the users who rated this movie.
-        counts = sizes[user[rated]]
-        at = np.repeat(starts[user[rated]] - (counts.cumsum() - counts), counts)
+    ends = sizes.cumsum()
+    user = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[own]
+    own_movie, own_value, spans, span_ends = movie[own], value[own], sizes[user], ends[user]
+
+    piece = spans.cumsum() // max(_TERMS_AT_ONCE, width)
+    cuts = np.flatnonzero(np.diff(own_movie) | np.diff(piece)) + 1
+    for first, last in pairwise([0, *cuts, len(own)]):
+        # The positions of all entries of these raters of the movie.
+        counts = spans[first:last]
+        at = np.repeat(span_ends[first:last] - counts.cumsum(), counts)
         at += np.arange(len(at))
-        products = value[at] * np.repeat(value[rated], counts)
-        yield _sum_by_partner(int(movie[rated[0]]), movie[at], products, None, width)
+        products = value[at]
+        products *= np.repeat(own_value[first:last], counts)
+        yield _sum_by_partner(int(own_movie[first]), movie[at].astype(int), products, None, width)
+
+
+def _task_products(
+    batches: Iterable[pa.RecordBatch], width: int, strips: int
+) -> Iterator[_Products]:
+    return _add_up(_partial_products(batches, width, strips), width)
 
 
 def _encode(rows: Iterable[_Products]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +175,13 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Products]:
 
 
 def _add_up(rows: Iterable[_Products], width: int) -> Iterator[_Products]:
-    def add(total: _Products, row: _Products) -> _Products:
-        terms = (np.concatenate(pair) for pair in zip(total[1:], row[1:]))
-        return _sum_by_partner(row.movie, *terms, width)
-
-    return (reduce(add, parts) for _, parts in groupby(rows, attrgetter("movie")))
+    """Merge the consecutive rows of each movie, holding only a few of them at a time."""
+    for movie, parts in groupby(rows, attrgetter("movie")):
+        total = next(parts)
+        while more := list(islice(parts, _ROWS_PER_MERGE)):
+            _, *terms = zip(total, *more)
+            total = _sum_by_partner(movie, *map(np.concatenate, terms), width)
+        yield total
 
 
 def _best_partners(

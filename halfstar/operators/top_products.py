@@ -8,6 +8,7 @@ winners of several shards are then merged. A catalogue of ordinary size is a sin
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.blocks import block_count, block_of, to_matrix
+from halfstar.operators.blocks import block_of, task_count, to_matrix
 from halfstar.sources.scratch import Table
 
 QUERIES_PER_BLOCK = range(500, 100_000)
 ITEMS_PER_SHARD = 50_000
 
-# Scores are kept to this many decimals, so that equal vectors tie wherever they are multiplied.
-SCORE_DECIMALS = 12
-
-_FIRST_SHORTLIST = 512
+_LANES = 256
 _SCORES_AT_ONCE = 1 << 17
 _SCHEMA = "query bigint, place int, item bigint, score double"
 
@@ -39,10 +37,10 @@ def top_products(
     """Per ``query``: up to ``length`` rows of ``place``, ``item`` and ``score``, best first.
 
     ``queries`` has ``query`` and ``factors``, and ``items`` has ``item`` and ``factors``.
-    ``excluded`` lists, once each, the pairs of ``query`` and ``item`` that must not be returned.
+    ``excluded`` lists the pairs of ``query`` and ``item`` that must not be returned.
     Ties go to the smaller item.
     """
-    blocks = block_count(queries.frame.sparkSession, queries.rows, QUERIES_PER_BLOCK)
+    blocks = task_count(queries.frame.sparkSession, queries.rows, QUERIES_PER_BLOCK)
     shards = max(math.ceil(items.rows / items_per_shard), 1)
 
     def every(count: int) -> Column:
@@ -53,8 +51,12 @@ def top_products(
         return placed.select(*rows.columns, F.expr(f"block * {shards} + shard AS tile"))
 
     block, shard = block_of("query", blocks), block_of("item", shards)
-    wishes = tiled(queries.frame, block, every(shards)).unionByName(
-        tiled(excluded, block, shard), allowMissingColumns=True
+    # A query's exclusions travel as one more row, with an empty vector. The shard bounds their set.
+    bans = tiled(excluded, block, shard).groupBy("query", "tile").agg(F.collect_set("item"))
+    wishes = (
+        tiled(queries.frame, block, every(shards))
+        .select("query", "tile", F.array().alias("banned"), "factors")
+        .union(bans.withColumn("factors", F.array()))
     )
     # New column names keep Spark from confusing the two sides when they come from one table.
     offers = tiled(items.frame, every(blocks), shard).selectExpr(
@@ -71,90 +73,77 @@ def top_products(
 
 
 def _search_tile(wishes: pa.Table, offers: pa.Table, length: int) -> pa.Table:
-    is_query = pc.is_null(wishes["item"])
-    queries, items = wishes.filter(is_query).sort_by("query"), offers.sort_by("id")
-    query_ids, item_ids = queries["query"].to_numpy(), items["id"].to_numpy()
-    choice = np.zeros((len(queries), length), int)
-    score = np.full((len(queries), length), -np.inf)
-    if len(queries) and len(items):
-        banned = pa.table(
-            {
-                "query": pc.index_in(wishes["query"], queries["query"]),
-                "item": pc.index_in(wishes["item"], items["id"]),
-            }
-        ).drop_null()
-        rank = len(items["vector"][0])
-        choice, score = _search(
-            to_matrix(queries["factors"], rank),
-            to_matrix(items["vector"], rank),
-            *(column.to_numpy() for column in banned.sort_by("query").columns),
-            length,
-        )
-    rows, places = np.nonzero(np.isfinite(score))
+    queries = wishes.filter(pc.greater(pc.list_value_length(wishes["factors"]), 0))
+    items = offers.sort_by("id")
+    if not len(queries) or not len(items):
+        return pa.table({})
+    owners = pc.list_parent_indices(wishes["banned"].combine_chunks())
+    banned = pa.table(
+        {
+            "row": pc.index_in(wishes["query"], queries["query"]).take(owners),
+            "column": pc.index_in(pc.list_flatten(wishes["banned"]), items["id"]),
+        }
+    )
+    rank = len(items["vector"][0])
+    asking, offered = to_matrix(queries["factors"], rank), to_matrix(items["vector"], rank)
+    bans = [column.to_numpy() for column in banned.drop_null().sort_by("row").columns]
+    winners = (
+        _rank_exactly(asking, offered, rows, columns, length)
+        for rows, columns in _contenders(asking, offered, *bans, length)
+    )
+    rows, places, columns, scores = map(np.concatenate, zip(*winners))
     return pa.table(
         {
-            "query": pa.array(query_ids[rows], pa.int64()),
+            "query": queries["query"].take(rows),
             "place": pa.array(places + 1, pa.int32()),
-            "item": pa.array(item_ids[choice[rows, places]], pa.int64()),
-            "score": score[rows, places],
+            "item": items["id"].take(columns),
+            "score": scores,
         }
     )
 
 
-def _search(
-    queries: np.ndarray,
-    items: np.ndarray,
-    banned_query: np.ndarray,
-    banned_item: np.ndarray,
-    length: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Search growing shortlists of the longest items, until no shorter one could still win."""
-    query_norms, item_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
-    longest_first = np.argsort(-item_norms)
-    choice, score = np.zeros((len(queries), length), int), np.zeros((len(queries), length))
-    pending, size = np.arange(len(queries)), _FIRST_SHORTLIST
-    while len(pending):
-        shortlist = np.sort(longest_first[:size])
-        rows = _positions(pending, len(queries))[banned_query]
-        columns = _positions(shortlist, len(items))[banned_item]
-        applies = (rows >= 0) & (columns >= 0)
-        picked, score[pending] = _best_columns(
-            queries[pending], items[shortlist], rows[applies], columns[applies], length
-        )
-        choice[pending] = shortlist[picked]
-        if size >= len(items):
-            break
-        ceiling = query_norms[pending] * item_norms[longest_first[size]]
-        pending = pending[score[pending, -1] <= ceiling + 10.0**-SCORE_DECIMALS]
-        size *= 4
-    return choice, score
-
-
-def _positions(chosen: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` indexes, its position in ``chosen``, or -1."""
-    positions = np.full(count, -1)
-    positions[chosen] = np.arange(len(chosen))
-    return positions
-
-
-def _best_columns(
+def _contenders(
     queries: np.ndarray,
     items: np.ndarray,
     banned_row: np.ndarray,
     banned_column: np.ndarray,
     length: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    picked, best = np.empty((len(queries), length), int), np.empty((len(queries), length))
-    step = max(_SCORES_AT_ONCE // len(items), 1)
-    for start in range(0, len(queries), step):
-        chunk = slice(start, start + step)
-        scores = np.round(queries[chunk] @ items.T, SCORE_DECIMALS)
-        bans = slice(*np.searchsorted(banned_row, [chunk.start, chunk.stop]))
-        scores[banned_row[bans] - start, banned_column[bans]] = -np.inf
-        rows = np.arange(len(scores))
-        for place in range(length):
-            # Of equal scores argmax takes the first, which belongs to the smallest id.
-            winners = scores.argmax(axis=1)
-            picked[chunk, place], best[chunk, place] = winners, scores[rows, winners]
-            scores[rows, winners] = -np.inf
-    return picked, best
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few queries at a time, pairs of row and column that are sure to include the winners.
+
+    Items are dealt into lanes and scored in single precision. Each lane's maximum is a different
+    item, so no winner lies below the ``length``-th highest maximum by more than the rounding error.
+    """
+    lanes, rank = max(_LANES, length), items.shape[1]
+    padded = np.zeros((rank, math.ceil(len(items) / lanes) * lanes), np.float32)
+    padded[:, : len(items)] = items.T / (np.abs(items).max() or 1.0)
+    reach = np.abs(queries).sum(axis=1, keepdims=True)
+    scaled = (queries / np.where(reach > 0, reach, 1.0)).astype(np.float32)
+    # The scaling leaves each query's order as it is and puts all scores between -1 and 1.
+    slack = 2 * (rank + 2) * np.finfo(np.float32).eps
+
+    buffer = np.empty((max(_SCORES_AT_ONCE // padded.shape[1], 1), padded.shape[1]), np.float32)
+    for first in range(0, len(queries), len(buffer)):
+        chunk = scaled[first : first + len(buffer)]
+        scores = np.matmul(chunk, padded, out=buffer[: len(chunk)])
+        bans = slice(*np.searchsorted(banned_row, np.int32([first, first + len(chunk)])))
+        scores[banned_row[bans] - first, banned_column[bans]] = -np.inf
+        scores[:, len(items) :] = -np.inf
+
+        dealt = scores.reshape(len(chunk), -1, lanes)
+        maxima = dealt.max(axis=1)
+        floor = np.maximum(np.sort(maxima)[:, [-length]], -1) - slack
+        rows, lane = np.nonzero(maxima >= floor)
+        hit, depth = np.nonzero(dealt[rows, :, lane] >= floor[rows])
+        yield first + rows[hit], depth * lanes + lane[hit]
+
+
+def _rank_exactly(
+    queries: np.ndarray, items: np.ndarray, rows: np.ndarray, columns: np.ndarray, length: int
+) -> tuple[np.ndarray, ...]:
+    """Row, place, column and score of each row's best pairs. ``rows`` must be sorted."""
+    scores = (queries[rows] * items[columns]).sum(axis=1)
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = places < length
+    best = np.lexsort((columns, -scores, rows))[kept]
+    return rows[best], places[kept], columns[best], scores[best]

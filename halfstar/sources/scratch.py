@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from halfstar.sources import files
 
@@ -86,7 +86,7 @@ def _scratch_path(spark: SparkSession) -> str:
 def _measures(schema: StructType, stats: Mapping[str, Column]) -> list[Column]:
     sizes = [f"count(1) * {WORD_BYTES * (len(schema) + 1)}"]
     for column in schema:
-        if isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(sum(octet_length(`{column.name}`) + {WORD_BYTES}), 0)")
         elif isinstance(column.dataType, ArrayType):
             sizes.append(f"coalesce(sum(array_size(`{column.name}`) + 2), 0) * {WORD_BYTES}")
