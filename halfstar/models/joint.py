@@ -32,7 +32,7 @@ from halfstar.operators.blocks import (
 )
 from halfstar.operators.lookup import fits_broadcast
 from halfstar.session import map_concurrently
-from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed
+from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged
 
 TOLERANCE = 0.005
 MAX_STEPS = 1_000
@@ -129,7 +129,9 @@ def _preconditioner(packed: Table, stiffness: np.ndarray, movies: int, penalty:
         return lambda slope: slope / stiffness
     with_movies, with_times = np.split(sum_over_blocks(packed, shape, _overlaps, shape[0]), [movies])
     shares = with_movies / stiffness[:movies, None]
-    inverse = np.linalg.inv(with_times + penalty * np.eye(shape[1]) - with_movies.T @ shares)
+    time_system = with_times + penalty * np.eye(shape[1]) - with_movies.T @ shares
+    # Not inv(): OpenBLAS's threaded LU can deadlock in a process that has forked to start the JVM.
+    inverse = np.linalg.pinv(time_system, hermitian=True)
 
     def solve(slope: np.ndarray) -> np.ndarray:
         times = inverse @ (slope[movies:] - slope[:movies] @ shares)
@@ -218,5 +220,6 @@ def _refit(train: DataFrame, model: AdditiveModel, name: str) -> Table:
     value = model.variants[0].effect(name, f"sum(rating - pred + {own})", "count(1)")
     aggregates = map(F.expr, ["count(1) AS n", f"array({value}) AS value", f"min({own}) AS old"])
     refitted = model.attach(train).withColumn("pred", model.prediction()).groupBy(key)
-    table = checkpointed(refitted.agg(*aggregates), moved=F.expr("max(abs(value[0] - old))"))
+    # A checkpoint would inherit its plan's size estimate, which each further join multiplies.
+    table = staged(refitted.agg(*aggregates), moved=F.expr("max(abs(value[0] - old))"))
     return table.select(key, "n", "value")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import array_of
@@ -157,36 +159,39 @@ def approximate_summary(rows: DataFrame, by: str, columns: Sequence[str]) -> Dat
 def correlations(rows: DataFrame, columns: Sequence[str] = MODELLING_COLUMNS) -> DataFrame:
     """Pearson's coefficient for each pair of columns, over the rows where both are present.
 
-    The coefficient is null if a column is constant on those rows. Sums of products are taken once
-    per pattern of nulls and then added up per pair. Centring the columns first keeps the sums
-    accurate for values as large as ids.
+    The coefficient is null if a column is constant on those rows. One pass takes the moments of
+    each pattern of nulls, and a pair then pools the few patterns in which it is complete.
     """
-    means = rows.selectExpr(*(f"coalesce(avg({c}), 0) AS {c}" for c in columns)).first()
-    centred = rows.selectExpr(*(f"{c} - ({means[c]!r}D) AS {c}" for c in columns))
     pattern = " + ".join(f"if({c} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns))
-    sums = [f"{kind}({c}) AS {kind}_{c}" for c in columns for kind in ("sum", "min", "max")]
-    products = [f"sum({a} * {b}) AS {a}_{b}" for a, b in combinations_with_replacement(columns, 2)]
-    by_pattern = centred.groupBy(F.expr(pattern)).agg(
-        F.count("*").alias("n"), *map(F.expr, sums + products)
-    )
-    pairs = array_of(
-        f"struct('{a}' AS col_a, '{b}' AS col_b, if({b}_{a} IS NOT NULL, struct("
-        f"n, sum_{a} AS a, sum_{b} AS b, {a}_{a} AS aa, {b}_{b} AS bb, {b}_{a} AS ab, "
-        f"min_{a} AS min_a, max_{a} AS max_a, min_{b} AS min_b, max_{b} AS max_b), NULL) AS sums)"
-        for b, a in combinations(columns, 2)
-    )
-
-    def comoment(left: str, right: str):
-        return F.sum(left + right) - F.sum(left) * F.sum(right) / F.sum("n")
-
-    varies = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
-    coefficient = F.try_divide(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b")))
-    return (
-        by_pattern.select(F.inline(pairs))
-        .select("col_a", "col_b", "sums.*")
-        .groupBy("col_a", "col_b")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.when(varies, coefficient).alias("corr"))
-    )
+    moments = [
+        "count(1) AS n",
+        *(f"{kind}({c}) AS `{kind} {c}`" for c in columns for kind in ("avg", "min", "max")),
+        *(f"var_pop({c}) AS `{c} {c}`" for c in columns),
+        *(f"covar_pop({a}, {b}) AS `{a} {b}`" for b, a in combinations(columns, 2)),
+    ]
+    patterns = rows.groupBy(F.expr(pattern)).agg(*map(F.expr, moments)).collect()
+    pairs = []
+    for b, a in combinations(columns, 2):
+        complete = [part for part in patterns if part[f"{a} {b}"] is not None]
+        pairs.append((a, b, sum(part.n for part in complete), _pooled_correlation(complete, a, b)))
+    return literal_frame(rows.sparkSession, pairs, "col_a string, col_b string, n long, corr double")
+
+
+def _pooled_correlation(parts: Sequence[Row], a: str, b: str) -> float | None:
+    def varies(column: str) -> bool:
+        return len({part[f"{end} {column}"] for part in parts for end in ("min", "max")}) > 1
+
+    def offsets(column: str) -> np.ndarray:
+        means = np.array([part[f"avg {column}"] for part in parts])
+        return means - np.average(means, weights=sizes)
+
+    def covariance(left: str, right: str) -> float:
+        within = np.array([part[f"{left} {right}"] for part in parts])
+        return float(np.average(within + offsets(left) * offsets(right), weights=sizes))
+
+    sizes = [part.n for part in parts]
+    spread = math.sqrt(covariance(a, a) * covariance(b, b)) if varies(a) and varies(b) else 0
+    return covariance(a, b) / spread if spread else None
 
 
 def rating_shares(rows: DataFrame, features: Sequence[str] = TIME_COLUMNS) -> DataFrame:

@@ -51,7 +51,7 @@ def stratified_sample(ratings: DataFrame, share: Fraction, seed: int) -> DataFra
     stratum = sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
     drawn = ratings.withColumns({"stratum": stratum, "ticket": ticket(seed)})
     cuts = _find_cuts(drawn, len(inner_breaks) + 1, n, share)
-    return _flag(drawn, cuts).drop("ticket")
+    return _flag(drawn, cuts)
 
 
 def ticket(seed: int) -> Column:
@@ -98,37 +98,39 @@ def _flag(drawn: DataFrame, cuts: Mapping[int, _Cut]) -> DataFrame:
     last_draw = _by_stratum({stratum: cut.draw for stratum, cut in cuts.items()})
     quotas = {stratum: cut.quota for stratum, cut in cuts.items() if cut.tied}
     if not quotas:
-        return drawn.withColumn("held", draw <= last_draw)
+        return drawn.withColumn("held", draw <= last_draw).drop("ticket")
 
-    order = ["ticket", "rating", *(c for c in drawn.columns if c not in ("ticket", "rating"))]
+    columns = ["rating", *(name for name in drawn.columns if name not in ("ticket", "rating"))]
     types = dict(drawn.dtypes)
-    row = F.struct(*order)
+    row = F.struct(*columns)
+    position = F.struct("ticket", row.alias("row"))
     up_to_the_cut = drawn.where(F.col("stratum").isin(*quotas) & (draw <= last_draw))
-    pieces, last_rows = [], {}
-    for last in _last_held_rows(up_to_the_cut, F.when(draw == last_draw, row), quotas):
-        values = [F.lit(last.row[name]).cast(types[name]).alias(name) for name in order]
-        last_rows[last.stratum] = F.struct(*values)
+    pieces, last_tickets, last_rows = [], {}, {}
+    for last in _last_held_rows(up_to_the_cut, F.when(draw == last_draw, position), quotas):
+        ticket_text, values = last.position
+        fields = [F.lit(values[name]).cast(types[name]).alias(name) for name in columns]
+        last_tickets[last.stratum], last_rows[last.stratum] = ticket_text, F.struct(*fields)
         # No expression tells identical rows apart, and numbering them would take one task.
         # They are generated anew instead, in parallel and with their numbers.
         copies = drawn.sparkSession.range(last.copies)
-        pieces.append(copies.select(*values, (F.col("id") < last.held).alias("held")))
+        pieces.append(copies.select(*fields, (F.col("id") < last.held).alias("held")))
 
-    last_row = _by_stratum(last_rows)
-    on_the_cut = (draw == last_draw) & last_row.isNotNull()
-    held = F.when(on_the_cut, row < last_row).otherwise(draw <= last_draw)
-    # The ticket follows from the other columns, so the filter need not compute it.
-    others = drawn.where(~F.struct(*order[1:]).eqNullSafe(last_row.dropFields("ticket")))
-    return reduce(DataFrame.unionByName, pieces, others.withColumn("held", held))
+    last_ticket, last_row = _by_stratum(last_tickets), _by_stratum(last_rows)
+    before_last = position < F.struct(last_ticket.alias("ticket"), last_row.alias("row"))
+    held = F.when(last_ticket.isNull(), draw <= last_draw).otherwise(before_last)
+    others = drawn.where(~row.eqNullSafe(last_row)).withColumn("held", held).drop("ticket")
+    return reduce(DataFrame.unionByName, pieces, others)
 
 
 def _last_held_rows(
-    up_to_the_cut: DataFrame, tied_row: Column, quotas: Mapping[int, int]
+    up_to_the_cut: DataFrame, position: Column, quotas: Mapping[int, int]
 ) -> list[Row]:
     """Per stratum: the row that fills the quota, its ``copies`` and how many are ``held``."""
-    # ``tied_row`` is null before the cut, so all earlier rows collapse into one leading group.
-    earlier = F.sum("copies").over(Window.partitionBy("stratum").orderBy("row")) - F.col("copies")
+    # ``position`` is null before the cut, so all earlier rows collapse into one leading group.
+    in_order = Window.partitionBy("stratum").orderBy("position")
+    earlier = F.sum("copies").over(in_order) - F.col("copies")
     return (
-        up_to_the_cut.groupBy("stratum", tied_row.alias("row"))
+        up_to_the_cut.groupBy("stratum", position.alias("position"))
         .agg(F.count("*").alias("copies"))
         .withColumn("held", _by_stratum(quotas) - earlier)
         .where(F.col("held").between(1, F.col("copies")))
