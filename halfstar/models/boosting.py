@@ -14,14 +14,18 @@ from halfstar.sources.scratch import staged
 
 FEATURES = ("b_i", "b_u", "n_b_i", "n_b_u", *TIME_COLUMNS)
 
-TREES = 10
-TREE_DEPTH = 4
-STEP_SIZE = 0.3
+TREES = 5
+TREE_DEPTH = 3
+STEP_SIZE = 0.5
 SEED = 820
 
 # Stands in for a missing year or age. It is below every real one, so one split can set it apart.
 _MISSING = -1e9
 
+# Trees see features in steps of this size. Finer ones would let them tell a popular movie's rows
+# apart by the trace that removing each rating leaves in its effect.
+_RESOLUTION = 0.05
+
 
 def boosted_predictions(train: DataFrame, rows: DataFrame, trees: int = TREES) -> DataFrame:
     """Learn the rating from ``train``, and add ``b_i``, ``b_u`` and ``pred`` to ``rows``.
@@ -30,22 +34,37 @@ def boosted_predictions(train: DataFrame, rows: DataFrame, trees: int = TREES) -
     then spent on interactions and time, instead of approximating a sum with steps.
     """
     effects = additive.fit(train, depth=2)
-    assembler = VectorAssembler(inputCols=[f"x_{name}" for name in FEATURES], outputCol="features")
-    scored = assembler.transform(_with_features(effects, rows))
-    if effects.n:
-        label = (F.col("rating") - F.col("start")).alias("label")
-        examples = staged(_with_features(effects, train).select(*assembler.getInputCols(), label))
-        learner = GBTRegressor(maxIter=trees, maxDepth=TREE_DEPTH, stepSize=STEP_SIZE, seed=SEED)
-        scored = learner.fit(assembler.transform(examples.frame)).transform(scored)
-    else:
-        scored = scored.withColumn("prediction", F.lit(0.0))
-    pred = (F.col("start") + F.col("prediction")).alias("pred")
-    return scored.select(*rows.columns, "b_i", "b_u", pred)
-
-
-def _with_features(effects: AdditiveModel, rows: DataFrame) -> DataFrame:
-    return (
-        effects.attach(rows)
-        .withColumns({"start": effects.estimate(), "b_i": F.expr("b_i[0]"), "b_u": F.expr("b_u[0]")})
-        .withColumns({f"x_{name}": F.coalesce(name, F.lit(_MISSING)) for name in FEATURES})
-    )
+    start = F.expr("mu + coalesce(b_i, 0) + coalesce(b_u, 0)")
+    inputs = {
+        f"x_{name}": F.coalesce(F.rint(F.col(name) / _RESOLUTION), F.lit(_MISSING))
+        for name in FEATURES
+    }
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    scored = assembler.transform(_with_effects(effects, rows).withColumns(inputs))
+    if not effects.n:
+        return scored.select(*rows.columns, "b_i", "b_u", start.alias("pred"))
+
+    label = (F.col("rating") - start).alias("label")
+    examples = staged(_as_if_unseen(effects, train).withColumns(inputs).select(*inputs, label))
+    learner = GBTRegressor(maxIter=trees, maxDepth=TREE_DEPTH, stepSize=STEP_SIZE, seed=SEED)
+    boosted = learner.fit(assembler.transform(examples.frame)).transform(scored)
+    return boosted.select(*rows.columns, "b_i", "b_u", (start + F.col("prediction")).alias("pred"))
+
+
+def _with_effects(effects: AdditiveModel, rows: DataFrame) -> DataFrame:
+    return effects.attach(rows).withColumns({"b_i": F.expr("b_i[0]"), "b_u": F.expr("b_u[0]")})
+
+
+def _as_if_unseen(effects: AdditiveModel, train: DataFrame) -> DataFrame:
+    """Train rows with their own rating taken back out of their effects and counts.
+
+    Otherwise a rare user's effect gives that user's ratings away, and trees that learn to read
+    them do worse on new rows than no trees at all.
+    """
+    own_terms = {"b_i": F.expr("rating - mu"), "b_u": F.expr("rating - mu - b_i")}
+    columns = {}
+    for name, own in own_terms.items():
+        weight = F.col(f"n_{name}") + effects.variants[0].penalty
+        columns[name] = (F.col(name) * weight - own) / (weight - 1)
+        columns[f"n_{name}"] = F.col(f"n_{name}") - 1
+    return _with_effects(effects, train).withColumns(columns)

@@ -30,17 +30,23 @@ def extreme_movies(model: AdditiveModel, length: int = LIST_LENGTH) -> DataFrame
 
 
 def recommend(
-    model: AdditiveModel, ratings: DataFrame, movies: DataFrame, length: int = LIST_LENGTH
+    model: AdditiveModel,
+    ratings: DataFrame,
+    movies: DataFrame | None = None,
+    by: str = "b_i",
+    length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """For every user, the unrated catalogue movies with the highest movie effect.
+    """For every user, the unrated ``movies`` with the highest effect, or ``by`` 'n' the most rated.
 
     ``model`` holds the movie effects of ``ratings``. All users share one order of the movies, so
     a user who has rated k of them needs only its first k + ``length`` places, and no user is ever
     paired with the whole catalogue. ``pred`` includes the user's own effect.
     """
-    listed = model.effect_table("b_i").join(movies.select("movie_id"), "movie_id", "left_semi")
-    order = [F.round("b_i", COMPARED_DECIMALS).desc(), F.col("movie_id")]
-    chart = numbered(listed.drop("n"), order, "position")
+    listed = model.effect_table("b_i")
+    if movies is not None:
+        listed = listed.join(movies.select("movie_id"), "movie_id", "left_semi")
+    order = [F.round(by, COMPARED_DECIMALS).desc(), F.col("movie_id")]
+    chart = numbered(listed, order, "position").select("movie_id", "b_i", "position")
 
     positioned = lookup(model.attach(ratings), chart.select("movie_id", "position"), "movie_id")
     user_effect = model.variants[0].effect("b_u", "sum(rating - mu - b_i[0])", "count(1)")

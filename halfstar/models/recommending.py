@@ -84,3 +84,13 @@ def hit_rates(lists: DataFrame, liked: DataFrame, length: int = LIST_LENGTH) ->
             f"recall_at_{length}": F.col("n_hits") / F.col("n_liked"),
         }
     )
+
+
+def list_quality(lists: DataFrame, liked: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """One row over the users who ``liked`` a movie: their share with a hit, and their mean rates."""
+    rates = (f"precision_at_{length}", f"recall_at_{length}")
+    return hit_rates(lists, liked, length).agg(
+        F.count("*").alias("n_users"),
+        F.avg((F.col("n_hits") > 0).cast("int")).alias("hit_share"),
+        *(F.avg(rate).alias(rate) for rate in rates),
+    )

@@ -13,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 SALTED_KEYS = 256
+SALTS_PER_PARTITION = 4
 SKEW_PROBE_FRACTION = 0.01
 
 
@@ -31,15 +32,19 @@ def lookup(rows: DataFrame, table: Table, *keys: str, match_nulls: bool = False)
     if fits_broadcast(rows.sparkSession, table.size):
         return _left_join(rows, F.broadcast(table.frame), keys, match_nulls)
 
-    spread = _spread(rows, keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = _spread(rows, keys, SALTS_PER_PARTITION * partitions)
     # The input partition serves as the salt: it separates even identical rows, and unlike a
     # random number it is the same when a lost task is run again.
     salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
     salted_table = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    if fits_broadcast(rows.sparkSession, table.size // partitions):
+        # A task's share of the table fits in memory, so the many rows need not be sorted.
+        salted_table = salted_table.hint("shuffle_hash")
     return _left_join(salted_rows, salted_table, [*keys, "_salt"], match_nulls).drop("_salt")
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _spread(rows: DataFrame, keys: Sequence[str], salts: int) -> Column:
     """The number of salts for a key. The sample decides where rows meet, never which rows do."""
     digest = f"xxhash64({', '.join(keys)})"
     frequent = (
@@ -53,8 +58,7 @@ def _spread(rows: DataFrame, keys: Sequence[str]) -> Column:
     if not frequent:
         return F.lit(1)
     digests = ", ".join(f"{row.digest}L" for row in frequent)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.expr(f"if({digest} IN ({digests}), {4 * partitions}, 1)")
+    return F.expr(f"if({digest} IN ({digests}), {salts}, 1)")
 
 
 def _left_join(

@@ -1,9 +1,10 @@
 """An exact, repeatable sample that is stratified on the rating quartiles.
 
 Every row draws a ticket: the MD5 of the seed, its user, its movie and its time. Each stratum holds
-out the rows with the lowest tickets. Instead of sorting the strata, the last winning ticket of
-each is located by counting, after which the sample is a row-by-row comparison. The ratings are
-never shuffled, and their order and layout do not matter.
+out the rows with the lowest tickets. Instead of sorting the strata, the rows are staged with their
+tickets' leading digits and the last winning ticket of each stratum is located by counting. The
+sample is then a row-by-row comparison. The ratings are never shuffled, and their order and layout
+do not matter.
 """
 
 from __future__ import annotations
@@ -19,17 +20,21 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import MAX_RATING, MIN_RATING
 from halfstar.operators.quantiles import QUARTILES, Series, order_statistics, quantiles
+from halfstar.sources.scratch import staged
 
 # This many leading hexadecimal digits of a ticket form a number that a double holds exactly.
 DRAW_DIGITS = 13
 
+_ALL_DRAWS = range(16**DRAW_DIGITS)
+_MARGIN_IN_DEVIATIONS = 25
+
 
 @dataclass(frozen=True)
 class _Cut:
-    """Where a stratum's sample ends: after ``quota`` rows, at the ticket starting with ``draw``."""
+    """Where a stratum's sample ends: after ``quota`` rows, at a ``draw`` that the next may share."""
 
     quota: int
-    draw: str
+    draw: int
     tied: bool
 
 
@@ -40,8 +45,8 @@ def stratified_sample(ratings: DataFrame, share: Fraction, seed: int) -> DataFra
     on the right and are numbered from 1. A stratum's quota is rounded up. Equal tickets are
     ordered by rating, and identical rows are interchangeable.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"The held-out share must be above 0 and at most 1, not {share}.")
+    if not 0 < share < 1:
+        raise ValueError(f"The held-out share must lie between 0 and 1, not {share}.")
     series = {"rating": Series(F.col("rating"), MIN_RATING, MAX_RATING)}
     n, breaks = quantiles(ratings, series, (0, *QUARTILES, 1)).get("rating", (0, []))
     if not n:
@@ -49,9 +54,17 @@ def stratified_sample(ratings: DataFrame, share: Fraction, seed: int) -> DataFra
 
     inner_breaks = sorted(set(breaks))[1:-1]
     stratum = sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
-    drawn = ratings.withColumns({"stratum": stratum, "ticket": ticket(seed)})
-    cuts = _find_cuts(drawn, len(inner_breaks) + 1, n, share)
-    return _flag(drawn, cuts)
+    stratified = ratings.withColumn("stratum", stratum)
+    # Tickets are uniform, so the cuts lie close to ``share`` of their range unless there are very
+    # many copies of a row. Draws far from there need not be told apart, and then take no space.
+    margin = _MARGIN_IN_DEVIATIONS * math.sqrt(share * (1 - share) / n)
+    likely = range(*(int(min(max(share + m, 0), 1) * _ALL_DRAWS.stop) for m in (-margin, margin)))
+    for window in (likely, _ALL_DRAWS):
+        drawn = staged(_with_draws(stratified, seed, window)).frame
+        cuts = _find_cuts(drawn, len(inner_breaks) + 1, share, window)
+        if all(cut.draw in window for cut in cuts.values()):
+            break
+    return _flag(drawn, cuts, seed).drop("draw")
 
 
 def ticket(seed: int) -> Column:
@@ -64,27 +77,32 @@ def leading_number(digest: Column, digits: int) -> Column:
     return F.conv(F.substring(digest, 1, digits), 16, 10).cast("long")
 
 
-def _find_cuts(drawn: DataFrame, strata: int, n: int, share: Fraction) -> dict[int, _Cut]:
-    # Tickets are uniform, so each cut almost surely lies this close to ``share`` of their range.
-    margin = 15 * math.sqrt(share * (1 - share) / n)
-    low, high = ((share + side * margin) * 16**DRAW_DIGITS for side in (-1, 1))
-    series = {
-        stratum: Series(F.when(F.col("stratum") == stratum, F.col("draw")), low, high)
-        for stratum in range(1, strata + 1)
-    }
+def _with_draws(rows: DataFrame, seed: int, window: range) -> DataFrame:
+    """Add ``draw``, the ticket's leading number, moved to just outside the window if beyond it."""
+    digits = F.substring("ticket", 1, DRAW_DIGITS)
+    draw = (
+        F.when(digits > f"{window.stop - 1:0{DRAW_DIGITS}x}", window.stop)
+        .when(digits < f"{window.start:0{DRAW_DIGITS}x}", window.start - 1)
+        .otherwise(leading_number(digits, DRAW_DIGITS))
+    )
+    return rows.withColumn("ticket", ticket(seed)).withColumn("draw", draw).drop("ticket")
 
+
+def _find_cuts(drawn: DataFrame, strata: int, share: Fraction, window: range) -> dict[int, _Cut]:
     def around_the_cut(size: int) -> list[int]:
         quota = math.ceil(size * share)
         return [rank for rank in (quota - 1, quota) if rank < size]
 
-    draws = drawn.select("stratum", leading_number(F.col("ticket"), DRAW_DIGITS).alias("draw"))
+    series = {
+        number: Series(F.when(F.col("stratum") == number, F.col("draw")), window.start, window.stop)
+        for number in range(1, strata + 1)
+    }
     cuts = {}
-    for stratum, ranked in order_statistics(draws, series, around_the_cut).items():
+    for stratum, ranked in order_statistics(drawn, series, around_the_cut).items():
         if ranked.n:
             quota = math.ceil(ranked.n * share)
             last = ranked.at[quota - 1]
-            draw = f"{int(last):0{DRAW_DIGITS}x}"
-            cuts[stratum] = _Cut(quota, draw, tied=ranked.at.get(quota) == last)
+            cuts[stratum] = _Cut(quota, int(last), tied=ranked.at.get(quota) == last)
     return cuts
 
 
@@ -92,33 +110,31 @@ def _by_stratum(values: Mapping[int, object]) -> Column:
     return F.coalesce(*(F.when(F.col("stratum") == key, value) for key, value in values.items()))
 
 
-def _flag(drawn: DataFrame, cuts: Mapping[int, _Cut]) -> DataFrame:
+def _flag(drawn: DataFrame, cuts: Mapping[int, _Cut], seed: int) -> DataFrame:
     """Compare every row with its stratum's cut, and divide the rows that a cut runs through."""
-    draw = F.substring("ticket", 1, DRAW_DIGITS)
-    last_draw = _by_stratum({stratum: cut.draw for stratum, cut in cuts.items()})
+    draw, last_draw = F.col("draw"), _by_stratum({key: cut.draw for key, cut in cuts.items()})
     quotas = {stratum: cut.quota for stratum, cut in cuts.items() if cut.tied}
     if not quotas:
-        return drawn.withColumn("held", draw <= last_draw).drop("ticket")
+        return drawn.withColumn("held", draw <= last_draw)
 
-    columns = ["rating", *(name for name in drawn.columns if name not in ("ticket", "rating"))]
-    types = dict(drawn.dtypes)
-    row = F.struct(*columns)
-    position = F.struct("ticket", row.alias("row"))
+    columns = ["rating", *(name for name in drawn.columns if name != "rating")]
+    position = F.struct(ticket(seed).alias("ticket"), *columns)
+    types = dict(drawn.dtypes, ticket="string")
     up_to_the_cut = drawn.where(F.col("stratum").isin(*quotas) & (draw <= last_draw))
-    pieces, last_tickets, last_rows = [], {}, {}
+    pieces, last_positions = [], {}
     for last in _last_held_rows(up_to_the_cut, F.when(draw == last_draw, position), quotas):
-        ticket_text, values = last.position
-        fields = [F.lit(values[name]).cast(types[name]).alias(name) for name in columns]
-        last_tickets[last.stratum], last_rows[last.stratum] = ticket_text, F.struct(*fields)
+        values = last.position.asDict()
+        fields = [F.lit(value).cast(types[name]).alias(name) for name, value in values.items()]
+        last_positions[last.stratum] = F.struct(*fields)
         # No expression tells identical rows apart, and numbering them would take one task.
         # They are generated anew instead, in parallel and with their numbers.
         copies = drawn.sparkSession.range(last.copies)
-        pieces.append(copies.select(*fields, (F.col("id") < last.held).alias("held")))
+        pieces.append(copies.select(*fields[1:], (F.col("id") < last.held).alias("held")))
 
-    last_ticket, last_row = _by_stratum(last_tickets), _by_stratum(last_rows)
-    before_last = position < F.struct(last_ticket.alias("ticket"), last_row.alias("row"))
-    held = F.when(last_ticket.isNull(), draw <= last_draw).otherwise(before_last)
-    others = drawn.where(~row.eqNullSafe(last_row)).withColumn("held", held).drop("ticket")
+    last_position = _by_stratum(last_positions)
+    tied = F.col("stratum").isin(*quotas) & (draw == last_draw)
+    held = F.when(tied, position < last_position).otherwise(draw <= last_draw)
+    others = drawn.where(~tied | (position != last_position)).withColumn("held", held)
     return reduce(DataFrame.unionByName, pieces, others)
 
 

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.features import with_time_features
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sampling import leading_number, stratified_sample, ticket
 from halfstar.session import map_concurrently
@@ -66,21 +65,13 @@ def with_sides(**sides: DataFrame) -> DataFrame:
 
 
 def hold_out(
-    ratings: DataFrame,
-    years: Table | None = None,
-    share: Fraction = VALIDATION_SHARE,
-    seed: int = VALIDATION_SEED,
+    ratings: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = VALIDATION_SEED
 ) -> Holdout:
-    """Split usable ratings into train and validation without losing a row.
+    """Split usable ratings, with any further columns, into train and validation.
 
-    Held rows whose user or movie the rest lacks return to train. Given the movies' release
-    ``years``, the time columns are added before the rows are stored, so that later passes find
-    them ready.
+    No row is lost: held rows whose user or movie the rest lacks return to train.
     """
-    flagged = stratified_sample(ratings, share, seed).drop("stratum")
-    if years is not None:
-        flagged = with_time_features(flagged, years)
-    kept, warm, cold = _separate(flagged)
+    kept, warm, cold = _separate(ratings, share, seed)
     return Holdout(kept, returned=cold, validation=warm)
 
 
@@ -88,7 +79,7 @@ def split_for_tuning(
     train: DataFrame, share: Fraction = TUNING_SHARE, seed: int = TUNING_SEED
 ) -> TuningSplit:
     """Split train rows again, with new strata. Held rows of unseen users or movies drop out."""
-    return TuningSplit(*_separate(stratified_sample(train, share, seed).drop("stratum")))
+    return TuningSplit(*_separate(train, share, seed))
 
 
 def fold_number(folds: int, seed: int = TUNING_SEED) -> Column:
@@ -96,10 +87,9 @@ def fold_number(folds: int, seed: int = TUNING_SEED) -> Column:
     return (leading_number(ticket(seed), 8) % folds).cast("int")
 
 
-def _separate(flagged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _separate(ratings: DataFrame, share: Fraction, seed: int) -> tuple[DataFrame, ...]:
     """The rows not held; held rows whose user and movie occur among those; other held rows."""
-    columns = [name for name in flagged.columns if name != "held"]
-    rows = staged(flagged).frame
+    columns, rows = ratings.columns, stratified_sample(ratings, share, seed)
 
     # Ids that were held out entirely are far fewer than the others, so it is they that are joined.
     def held_entirely(key: str) -> Table:

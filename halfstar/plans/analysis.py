@@ -16,7 +16,7 @@ from halfstar.models import factors, tuning
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import TUNED_STEP
 from halfstar.models.factors import FactorModel
-from halfstar.operators.features import release_years
+from halfstar.operators.features import release_years, with_time_features
 from halfstar.operators.splitting import hold_out
 from halfstar.plans.comparison import fit_additive_pair, rank_models
 from halfstar.plans.ingestion import unpack_archive, write_ingested
@@ -67,7 +67,7 @@ def analyse(spark: SparkSession, input_dir: str, output_dir: str) -> Analysis:
 
 def _write_split(ingested: Version, version: Version) -> None:
     ratings = ingested.read("ratings").frame.select(*RATING_COLUMNS)
-    holdout = hold_out(ratings, release_years(ingested.read("movies").frame))
+    holdout = hold_out(with_time_features(ratings, release_years(ingested.read("movies").frame)))
     # The tuning split draws its tickets from the time, which the train table no longer has.
     concurrently(
         version.spark,

@@ -1,12 +1,16 @@
-"""Jobs that validate the rating log before anything is learned from it."""
+"""Jobs that tell how far the ratings can be trusted before anything is learned from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from halfstar.operators import quality
+from halfstar.functions.scale import whole_stars
+from halfstar.operators import changes, quality
+from halfstar.operators.features import with_time_features
+from halfstar.plans.inputs import catalogue_years
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.tables import read_table, usable_ratings
+from halfstar.sources.tables import read_table, usable_messages, usable_ratings
 from halfstar.sources.versions import publish_table
 
 
@@ -24,3 +28,20 @@ def release_year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that were rated before the year in their title: the source of negative ages."""
     movies = read_table(spark, data_dir, "movies")
     return quality.rated_before_release(usable_ratings(spark, data_dir), movies)
+
+
+def rating_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much users disagree with themselves when they rate again: a floor for any model's error."""
+    return changes.revisions(usable_ratings(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed's stars, release decades and movie ages differ from those of the stored log."""
+    years = catalogue_years(spark, data_dir)
+    features = {
+        "stars": whole_stars(F.col("rating")),
+        "release_decade": F.floor(F.col("year_release") / 10) * 10,
+        "decades_lapsed": F.floor(F.col("years_lapsed") / 10),
+    }
+    log = with_time_features(usable_ratings(spark, data_dir), years)
+    return changes.drift(log, with_time_features(usable_messages(spark, data_dir), years), features)

@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.audits`, in DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import FEATURES, INSTANT, year_in
+from halfstar.plans.inputs_sql import FEATURES, INSTANT, MESSAGES, USABLE, featured, year_in
 
 RATING_QUALITY_AUDIT = f"""
 WITH joined AS (
@@ -30,3 +30,32 @@ SELECT movie_id, title, year_release, count(*) AS n, count(*) FILTER (years_laps
        count(DISTINCT user_id) FILTER (years_lapsed < 0) AS n_early_users,
        min(years_lapsed) AS min_years_lapsed
 FROM features JOIN movies USING (movie_id) GROUP BY ALL HAVING n_early > 0"""
+
+RATING_NOISE_FLOOR = f"""
+WITH {USABLE},
+revised AS (
+    SELECT (max(ts) - min(ts) + 86399) // 86400 AS gap,
+           last(rating ORDER BY ts, rating) - first(rating ORDER BY ts, rating) AS change
+    FROM usable GROUP BY user_id, movie_id HAVING gap > 0)
+SELECT pow(10, length(gap::VARCHAR) - 1)::BIGINT AS days_band, count(*) AS n_pairs,
+       count(*) FILTER (change <> 0) AS n_changed, avg(change) AS mean_change,
+       sqrt(avg(change * change) / 2) AS noise
+FROM revised GROUP BY ALL"""
+
+FEED_DRIFT = f"""
+WITH {FEATURES}, {MESSAGES},
+stacked AS (
+    SELECT message_id, unnest(['stars', 'release_decade', 'decades_lapsed']) AS feature,
+           unnest([round_even(rating, 0), floor(year_release / 10) * 10, floor(years_lapsed / 10)])
+               AS v
+    FROM (SELECT * FROM features UNION ALL BY NAME {featured("messages")})),
+counted AS (
+    SELECT feature, v::INTEGER AS key_value, count(*) - count(message_id) AS n_before,
+           count(message_id) AS n_after
+    FROM stacked GROUP BY ALL),
+shared AS (
+    SELECT *, n_before / nullif(sum(n_before) OVER (PARTITION BY feature), 0) AS share_before,
+           n_after / nullif(sum(n_after) OVER (PARTITION BY feature), 0) AS share_after
+    FROM counted)
+SELECT *, sum(abs(share_after - share_before)) OVER (PARTITION BY feature) / 2 AS distance
+FROM shared"""

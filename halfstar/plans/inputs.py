@@ -27,4 +27,4 @@ def plain_holdout(spark: SparkSession, data_dir: str) -> Holdout:
 
 def featured_holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The same split, with the four time columns."""
-    return hold_out(usable_ratings(spark, data_dir), catalogue_years(spark, data_dir))
+    return hold_out(featured_ratings(spark, data_dir))

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A rating takes about five bytes of Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Multi-pass jobs repeat their plans, and the default cache holds only 100 generated classes.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.calendar import is_over_a_day_after, utc_date
 from halfstar.streaming import sinks
-from halfstar.streaming.inbox import Inbox
+from halfstar.streaming.inbox import Inbox, without_nearby_copies
 
 _SCHEMA = "utc_day date, n bigint, n_users bigint, mean_rating double, n_late bigint"
 
@@ -20,9 +20,9 @@ def start(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     messages = inbox.messages(spark).select(day, "rating", late)
     # A user's first delivery of a day becomes a row of its own. That counts users exactly, with
     # state that is spread by day and user instead of one large set per day.
-    first_visits = inbox.deliveries(spark).select(day, "user_id").dropDuplicates()
+    visits = without_nearby_copies(inbox.deliveries(spark).select(day, "user_id"))
     days = (
-        messages.unionByName(first_visits, allowMissingColumns=True)
+        messages.unionByName(visits.dropDuplicates(), allowMissingColumns=True)
         .groupBy("utc_day")
         .agg(
             F.count("rating").alias("n"),

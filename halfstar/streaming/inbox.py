@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -24,6 +27,21 @@ _STATE_SETTINGS = {
 _settings_lock = threading.Lock()
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task's Arrow batches, ahead of an exact ``dropDuplicates``.
+
+    A stream's deduplication does not combine rows before its shuffle, so a flood of one row would
+    otherwise all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A landing folder.
@@ -34,12 +52,16 @@ class Inbox:
     A stream remembers every message id, so that no redelivery is ever counted twice. A
     ``redelivery_horizon`` such as '30 days' bounds that state instead: an id is then forgotten so
     long after it was read. The horizon runs on the clock, so it never drops a late message.
+
+    ``state_partitions`` replaces the session's number of shuffle partitions. Spark fixes it when a
+    stream first starts, and cannot adapt it to the size of a batch.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
     redelivery_horizon: str | None = None
+    state_partitions: int | None = None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.option("recursiveFileLookup", True)
@@ -58,7 +80,7 @@ class Inbox:
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """The same messages, each only the first time."""
-        deliveries = self.deliveries(spark)
+        deliveries = without_nearby_copies(self.deliveries(spark))
         if not self.redelivery_horizon:
             return deliveries.dropDuplicates(["message_id"])
         return (
@@ -76,12 +98,25 @@ class Inbox:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/_checkpoint")
-        with _settings_lock:
-            unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-            try:
-                for name in unset:
-                    spark.conf.set(name, _STATE_SETTINGS[name])
-                return writer.start()
-            finally:
-                for name in unset:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _temporarily(spark, settings):
+            return writer.start()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be restored right after."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
                     spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.operators.blocks import task_count
 from halfstar.operators.features import release_years, with_time_features
 from halfstar.plans import effects
 from halfstar.plans.inputs import catalogue_years
@@ -38,8 +39,11 @@ def _replay(
     rows: DataFrame, position: Column, file_format: str, output_dir: str, start: Starter
 ) -> str:
     """Deliver ``rows`` in equal ranges of ``position``; return the job's output folder."""
-    spark, inbox, folder = rows.sparkSession, Inbox(f"{output_dir}/inbox"), f"{output_dir}/stream"
-    first, last = (edge or 0 for edge in rows.agg(F.min(position), F.max(position)).first())
+    spark, folder = rows.sparkSession, f"{output_dir}/stream"
+    extent = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
+    n, first, last = (figure or 0 for figure in extent)
+    partitions = max(task_count(spark, n), spark.sparkContext.defaultParallelism)
+    inbox = Inbox(f"{output_dir}/inbox", state_partitions=partitions)
     step = (last - first) // DELIVERIES + 1
     for number in range(DELIVERIES):
         path = f"{inbox.folder}/delivery-{number}"

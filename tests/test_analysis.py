@@ -1,8 +1,9 @@
 """The nine-model comparison, the restartable analysis and the report that builds on it."""
 
+import numpy as np
 import pytest
 
-from halfstar.plans import analysis, comparison, ingestion_sql, report, validation_sql
+from halfstar.plans import analysis, comparison, ingestion_sql, report, splits_sql, validation_sql
 from halfstar.plans.training_profile_sql import EXPLORE_TRAINING_SET
 from halfstar.sources import versions
 from tests.helpers import assert_same_table, run_sql, to_pandas
@@ -29,6 +30,22 @@ def test_the_leaderboard_ends_with_the_factorisation(spark, medium_dir):
     assert board["rmse_label"].tolist() == pytest.approx(board["rmse_scored"].round(5).tolist())
 
 
+def test_recommenders_are_compared_on_the_same_users(spark, small_dir):
+    found = {row[0]: row[1:] for row in comparison.recommender_comparison(spark, small_dir).collect()}
+    rows = run_sql(small_dir, splits_sql.HOLDOUT_SPLIT).to_pandas()
+    train, praised = rows.query("side == 'train'"), rows.query("side != 'train' and rating >= 4")
+    rated = train.groupby("user_id")["movie_id"].agg(set)
+    liked = {u: new for u, m in praised.groupby("user_id")["movie_id"] if (new := set(m) - rated[u])}
+    by_movie = (train["rating"] - train["rating"].mean()).groupby(train["movie_id"])
+    merits = {"most_rated": by_movie.size(), "movie_effect": by_movie.sum() / (by_movie.size() + 5)}
+    for name, merit in merits.items():
+        chart = (-merit.round(9)).sort_values(kind="stable").index
+        hits = np.array([len(liked[u] & set(chart.drop(list(rated[u]))[:10])) for u in liked])
+        recall = np.mean(hits / [len(movies) for movies in liked.values()])
+        assert found[name] == pytest.approx((len(liked), np.mean(hits > 0), hits.mean() / 10, recall))
+    assert found["factors"][0] == len(liked)
+
+
 @pytest.fixture(scope="module")
 def ingested_dir(odd_dir, tmp_path_factory):
     """The valid lines of the odd archive, as a rating log and a catalogue."""

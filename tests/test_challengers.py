@@ -44,5 +44,6 @@ def test_jobs_without_sql_accept_empty_tables(spark, empty_dir):
         "full_analysis_run": 9,
         "leaderboard": 9,
         "mf_tuning_grid": 9,
+        "recommender_comparison": 3,
         "table_profile": 7,
     }
