@@ -28,7 +28,8 @@ from halfstar.plans import (
 )
 from halfstar.session import build_session
 from halfstar.sources.versions import publish_table
-from halfstar.streaming import replay
+from halfstar.streaming import launch, replay
+from halfstar.streaming.inbox import Inbox
 
 _JOB_MODULES = (
     analysis,
@@ -89,6 +90,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="where to publish the result and what the job stores")
 
+    stream = commands.add_parser("stream", help="start or resume a stream on a landing folder")
+    stream.add_argument("stream", choices=list(launch.STREAMS))
+    stream.add_argument("--inbox", required=True, help="the folder in which files land")
+    stream.add_argument("--data", required=True, help="the folder of the stored tables")
+    stream.add_argument("--output", required=True, help="where to keep output and checkpoint")
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, help="by default, all that have landed")
+    stream.add_argument("--redelivery-horizon", help="such as '30 days'; by default, unlimited")
+
     for name, purpose in _ARCHIVE_COMMANDS.items():
         command = commands.add_parser(name, help=purpose)
         command.add_argument("--input", required=True, help="holds ratings.dat and movies.dat")
@@ -105,9 +115,19 @@ def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | No
     return publish_table(result, f"{output_dir}/results", name)
 
 
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inbox = Inbox(
+        options.inbox, options.files_per_batch, options.interval, options.redelivery_horizon
+    )
+    launch.prepare(spark, options.stream, options.data, options.output)(inbox).awaitTermination()
+    return launch.STREAMS[options.stream].read(spark, f"{options.output}/{options.stream}")
+
+
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "run":
         return _run_job(spark, options.job, options.data, options.output)
+    if options.command == "stream":
+        return _run_stream(spark, options)
     if options.command == "ingest":
         return ingestion.ingest(spark, options.input, options.output)
     if options.command == "report":

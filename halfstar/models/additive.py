@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import array_of
 from halfstar.operators.features import TIME_COLUMNS
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import lookup, narrowed
 from halfstar.sources.literals import literal_frame
 from halfstar.sources.scratch import Table, checkpointed
 from halfstar.sources.versions import Version
@@ -118,6 +118,11 @@ class AdditiveModel:
         }
         return replace(self, variants=(self.variants[variant],), effects=effects)
 
+    def for_users_of(self, rows: DataFrame) -> AdditiveModel:
+        """A model that scores a small batch of rows as this one does, but at less cost."""
+        users = narrowed(self.effects["b_u"], rows, "user_id")
+        return replace(self, effects={**self.effects, "b_u": users})
+
     def effect_table(self, name: str) -> DataFrame:
         """One effect of the first variant: its key, ``n``, and its value under its own name."""
         return self.effects[name].frame.selectExpr(EFFECT_KEYS[name], "n", f"value[0] AS {name}")
@@ -136,7 +141,7 @@ class AdditiveModel:
         return reduce(DataFrame.union, frames)
 
     def save(self, version: Version, table: str = "effects") -> DataFrame:
-        """Store the first variant, with one folder per effect and one for 'mu'. Returns its rows."""
+        """Store the first variant, in a folder per effect and one for 'mu'; return its rows."""
         mean = literal_frame(version.spark, [("mu", 0, self.n, self.mu)], EFFECTS_SCHEMA)
         stored = version.write(table, self.effect_rows().union(mean), partition_by=["effect"])
         version.notes[table] = {

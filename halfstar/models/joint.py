@@ -127,7 +127,8 @@ def _preconditioner(packed: Table, stiffness: np.ndarray, movies: int, penalty:
     shape = (len(stiffness), len(stiffness) - movies)
     if not fits_broadcast(packed.frame.sparkSession, shape[0] * shape[1] * WORD_BYTES):
         return lambda slope: slope / stiffness
-    with_movies, with_times = np.split(sum_over_blocks(packed, shape, _overlaps, shape[0]), [movies])
+    overlaps = sum_over_blocks(packed, shape, _overlaps, len(stiffness))
+    with_movies, with_times = overlaps[:movies], overlaps[movies:]
     shares = with_movies / stiffness[:movies, None]
     time_system = with_times + penalty * np.eye(shape[1]) - with_movies.T @ shares
     # Not inv(): OpenBLAS's threaded LU can deadlock in a process that has forked to start the JVM.

@@ -57,7 +57,7 @@ class Problems:
                 self._batches.append(_Batch(keys, n, partner[at], target[at], repeated, weight))
 
     def regressions(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch: the keys, their numbers of ratings, their design matrices and their targets."""
+        """Per batch: the keys, their numbers of ratings, design matrices and targets."""
         rank = vectors.shape[1]
         padded = np.vstack([vectors, np.zeros(rank)])
         for batch in self._batches:

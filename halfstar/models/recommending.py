@@ -87,7 +87,7 @@ def hit_rates(lists: DataFrame, liked: DataFrame, length: int = LIST_LENGTH) ->
 
 
 def list_quality(lists: DataFrame, liked: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """One row over the users who ``liked`` a movie: their share with a hit, and their mean rates."""
+    """Over the users who ``liked`` a movie: the share with a hit, and the mean rates."""
     rates = (f"precision_at_{length}", f"recall_at_{length}")
     return hit_rates(lists, liked, length).agg(
         F.count("*").alias("n_users"),

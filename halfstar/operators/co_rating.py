@@ -114,7 +114,7 @@ def _lay_out(entries: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _partial_products(
     batches: Iterable[pa.RecordBatch], width: int, strips: int
 ) -> Iterator[_Products]:
-    """Movie by movie, the products over a task's users, in pieces that fit the processor's cache."""
+    """Movie by movie, the products over a task's users, in cache-sized pieces."""
     rows = [row for batch in batches for row in zip(batch["strip"], batch["block"])]
     if not rows:
         return
@@ -192,8 +192,8 @@ def _best_partners(
         compared = np.round(cosines, COMPARED_DECIMALS)
         eligible = np.flatnonzero((common >= min_common) & (compared > 0) & (partners != movie))
         best = eligible[np.argsort(-compared[eligible], kind="stable")[:length]]
-        places = np.arange(1, len(best) + 1)
-        lists.append((np.full(len(best), movie), places, partners[best], cosines[best], common[best]))
+        owner, places = np.full(len(best), movie), np.arange(1, len(best) + 1)
+        lists.append((owner, places, partners[best], cosines[best], common[best]))
     if lists:
         names = ("movie", "place", "neighbour", "similarity", "n_common")
         columns = zip(names, zip(*lists), ("i4", "i4", "i4", "f8", "i8"))

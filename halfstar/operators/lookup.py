@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.scratch import Table
+from halfstar.sources.scratch import Table, checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -44,6 +44,20 @@ def lookup(rows: DataFrame, table: Table, *keys: str, match_nulls: bool = False)
     return _left_join(salted_rows, salted_table, [*keys, "_salt"], match_nulls).drop("_salt")
 
 
+def narrowed(table: Table, rows: DataFrame, key: str) -> Table:
+    """The part of a large table that ``rows`` need, if their keys are few enough to broadcast.
+
+    A small batch of rows then costs a scan of the table instead of a shuffle.
+    """
+    spark = rows.sparkSession
+    if fits_broadcast(spark, table.size):
+        return table
+    wanted = checkpointed(rows.select(key).distinct())
+    if not fits_broadcast(spark, wanted.size):
+        return table
+    return checkpointed(table.frame.join(F.broadcast(wanted.frame), key, "left_semi"))
+
+
 def _spread(rows: DataFrame, keys: Sequence[str], salts: int) -> Column:
     """The number of salts for a key. The sample decides where rows meet, never which rows do."""
     digest = f"xxhash64({', '.join(keys)})"

@@ -174,7 +174,8 @@ def correlations(rows: DataFrame, columns: Sequence[str] = MODELLING_COLUMNS) ->
     for b, a in combinations(columns, 2):
         complete = [part for part in patterns if part[f"{a} {b}"] is not None]
         pairs.append((a, b, sum(part.n for part in complete), _pooled_correlation(complete, a, b)))
-    return literal_frame(rows.sparkSession, pairs, "col_a string, col_b string, n long, corr double")
+    schema = "col_a string, col_b string, n bigint, corr double"
+    return literal_frame(rows.sparkSession, pairs, schema)
 
 
 def _pooled_correlation(parts: Sequence[Row], a: str, b: str) -> float | None:

@@ -31,7 +31,7 @@ _MARGIN_IN_DEVIATIONS = 25
 
 @dataclass(frozen=True)
 class _Cut:
-    """Where a stratum's sample ends: after ``quota`` rows, at a ``draw`` that the next may share."""
+    """Where a stratum's sample ends: after ``quota`` rows, at a ``draw`` that may be tied."""
 
     quota: int
     draw: int

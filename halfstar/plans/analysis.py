@@ -92,7 +92,8 @@ def _write_additive(train: DataFrame, tuned: Version, version: Version) -> None:
 
 def _write_ranking(tables: Version, effects: Version, vectors: Version, version: Version) -> None:
     unshrunk, tuned = (AdditiveModel.load(effects, name) for name in ("unshrunk", "tuned"))
-    ranked = rank_models(unshrunk, tuned, FactorModel.load(vectors), tables.read("validation").frame)
+    validation = tables.read("validation").frame
+    ranked = rank_models(unshrunk, tuned, FactorModel.load(vectors), validation)
     penalty = F.when(F.col("step") == TUNED_STEP, tuned.variants[0].penalty)
     n_train = F.lit(tuned.n).cast("long")
     version.write("ranking", ranked.withColumns({"lam": penalty, "n_train": n_train}))
@@ -101,7 +102,7 @@ def _write_ranking(tables: Version, effects: Version, vectors: Version, version:
 def full_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run :func:`analyse` on the archive in ``rating_lines`` and ``movie_lines``; return the ranking."""
+    """Analyse the archive in ``rating_lines`` and ``movie_lines``, and return the ranking."""
     output_dir = output_folder(spark, output_dir)
     analysis = analyse(spark, unpack_archive(spark, data_dir, output_dir), output_dir)
     return analysis.ranking.read("ranking").frame.select(

@@ -31,7 +31,7 @@ def release_year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much users disagree with themselves when they rate again: a floor for any model's error."""
+    """How much users disagree with themselves on rating again: a floor for any model's error."""
     return changes.revisions(usable_ratings(spark, data_dir))
 
 

@@ -13,7 +13,7 @@ from halfstar.sources.tables import read_table, usable_ratings
 
 
 def model_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per genre: its effect on top of the shrunk model, and the validation error with and without."""
+    """Per genre: its effect on top of the shrunk model, and the error with and without it."""
     holdout = featured_holdout(spark, data_dir)
     movies = read_table(spark, data_dir, "movies")
     return extra_effects.genre_gain(additive.fit(holdout.train), holdout, movies)

@@ -40,12 +40,12 @@ def rating_density_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_year_density_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The densities of the release year per number of whole stars, and their shares of the stack."""
+    """The densities of the release year per number of whole stars, with their shares."""
     return charts.star_shares(featured_ratings(spark, data_dir), "year_release")
 
 
 def years_lapsed_density_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The densities of the movie's age per number of whole stars, and their shares of the stack."""
+    """The densities of the movie's age per number of whole stars, with their shares."""
     return charts.star_shares(featured_ratings(spark, data_dir), "years_lapsed")
 
 

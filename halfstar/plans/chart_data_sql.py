@@ -28,7 +28,7 @@ FROM bins LEFT JOIN binned USING (bin, stars)"""
 
 
 def _bandwidths(values: str) -> str:
-    """Expressions for a query's counted values ``v`` per group ``g``, and each group's bandwidth."""
+    """Expressions for a query's counted values ``v`` per group ``g``, and their bandwidths."""
     return f"""{FEATURES},
 vs AS (SELECT * FROM ({values}) WHERE v IS NOT NULL),
 counted AS (SELECT g, v, count(*) AS copies FROM vs GROUP BY ALL),
@@ -41,7 +41,7 @@ spreads AS (
     FROM vs GROUP BY g HAVING count(*) > 1)"""
 
 
-_DENSITY = "sum(copies * exp(-0.5 * pow((x - v) / bandwidth, 2)) / (n * bandwidth * sqrt(2 * pi())))"
+_DENSITY = "sum(copies * exp(-0.5 * pow((x - v) / bandwidth, 2)) / n / bandwidth / sqrt(2 * pi()))"
 
 
 def _density_share(column: str) -> str:

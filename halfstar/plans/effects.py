@@ -23,9 +23,12 @@ def publish_model(train: DataFrame, output_dir: str) -> DataFrame:
         return model.save(version)
 
 
-def load_model(spark: SparkSession, output_dir: str) -> AdditiveModel:
-    """The model that :func:`publish_model` stored last."""
-    return AdditiveModel.load(versions.current(spark, f"{output_dir}/{MODEL_FOLDER}"))
+def stored_model(spark: SparkSession, data_dir: str, output_dir: str) -> AdditiveModel:
+    """The current ``additive_model``. If there is none yet, one is fitted to the whole log."""
+    folder = f"{output_dir}/{MODEL_FOLDER}"
+    if versions.latest(spark, folder) is None:
+        publish_model(featured_ratings(spark, data_dir), output_dir)
+    return AdditiveModel.load(versions.current(spark, folder))
 
 
 def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +66,10 @@ def bias_score_requests(
     in ``n_unseen``.
     """
     output_dir = output_folder(spark, output_dir)
-    years = catalogue_years(spark, data_dir)
-    publish_model(with_time_features(usable_ratings(spark, data_dir), years), output_dir)
-    requests = with_time_features(read_table(spark, data_dir, "score_requests"), years)
-    answers = load_model(spark, output_dir).score(requests).select("request_id", "pred", "n_unseen")
+    model = stored_model(spark, data_dir, output_dir)
+    requests = read_table(spark, data_dir, "score_requests")
+    scored = model.score(with_time_features(requests, catalogue_years(spark, data_dir)))
+    answers = scored.select("request_id", "pred", "n_unseen")
     return versions.publish_table(answers, output_dir, "request_predictions")
 
 
@@ -78,7 +81,7 @@ def best_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bias_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: the ten catalogue movies with the highest shrunk effect that they have not rated."""
+    """Per user: the ten unrated catalogue movies with the highest shrunk effect."""
     ratings = usable_ratings(spark, data_dir)
     movies = read_table(spark, data_dir, "movies")
     return popularity.recommend(additive.fit(ratings, depth=1), ratings, movies)

@@ -24,15 +24,16 @@ logger = logging.getLogger(__name__)
 
 
 def publish_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactorModel:
-    """Factorise the whole log, make that the current ``factor_model``, and return the stored copy."""
+    """Factorise the whole log, publish it as ``factor_model``, and return the stored copy."""
     model = factors.fit(usable_ratings(spark, data_dir))
     with versions.publish(spark, f"{output_folder(spark, output_dir)}/{MODEL_FOLDER}") as version:
         return model.save(version)
 
 
-def load_model(spark: SparkSession, output_dir: str) -> FactorModel:
-    """The model that was stored last in ``factor_model``."""
-    return FactorModel.load(versions.current(spark, f"{output_dir}/{MODEL_FOLDER}"))
+def stored_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactorModel:
+    """The current ``factor_model``. If there is none yet, one is fitted to the whole log."""
+    version = output_dir and versions.latest(spark, f"{output_dir}/{MODEL_FOLDER}")
+    return FactorModel.load(version) if version else publish_model(spark, data_dir, output_dir)
 
 
 def mf_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,12 +83,12 @@ def mf_score_requests(
 ) -> DataFrame:
     """Answer every score request from the stored vectors, or with the mean if one is missing."""
     requests = read_table(spark, data_dir, "score_requests").drop("ts")
-    return publish_model(spark, data_dir, output_dir).score(requests)
+    return stored_model(spark, data_dir, output_dir).score(requests)
 
 
 def mf_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per user: the ten unrated catalogue movies that the stored vectors score highest."""
-    model = publish_model(spark, data_dir, output_dir)
+    model = stored_model(spark, data_dir, output_dir)
     movies = read_table(spark, data_dir, "movies")
     return recommending.recommend(model, usable_ratings(spark, data_dir), movies=movies)
 
@@ -96,14 +97,14 @@ def mf_similar_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Per rated movie: the ten movies whose stored vectors point most nearly the same way."""
-    return recommending.similar_movies(publish_model(spark, data_dir, output_dir))
+    return recommending.similar_movies(stored_model(spark, data_dir, output_dir))
 
 
 def mf_fold_in_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A vector for each new user in the feed, from the stored movie vectors and no retraining."""
-    return publish_model(spark, data_dir, output_dir).fold_in(usable_messages(spark, data_dir))
+    return stored_model(spark, data_dir, output_dir).fold_in(usable_messages(spark, data_dir))
 
 
 def mf_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,6 @@ def unpack_archive(spark: SparkSession, data_dir: str, output_dir: str) -> str:
 
 
 def ingest_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run :func:`ingest` on the archive that ``rating_lines`` and ``movie_lines`` hold."""
+    """Load the archive in ``rating_lines`` and ``movie_lines``; return its titled ratings."""
     output_dir = output_folder(spark, output_dir)
     return ingest(spark, unpack_archive(spark, data_dir, output_dir), output_dir)

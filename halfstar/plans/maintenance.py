@@ -54,8 +54,9 @@ def catalogue_upsert(
 
     ``n_affected`` counts the ratings whose time columns must be derived again.
     """
+    stored = read_table(spark, data_dir, "movies")
     lines = archive.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
-    merged = merging.merge_catalogue(read_table(spark, data_dir, "movies"), archive.catalogue(lines))
+    merged = merging.merge_catalogue(stored, archive.catalogue(lines))
     changes = merging.with_affected_ratings(merged, usable_ratings(spark, data_dir))
     return versions.publish_table(changes, output_folder(spark, output_dir), "catalogue")
 

@@ -11,7 +11,7 @@ from halfstar.sources.tables import RATING_COLUMNS, read_table, usable_ratings
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of ``rating_lines`` as four typed columns, with a status that says if it is valid."""
+    """Every line of ``rating_lines`` as four typed columns, and whether it is valid."""
     lines = read_table(spark, data_dir, "rating_lines")
     return parse_rating_lines(lines).select("line_no", *RATING_COLUMNS, "status")
 
@@ -23,7 +23,8 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the log, usable or not, with its movie's title and genres."""
-    return with_titles(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    ratings = read_table(spark, data_dir, "ratings")
+    return with_titles(ratings, read_table(spark, data_dir, "movies"))
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,6 @@ def _step_gains(ranking: DataFrame) -> DataFrame:
 def analysis_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run :func:`report` on the archive in ``rating_lines`` and ``movie_lines``."""
+    """Store the report's tables for the archive in ``rating_lines`` and ``movie_lines``."""
     output_dir = output_folder(spark, output_dir)
     return report(spark, unpack_archive(spark, data_dir, output_dir), output_dir)

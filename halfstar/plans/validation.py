@@ -48,7 +48,7 @@ def model_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_output(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``validation_predictions``: each row's prediction, and the effects that make it up."""
+    """Publish ``validation_predictions``: each row's prediction and the effects behind it."""
     holdout = featured_holdout(spark, data_dir)
     explained = additive.fit(holdout.train).explain(holdout.validation).drop(*TIME_COLUMNS)
     return publish_table(explained, output_folder(spark, output_dir), "validation_predictions")

@@ -22,7 +22,7 @@ class Stages:
         self._inputs = files.fingerprint(spark, *input_paths)
 
     def run(self, name: str, work: Callable[[Version], object]) -> Version:
-        """Let ``work`` fill a new version, unless the newest one was made from these very inputs."""
+        """Let ``work`` fill a new version, unless the newest one was made from these inputs."""
         folder = f"{self._output_dir}/{name}"
         finished = versions.latest(self._spark, folder)
         if finished and finished.notes.get("inputs") == self._inputs:

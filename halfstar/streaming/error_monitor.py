@@ -10,7 +10,7 @@ from halfstar.functions.calendar import utc_date
 from halfstar.functions.metrics import squared_error
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.features import with_time_features
-from halfstar.sources.scratch import Table
+from halfstar.sources.scratch import Table, checkpointed
 from halfstar.sources.tables import SCHEMAS
 from halfstar.sources.versions import Version
 from halfstar.streaming import sinks
@@ -28,8 +28,9 @@ def start(
     The log and the daily sums are published together, so they always agree.
     """
 
-    def write(messages: DataFrame, version: Version, previous: Version | None) -> None:
-        scored = model.score(with_time_features(messages, years))
+    def write(batch: DataFrame, version: Version, previous: Version | None) -> None:
+        messages = checkpointed(batch).frame
+        scored = model.for_users_of(messages).score(with_time_features(messages, years))
         logged = version.write("predictions", scored.select(*messages.columns, "pred", "n_unseen"))
         terms = logged.frame.select(
             utc_date(F.unix_seconds("arrived_at")).alias("utc_day"),

@@ -64,7 +64,8 @@ class Inbox:
     state_partitions: int | None = None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark would skip a file that lands with a modification time over a week old.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader

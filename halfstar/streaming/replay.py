@@ -1,141 +1,94 @@
-"""Backfills: build a streaming job's output by replaying a stored table through it.
+"""Backfills: build a stream's output by replaying a stored table through it.
 
-The rows land unchanged, in several deliveries that follow their original order. The job is started
-for each delivery and resumes from its checkpoint, just as a scheduler would run it. Afterwards it
-can go on with live files in the same ``inbox`` and ``stream`` folders.
+The rows land unchanged in ``<output_dir>/inbox/<table>``, in several deliveries that follow their
+original order. The stream is started for each delivery and resumes from its checkpoint, just as a
+scheduler would run it. Afterwards it can go on with live files in the same inbox.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.blocks import task_count
-from halfstar.operators.features import release_years, with_time_features
-from halfstar.plans import effects
-from halfstar.plans.inputs import catalogue_years
-from halfstar.sources import archive, files, versions
+from halfstar.sources import files
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_table, usable_ratings
-from halfstar.streaming import (
-    daily_ratings,
-    error_monitor,
-    latest_ratings,
-    line_ingest,
-    live_effects,
-    retraining,
-)
+from halfstar.streaming import launch, retraining
 from halfstar.streaming.inbox import Inbox
 
 DELIVERIES = 3
 
-Starter = Callable[[Inbox, str], StreamingQuery]
+# Per table that can be replayed: what orders its rows, and the format of its landed files.
+_LANDINGS = {
+    "rating_feed": ("unix_seconds(arrived_at)", "parquet"),
+    "rating_lines": ("line_no", "text"),
+}
 
 
-def _replay(
-    rows: DataFrame, position: Column, file_format: str, output_dir: str, start: Starter
-) -> str:
-    """Deliver ``rows`` in equal ranges of ``position``; return the job's output folder."""
-    spark, folder = rows.sparkSession, f"{output_dir}/stream"
-    extent = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
+def replay(
+    spark: SparkSession, name: str, table: str, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver all of ``table`` to the stream ``name``, and return the stream's output."""
+    output_dir = output_folder(spark, output_dir)
+    start = launch.prepare(spark, name, data_dir, output_dir)
+    rows = read_table(spark, data_dir, table)
+    order, file_format = _LANDINGS[table]
+    extent = rows.selectExpr("count(1)", f"min({order})", f"max({order})").first()
     n, first, last = (figure or 0 for figure in extent)
+
     partitions = max(task_count(spark, n), spark.sparkContext.defaultParallelism)
-    inbox = Inbox(f"{output_dir}/inbox", state_partitions=partitions)
+    inbox = Inbox(f"{output_dir}/inbox/{table}", state_partitions=partitions)
     step = (last - first) // DELIVERIES + 1
-    for number in range(DELIVERIES):
-        path = f"{inbox.folder}/delivery-{number}"
+    for low in range(first, last + 1, step):
+        path = f"{inbox.folder}/from-{low}"
         if not files.exists(spark, f"{path}/_SUCCESS"):
-            low = first + number * step
-            delivery = rows.where(position.between(low, low + step - 1)).drop("line_no")
-            delivery.write.save(path, file_format)
-        start(inbox, folder).awaitTermination()
-    return folder
-
-
-def _replay_feed(spark: SparkSession, data_dir: str, output_dir: str | None, start: Starter) -> str:
-    feed = read_table(spark, data_dir, "rating_feed")
-    arrival = F.unix_seconds("arrived_at")
-    return _replay(feed, arrival, "parquet", output_folder(spark, output_dir), start)
+            delivery = rows.where(F.expr(order).between(low, min(low + step - 1, last)))
+            delivery.drop("line_no").write.save(path, file_format)
+        start(inbox).awaitTermination()
+    return launch.STREAMS[name].read(spark, f"{output_dir}/{name}")
 
 
 def stream_ingest_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream ``rating_lines`` as text files into modelling rows, setting invalid lines aside."""
-    movie_lines = archive.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
-    years = release_years(archive.catalogue(movie_lines))
-    folder = _replay(
-        read_table(spark, data_dir, "rating_lines"),
-        F.col("line_no"),
-        "text",
-        output_folder(spark, output_dir),
-        lambda inbox, folder: line_ingest.start(spark, inbox, years, folder),
-    )
-    return line_ingest.read(spark, folder)
+    return replay(spark, "line_ingest", "rating_lines", data_dir, output_dir)
 
 
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a table of each user's current rating per movie."""
-    folder = _replay_feed(
-        spark, data_dir, output_dir, lambda inbox, to: latest_ratings.start(spark, inbox, to)
-    )
-    return latest_ratings.read(spark, folder)
+    return replay(spark, "latest_ratings", "rating_feed", data_dir, output_dir)
 
 
 def stream_daily_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into daily counts of ratings, users and late messages, with mean stars."""
-    folder = _replay_feed(
-        spark, data_dir, output_dir, lambda inbox, to: daily_ratings.start(spark, inbox, to)
-    )
-    return daily_ratings.read(spark, folder)
+    return replay(spark, "daily_ratings", "rating_feed", data_dir, output_dir)
 
 
 def stream_movie_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed on top of the log into the current mean and shrunk movie effects."""
-    log = usable_ratings(spark, data_dir)
-    folder = _replay_feed(
-        spark, data_dir, output_dir, lambda inbox, to: live_effects.start(spark, inbox, log, to)
-    )
-    return live_effects.read(spark, folder)
+    return replay(spark, "live_effects", "rating_feed", data_dir, output_dir)
 
 
 def stream_model_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed past the stored additive model, and return its error per day of arrival.
-
-    If ``output_dir`` holds no model yet, one is fitted to the log first.
-    """
-    output_dir = output_folder(spark, output_dir)
-    years = catalogue_years(spark, data_dir)
-    if versions.latest(spark, f"{output_dir}/{effects.MODEL_FOLDER}") is None:
-        effects.publish_model(with_time_features(usable_ratings(spark, data_dir), years), output_dir)
-    model = effects.load_model(spark, output_dir)
-    folder = _replay_feed(
-        spark,
-        data_dir,
-        output_dir,
-        lambda inbox, to: error_monitor.start(spark, inbox, model, years, to),
-    )
-    return error_monitor.read(spark, folder)
+    """Stream the feed past the stored additive model, and return its error per day of arrival."""
+    return replay(spark, "error_monitor", "rating_feed", data_dir, output_dir)
 
 
 def stream_factor_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed into a factor model of the log, and return the vectors that have seen it all."""
-    log = usable_ratings(spark, data_dir)
-    folder = _replay_feed(
-        spark, data_dir, output_dir, lambda inbox, to: retraining.start(spark, inbox, log, to)
-    )
-    retraining.catch_up(log, folder)
-    return retraining.read(spark, folder)
+    """Stream the feed into a factor model of the log, and return the final vectors."""
+    output_dir = output_folder(spark, output_dir)
+    replay(spark, "retraining", "rating_feed", data_dir, output_dir)
+    retraining.catch_up(usable_ratings(spark, data_dir), f"{output_dir}/retraining")
+    return retraining.read(spark, f"{output_dir}/retraining")

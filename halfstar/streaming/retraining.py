@@ -58,7 +58,7 @@ def start(
 
 
 def catch_up(log: DataFrame, folder: str, share: float = 0.0) -> None:
-    """Replace the model if the stored messages that it has not seen exceed ``share`` of its rows."""
+    """Replace the model if the messages that it has not seen exceed ``share`` of its rows."""
     spark = log.sparkSession
     batch, current = versions.latest(spark, folder), versions.current(spark, _model_folder(folder))
     received, model = batch.notes["messages"] if batch else 0, FactorModel.load(current)

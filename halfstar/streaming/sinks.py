@@ -77,7 +77,8 @@ class KeyedTable:
         live = self._live_versions(spark)
         if not live:
             return spark.createDataFrame([], self._schema)
-        return self._newest(versions.read_together(live, "rows")).drop("batch")
+        rows = versions.read_together(live, "rows")
+        return (self._newest(rows) if len(live) > 1 else rows).drop("batch")
 
     def _live_versions(self, spark: SparkSession) -> list[Version]:
         live = []

@@ -102,10 +102,8 @@ def random_ratings(count, seed, users=USERS, first=NEW_YEAR_2000, days=3_700):
     """Usable ratings, some of them between the half stars."""
     rng = random.Random(seed)
     stars = [0.0, 0.5, 1.0, 1.5, 2.5, 3.0, 3.0, 3.3, 3.5, 4.0, 4.0, 4.5, 5.0]
-    return [
-        (rng.choice(users), rng.choice(MOVIE_IDS), rng.choice(stars), rng.randrange(days * DAY) + first)
-        for _ in range(count)
-    ]
+    times = range(first, first + days * DAY)
+    return [tuple(map(rng.choice, (users, MOVIE_IDS, stars, times))) for _ in range(count)]
 
 
 def odd_tables():

@@ -32,7 +32,7 @@ def model(spark):
         (1, [3 / 4, -1 / 3, -1], [19 / 36, -1 / 4, -17 / 36], [1.554563, 0.887151, 0.747251]),
     ],
 )
-def test_effects_and_errors_match_a_calculation_by_hand(spark, model, variant, movies, users, errors):
+def test_fit_matches_a_calculation_by_hand(spark, model, variant, movies, users, errors):
     one, train = model.only(variant), frame(spark, TRAIN)
     found = [row.effect_value for row in one.effect_rows().sort("effect", "key_value").collect()]
     assert one.mu == 3 and found == pytest.approx(movies + users)

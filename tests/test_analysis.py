@@ -31,25 +31,29 @@ def test_the_leaderboard_ends_with_the_factorisation(spark, medium_dir):
 
 
 def test_recommenders_are_compared_on_the_same_users(spark, small_dir):
-    found = {row[0]: row[1:] for row in comparison.recommender_comparison(spark, small_dir).collect()}
+    compared = comparison.recommender_comparison(spark, small_dir)
+    found = {row[0]: row[1:] for row in compared.collect()}
     rows = run_sql(small_dir, splits_sql.HOLDOUT_SPLIT).to_pandas()
     train, praised = rows.query("side == 'train'"), rows.query("side != 'train' and rating >= 4")
     rated = train.groupby("user_id")["movie_id"].agg(set)
-    liked = {u: new for u, m in praised.groupby("user_id")["movie_id"] if (new := set(m) - rated[u])}
+    favourites = praised.groupby("user_id")["movie_id"]
+    liked = {user: new for user, movies in favourites if (new := set(movies) - rated[user])}
     by_movie = (train["rating"] - train["rating"].mean()).groupby(train["movie_id"])
     merits = {"most_rated": by_movie.size(), "movie_effect": by_movie.sum() / (by_movie.size() + 5)}
     for name, merit in merits.items():
         chart = (-merit.round(9)).sort_values(kind="stable").index
         hits = np.array([len(liked[u] & set(chart.drop(list(rated[u]))[:10])) for u in liked])
         recall = np.mean(hits / [len(movies) for movies in liked.values()])
-        assert found[name] == pytest.approx((len(liked), np.mean(hits > 0), hits.mean() / 10, recall))
+        expected = (len(liked), np.mean(hits > 0), hits.mean() / 10, recall)
+        assert found[name] == pytest.approx(expected)
     assert found["factors"][0] == len(liked)
 
 
 @pytest.fixture(scope="module")
 def ingested_dir(odd_dir, tmp_path_factory):
     """The valid lines of the odd archive, as a rating log and a catalogue."""
-    rows = [tuple(row.values()) for row in run_sql(odd_dir, ingestion_sql.INGEST_ARCHIVE).to_pylist()]
+    ingested = run_sql(odd_dir, ingestion_sql.INGEST_ARCHIVE)
+    rows = [tuple(row.values()) for row in ingested.to_pylist()]
     ratings, movies = [row[:4] for row in rows], {(row[1], *row[4:]) for row in rows}
     return write_tables(tmp_path_factory.mktemp("ingested"), ratings=ratings, movies=movies)
 

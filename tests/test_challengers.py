@@ -37,9 +37,9 @@ def test_every_validation_row_is_predicted_and_the_baseline_beaten(
 
 
 def test_jobs_without_sql_accept_empty_tables(spark, empty_dir):
-    names = [name for name in jobs() if name not in STATEMENTS]
-    counts = map_concurrently(spark, lambda name: len(jobs()[name](spark, empty_dir).collect()), names)
-    assert {name: count for name, count in zip(names, counts) if count} == {
+    others = {name: job for name, job in jobs().items() if name not in STATEMENTS}
+    results = map_concurrently(spark, lambda job: job(spark, empty_dir).collect(), others.values())
+    assert {name: len(rows) for name, rows in zip(others, results) if rows} == {
         "analysis_report_tables": 18,
         "full_analysis_run": 9,
         "leaderboard": 9,

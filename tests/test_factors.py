@@ -15,7 +15,6 @@ from halfstar.operators.features import with_matrix_indexes
 from halfstar.plans import factorization, splits_sql
 from halfstar.plans.inputs import plain_holdout
 from halfstar.plans.inputs_sql import MESSAGES
-from halfstar.session import map_concurrently
 from halfstar.sources import versions
 from halfstar.sources.tables import usable_ratings
 from tests.helpers import assert_same_table, root_mean_square, run_sql, to_pandas, usable_rows
@@ -56,7 +55,8 @@ def test_a_pass_solves_every_user_and_then_every_movie(spark, odd_dir, brief_mod
     rows = usable_rows(odd_dir)
     model = factors.fit(usable_ratings(spark, odd_dir), replace(BRIEF, passes=1), start=brief_model)
     users, movies = vectors_of(model)
-    assert_same_vectors(users, solve_plainly(rows, "user_id", "movie_id", vectors_of(brief_model)[1]))
+    _, earlier_movies = vectors_of(brief_model)
+    assert_same_vectors(users, solve_plainly(rows, "user_id", "movie_id", earlier_movies))
     assert_same_vectors(movies, solve_plainly(rows, "movie_id", "user_id", users))
 
     u, v = np.stack(rows["user_id"].map(users)), np.stack(rows["movie_id"].map(movies))
@@ -108,15 +108,19 @@ def test_the_grid_marks_the_lowest_test_error(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def served(spark, odd_dir, tmp_path_factory):
-    """Per job that stores its vectors: its result on the odd rows, and those vectors."""
-    names = ["mf_train", "mf_score_requests", "mf_recommend", "mf_similar_movies", "mf_fold_in_users"]
+    """Per job: its result on the odd rows, and the one set of stored vectors behind them all."""
     folder = tmp_path_factory.mktemp("factor_jobs")
-
-    def run(name):
-        result = getattr(factorization, name)(spark, odd_dir, f"{folder}/{name}").collect()
-        return result, *vectors_of(factorization.load_model(spark, f"{folder}/{name}"))
-
-    return dict(zip(names, map_concurrently(spark, run, names)))
+    jobs = [
+        factorization.mf_train,
+        factorization.mf_score_requests,
+        factorization.mf_recommend,
+        factorization.mf_similar_movies,
+        factorization.mf_fold_in_users,
+    ]
+    results = {job.__name__: job(spark, odd_dir, str(folder)).collect() for job in jobs}
+    assert len(list(folder.glob("factor_model/v*"))) == 1
+    vectors = vectors_of(factorization.stored_model(spark, odd_dir, str(folder)))
+    return {name: (result, *vectors) for name, result in results.items()}
 
 
 def test_every_user_and_movie_gets_a_vector_under_its_own_id(served, odd_dir):

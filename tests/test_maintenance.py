@@ -18,7 +18,8 @@ def stored(spark, folder, name):
 
 def test_ingest_accounts_for_every_line_and_never_doubles(spark, tmp_path):
     # The corrupt lines are made up for the test.
-    (tmp_path / "ratings.dat").write_bytes(b"1::7::4::10\r\n\n1::7\r::4::10\n2::8::6::10\n3::9::0::0")
+    lines = b"1::7::4::10\r\n\n1::7\r::4::10\n2::8::6::10\n3::9::0::0"
+    (tmp_path / "ratings.dat").write_bytes(lines)
     (tmp_path / "movies.dat").mkdir()
     (tmp_path / "movies.dat" / "a").write_text("7::Draft::\n" * 2_000 + "id::title::genres\n")
     (tmp_path / "movies.dat" / "b").write_text("7::Typo (1909)::\n7::Final (1990)::Drama\n")
@@ -58,7 +59,7 @@ def test_merging_the_same_feed_again_changes_no_rating(spark, odd_dir, tmp_path)
     assert Counter(check for row in quarantine for check in row.failed_checks)["off_scale"] == 4
 
 
-def test_an_append_touches_only_its_months_and_finishes_an_interrupted_one(spark, odd_dir, tmp_path):
+def test_appends_touch_only_their_months_and_add_each_message_once(spark, odd_dir, tmp_path):
     def files():
         return {(path, path.stat().st_mtime_ns) for path in tmp_path.rglob("*.parquet")}
 
@@ -84,4 +85,5 @@ def test_a_refresh_keeps_both_models_whole(spark, odd_dir, tmp_path):
     new, old = map(AdditiveModel.load, versions.history(spark, f"{tmp_path}/additive_model"))
     assert moved.first()[2:] == (old.n, new.n, old.mu, new.mu)
     for model in (old, new):
-        assert {row[1] for row in model.effect_rows().groupBy("effect").sum("n").collect()} == {model.n}
+        totals = dict(model.effect_rows().groupBy("effect").sum("n").collect())
+        assert set(totals.values()) == {model.n}

@@ -29,7 +29,7 @@ def test_weighted_quantiles_are_exact_whatever_the_guess(spark, counted, guess):
 
 
 def test_quantiles_narrow_down_on_a_dense_cluster_beside_an_outlier(spark):
-    rows = spark.range(50_001).selectExpr("if(id = 0, 1e18, id * id) AS x", "double(NULL) AS nothing")
+    rows = spark.range(50_001).selectExpr("if(id = 0, 1e18, id * id) AS x", "double(NULL) AS none")
     series = {name: Series(F.col(name), 0, 1e18) for name in rows.columns}
     expected = np.quantile(to_pandas(rows)["x"], PROBABILITIES).tolist()
     assert quantiles(rows, series, PROBABILITIES) == {"x": (50_001, expected)}

@@ -27,11 +27,12 @@ def test_top_products_are_exact_with_ties_zeros_and_exclusions(spark, items_per_
     items[400:450] = items[100:150] * (1 + 1e-11)
     banned = rng.random((1_200, 600)) < 0.05
     banned[1], banned[2, 4:] = True, True
+    excluded = [*np.argwhere(banned).tolist(), (3, -1), (-1, 3)]
 
     found = top_products(
         vector_table(spark, "query", queries),
         vector_table(spark, "item", items),
-        literal_frame(spark, [*np.argwhere(banned).tolist(), (3, -1), (-1, 3)], "query long, item long"),
+        literal_frame(spark, excluded, "query long, item long"),
         length=10,
         items_per_shard=items_per_shard,
     )

@@ -1,4 +1,4 @@
-"""Streams under adverse delivery: shuffled messages, redeliveries, restarts and repeated batches."""
+"""Streams under adverse delivery: disorder, redeliveries, restarts and repeated batches."""
 
 import random
 from pathlib import Path
@@ -30,7 +30,7 @@ from tests.made_up import odd_tables, write_rows
 
 
 def forget_last_commit(folder):
-    """Leave the checkpoint as a crash just after the sink's work would, so the batch is repeated."""
+    """Leave the checkpoint as a crash after the sink's work would, so the batch is repeated."""
     commits = Path(folder, "_checkpoint", "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
