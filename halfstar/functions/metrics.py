@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The standard normal quantile that bounds a two-sided 95% interval.
 Z_95 = 1.96
 
+# Sums are ranked at this many decimals, so that the order of their terms breaks no tie.
+COMPARED_DECIMALS = 9
+
 
 def squared_error(prediction: Column) -> Column:
     """The squared difference between a prediction and the row's ``rating``."""

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import run_lengths, to_lists, to_matrix
 from halfstar.functions.metrics import array_of, dot
 from halfstar.models.least_squares import (
     Problems,
@@ -37,15 +38,7 @@ from halfstar.models.least_squares import (
     solve_sums,
     sums_width,
 )
-from halfstar.operators.blocks import (
-    Columns,
-    map_blocks,
-    pack_by_user,
-    run_lengths,
-    sum_over_blocks,
-    to_lists,
-    to_matrix,
-)
+from halfstar.operators.blocks import Columns, map_blocks, pack_by_user, sum_over_blocks
 from halfstar.operators.lookup import fits_broadcast, lookup
 from halfstar.session import concurrently, map_concurrently
 from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged

@@ -12,12 +12,11 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.operators.co_rating import nearest_movies
 from halfstar.operators.lookup import lookup
 from halfstar.sources.scratch import Table, checkpointed
+from halfstar.sources.tables import PAIR
 
 NEIGHBOURS = 20
 MIN_COMMON_USERS = 5
 
-_PAIR = ["user_id", "movie_id"]
-
 
 @dataclass(frozen=True)
 class NeighbourhoodModel:
@@ -38,17 +37,17 @@ class NeighbourhoodModel:
         near = checkpointed(lists.select("movie_id", "near.neighbour_id", "near.similarity"))
         opinions = self.opinions.frame.withColumnRenamed("movie_id", "neighbour_id")
         corrections = checkpointed(
-            lookup(rows.select(*_PAIR).distinct(), near, "movie_id")
-            .select(*_PAIR, F.inline(F.arrays_zip("neighbour_id", "similarity")))
+            lookup(rows.select(*PAIR).distinct(), near, "movie_id")
+            .select(*PAIR, F.inline(F.arrays_zip("neighbour_id", "similarity")))
             .join(opinions, ["user_id", "neighbour_id"])
-            .groupBy(*_PAIR)
+            .groupBy(*PAIR)
             .agg(
                 F.expr("int(count(1)) AS n_used"),
                 F.expr("sum(similarity * value) / (1 + sum(similarity)) AS correction"),
             )
         )
         base = self.effects.estimate()
-        return self.effects.attach(lookup(rows, corrections, *_PAIR)).select(
+        return self.effects.attach(lookup(rows, corrections, *PAIR)).select(
             *rows.columns,
             base.alias("base"),
             F.coalesce("n_used", F.lit(0)).alias("n_used"),
@@ -61,7 +60,7 @@ def fit(
 ) -> NeighbourhoodModel:
     """Find the movies that the same users like or dislike more than both effects explain."""
     effects = additive.fit(ratings, depth=2)
-    means = ratings.groupBy(*_PAIR).agg(F.avg("rating").alias("rating"))
+    means = ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating"))
     value = (F.col("rating") - effects.prediction()).alias("value")
-    opinions = checkpointed(effects.attach(means).select(*_PAIR, value))
+    opinions = checkpointed(effects.attach(means).select(*PAIR, value))
     return NeighbourhoodModel(effects, opinions, nearest_movies(opinions, neighbours, min_common))

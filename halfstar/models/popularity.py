@@ -7,15 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import COMPARED_DECIMALS
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import first_rows, numbered
 
 LIST_LENGTH = 10
 
-# Effects are compared at this many decimals, so that the order of summation breaks no tie.
-COMPARED_DECIMALS = 9
-
 
 def extreme_movies(model: AdditiveModel, length: int = LIST_LENGTH) -> DataFrame:
     """Per penalty ``lam``: the 'best' and the 'worst' movies by effect, ties to the smaller id."""

@@ -12,11 +12,10 @@ from halfstar.models.factors import FactorModel
 from halfstar.models.popularity import LIST_LENGTH
 from halfstar.operators.top_products import top_products
 from halfstar.sources.scratch import Table
+from halfstar.sources.tables import PAIR
 
 LIKED_FROM = 4.0
 
-_PAIR = ["user_id", "movie_id"]
-
 
 def _among(vectors: Table, key: str, allowed: DataFrame | None, name: str) -> Table:
     if allowed is not None:
@@ -60,17 +59,17 @@ def similar_movies(model: FactorModel, length: int = LIST_LENGTH) -> DataFrame:
 
 def newly_liked(train: DataFrame, validation: DataFrame) -> DataFrame:
     """The pairs of user and movie that have four or more stars in validation, and no train row."""
-    liked = validation.where(F.col("rating") >= LIKED_FROM).select(*_PAIR, F.lit(True).alias("new"))
-    both = liked.union(train.select(*_PAIR, F.lit(False)))
-    return both.groupBy(*_PAIR).agg(F.bool_and("new").alias("new")).where("new").drop("new")
+    liked = validation.where(F.col("rating") >= LIKED_FROM).select(*PAIR, F.lit(True).alias("new"))
+    both = liked.union(train.select(*PAIR, F.lit(False)))
+    return both.groupBy(*PAIR).agg(F.bool_and("new").alias("new")).where("new").drop("new")
 
 
 def hit_rates(lists: DataFrame, liked: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Per user who ``liked`` a movie: their list, its hits, and its precision and recall."""
     entry = F.when(F.col("place").isNotNull(), F.struct("place", "movie_id"))
     users = (
-        lists.select(*_PAIR, "place")
-        .join(liked.withColumn("liked", F.lit(True)), _PAIR, "full")
+        lists.select(*PAIR, "place")
+        .join(liked.withColumn("liked", F.lit(True)), list(PAIR), "full")
         .groupBy("user_id")
         .agg(
             F.count("liked").alias("n_liked"),

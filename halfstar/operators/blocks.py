@@ -40,23 +40,6 @@ def block_of(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An Arrow column of lists of ``width`` numbers, as a matrix."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix, as an Arrow column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def run_lengths(ids: np.ndarray) -> np.ndarray:
-    """The lengths of the runs of equal values in a non-empty array."""
-    return np.diff(np.flatnonzero(np.r_[True, ids[1:] != ids[:-1], True]))
-
-
 def pack_by_user(rows: DataFrame, row_bound: int, lay_out: Callable[[Columns], Any]) -> Table:
     """Cut at most ``row_bound`` rows into blocks, and store what ``lay_out`` makes of each.
 

@@ -20,18 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.blocks import Columns, pack_by_user, run_lengths, unpack
+from halfstar.functions.arrays import run_lengths
+from halfstar.functions.metrics import COMPARED_DECIMALS
+from halfstar.operators.blocks import Columns, pack_by_user, unpack
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
 from halfstar.sources.scratch import Table
 
 ENTRIES_PER_TASK = 12_000_000
 
-# Similarities are compared at this many decimals, so that the order of summation breaks no tie.
-COMPARED_DECIMALS = 9
-
-# An input too small to fill this many tasks is given to several, each for a strip of the movies.
-_MIN_TASKS = 8
+# While cores would be idle, the same users go to several tasks, each for a strip of the movies.
+_MAX_STRIPS = 32
 _TERMS_AT_ONCE = 1 << 15
 _ROWS_PER_MERGE = 8
 _CELLS_PER_BATCH = 1 << 20
@@ -72,7 +71,8 @@ def nearest_movies(
 
     packed = pack_by_user(unit_entries, entries.rows, _lay_out)
     groups = max(math.ceil(entries.rows / entries_per_task), 1)
-    strips = min(max(packed.rows // groups, 1), math.ceil(_MIN_TASKS / groups))
+    cores = entries.frame.sparkSession.sparkContext.defaultParallelism
+    strips = max(min(min(packed.rows, cores) // groups, _MAX_STRIPS), 1)
     strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
     task = F.col("number") % groups * strips + F.col("strip")
     tasks = packed.frame.withColumn("strip", strip).repartitionById(groups * strips, task)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year
-
-_PAIR = ("user_id", "movie_id")
+from halfstar.sources.tables import PAIR
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie; within one second, the higher rating wins."""
-    latest = ratings.groupBy(*_PAIR).agg(F.max(F.struct("ts", "rating")).alias("latest"))
-    return latest.select(*_PAIR, "latest.rating", "latest.ts")
+    latest = ratings.groupBy(*PAIR).agg(F.max(F.struct("ts", "rating")).alias("latest"))
+    return latest.select(*PAIR, "latest.rating", "latest.ts")
 
 
 def merge_ratings(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,11 +29,11 @@ def merge_ratings(stored: DataFrame, messages: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     replaced = outcome.isin("inserted", "updated")
-    merged = stored.select(*_PAIR, "rating", "ts").join(
-        messages.groupBy(*_PAIR).agg(newest), list(_PAIR), "full"
+    merged = stored.select(*PAIR, "rating", "ts").join(
+        messages.groupBy(*PAIR).agg(newest), list(PAIR), "full"
     )
     return merged.select(
-        *_PAIR,
+        *PAIR,
         F.when(replaced, F.col("fresh.rating")).otherwise(F.col("rating")).alias("rating"),
         F.when(replaced, F.col("fresh.ts")).otherwise(F.col("ts")).alias("ts"),
         outcome.alias("outcome"),

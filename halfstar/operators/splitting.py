@@ -13,6 +13,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.sampling import leading_number, stratified_sample, ticket
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import Table, checkpointed, staged
+from halfstar.sources.tables import PAIR
 
 # The standard splits: the held-out share and the seed of each.
 VALIDATION_SHARE = Fraction(1, 10)
@@ -20,8 +21,6 @@ VALIDATION_SEED = 1
 TUNING_SHARE = Fraction(1, 5)
 TUNING_SEED = 820
 
-_ID_COLUMNS = ("user_id", "movie_id")
-
 
 @dataclass(frozen=True)
 class Holdout:
@@ -96,7 +95,7 @@ def _separate(ratings: DataFrame, share: Fraction, seed: int) -> tuple[DataFrame
         ids = rows.groupBy(key).agg(F.bool_and("held").alias(f"cold_{key}"))
         return checkpointed(ids.where(f"cold_{key}"))
 
-    users, movies = map_concurrently(rows.sparkSession, held_entirely, _ID_COLUMNS)
+    users, movies = map_concurrently(rows.sparkSession, held_entirely, PAIR)
     checked = lookup(lookup(rows.where("held"), users, "user_id"), movies, "movie_id")
     cold = F.coalesce("cold_user_id", "cold_movie_id", F.lit(False)).alias("cold")
     held = staged(checked.select(*columns, cold)).frame
@@ -117,7 +116,7 @@ def with_warmth(fresh: DataFrame, history: DataFrame) -> DataFrame:
     def known(key: str) -> Table:
         return checkpointed(history.select(key).distinct().withColumn(f"has_{key}", F.lit(True)))
 
-    users, movies = map_concurrently(history.sparkSession, known, _ID_COLUMNS)
+    users, movies = map_concurrently(history.sparkSession, known, PAIR)
     has_user, has_movie = F.col("has_user_id"), F.col("has_movie_id")
     status = (
         F.when(has_user & has_movie, "warm")

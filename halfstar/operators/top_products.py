@@ -1,8 +1,12 @@
 """For each query vector, exactly the item vectors with the highest dot products.
 
 Queries are hashed into blocks and items into shards, both of bounded size. A task takes one block
-and one shard and returns only each query's best, so scores for all pairs never become rows. The
-winners of several shards are then merged. A catalogue of ordinary size is a single shard.
+and one shard, and returns only each query's best. The winners of several shards are then merged;
+a catalogue of ordinary size is a single shard.
+
+A product cannot exceed the product of the two lengths. So a task tries the longest items first, and
+is done with a query once no shorter item could still win (Teflioudi et al., 2015). For most users
+that leaves the greater part of the catalogue unscored.
 """
 
 from __future__ import annotations
@@ -16,14 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.blocks import block_of, task_count, to_matrix
+from halfstar.functions.arrays import to_matrix
+from halfstar.operators.blocks import block_of, task_count
 from halfstar.sources.scratch import Table
 
 QUERIES_PER_BLOCK = range(500, 100_000)
 ITEMS_PER_SHARD = 50_000
 
-_LANES = 256
+_FIRST_SHORTLIST = 1_024
+_LANES = 64
 _SCORES_AT_ONCE = 1 << 17
+_RELATIVE_SLACK = 1e-12
 _SCHEMA = "query bigint, place int, item bigint, score double"
 
 
@@ -37,8 +44,8 @@ def top_products(
     """Per ``query``: up to ``length`` rows of ``place``, ``item`` and ``score``, best first.
 
     ``queries`` has ``query`` and ``factors``, and ``items`` has ``item`` and ``factors``.
-    ``excluded`` lists the pairs of ``query`` and ``item`` that must not be returned.
-    Ties go to the smaller item.
+    ``excluded`` lists the pairs of ``query`` and ``item`` that must not be returned. Ties go to the
+    smaller item.
     """
     blocks = task_count(queries.frame.sparkSession, queries.rows, QUERIES_PER_BLOCK)
     shards = max(math.ceil(items.rows / items_per_shard), 1)
@@ -53,17 +60,18 @@ def top_products(
     block, shard = block_of("query", blocks), block_of("item", shards)
     # A query's exclusions travel as one more row, with an empty vector. The shard bounds their set.
     bans = tiled(excluded, block, shard).groupBy("query", "tile").agg(F.collect_set("item"))
-    wishes = (
+    query_side = (
         tiled(queries.frame, block, every(shards))
         .select("query", "tile", F.array().alias("banned"), "factors")
         .union(bans.withColumn("factors", F.array()))
     )
     # New column names keep Spark from confusing the two sides when they come from one table.
-    offers = tiled(items.frame, every(blocks), shard).selectExpr(
+    item_side = tiled(items.frame, every(blocks), shard).selectExpr(
         "item AS id", "factors AS vector", "tile"
     )
     left, right = (
-        side.repartitionById(blocks * shards, "tile").groupBy("tile") for side in (wishes, offers)
+        side.repartitionById(blocks * shards, "tile").groupBy("tile")
+        for side in (query_side, item_side)
     )
     best = left.cogroup(right).applyInArrow(lambda a, b: _search_tile(a, b, length), _SCHEMA)
     if shards == 1:
@@ -72,78 +80,78 @@ def top_products(
     return best.withColumn("place", place).where(F.col("place") <= length)
 
 
-def _search_tile(wishes: pa.Table, offers: pa.Table, length: int) -> pa.Table:
-    queries = wishes.filter(pc.greater(pc.list_value_length(wishes["factors"]), 0))
-    items = offers.sort_by("id")
-    if not len(queries) or not len(items):
+def _search_tile(query_side: pa.Table, item_side: pa.Table, length: int) -> pa.Table:
+    asked = query_side.filter(pc.greater(pc.list_value_length(query_side["factors"]), 0))
+    if not len(asked) or not len(item_side):
         return pa.table({})
-    owners = pc.list_parent_indices(wishes["banned"].combine_chunks())
-    banned = pa.table(
-        {
-            "row": pc.index_in(wishes["query"], queries["query"]).take(owners),
-            "column": pc.index_in(pc.list_flatten(wishes["banned"]), items["id"]),
-        }
-    )
-    rank = len(items["vector"][0])
-    asking, offered = to_matrix(queries["factors"], rank), to_matrix(items["vector"], rank)
-    bans = [column.to_numpy() for column in banned.drop_null().sort_by("row").columns]
+    rank = len(item_side["vector"][0])
+    queries, items = to_matrix(asked["factors"], rank), to_matrix(item_side["vector"], rank)
+    longest_first = np.argsort(-np.linalg.norm(items, axis=1))
+    items, ids = items[longest_first], item_side["id"].take(longest_first)
+
+    owners = pc.list_parent_indices(query_side["banned"].combine_chunks())
+    rows = pc.index_in(query_side["query"], asked["query"]).take(owners)
+    columns = pc.index_in(pc.list_flatten(query_side["banned"]), ids)
+    bans = np.array(pa.table({"row": rows, "column": columns}).drop_null().sort_by("row"), int).T
+
     winners = (
-        _rank_exactly(asking, offered, rows, columns, length)
-        for rows, columns in _contenders(asking, offered, *bans, length)
-    )
-    rows, places, columns, scores = map(np.concatenate, zip(*winners))
-    return pa.table(
-        {
-            "query": queries["query"].take(rows),
-            "place": pa.array(places + 1, pa.int32()),
-            "item": items["id"].take(columns),
-            "score": scores,
-        }
+        _rank_exactly(rows, ids.to_numpy()[columns], queries[rows] * items[columns], length)
+        for rows, columns in _contenders(queries, items, bans, length)
     )
+    rows, places, item_ids, scores = map(np.concatenate, zip(*winners))
+    found = [asked["query"].take(rows), pa.array(places + 1, pa.int32()), item_ids, scores]
+    return pa.table(found, names=["query", "place", "item", "score"])
 
 
 def _contenders(
-    queries: np.ndarray,
-    items: np.ndarray,
-    banned_row: np.ndarray,
-    banned_column: np.ndarray,
-    length: int,
+    queries: np.ndarray, items: np.ndarray, bans: np.ndarray, length: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few queries at a time, pairs of row and column that are sure to include the winners.
 
-    Items are dealt into lanes and scored in single precision. Each lane's maximum is a different
-    item, so no winner lies below the ``length``-th highest maximum by more than the rounding error.
+    The shortlisted items are dealt into lanes. Each lane's maximum is a different item, so no
+    winner lies below the ``length``-th highest maximum, and few other items lie above it.
     """
-    lanes, rank = max(_LANES, length), items.shape[1]
-    padded = np.zeros((rank, math.ceil(len(items) / lanes) * lanes), np.float32)
-    padded[:, : len(items)] = items.T / (np.abs(items).max() or 1.0)
-    reach = np.abs(queries).sum(axis=1, keepdims=True)
-    scaled = (queries / np.where(reach > 0, reach, 1.0)).astype(np.float32)
-    # The scaling leaves each query's order as it is and puts all scores between -1 and 1.
-    slack = 2 * (rank + 2) * np.finfo(np.float32).eps
-
-    buffer = np.empty((max(_SCORES_AT_ONCE // padded.shape[1], 1), padded.shape[1]), np.float32)
-    for first in range(0, len(queries), len(buffer)):
-        chunk = scaled[first : first + len(buffer)]
-        scores = np.matmul(chunk, padded, out=buffer[: len(chunk)])
-        bans = slice(*np.searchsorted(banned_row, np.int32([first, first + len(chunk)])))
-        scores[banned_row[bans] - first, banned_column[bans]] = -np.inf
+    lanes = max(_LANES, 2 * length)
+    query_lengths, item_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
+    slack = _RELATIVE_SLACK * query_lengths * item_lengths[0]
+    pending, size = np.ones(len(queries), bool), _FIRST_SHORTLIST
+    while pending.any():
+        for rows, scores in _scores(queries, np.flatnonzero(pending), items[:size], bans, lanes):
+            maxima = scores.max(axis=1)
+            floor = np.nan_to_num(np.sort(maxima)[:, -length] - slack[rows])
+            open_end = size < len(items) and floor <= query_lengths[rows] * item_lengths[size]
+            pending[rows] = open_end
+            floor = np.where(open_end, np.inf, floor)[:, None]
+            row, lane = np.nonzero(maxima >= floor)
+            hit, depth = np.nonzero(scores[row, :, lane] >= floor[row])
+            yield rows[row[hit]], depth * lanes + lane[hit]
+        size *= 3
+
+
+def _scores(
+    queries: np.ndarray, rows: np.ndarray, items: np.ndarray, bans: np.ndarray, lanes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some of ``rows`` at a time, with their scores dealt into lanes. Bans score minus infinity."""
+    banned_row, banned_column = bans[:, np.isin(bans[0], rows) & (bans[1] < len(items))].copy()
+    padded = np.pad(items, [(0, -len(items) % lanes), (0, 0)]).T.copy()
+    buffer = np.empty((max(_SCORES_AT_ONCE // len(items), 1), padded.shape[1]))
+    for chunk in np.split(rows, range(len(buffer), len(rows), len(buffer))):
+        scores = np.matmul(queries[chunk], padded, out=buffer[: len(chunk)])
+        own = slice(*np.searchsorted(banned_row, [chunk[0], chunk[-1] + 1]))
+        scores[np.searchsorted(chunk, banned_row[own]), banned_column[own]] = -np.inf
         scores[:, len(items) :] = -np.inf
-
-        dealt = scores.reshape(len(chunk), -1, lanes)
-        maxima = dealt.max(axis=1)
-        floor = np.maximum(np.sort(maxima)[:, [-length]], -1) - slack
-        rows, lane = np.nonzero(maxima >= floor)
-        hit, depth = np.nonzero(dealt[rows, :, lane] >= floor[rows])
-        yield first + rows[hit], depth * lanes + lane[hit]
+        yield chunk, scores.reshape(len(chunk), -1, lanes)
 
 
 def _rank_exactly(
-    queries: np.ndarray, items: np.ndarray, rows: np.ndarray, columns: np.ndarray, length: int
+    rows: np.ndarray, item_ids: np.ndarray, terms: np.ndarray, length: int
 ) -> tuple[np.ndarray, ...]:
-    """Row, place, column and score of each row's best pairs. ``rows`` must be sorted."""
-    scores = (queries[rows] * items[columns]).sum(axis=1)
+    """Row, place, item and score of the best pairs of each of the sorted ``rows``.
+
+    Unlike a matrix product, a plain sum of the terms gives equal vectors exactly equal scores.
+    """
+    scores = terms.sum(axis=1)
     places = np.arange(len(rows)) - np.searchsorted(rows, rows)
     kept = places < length
-    best = np.lexsort((columns, -scores, rows))[kept]
-    return rows[best], places[kept], columns[best], scores[best]
+    best = np.lexsort((item_ids, -scores, rows))[kept]
+    return rows[best], places[kept], item_ids[best], scores[best]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.scale import is_usable
 
-RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
+PAIR = ("user_id", "movie_id")
+RATING_COLUMNS = (*PAIR, "rating", "ts")
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, ts bigint",

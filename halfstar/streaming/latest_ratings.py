@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import PAIR, SCHEMAS
 from halfstar.streaming.inbox import Inbox
 from halfstar.streaming.sinks import KeyedTable
 
-_PAIR = ("user_id", "movie_id")
 _SCHEMA = f"{SCHEMAS['ratings']}, message_id bigint, n_messages bigint"
 
 
@@ -22,14 +21,14 @@ def start(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     newest = F.max(F.struct("ts", "message_id", "rating")).alias("newest")
     pairs = (
         inbox.messages(spark)
-        .groupBy(*_PAIR)
+        .groupBy(*PAIR)
         .agg(newest, F.count("*").alias("n_messages"))
-        .select(*_PAIR, "newest.rating", "newest.ts", "newest.message_id", "n_messages")
+        .select(*PAIR, "newest.rating", "newest.ts", "newest.message_id", "n_messages")
     )
-    sink = KeyedTable(folder, _PAIR, _SCHEMA).sink()
+    sink = KeyedTable(folder, PAIR, _SCHEMA).sink()
     return inbox.start(spark, pairs.writeStream.outputMode("update").foreachBatch(sink), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The current ratings, each with its message and its pair's number of messages."""
-    return KeyedTable(folder, _PAIR, _SCHEMA).read(spark)
+    return KeyedTable(folder, PAIR, _SCHEMA).read(spark)

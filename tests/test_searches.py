@@ -17,15 +17,18 @@ def vector_table(spark, name, vectors):
     return checkpointed(literal_frame(spark, rows, f"{name} bigint, factors array<double>"))
 
 
-@pytest.mark.parametrize("items_per_shard", [10_000, 150])
+@pytest.mark.parametrize("items_per_shard", [10_000, 1_500])
 def test_top_products_are_exact_with_ties_zeros_and_exclusions(spark, items_per_shard):
     rng = np.random.default_rng(7)
-    queries, items = rng.normal(size=(1_200, 3)), rng.normal(size=(600, 3))
+    queries, items = rng.normal(size=(1_200, 3)), rng.normal(size=(4_000, 3))
+    # Items vary little along the last axis, so queries along it need even the shortest ones.
+    items[:, 2] *= 0.01
+    queries[10:60, :2] = 0
     queries[0], items[5] = 0, 0
     items[300:400] = items[:100]
     # These differ from other items by less than single precision can show.
     items[400:450] = items[100:150] * (1 + 1e-11)
-    banned = rng.random((1_200, 600)) < 0.05
+    banned = rng.random((1_200, 4_000)) < 0.01
     banned[1], banned[2, 4:] = True, True
     excluded = [*np.argwhere(banned).tolist(), (3, -1), (-1, 3)]
 
