@@ -10,7 +10,7 @@ SEPARATOR = "::"
 ID_FIELD = " *[0-9]{1,18} *"
 RATING_FIELD = r" *[0-9]+(?:\.[0-9]+)? *"
 TIME_FIELD = " *[0-9]{1,10} *"
-RATING_LINE = SEPARATOR.join([ID_FIELD, ID_FIELD, RATING_FIELD, TIME_FIELD])
+RATING_LINE = SEPARATOR.join([ID_FIELD, ID_FIELD, RATING_FIELD, TIME_FIELD]) + r"\r?"
 
 
 def matches(text: Column, pattern: str) -> Column:

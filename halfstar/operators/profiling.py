@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import array_of
 from halfstar.functions.scale import MAX_RATING, MIN_RATING, whole_stars
 from halfstar.operators.features import MODELLING_COLUMNS, TIME_COLUMNS
+from halfstar.operators.lookup import lookup
 from halfstar.operators.quantiles import QUARTILES, Series, quantiles
 from halfstar.operators.ranking import first_rows
 from halfstar.sources.literals import literal_frame
+from halfstar.sources.scratch import checkpointed
 
 PREVIEW_ROWS = 6
 
@@ -159,17 +161,23 @@ def approximate_summary(rows: DataFrame, by: str, columns: Sequence[str]) -> Dat
 def correlations(rows: DataFrame, columns: Sequence[str] = MODELLING_COLUMNS) -> DataFrame:
     """Pearson's coefficient for each pair of columns, over the rows where both are present.
 
-    The coefficient is null if a column is constant on those rows. One pass takes the moments of
-    each pattern of nulls, and a pair then pools the few patterns in which it is complete.
+    The coefficient is null if a column is constant on those rows. Moments are taken once per
+    pattern of nulls, around that pattern's own means so that they stay accurate for values as
+    large as ids. A pair then pools the few patterns in which it is complete.
     """
-    pattern = " + ".join(f"if({c} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns))
-    moments = [
-        "count(1) AS n",
-        *(f"{kind}({c}) AS `{kind} {c}`" for c in columns for kind in ("avg", "min", "max")),
-        *(f"var_pop({c}) AS `{c} {c}`" for c in columns),
-        *(f"covar_pop({a}, {b}) AS `{a} {b}`" for b, a in combinations(columns, 2)),
-    ]
-    patterns = rows.groupBy(F.expr(pattern)).agg(*map(F.expr, moments)).collect()
+    nulls = " + ".join(f"if({c} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns))
+    patterned = rows.selectExpr(*columns, f"{nulls} AS pattern")
+    extents = (f"{kind}({c}) AS `{kind} {c}`" for c in columns for kind in ("avg", "min", "max"))
+    centres = checkpointed(patterned.groupBy("pattern").agg(*map(F.expr, extents)))
+    factors = combinations_with_replacement(columns, 2)
+    products = (f"avg({a} * {b}) AS `{a} {b}`" for b, a in factors)
+    moments = (
+        lookup(patterned, centres, "pattern")
+        .selectExpr("pattern", *(f"{c} - `avg {c}` AS {c}" for c in columns))
+        .groupBy("pattern")
+        .agg(F.count("*").alias("n"), *map(F.expr, products))
+    )
+    patterns = lookup(moments, centres, "pattern").collect()
     pairs = []
     for b, a in combinations(columns, 2):
         complete = [part for part in patterns if part[f"{a} {b}"] is not None]

@@ -60,24 +60,21 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     is no plain unsigned number, or is too long), 'off_scale' and 'ok'. The typed columns are null
     unless it is 'ok'. No line raises an error.
     """
-    line = without_carriage_return(F.col("raw_line"))
-    fields = F.col("_fields")
+    # Splitting compiles a pattern for every line, so only the few malformed lines are split. The
+    # casts ignore the spaces and the carriage return that a well-formed line may have.
+    line = F.col("raw_line")
     numbers = {
-        name: F.get(fields, position).try_cast(kind)
-        for position, (name, kind) in enumerate(zip(RATING_COLUMNS, _RATING_TYPES))
+        name: F.substring_index(F.substring_index(line, SEPARATOR, i), SEPARATOR, -1).try_cast(kind)
+        for i, (name, kind) in enumerate(zip(RATING_COLUMNS, _RATING_TYPES), 1)
     }
+    by_rating = F.when(numbers["rating"] > MAX_RATING, "off_scale").otherwise(VALID)
     status = (
-        F.when(F.size(fields) != len(RATING_COLUMNS), "field_count")
-        .when(~matches(line, RATING_LINE), "bad_value")
-        .when(numbers["rating"] > MAX_RATING, "off_scale")
-        .otherwise(VALID)
-    )
-    return (
-        lines.withColumn("_fields", F.split(line, SEPARATOR))
-        .withColumn("status", _evaluated_once(status))
-        .withColumns({name: F.when(_is_valid(), number) for name, number in numbers.items()})
-        .drop("_fields")
+        F.when(matches(line, RATING_LINE), by_rating)
+        .when(F.size(F.split(line, SEPARATOR)) != len(RATING_COLUMNS), "field_count")
+        .otherwise("bad_value")
     )
+    typed = {name: F.when(_is_valid(), number) for name, number in numbers.items()}
+    return lines.withColumn("status", _evaluated_once(status)).withColumns(typed)
 
 
 def _evaluated_once(value: Column) -> Column:
