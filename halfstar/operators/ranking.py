@@ -14,6 +14,9 @@ from halfstar.sources.scratch import Table, checkpointed
 # monotonically_increasing_id() holds a row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
+# Errors that agree to this many decimals differ only by the order of summation.
+_ERROR_DECIMALS = 13
+
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> Table:
     """Add a gap-free, zero-based position. ``order`` must tell all rows apart.
@@ -51,6 +54,6 @@ def mark_best(candidates: DataFrame, count: int, error: str, *settings: str) ->
 
     A null error loses to any other, and ties go to the smaller ``settings``.
     """
-    order = [F.col(error).isNull(), F.col(error), *map(F.col, settings)]
+    order = [F.col(error).isNull(), F.round(error, _ERROR_DECIMALS), *map(F.col, settings)]
     placed = first_rows(candidates, order, count)
     return placed.select(*candidates.columns, (F.col("place") == 1).alias("best")).sort(*settings)

@@ -48,7 +48,8 @@ def test_identical_rows_take_a_place_each(spark):
 
 
 @pytest.mark.parametrize(
-    ("errors", "best"), [([0.9, 0.8, 0.8], 1), ([None, 0.9, 0.8], 2), ([None, None, None], 0)]
+    ("errors", "best"),
+    [([0.9, 0.8, 0.8], 1), ([None, 0.9, 0.8], 2), ([None] * 3, 0), ([3e-16, 0.0, 1e-16], 0)],
 )
 def test_the_best_candidate_has_the_lowest_error_then_the_smallest_setting(spark, errors, best):
     curve = literal_frame(spark, enumerate(errors), "lam int, rmse double")
