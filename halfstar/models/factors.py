@@ -46,7 +46,7 @@ from halfstar.sources.versions import Version
 
 # Starting vectors differ from each other by up to this much in every factor.
 START_SPREAD = 0.05
-CONCURRENT_FITS = 3
+CONCURRENT_FITS = 9
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,10 @@ def fit_many(
     widest = max(sums_width(settings.rank) for settings in candidates)
     if movies.rows and fits_broadcast(spark, movies.rows * widest * WORD_BYTES):
         ids = np.sort(movies.frame.select("movie_id").toArrow()["movie_id"].to_numpy())
-        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"], partial(_lay_out, movie_ids=ids))
+        # Every task returns a full set of sums, so fits that run side by side take fewer each.
+        core_share = min(2 / min(len(candidates), CONCURRENT_FITS), 1)
+        lay_out = partial(_lay_out, movie_ids=ids)
+        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"], lay_out, core_share)
         alternate = partial(_alternate_in_blocks, packed)
     else:
         alternate = partial(_alternate_by_joins, staged(pairs.agg(*sums, squares)).frame)

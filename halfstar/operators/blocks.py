@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from itertools import starmap
 from typing import Any
 
@@ -28,9 +29,11 @@ ROWS_PER_BLOCK = 500_000
 _MIN_ROWS_PER_SLAB = 32
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: range = ROWS_PER_TASK) -> int:
+def task_count(
+    spark: SparkSession, rows: int, rows_per_task: range = ROWS_PER_TASK, core_share: float = 1.0
+) -> int:
     """Enough tasks that none is too large, in whole waves of cores unless they would be tiny."""
-    cores = spark.sparkContext.defaultParallelism
+    cores = math.ceil(spark.sparkContext.defaultParallelism * core_share)
     waves = math.ceil(rows / rows_per_task.stop / cores)
     return max(min(waves * cores, rows // rows_per_task.start), 1)
 
@@ -40,11 +43,14 @@ def block_of(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
 
-def pack_by_user(rows: DataFrame, row_bound: int, lay_out: Callable[[Columns], Any]) -> Table:
+def pack_by_user(
+    rows: DataFrame, row_bound: int, lay_out: Callable[[Columns], Any], core_share: float = 1.0
+) -> Table:
     """Cut at most ``row_bound`` rows into blocks, and store what ``lay_out`` makes of each.
 
     ``lay_out`` gets a block's columns, sorted by user. The rows must be numeric without nulls, and
     grouped so that no user can have too many, for instance to one per user and movie.
+    ``core_share`` is the part of the cluster that one pass over the blocks should fill.
     """
     names = rows.columns
 
@@ -56,7 +62,9 @@ def pack_by_user(rows: DataFrame, row_bound: int, lay_out: Callable[[Columns], A
     tasks = task_count(rows.sparkSession, row_bound)
     count = tasks * (row_bound // tasks // ROWS_PER_BLOCK + 1)
     blocked = rows.withColumn("number", block_of("user_id", count)).repartitionById(tasks, "number")
-    return checkpointed(blocked.groupBy("number").applyInArrow(pack, "number int, block binary"))
+    packed = checkpointed(blocked.groupBy("number").applyInArrow(pack, "number int, block binary"))
+    tasks_per_pass = task_count(rows.sparkSession, row_bound, core_share=core_share)
+    return replace(packed, frame=packed.frame.coalesce(tasks_per_pass))
 
 
 def unpack(block: pa.BinaryScalar) -> Any:
