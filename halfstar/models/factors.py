@@ -39,8 +39,8 @@ from halfstar.models.least_squares import (
     sums_width,
 )
 from halfstar.operators.blocks import Columns, map_blocks, pack_by_user, sum_over_blocks
-from halfstar.operators.lookup import fits_broadcast, lookup
-from halfstar.session import concurrently, map_concurrently
+from halfstar.operators.lookup import lookup
+from halfstar.session import concurrently, fits_broadcast, map_concurrently
 from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged
 from halfstar.sources.versions import Version
 

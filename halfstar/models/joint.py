@@ -25,8 +25,7 @@ from halfstar.functions.arrays import run_lengths
 from halfstar.models import additive
 from halfstar.models.additive import DEFAULT_PENALTY, EFFECT_KEYS, AdditiveModel, Variant
 from halfstar.operators.blocks import Columns, map_blocks, pack_by_user, sum_over_blocks
-from halfstar.operators.lookup import fits_broadcast
-from halfstar.session import map_concurrently
+from halfstar.session import fits_broadcast, map_concurrently
 from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged
 
 TOLERANCE = 0.005

@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import fits_broadcast
 from halfstar.sources.scratch import Table, checkpointed
 
-BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 SALTED_KEYS = 256
 SALTS_PER_PARTITION = 4
 SKEW_PROBE_FRACTION = 0.01
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` uncompressed bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def lookup(rows: DataFrame, table: Table, *keys: str, match_nulls: bool = False) -> DataFrame:
     """Left-join ``rows`` to a table that has at most one row per key.
 

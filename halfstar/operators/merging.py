@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year
+from halfstar.session import fits_broadcast
+from halfstar.sources.scratch import checkpointed
 from halfstar.sources.tables import PAIR
 
 
@@ -15,23 +17,26 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select(*PAIR, "latest.rating", "latest.ts")
 
 
-def merge_ratings(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Merge usable messages into current ratings, and tell each pair's ``outcome``.
+def rating_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per pair that has a usable message: its rating after a merge, and the ``outcome``.
 
     A pair's latest message counts, and within one second the greater ``message_id``. It replaces
     the stored rating unless it is older. Redelivered messages therefore change nothing.
     """
     newest = F.max(F.struct("ts", "message_id", "rating")).alias("fresh")
+    fresh = checkpointed(messages.groupBy(*PAIR).agg(newest).select(*PAIR, "fresh.*"))
+    if fits_broadcast(stored.sparkSession, fresh.size):
+        # Only the stored rows that the messages concern then take part in the shuffle.
+        stored = stored.join(F.broadcast(fresh.frame.select(*PAIR)), list(PAIR), "left_semi")
+    merged = fresh.frame.select(*PAIR, F.struct("rating", "ts").alias("fresh")).join(
+        stored.select(*PAIR, "rating", "ts"), list(PAIR), "left"
+    )
     outcome = (
         F.when(F.col("ts").isNull(), "inserted")
-        .when(F.col("fresh").isNull(), "untouched")
         .when(F.col("fresh.ts") < F.col("ts"), "stale")
         .otherwise("updated")
     )
-    replaced = outcome.isin("inserted", "updated")
-    merged = stored.select(*PAIR, "rating", "ts").join(
-        messages.groupBy(*PAIR).agg(newest), list(PAIR), "full"
-    )
+    replaced = outcome != "stale"
     return merged.select(
         *PAIR,
         F.when(replaced, F.col("fresh.rating")).otherwise(F.col("rating")).alias("rating"),

@@ -14,25 +14,33 @@ from halfstar.plans.effects import MODEL_FOLDER, publish_model
 from halfstar.plans.inputs import catalogue_years
 from halfstar.session import concurrently
 from halfstar.sources import archive, monthly_table, versions
+from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.scratch import output_folder, staged
-from halfstar.sources.tables import RATING_COLUMNS, read_table, usable_messages, usable_ratings
+from halfstar.sources.tables import (
+    PAIR,
+    RATING_COLUMNS,
+    read_table,
+    usable_messages,
+    usable_ratings,
+)
 
 
-def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
-    """Publish the next version of the current ratings in ``folder``, with a feed merged in.
+def merge_feed(feed: DataFrame, table: KeyedTable) -> DataFrame:
+    """Merge a feed into a table of current ratings; return all pairs with this merge's outcome.
 
-    The version also holds the feed's unusable messages as 'quarantine'.
+    Only the pairs that the feed concerns are written. The new version also holds the feed's
+    unusable messages as 'quarantine'.
     """
-    spark = feed.sparkSession
-    stored = versions.current(spark, folder).read("ratings").frame
-    merged = merging.merge_ratings(stored, feed.where(is_usable()))
-    with versions.publish(spark, folder) as version:
-        ratings, _ = concurrently(
-            spark,
-            lambda: version.write("ratings", merged),
+    changes = merging.rating_changes(table.read(), feed.where(is_usable()))
+    with versions.publish(table.spark, table.folder) as version:
+        concurrently(
+            table.spark,
+            lambda: table.write(changes, version),
             lambda: version.write("quarantine", unusable_rows(feed).distinct()),
         )
-    return ratings.frame
+    just_written = F.col("revision") == table.revision()
+    outcome = F.when(just_written, F.col("outcome")).otherwise("untouched").alias("outcome")
+    return table.read().select(*RATING_COLUMNS, outcome)
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,11 +48,12 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The table holds each user's current rating per movie. It is built from the log on first use.
     """
-    folder = f"{output_folder(spark, output_dir)}/current_ratings"
-    if versions.latest(spark, folder) is None:
-        with versions.publish(spark, folder) as version:
-            version.write("ratings", merging.current_ratings(usable_ratings(spark, data_dir)))
-    return merge_feed(read_table(spark, data_dir, "rating_feed"), folder)
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_ratings", PAIR)
+    if table.revision() is None:
+        from_log = merging.current_ratings(usable_ratings(spark, data_dir))
+        with versions.publish(spark, table.folder) as version:
+            table.write(from_log.withColumn("outcome", F.lit("inserted")), version)
+    return merge_feed(read_table(spark, data_dir, "rating_feed"), table)
 
 
 def catalogue_upsert(

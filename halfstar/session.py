@@ -1,4 +1,4 @@
-"""Starting a Spark session and running independent jobs on it side by side."""
+"""The Spark session: its settings, its broadcast limit, and running jobs on it side by side."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # None of these changes a result. The jobs also run on a session built elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -24,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -37,6 +41,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` uncompressed bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
+    """Mark a join's side for broadcast if its measured ``size`` is within the limit."""
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, size) else frame
+
+
 def concurrently(
     spark: SparkSession, *jobs: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Any]:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
@@ -83,6 +84,23 @@ def _scratch_path(spark: SparkSession) -> str:
         return f"{_scratch_folders[run]}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def discarded_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within the block when it ends, instead of when the session does.
+
+    This is for long-lived sessions that run one job after another. Store or collect a job's result
+    inside the block.
+    """
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    with files.temporary_folder(spark, parent, "scratch") as folder:
+        _scratch_folders[run] = folder
+        try:
+            yield
+        finally:
+            _scratch_folders.pop(run, None)
+
+
 def _measures(schema: StructType, stats: Mapping[str, Column]) -> list[Column]:
     sizes = [f"count(1) * {WORD_BYTES * (len(schema) + 1)}"]
     for column in schema:

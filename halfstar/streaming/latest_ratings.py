@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.tables import PAIR, SCHEMAS
 from halfstar.streaming.inbox import Inbox
-from halfstar.streaming.sinks import KeyedTable
+from halfstar.streaming.sinks import once_per_batch
 
 _SCHEMA = f"{SCHEMAS['ratings']}, message_id bigint, n_messages bigint"
 
@@ -25,10 +26,14 @@ def start(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
         .agg(newest, F.count("*").alias("n_messages"))
         .select(*PAIR, "newest.rating", "newest.ts", "newest.message_id", "n_messages")
     )
-    sink = KeyedTable(folder, PAIR, _SCHEMA).sink()
+    table = KeyedTable(spark, folder, PAIR)
+    sink = once_per_batch(folder, lambda changes, version, _: table.write(changes, version))
     return inbox.start(spark, pairs.writeStream.outputMode("update").foreachBatch(sink), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The current ratings, each with its message and its pair's number of messages."""
-    return KeyedTable(folder, PAIR, _SCHEMA).read(spark)
+    table = KeyedTable(spark, folder, PAIR)
+    if table.revision() is None:
+        return spark.createDataFrame([], _SCHEMA)
+    return table.read().drop("revision")

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING
-from halfstar.session import build_session
+from halfstar.session import BROADCAST_LIMIT_SETTING, build_session
 from tests import made_up
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from halfstar.models import additive, evaluation, joint
 from halfstar.models.additive import EFFECT_KEYS, AdditiveModel, Variant
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING
 from halfstar.plans import effects, effects_sql, preparation_sql
 from halfstar.plans.inputs import featured_ratings
+from halfstar.session import BROADCAST_LIMIT_SETTING
 from halfstar.sources import versions
 from tests.helpers import assert_same_table, ratings_frame, run_sql, to_pandas
 

@@ -4,14 +4,12 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar.models import additive
 from halfstar.plans.inputs import catalogue_years, featured_ratings
 from halfstar.plans.inputs_sql import MESSAGES
-from halfstar.sources.literals import literal_frame
 from halfstar.sources.tables import usable_ratings
 from halfstar.sources.versions import Version
 from halfstar.streaming import (
@@ -24,7 +22,6 @@ from halfstar.streaming import (
     replay_sql,
 )
 from halfstar.streaming.inbox import Inbox
-from halfstar.streaming.sinks import KeyedTable
 from tests.helpers import assert_same_table, root_mean_square, run_sql, to_pandas, usable_rows
 from tests.made_up import odd_tables, write_rows
 
@@ -127,18 +124,6 @@ def test_a_running_stream_is_current_after_each_batch(spark, tmp_path):
         query.stop()
 
 
-def test_a_keyed_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_path):
-    schema = "key bigint, value bigint"
-    table, expected = KeyedTable(str(tmp_path), ["key"], schema, change_sets_per_snapshot=2), {}
-    for batch in range(5):
-        changes = {batch % 2: batch, 10 + batch: batch}
-        table.sink()(literal_frame(spark, changes.items(), schema), batch)
-        expected |= changes
-        current = pa.table({"key": list(expected), "value": list(expected.values())})
-        assert_same_table(table.read(spark).toArrow(), current)
-    assert len({Path(name).parent for name in table.read(spark).inputFiles()}) == 2
-
-
 def test_the_retrained_model_has_learned_from_every_message(spark, medium_dir, tmp_path):
     vectors = to_pandas(replay.stream_factor_retraining(spark, medium_dir, str(tmp_path)))
     log = usable_rows(medium_dir)
