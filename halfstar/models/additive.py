@@ -194,16 +194,18 @@ def _fit_movies(train: DataFrame, variants: tuple[Variant, ...]) -> AdditiveMode
 
 
 def _residual_sums(train: DataFrame, model: AdditiveModel, keys: Sequence[str]) -> DataFrame:
-    """Per value of ``keys``: ``n``, and per variant the sum ``left`` unexplained by the model."""
-    sums = array_of(
-        f"sum({' - '.join(['rating', 'mu', *(f'{name}[{i}]' for name in model.effects)])})"
-        for i in range(len(model.variants))
-    )
-    return model.attach(train).groupBy(*keys).agg(F.count("*").alias("n"), sums.alias("left"))
+    """Per value of ``keys``: ``n``, and per variant the sum ``unexplained`` by the model."""
+    variants = range(len(model.variants))
+    explained = (" - ".join(f"{name}[{i}]" for name in model.effects) for i in variants)
+    sums = array_of(f"sum(rating - mu - {terms})" for terms in explained)
+    groups = model.attach(train).groupBy(*keys)
+    return groups.agg(F.count("*").alias("n"), sums.alias("unexplained"))
 
 
 def _fit_users(train: DataFrame, model: AdditiveModel) -> Table:
-    values = array_of(v.effect("b_u", f"`left`[{i}]", "n") for i, v in enumerate(model.variants))
+    values = array_of(
+        variant.effect("b_u", f"unexplained[{i}]", "n") for i, variant in enumerate(model.variants)
+    )
     sums = _residual_sums(train, model, ["user_id"])
     return checkpointed(sums.select("user_id", "n", values.alias("value")))
 
@@ -215,11 +217,11 @@ def _fit_times(train: DataFrame, model: AdditiveModel) -> dict[str, Table]:
     for name in TIME_EFFECTS:
         window = f"OVER (PARTITION BY {EFFECT_KEYS[name]})"
         values = array_of(
-            variant.effect(name, f"sum(`left`[{i}]) {window}", f"sum(n) {window}")
+            variant.effect(name, f"sum(unexplained[{i}]) {window}", f"sum(n) {window}")
             for i, variant in enumerate(model.variants)
         )
-        left = array_of(f"`left`[{i}] - n * {name}[{i}]" for i in range(len(model.variants)))
-        cells = cells.withColumn(name, values).withColumn("left", left)
+        left = array_of(f"unexplained[{i}] - n * {name}[{i}]" for i in range(len(model.variants)))
+        cells = cells.withColumn(name, values).withColumn("unexplained", left)
 
     entries = array_of(
         f"struct('{name}' AS effect, {EFFECT_KEYS[name]} AS key_value, {name} AS value)"

@@ -27,6 +27,7 @@ DRAW_DIGITS = 13
 
 _ALL_DRAWS = range(16**DRAW_DIGITS)
 _MARGIN_IN_DEVIATIONS = 25
+_MIN_MARGIN = 0.002
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,7 @@ def stratified_sample(ratings: DataFrame, share: Fraction, seed: int) -> DataFra
     inner_breaks = sorted(set(breaks))[1:-1]
     stratum = sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
     stratified = ratings.withColumn("stratum", stratum)
-    # Tickets are uniform, so the cuts lie close to ``share`` of their range unless there are very
-    # many copies of a row. Draws far from there need not be told apart, and then take no space.
-    margin = _MARGIN_IN_DEVIATIONS * math.sqrt(share * (1 - share) / n)
-    likely = range(*(int(min(max(share + m, 0), 1) * _ALL_DRAWS.stop) for m in (-margin, margin)))
-    for window in (likely, _ALL_DRAWS):
+    for window in (_likely_draws(share, n), _ALL_DRAWS):
         drawn = staged(_with_draws(stratified, seed, window)).frame
         cuts = _find_cuts(drawn, len(inner_breaks) + 1, share, window)
         if all(cut.draw in window for cut in cuts.values()):
@@ -77,6 +74,17 @@ def leading_number(digest: Column, digits: int) -> Column:
     return F.conv(F.substring(digest, 1, digits), 16, 10).cast("long")
 
 
+def _likely_draws(share: Fraction, n: int) -> range:
+    """Where the cuts of ``n`` rows lie, unless very many of the rows are copies of one.
+
+    Tickets are uniform, so that is close to ``share`` of their range. Draws far from there need
+    not be told apart, and then take no space in the staged table.
+    """
+    margin = max(_MARGIN_IN_DEVIATIONS * math.sqrt(share * (1 - share) / n), _MIN_MARGIN)
+    low, high = max(share - margin, 0), min(share + margin, 1)
+    return range(int(low * _ALL_DRAWS.stop), int(high * _ALL_DRAWS.stop))
+
+
 def _with_draws(rows: DataFrame, seed: int, window: range) -> DataFrame:
     """Add ``draw``, the ticket's leading number, moved to just outside the window if beyond it."""
     digits = F.substring("ticket", 1, DRAW_DIGITS)

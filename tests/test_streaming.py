@@ -137,4 +137,4 @@ def test_the_retrained_model_has_learned_from_every_message(spark, medium_dir, t
         movies, users = (np.stack(rows[key].map(side["factors"])) for key, side in sides.items())
         error = root_mean_square(rows["rating"] - (users * movies).sum(axis=1))
         assert error < 0.8 * rows["rating"].std()
-    assert len(list(tmp_path.glob("stream/factor_model/v*"))) == 3
+    assert len(list(tmp_path.glob("retraining/factor_model/v*"))) == 3
