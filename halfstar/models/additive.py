@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import array_of
@@ -213,26 +213,28 @@ def _fit_users(train: DataFrame, model: AdditiveModel) -> Table:
 def _fit_times(train: DataFrame, model: AdditiveModel) -> dict[str, Table]:
     # There is one cell per month, release year and rating year, so the calendar bounds every
     # window below, whatever the number of ratings.
-    cells = _residual_sums(train, model, TIME_COLUMNS)
+    by_variant = F.posexplode("unexplained").alias("variant", "unexplained")
+    cells = _residual_sums(train, model, TIME_COLUMNS).select(*TIME_COLUMNS, "n", by_variant)
     for name in TIME_EFFECTS:
-        window = f"OVER (PARTITION BY {EFFECT_KEYS[name]})"
-        values = array_of(
-            variant.effect(name, f"sum(unexplained[{i}]) {window}", f"sum(n) {window}")
-            for i, variant in enumerate(model.variants)
+        window = Window.partitionBy("variant", EFFECT_KEYS[name])
+        sums = {"key_sum": F.sum("unexplained").over(window), "key_n": F.sum("n").over(window)}
+        choices = array_of(variant.effect(name, "key_sum", "key_n") for variant in model.variants)
+        cells = (
+            cells.withColumns(sums)
+            .withColumn(name, choices[F.col("variant")])
+            .withColumn("unexplained", F.expr(f"unexplained - n * {name}"))
         )
-        left = array_of(f"unexplained[{i}] - n * {name}[{i}]" for i in range(len(model.variants)))
-        cells = cells.withColumn(name, values).withColumn("unexplained", left)
 
     entries = array_of(
         f"struct('{name}' AS effect, {EFFECT_KEYS[name]} AS key_value, {name} AS value)"
         for name in TIME_EFFECTS
     )
-    # All cells of a key agree on its values; unlike first(), min() needs no sort to pick them.
-    values = array_of(f"min(value[{i}])" for i in range(len(model.variants)))
+    # All cells of a key agree on its value; unlike first(), min() needs no sort to pick it.
+    values = array_of(f"min(if(variant = {i}, value, NULL))" for i in range(len(model.variants)))
     effects = checkpointed(
-        cells.select("n", F.inline(entries))
+        cells.select("variant", "n", F.inline(entries))
         .groupBy("effect", "key_value")
-        .agg(F.sum("n").alias("n"), values.alias("value")),
+        .agg(F.expr("sum(if(variant = 0, n, 0)) AS n"), values.alias("value")),
         **{name: F.expr(f"count_if(effect = '{name}')") for name in TIME_EFFECTS},
     )
     return {
