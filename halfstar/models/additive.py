@@ -5,8 +5,8 @@ is the sum of its rows' residuals divided by their count plus a penalty, which s
 keys towards zero. Null is a key like any other.
 
 A fit reads the rows three times: to group them by movie, by user, and by all time columns at once.
-The four time effects then follow from those groups alone. Any number of variants, such as a grid
-of penalties, share the three passes, as each effect holds an array with one value per variant.
+The four time effects then follow from those groups alone. Any number of variants, such as penalties
+or folds, share the three passes, as each effect holds an array with one value per variant.
 """
 
 from __future__ import annotations
@@ -43,10 +43,15 @@ EFFECTS_SCHEMA = "effect string, key_value bigint, n bigint, effect_value double
 
 @dataclass(frozen=True)
 class Variant:
-    """One way to fit the model: a penalty, and perhaps a key whose effect is left out."""
+    """One way to fit the model.
+
+    ``left_out`` names a key whose effect is fixed at zero. ``learns_from`` is a SQL condition for
+    the train rows that this variant may see.
+    """
 
     penalty: float = DEFAULT_PENALTY
     left_out: str | None = None
+    learns_from: str = "true"
 
     def effect(self, name: str, residual_sum: str, count: str) -> str:
         """SQL for a key's effect, given SQL for the sum of its residuals and for their count."""
@@ -54,6 +59,10 @@ class Variant:
             return "0D"
         return f"({residual_sum}) / ({count} + {float(self.penalty)!r}D)"
 
+    def aggregate(self, call: str) -> str:
+        """SQL for an aggregate, such as 'sum(rating)', over the rows that this variant sees."""
+        return f"{call} FILTER (WHERE {self.learns_from})"
+
 
 SHRUNK = Variant()
 UNSHRUNK = Variant(penalty=0)
@@ -61,13 +70,21 @@ UNSHRUNK = Variant(penalty=0)
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. Each effect's table has its key, ``n`` and a ``value`` per variant."""
+    """A fitted model. Each effect's table has its key, ``n`` and a ``value`` per variant.
+
+    Here and in the tables, ``n`` counts all train rows, whichever of them a variant may see.
+    """
 
     variants: tuple[Variant, ...]
     n: int
-    mu: float | None
+    means: tuple[float | None, ...]
     effects: Mapping[str, Table]
 
+    @property
+    def mu(self) -> float | None:
+        """The first variant's mean rating; none if it had no rows."""
+        return self.means[0]
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``mu``, each effect's values under its name, and its train rows as ``n_<name>``.
 
@@ -85,12 +102,12 @@ class AdditiveModel:
     def prediction(self, variant: int = 0, depth: int | None = None) -> Column:
         """On attached rows: the mean plus the first ``depth`` effects, null if one is missing."""
         terms = [f"{name}[{variant}]" for name in self.effects][:depth]
-        return F.expr(" + ".join(["mu", *terms]))
+        return F.expr(" + ".join([_number(self.means[variant]), *terms]))
 
     def estimate(self, variant: int = 0) -> Column:
         """On attached rows: the prediction in which a key that the model lacks adds nothing."""
         terms = [f"coalesce({name}[{variant}], 0D)" for name in self.effects]
-        return F.expr(" + ".join(["mu", *terms]))
+        return F.expr(" + ".join([_number(self.means[variant]), *terms]))
 
     def unseen_keys(self) -> Column:
         """On attached rows: how many of a row's keys the model lacks."""
@@ -116,7 +133,7 @@ class AdditiveModel:
             name: table.select(EFFECT_KEYS[name], "n", value)
             for name, table in self.effects.items()
         }
-        return replace(self, variants=(self.variants[variant],), effects=effects)
+        return AdditiveModel((self.variants[variant],), self.n, (self.means[variant],), effects)
 
     def for_users_of(self, rows: DataFrame) -> AdditiveModel:
         """A model that scores a small batch of rows as this one does, but at less cost."""
@@ -162,7 +179,7 @@ class AdditiveModel:
             effects[name] = stored.where(F.col("effect") == name, rows).select(
                 key.alias(EFFECT_KEYS[name]), "n", F.array("effect_value").alias("value")
             )
-        return cls((Variant(notes["penalty"]),), notes["n"], notes["mu"], effects)
+        return cls((Variant(notes["penalty"]),), notes["n"], (notes["mu"],), effects)
 
 
 def fit(
@@ -181,30 +198,48 @@ def fit(
     return model
 
 
+def _number(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"{value!r}D"
+
+
+def _per_variant(variants: Sequence[Variant], call: str) -> Column:
+    return array_of(variant.aggregate(call) for variant in variants)
+
+
 def _fit_movies(train: DataFrame, variants: tuple[Variant, ...]) -> AdditiveModel:
     totals = checkpointed(
-        train.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
+        train.groupBy("movie_id").agg(
+            F.count("*").alias("n"),
+            _per_variant(variants, "count(1)").alias("seen"),
+            _per_variant(variants, "sum(rating)").alias("total"),
+        ),
         n=F.sum("n"),
-        mu=F.sum("total") / F.sum("n"),
+        means=array_of(f"sum(total[{i}]) / sum(seen[{i}])" for i in range(len(variants))),
+    )
+    means = tuple(totals.stats["means"])
+    values = array_of(
+        variant.effect("b_i", f"total[{i}] - seen[{i}] * {_number(means[i])}", f"seen[{i}]")
+        for i, variant in enumerate(variants)
     )
-    n, mu = totals.stats["n"] or 0, totals.stats["mu"]
-    values = array_of(v.effect("b_i", f"total - n * {mu or 0.0!r}D", "n") for v in variants)
-    movies = totals.select("movie_id", "n", values.alias("value"), extra_values=len(variants) + 2)
-    return AdditiveModel(variants, n, mu, {"b_i": movies})
+    movies = totals.select("movie_id", "n", values.alias("value"))
+    return AdditiveModel(variants, totals.stats["n"] or 0, means, {"b_i": movies})
 
 
 def _residual_sums(train: DataFrame, model: AdditiveModel, keys: Sequence[str]) -> DataFrame:
-    """Per value of ``keys``: ``n``, and per variant the sum ``unexplained`` by the model."""
-    variants = range(len(model.variants))
-    explained = (" - ".join(f"{name}[{i}]" for name in model.effects) for i in variants)
-    sums = array_of(f"sum(rating - mu - {terms})" for terms in explained)
+    """Per value of ``keys``: ``n``, and per variant the rows ``seen`` and their ``residual``."""
+    sums = []
+    for i, (variant, mean) in enumerate(zip(model.variants, model.means)):
+        explained = " - ".join([_number(mean), *(f"{name}[{i}]" for name in model.effects)])
+        sums.append(variant.aggregate(f"sum(rating - {explained})"))
+    seen = _per_variant(model.variants, "count(1)").alias("seen")
     groups = model.attach(train).groupBy(*keys)
-    return groups.agg(F.count("*").alias("n"), sums.alias("unexplained"))
+    return groups.agg(F.count("*").alias("n"), seen, array_of(sums).alias("residual"))
 
 
 def _fit_users(train: DataFrame, model: AdditiveModel) -> Table:
     values = array_of(
-        variant.effect("b_u", f"unexplained[{i}]", "n") for i, variant in enumerate(model.variants)
+        variant.effect("b_u", f"residual[{i}]", f"seen[{i}]")
+        for i, variant in enumerate(model.variants)
     )
     sums = _residual_sums(train, model, ["user_id"])
     return checkpointed(sums.select("user_id", "n", values.alias("value")))
@@ -213,16 +248,17 @@ def _fit_users(train: DataFrame, model: AdditiveModel) -> Table:
 def _fit_times(train: DataFrame, model: AdditiveModel) -> dict[str, Table]:
     # There is one cell per month, release year and rating year, so the calendar bounds every
     # window below, whatever the number of ratings.
-    by_variant = F.posexplode("unexplained").alias("variant", "unexplained")
-    cells = _residual_sums(train, model, TIME_COLUMNS).select(*TIME_COLUMNS, "n", by_variant)
+    by_variant = F.posexplode(F.arrays_zip("seen", "residual")).alias("variant", "sums")
+    cells = _residual_sums(train, model, TIME_COLUMNS).select("*", by_variant)
+    cells = cells.select(*TIME_COLUMNS, "n", "variant", "sums.*")
     for name in TIME_EFFECTS:
         window = Window.partitionBy("variant", EFFECT_KEYS[name])
-        sums = {"key_sum": F.sum("unexplained").over(window), "key_n": F.sum("n").over(window)}
+        sums = {"key_sum": F.sum("residual").over(window), "key_n": F.sum("seen").over(window)}
         choices = array_of(variant.effect(name, "key_sum", "key_n") for variant in model.variants)
         cells = (
             cells.withColumns(sums)
             .withColumn(name, choices[F.col("variant")])
-            .withColumn("unexplained", F.expr(f"unexplained - n * {name}"))
+            .withColumn("residual", F.expr(f"residual - seen * {name}"))
         )
 
     entries = array_of(

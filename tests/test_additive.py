@@ -50,6 +50,13 @@ def test_an_unseen_key_voids_the_prediction_but_not_the_estimate(spark, model):
     assert (lenient.n_missing, lenient.rmse) == (0, pytest.approx(0.25 / 2**0.5))
 
 
+def test_a_variant_that_sees_some_rows_equals_a_fit_on_those_rows(spark, odd_dir):
+    rows, some = featured_ratings(spark, odd_dir), "year_rating < 2005 AND user_id <> 5"
+    together = additive.fit(rows, [Variant(), Variant(0, learns_from=some)]).only(1)
+    alone = additive.fit(rows.where(some), [Variant(0)])
+    assert_same_table(together.explain(rows).toArrow(), alone.explain(rows).toArrow())
+
+
 def test_a_stored_model_predicts_as_the_fitted_one(spark, odd_dir, tmp_path):
     rows = featured_ratings(spark, odd_dir)
     fitted = additive.fit(rows, [Variant(3)])
