@@ -1,9 +1,23 @@
-"""Small helpers for Arrow and NumPy arrays inside tasks."""
+"""Small helpers for arrays: as Spark columns, and as Arrow and NumPy data inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two array columns, unrolled so that it stays in generated code."""
+    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
+
+
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. One parse is much quicker than composing many columns."""
+    return F.expr(f"array({', '.join(expressions)})")
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -1,9 +1,7 @@
-"""Error measures and small pieces of vector arithmetic."""
+"""Error measures, and the constants with which figures are compared."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,13 +21,3 @@ def squared_error(prediction: Column) -> Column:
 def rmse(prediction: Column) -> Column:
     """Aggregate: the root mean squared error over the rows that have a prediction."""
     return F.sqrt(F.avg(squared_error(prediction)))
-
-
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns, unrolled so that it stays in generated code."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
-
-
-def array_of(expressions: Iterable[str]) -> Column:
-    """An array of SQL expressions. One parse is much quicker than composing many columns."""
-    return F.expr(f"array({', '.join(expressions)})")

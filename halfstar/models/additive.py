@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import array_of
+from halfstar.functions.arrays import array_of
 from halfstar.operators.features import TIME_COLUMNS
 from halfstar.operators.lookup import lookup, narrowed
 from halfstar.sources.literals import literal_frame

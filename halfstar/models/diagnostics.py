@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import Z_95, array_of, rmse, squared_error
+from halfstar.functions.arrays import array_of
+from halfstar.functions.metrics import Z_95, rmse, squared_error
 from halfstar.functions.scale import clipped, power_band
 from halfstar.models import additive
 from halfstar.models.additive import EFFECT_KEYS, AdditiveModel, Variant

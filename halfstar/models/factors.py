@@ -28,8 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import run_lengths, to_lists, to_matrix
-from halfstar.functions.metrics import array_of, dot
+from halfstar.functions.arrays import array_of, dot, run_lengths, to_lists, to_matrix
 from halfstar.models.least_squares import (
     Problems,
     normal_sums,

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import dot
+from halfstar.functions.arrays import dot
 from halfstar.models.factors import FactorModel
 from halfstar.models.popularity import LIST_LENGTH
 from halfstar.operators.top_products import top_products

@@ -17,7 +17,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import array_of
+from halfstar.functions.arrays import array_of
 from halfstar.operators.quantiles import Series, quantiles
 from halfstar.sources.scratch import Table, checkpointed
 

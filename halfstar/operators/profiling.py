@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import array_of
+from halfstar.functions.arrays import array_of
 from halfstar.functions.scale import MAX_RATING, MIN_RATING, whole_stars
 from halfstar.operators.features import MODELLING_COLUMNS, TIME_COLUMNS
 from halfstar.operators.lookup import lookup

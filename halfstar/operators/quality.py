@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import array_of
 from halfstar.functions.calendar import utc_date
-from halfstar.functions.metrics import array_of
 from halfstar.functions.scale import field_faults, is_usable
 from halfstar.functions.text import release_year
 from halfstar.operators.features import release_years, with_time_features, with_titles

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import array_of
+from halfstar.functions.arrays import array_of
 
 CELLS = 16_384
 QUARTILES = (0.25, 0.5, 0.75)

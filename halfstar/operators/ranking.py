@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import array_of
+from halfstar.functions.arrays import array_of
 from halfstar.sources.scratch import Table, checkpointed
 
 # monotonically_increasing_id() holds a row's place within its partition in this many low bits.

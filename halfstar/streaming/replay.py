@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.blocks import task_count
 from halfstar.sources import files
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.tables import read_table, usable_ratings
+from halfstar.sources.tables import read_table, table_path, usable_ratings
 from halfstar.streaming import launch, retraining
 from halfstar.streaming.inbox import Inbox
 
@@ -39,9 +39,11 @@ def replay(
 
     partitions = max(task_count(spark, n), spark.sparkContext.defaultParallelism)
     inbox = Inbox(f"{output_dir}/inbox/{table}", state_partitions=partitions)
+    # Deliveries are named after the table's files, so that a rerun does not land them again.
+    edition = files.fingerprint(spark, table_path(data_dir, table))[:16]
     step = (last - first) // DELIVERIES + 1
     for low in range(first, last + 1, step):
-        path = f"{inbox.folder}/from-{low}"
+        path = f"{inbox.folder}/{edition}-from-{low}"
         if not files.exists(spark, f"{path}/_SUCCESS"):
             delivery = rows.where(F.expr(order).between(low, min(low + step - 1, last)))
             delivery.drop("line_no").write.save(path, file_format)

@@ -1,15 +1,28 @@
 """Comparing results, and reading inputs without Spark."""
 
+import importlib.util
 import math
 
 import duckdb
 import numpy as np
 
+from halfstar.cli import jobs
 from halfstar.plans.inputs_sql import USABLE
 from halfstar.sources.literals import literal_frame
 from halfstar.sources.tables import SCHEMAS, table_path
 
 
+def _statement(job):
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), job.__name__.upper(), None)
+    return None
+
+
+# By job: the SQL that stands beside it, for those that have any.
+STATEMENTS = {name: sql for name, job in jobs().items() if (sql := _statement(job))}
+
+
 def ratings_frame(spark, rows):
     """Tuples of user, movie, rating and time as a DataFrame."""
     return literal_frame(spark, rows, SCHEMAS["ratings"])

@@ -6,8 +6,7 @@ from halfstar.cli import jobs
 from halfstar.plans import challengers
 from halfstar.plans.validation_sql import SHRUNK_ON_TRAIN
 from halfstar.session import map_concurrently
-from tests.helpers import assert_same_table, root_mean_square, run_sql
-from tests.test_jobs_against_sql import STATEMENTS
+from tests.helpers import STATEMENTS, assert_same_table, root_mean_square, run_sql
 
 
 def validation_rows(data_dir, columns):

@@ -1,23 +1,11 @@
 """Every job that has a SQL statement beside it returns what that statement returns."""
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from halfstar.cli import jobs
-from tests.helpers import assert_same_table, run_sql
-
-
-def _statement(job):
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), job.__name__.upper(), None)
-    return None
-
-
-STATEMENTS = {name: sql for name, job in jobs().items() if (sql := _statement(job))}
+from tests.helpers import STATEMENTS, assert_same_table, run_sql
 
 
 @pytest.fixture(scope="module")

@@ -109,6 +109,14 @@ def test_a_crash_in_mid_batch_neither_loses_nor_doubles_a_line(spark, odd_dir, t
     ]
 
 
+def test_repeating_a_backfill_doubles_no_line(spark, odd_dir, tmp_path):
+    replay.stream_ingest_lines(spark, odd_dir, str(tmp_path))
+    again = replay.stream_ingest_lines(spark, odd_dir, str(tmp_path))
+    assert_same_table(again.toArrow(), run_sql(odd_dir, replay_sql.STREAM_INGEST_LINES))
+    set_aside = line_ingest.read_quarantine(spark, f"{tmp_path}/line_ingest")
+    assert again.count() + set_aside.count() == len(odd_tables()["rating_lines"])
+
+
 def test_a_running_stream_is_current_after_each_batch(spark, tmp_path):
     inbox, folder = Inbox(f"{tmp_path}/inbox", interval="100 milliseconds"), f"{tmp_path}/stream"
     Path(inbox.folder).mkdir()
