@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import fits_broadcast
+from halfstar.session import fits_broadcast, shuffle_partitions
 from halfstar.sources.scratch import Table, checkpointed
 
 SALTED_KEYS = 256
@@ -15,18 +15,39 @@ SALTS_PER_PARTITION = 4
 SKEW_PROBE_FRACTION = 0.01
 
 
-def lookup(rows: DataFrame, table: Table, *keys: str, match_nulls: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Table, *keys: str, match_nulls: bool = False, counts: str | None = None
+) -> DataFrame:
     """Left-join ``rows`` to a table that has at most one row per key.
 
-    A table whose measured size is within the limit is broadcast. Any other is joined through a
-    shuffle in which the most frequent keys are salted, so that a blockbuster or a robot account
-    is spread over all tasks. With ``match_nulls``, null is a key like any other.
+    A table whose measured size is within the limit is broadcast. Any other goes through
+    :func:`salted_join`, which explains the options.
     """
     if fits_broadcast(rows.sparkSession, table.size):
         return _left_join(rows, F.broadcast(table.frame), keys, match_nulls)
+    return salted_join(rows, table, *keys, match_nulls=match_nulls, counts=counts)
+
+
+def salted_join(
+    rows: DataFrame, table: Table, *keys: str, match_nulls: bool = False, counts: str | None = None
+) -> DataFrame:
+    """The same left join through a shuffle that spreads the most frequent keys over all tasks.
+
+    ``counts`` names a column of the table that tells how frequent each key is. Without one, a
+    sample of ``rows`` tells. Either decides where rows meet, never which rows do. With
+    ``match_nulls``, null is a key like any other.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    digest = f"xxhash64({', '.join(keys)})"
+    if counts:
+        frequencies = table.frame.selectExpr(f"{digest} AS digest", f"{counts} AS count")
+    else:
+        probe = rows.sample(SKEW_PROBE_FRACTION, seed=0)
+        frequencies = checkpointed(probe.groupBy(F.expr(digest).alias("digest")).count()).frame
+    hot = ", ".join(f"{value}L" for value in _hot_digests(frequencies, partitions))
+    salts = SALTS_PER_PARTITION * partitions
+    spread = F.expr(f"if({digest} IN ({hot}), {salts}, 1)") if hot else F.lit(1)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = _spread(rows, keys, SALTS_PER_PARTITION * partitions)
     # The input partition serves as the salt: it separates even identical rows, and unlike a
     # random number it is the same when a lost task is run again.
     salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
@@ -51,21 +72,14 @@ def narrowed(table: Table, rows: DataFrame, key: str) -> Table:
     return checkpointed(table.frame.join(F.broadcast(wanted.frame), key, "left_semi"))
 
 
-def _spread(rows: DataFrame, keys: Sequence[str], salts: int) -> Column:
-    """The number of salts for a key. The sample decides where rows meet, never which rows do."""
-    digest = f"xxhash64({', '.join(keys)})"
-    frequent = (
-        rows.sample(SKEW_PROBE_FRACTION, seed=0)
-        .groupBy(F.expr(digest).alias("digest"))
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"))
-        .take(SALTED_KEYS)
-    )
-    if not frequent:
-        return F.lit(1)
-    digests = ", ".join(f"{row.digest}L" for row in frequent)
-    return F.expr(f"if({digest} IN ({digests}), {salts}, 1)")
+def _hot_digests(frequencies: DataFrame, partitions: int) -> list[int]:
+    """The most frequent keys among those that each have more than one task's share of the rows."""
+    total, most = frequencies.agg(F.sum("count"), F.max("count")).first()
+    share = max((total or 0) / partitions, 1)
+    if (most or 0) <= share:
+        return []
+    hot = frequencies.where(F.col("count") > share).orderBy(F.desc("count"))
+    return [row.digest for row in hot.take(SALTED_KEYS)]
 
 
 def _left_join(

@@ -138,6 +138,26 @@ def staged(frame: DataFrame, **stats: Column) -> Table:
     return write_table(frame, _scratch_path(frame.sparkSession), **stats)
 
 
+def bucketed(frame: DataFrame, key: str) -> Table:
+    """Compute a frame once into Parquet that later joins and groupings on ``key`` do not shuffle.
+
+    Writing needs no shuffle either. It suits frames in which each task holds few keys.
+    """
+    spark = frame.sparkSession
+    name = f"halfstar_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    observation = Observation()
+    writer = frame.observe(observation, *_measures(frame.schema, {})).write
+    writer.bucketBy(min(shuffle_partitions(spark), most), key).saveAsTable(
+        name, format="parquet", path=_scratch_path(spark), compression="zstd"
+    )
+    try:
+        return _table(spark.table(name), observation.get)
+    finally:
+        # The frame already knows its files and buckets, and dropping the name leaves the files.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), **stats: Column
 ) -> Table:
