@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
