@@ -52,6 +52,7 @@ _FURNITURE_WORDS = _names(
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a layout or a topic, and generated ones, say nothing about the element.
 _UNTELLING = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\S*\d[a-z]\S*")
+_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,7 +72,8 @@ class Node:
 def outline(html: str) -> list[Node]:
     """The nodes in page order, from the body on. Unclosed and stray tags are no error."""
     parser = _Outliner()
-    parser.feed(html.removeprefix("﻿"))
+    # Browsers take these for a comment and a replacement character; Python's parser gives up.
+    parser.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<!?")))
     parser.close()
     parser.end_run()
     return parser.nodes

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import dom
 from halfstar.llm.columns import whole_text
 
-# A part away from the core needs this share of the core's density sum.
+# A part away from the core needs this share of the core's density, and of its density sum.
 RIVAL_SHARE = 0.5
 # An element with several links and this share of its text in them is a menu.
 MENU_LINK_SHARE = 0.7
@@ -123,7 +123,7 @@ class _Page:
             if inner == core and node.parent and node.tag in _PROSE:
                 return [place]
             rival = self._densest(place)
-            if self.density_sum[rival] >= RIVAL_SHARE * self.density_sum[core]:
+            if all(of[rival] >= RIVAL_SHARE * of[core] for of in (self.density, self.density_sum)):
                 return [rival]
         # The headline is too short to be dense.
         subtree = range(place, self.end[place]) if inner == core and place < core else ()
