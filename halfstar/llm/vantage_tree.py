@@ -18,6 +18,7 @@ QUERIES_AT_ONCE = 4096
 # Margins for rounding, relative to the sphere, so that nothing that ties is ever pruned.
 _PRODUCT_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-5
+_NOTHING_YET = -1e300
 
 
 def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,7 @@ class Tree:
 
 
 class _Search:
-    """Every query first scans the leaf that it falls into, then all others that it cannot rule out."""
+    """Every query searches the half that it lies in, and then the other unless that is too far."""
 
     def __init__(
         self, tree: Tree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
@@ -69,39 +70,42 @@ class _Search:
         directions = queries / np.abs(queries).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         self.points = np.pad(directions, [(0, 0), (0, 1)])
-        self.home = np.full(len(ids), -1)
         # Per query, the k largest products on the sphere so far, with the least of them first.
-        self.products = np.full((len(ids), k), -2.0)
+        self.products = np.full((len(ids), k), _NOTHING_YET)
         self.pending: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        everyone, size = np.arange(len(self.ids)), len(self.tree.ids)
-        self._descend(0, size, everyone, homing=True)
-        self._descend(0, size, everyone, homing=False)
+        self._from_within(0, len(self.tree.ids), np.arange(len(self.ids)))
         scores = self._settle()
         rows, places, _ = self.pending[0]
         return self.ids[rows], self.tree.ids[places], scores
 
-    def _descend(self, start: int, end: int, rows: np.ndarray, homing: bool) -> None:
+    def _from_within(self, start: int, end: int, rows: np.ndarray) -> None:
+        middle, beyond = (start + end) // 2, self._beyond_radius(start, end, rows)
+        if beyond is not None:
+            inside = beyond < 0
+            self._from_within(start, middle, rows[inside])
+            self._from_within(middle, end, rows[~inside])
+            self._from_without(middle, end, rows[inside], -beyond[inside])
+            self._from_without(start, middle, rows[~inside], beyond[~inside])
+
+    def _from_without(self, start: int, end: int, rows: np.ndarray, gap: np.ndarray) -> None:
+        """Search a range of which, by the triangle inequality, nothing is nearer than ``gap``."""
+        near = (gap - _DISTANCE_SLACK) * self.relaxation <= _distances(self.products[rows, 0])
+        rows, gap = rows[near], gap[near]
+        middle, beyond = (start + end) // 2, self._beyond_radius(start, end, rows)
+        if beyond is not None:
+            self._from_without(start, middle, rows, np.maximum(gap, beyond))
+            self._from_without(middle, end, rows, np.maximum(gap, -beyond))
+
+    def _beyond_radius(self, start: int, end: int, rows: np.ndarray) -> np.ndarray | None:
+        """How far outside a range's radius the queries lie. A leaf has none, and is scanned."""
         middle = (start + end) // 2
         if not len(rows):
-            return
+            return None
         if middle == start or np.isnan(self.tree.radii[middle]):
-            self._scan(start, end, rows[self.home[rows] != start])
-            if homing:
-                self.home[rows] = start
-            return
-        beyond = _distances(self.points[rows] @ self.tree.points[start]) - self.tree.radii[middle]
-        inner = beyond < 0 if homing else self._may_reach(rows, beyond)
-        self._descend(start, middle, rows[inner], homing)
-        outer = ~inner if homing else self._may_reach(rows, -beyond)
-        self._descend(middle, end, rows[outer], homing)
-
-    def _may_reach(self, rows: np.ndarray, least_distance: np.ndarray) -> np.ndarray:
-        """By the triangle inequality, stretched by the relaxation, whether a half could matter."""
-        worst = self.products[rows, 0]
-        reach = np.where(worst < -1.5, np.inf, _distances(worst))
-        return (least_distance - _DISTANCE_SLACK) * self.relaxation <= reach
+            return self._scan(start, end, rows)
+        return _distances(self.points[rows] @ self.tree.points[start]) - self.tree.radii[middle]
 
     def _scan(self, start: int, end: int, rows: np.ndarray) -> None:
         products = self.points[rows] @ self.tree.points[start:end].T
