@@ -24,12 +24,16 @@ LEAF_SIZE = 128
 PART_BYTES = 32 << 20
 MIN_SHARDS = 8
 
+_ENTRIES = (
+    "vec_id long, embedding array<double>, width int, shard long, "
+    "place long, radius double, vantage long"
+)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Index:
-    """``entries`` has every vector with its ``shard``, its ``place`` in the tree and a ``radius``.
+    """``entries`` has every vector with its ``shard``, its ``place``, ``radius`` and ``vantage``.
 
     It is an ordinary table, which can be stored and searched again later.
     """
@@ -64,7 +68,8 @@ class Index:
             if not len(entries) or not len(block):
                 return _FOUND.empty_table()
             entries = entries.sort_by("place")
-            tree = vantage_tree.Tree(*_arrays(entries), entries["radius"].to_numpy())
+            splits = entries["radius"].to_numpy(), entries["vantage"].to_numpy()
+            tree = vantage_tree.Tree(*_arrays(entries), *splits)
             parts = tree.search(*_arrays(block), k, relaxation)
             return pa.concat_tables(pa.table(list(part), schema=_FOUND) for part in parts)
 
@@ -103,13 +108,12 @@ def build_index(
 
     def arrange(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
-        order, radii = vantage_tree.arrange(_arrays(shard)[1], leaf_size)
-        placed = shard.take(order).append_column("place", pa.array(np.arange(len(order))))
-        return placed.append_column("radius", pa.array(radii))
+        order, radii, vantages = vantage_tree.arrange(_arrays(shard)[1], leaf_size)
+        tree = {"place": np.arange(len(order)), "radius": radii, "vantage": vantages}
+        return pa.table(dict(zip(shard.column_names, shard.take(order).columns)) | tree)
 
-    schema = "vec_id long, embedding array<double>, width int, shard long, place long, radius double"
     entries = _dealt(vectors.frame, "shard", shards).groupBy("width", "shard")
-    return Index(staged(entries.applyInArrow(arrange, schema)).frame, shards)
+    return Index(staged(entries.applyInArrow(arrange, _ENTRIES)).frame, shards)
 
 
 def _usable(embeddings: DataFrame) -> Table:

@@ -1,8 +1,8 @@
 """One shard's vantage-point tree (Yianilos, SODA 1993), searched for many queries at once.
 
-The tree is just an order of the vectors. In a range of that order the first vector is the vantage
-point, the first half lies within its radius, and the second half beyond. The radius is kept with
-the first vector of the second half. Short ranges are leaves, and have none.
+The tree is just an order of the vectors. The first half of a range of that order lies within a radius
+of one of them, the vantage point, and the second half beyond. The radius and the vantage point's
+place are kept with the first vector of the second half. Short ranges are leaves, and have neither.
 
 Inner products obey no triangle inequality. So every vector gets one more component that puts it on
 a common sphere (Bachrach et al., RecSys 2014), where the largest product is the smallest distance.
@@ -21,11 +21,11 @@ _DISTANCE_SLACK = 1e-5
 _NOTHING_YET = -1e300
 
 
-def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that makes a tree of these vectors, and the radius at each place or else NaN."""
+def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that makes a tree of these vectors, and by place the radii (else NaN) and vantages."""
     points = _on_sphere(vectors)
     order, radii = np.arange(len(points)), np.full(len(points), np.nan)
-    ranges = [(0, len(points))]
+    vantages, ranges = np.zeros(len(points), np.int64), [(0, len(points))]
     while ranges:
         start, end = ranges.pop()
         if end - start <= leaf_size:
@@ -34,19 +34,21 @@ def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray
         # Distances are spread widest as seen from the rim.
         vantage = np.argmin(members @ members.mean(axis=0))
         distances = _distances(members @ members[vantage])
-        distances[vantage] = -1
+        vantages[middle] = order[start + vantage]
         nearest_first = np.argsort(distances, kind="stable")
         order[start:end] = order[start:end][nearest_first]
         radii[middle] = distances[nearest_first[middle - start]]
         ranges += [(start, middle), (middle, end)]
-    return order, radii
+    return order, radii, np.argsort(order)[vantages]
 
 
 class Tree:
-    """Vectors in tree order, with their ids and radii."""
+    """Vectors in tree order, with their ids and what :func:`arrange` has returned for them."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> None:
-        self.ids, self.radii = ids, radii
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, radii: np.ndarray, vantages: np.ndarray
+    ) -> None:
+        self.ids, self.radii, self.vantages = ids, radii, vantages
         self.components = np.ascontiguousarray(vectors.T)
         self.points = _on_sphere(vectors)
 
@@ -105,7 +107,8 @@ class _Search:
             return None
         if middle == start or np.isnan(self.tree.radii[middle]):
             return self._scan(start, end, rows)
-        return _distances(self.points[rows] @ self.tree.points[start]) - self.tree.radii[middle]
+        vantage = self.tree.points[self.tree.vantages[middle]]
+        return _distances(self.points[rows] @ vantage) - self.tree.radii[middle]
 
     def _scan(self, start: int, end: int, rows: np.ndarray) -> None:
         products = self.points[rows] @ self.tree.points[start:end].T
