@@ -2,42 +2,41 @@
 
 One pass over the effects only approximates that minimum, and repeating the pass approaches it
 slowly, because movies, years and ages can largely stand in for each other. So the user effects are
-eliminated: given the *shared* effects of movies and time they have a closed form, which every task
-works out for its own blocks of users. What remains is a linear system with one unknown per movie
-and calendar key. Conjugate gradients solve it in a few passes, none of which shuffles a rating.
+eliminated: given the effects of movies and time they have a closed form. What remains is a linear
+system with one unknown per movie and calendar key, which conjugate gradients solve in a few passes.
 
-If even those unknowns exceed the broadcast limit, the effects are refitted in turn by joins.
+The steps are the same at every size. The movies' part of each vector stays in a table, and only the
+calendar's part is an array. The ratings rest in buckets of users, so a pass does not shuffle them
+while the movies can be broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import run_lengths
+from halfstar.functions.arrays import array_of
 from halfstar.models import additive
-from halfstar.models.additive import DEFAULT_PENALTY, EFFECT_KEYS, AdditiveModel, Variant
-from halfstar.operators.blocks import Columns, map_blocks, pack_by_user, sum_over_blocks
-from halfstar.session import fits_broadcast, map_concurrently
-from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged
+from halfstar.models.additive import (
+    DEFAULT_PENALTY,
+    EFFECT_KEYS,
+    TIME_EFFECTS,
+    AdditiveModel,
+    Variant,
+)
+from halfstar.operators.lookup import lookup
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import Table, bucketed, checkpointed, staged
 
 TOLERANCE = 0.005
 MAX_STEPS = 1_000
 
-_SHARED_EFFECTS = {name: key for name, key in EFFECT_KEYS.items() if name != "b_u"}
-
-# Stands in for a null time key in the blocks' arrays. No month, year or age comes near it.
+# Stands in for a null time key. No month, year or age comes near it.
 _NULL_KEY = -(2**31)
 
-_Operator = Callable[[np.ndarray], np.ndarray]
-
 
 def fit(
     train: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: float = TOLERANCE
@@ -52,169 +51,173 @@ def fit(
     start = additive.fit(train, [Variant(penalty)])
     if not start.n:
         return start
-    shared_size = sum(start.effects[name].size for name in _SHARED_EFFECTS)
-    descend = _solve_in_blocks if fits_broadcast(train.sparkSession, shared_size) else _backfit
-    return descend(train, start, tolerance)
-
-
-class _Block(NamedTuple):
-    """Cells of ratings, sorted by user. ``places`` locates each cell's five shared effects."""
-
-    user_ids: np.ndarray
-    sizes: np.ndarray
-    places: np.ndarray
-    n: np.ndarray
-    total: np.ndarray
-
-
-class _Guess(NamedTuple):
-    """All shared effects in one array. Without ``mu`` the ratings count as lying at the mean."""
-
-    values: np.ndarray
-    penalty: float
-    mu: float | None
-
-
-def _lay_out(cells: Columns, keys: dict[str, np.ndarray]) -> _Block:
-    offsets = np.cumsum([0, *map(len, keys.values())])
-    places = [offset + np.searchsorted(keys[key], cells[key]) for offset, key in zip(offsets, keys)]
-    sizes = run_lengths(cells["user_id"])
-    user_ids = cells["user_id"][sizes.cumsum() - 1]
-    return _Block(user_ids, sizes, np.array(places, np.int32), cells["n"], cells["total"])
-
-
-def _solve_users(block: _Block, guess: _Guess) -> tuple[Columns, np.ndarray]:
-    """The users with their best effects, and the residual that is then left in each cell."""
-    residual = -block.n * guess.values[block.places].sum(axis=0)
-    if guess.mu is not None:
-        residual += block.total - block.n * guess.mu
-    starts = block.sizes.cumsum() - block.sizes
-    n = np.add.reduceat(block.n, starts)
-    effect = np.add.reduceat(residual, starts) / (n + guess.penalty)
-    users = {"user_id": block.user_ids, "n": n, "b_u": effect}
-    return users, residual - block.n * np.repeat(effect, block.sizes)
-
-
-def _user_rows(block: _Block, guess: _Guess) -> Columns:
-    return _solve_users(block, guess)[0]
-
-
-def _residual_sums(block: _Block, guess: _Guess) -> np.ndarray:
-    _, residual = _solve_users(block, guess)
-    return sum(np.bincount(place, residual, len(guess.values)) for place in block.places)[:, None]
+    system = _System(train, start)
+    return system.model(*_conjugate_gradients(system, tolerance))
 
 
-def _overlaps(block: _Block, shape: tuple[int, int]) -> np.ndarray:
-    """How many ratings each shared key has in common with each time key; those come last."""
-    keys, time_keys = shape
-    cells = block.places[:, None].astype(int) * time_keys + block.places[1:] - (keys - time_keys)
-    weights = np.broadcast_to(block.n, cells.shape)
-    return np.bincount(cells.ravel(), weights.ravel(), keys * time_keys).reshape(shape)
-
-
-def _preconditioner(packed: Table, stiffness: np.ndarray, movies: int, penalty: float) -> _Operator:
-    """Solve for all shared effects as if the user effects were fixed.
-
-    That cuts the passes about tenfold. If the overlaps are too many to collect, each key is
-    solved as if all other effects were fixed.
-    """
-    shape = (len(stiffness), len(stiffness) - movies)
-    if not fits_broadcast(packed.frame.sparkSession, shape[0] * shape[1] * WORD_BYTES):
-        return lambda slope: slope / stiffness
-    overlaps = sum_over_blocks(packed, shape, _overlaps, len(stiffness))
-    with_movies, with_times = overlaps[:movies], overlaps[movies:]
-    shares = with_movies / stiffness[:movies, None]
-    time_system = with_times + penalty * np.eye(shape[1]) - with_movies.T @ shares
-    # Not inv(): OpenBLAS's threaded LU can deadlock in a process that has forked to start the JVM.
-    inverse = np.linalg.pinv(time_system, hermitian=True)
-
-    def solve(slope: np.ndarray) -> np.ndarray:
-        times = inverse @ (slope[movies:] - slope[:movies] @ shares)
-        return np.r_[slope[:movies] / stiffness[:movies] - shares @ times, times]
-
-    return solve
-
-
-def _conjugate_gradients(
-    slope: np.ndarray, curvature: _Operator, precondition: _Operator, allowed_slope: np.ndarray
-) -> np.ndarray:
-    """The move that takes a quadratic's downhill ``slope`` within the allowance everywhere."""
-    move, direction, steepness = np.zeros_like(slope), np.zeros_like(slope), 1.0
+def _conjugate_gradients(system: _System, tolerance: float) -> tuple[Table, np.ndarray]:
+    """The movies' ``value`` and the time effects at the minimum."""
+    times = system.starting_times
+    movies, time_slope = system.downhill(system.movies, "value", times, "slope", with_ratings=True)
+    movies, time_direction = _with(movies, direction=F.lit(0.0)), np.zeros_like(times)
+    steepness = 1.0
     for _ in range(MAX_STEPS):
-        if (np.abs(slope) < allowed_slope).all():
-            return move
-        step = precondition(slope)
-        direction, steepness = step + (slope @ step) / steepness * direction, slope @ step
-        bend = curvature(direction)
-        stride = steepness / (direction @ bend)
-        move, slope = move + stride * direction, slope - stride * bend
+        largest_refit, movie_steepness = movies.frame.selectExpr(
+            "max(abs(slope) / stiffness)", "sum(slope * slope / stiffness)"
+        ).first()
+        if max(largest_refit, *np.abs(time_slope) / system.time_stiffness) < tolerance:
+            return movies, times
+
+        # The preconditioner solves for all movies and times as if the user effects were fixed.
+        reduced_slope = time_slope - system.borne_by_movies(movies, "slope")
+        time_step = system.time_inverse @ reduced_slope
+        movie_step = F.col("slope") / F.col("stiffness") - _shared_with_times(time_step)
+        before, steepness = steepness, movie_steepness + float(reduced_slope @ time_step)
+        time_direction = time_step + steepness / before * time_direction
+        movies = _with(movies, direction=movie_step + steepness / before * F.col("direction"))
+
+        movies, time_bend = system.downhill(movies, "direction", time_direction, "bend")
+        stride = -steepness / (movies.stats["product"] + float(time_direction @ time_bend))
+        times, time_slope = times + stride * time_direction, time_slope + stride * time_bend
+        movies = _with(
+            movies,
+            value=F.col("value") + stride * F.col("direction"),
+            slope=F.col("slope") + stride * F.col("bend"),
+        )
     raise RuntimeError(f"The joint fit has not converged in {MAX_STEPS} steps.")
 
 
-def _filled(key: str) -> Column:
-    return F.coalesce(key, F.lit(_NULL_KEY)).alias(key)
-
-
-def _solve_in_blocks(train: DataFrame, start: AdditiveModel, tolerance: float) -> AdditiveModel:
-    spark, penalty = train.sparkSession, start.variants[0].penalty
-
-    def sorted_effect(name: str) -> pa.Table:
-        effect = start.effect_table(name).withColumn("order", _filled(EFFECT_KEYS[name]))
-        return effect.toArrow().sort_by("order")
-
-    tables = dict(zip(_SHARED_EFFECTS, map_concurrently(spark, sorted_effect, _SHARED_EFFECTS)))
-    keys = {EFFECT_KEYS[name]: table["order"].to_numpy() for name, table in tables.items()}
-    values = np.concatenate([table[name].to_numpy() for name, table in tables.items()])
-    stiffness = np.concatenate([table["n"].to_numpy() for table in tables.values()]) + penalty
-
-    # A user has at most one cell per movie and month, however many ratings they give.
-    cells = train.groupBy("user_id", *map(_filled, keys)).agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total")
-    )
-    packed = pack_by_user(cells, start.n, partial(_lay_out, keys=keys))
-
-    def downhill(point: np.ndarray, mu: float | None) -> np.ndarray:
-        sums = sum_over_blocks(packed, _Guess(point, penalty, mu), _residual_sums, len(point))
-        return sums[:, 0] - penalty * point
-
-    values += _conjugate_gradients(
-        downhill(values, start.mu),
-        curvature=lambda direction: -downhill(direction, None),
-        precondition=_preconditioner(packed, stiffness, len(tables["b_i"]), penalty),
-        allowed_slope=tolerance * stiffness,
-    )
-
-    solution = _Guess(values, penalty, start.mu)
-    users = map_blocks(packed, solution, _user_rows, "user_id bigint, n bigint, b_u double")
-    frames = {"b_u": checkpointed(users).frame}
-    pieces = np.split(values, np.cumsum([len(table) for table in tables.values()]))
-    for (name, table), piece in zip(tables.items(), pieces):
-        frames[name] = spark.createDataFrame(table.drop_columns(name).append_column(name, [piece]))
-    effects = {
-        name: replace(table, frame=frames[name].selectExpr(key, "n", f"array({name}) AS value"))
-        for (name, key), table in zip(EFFECT_KEYS.items(), start.effects.values())
-    }
-    return replace(start, effects=effects)
-
-
-def _backfit(train: DataFrame, model: AdditiveModel, tolerance: float) -> AdditiveModel:
-    for _ in range(MAX_STEPS):
-        # A key is off by at most the sum of the largest moves made since it was refitted.
-        moved = 0.0
-        for name in EFFECT_KEYS:
-            refitted = _refit(train, model, name)
-            moved += refitted.stats["moved"]
-            model = replace(model, effects={**model.effects, name: refitted})
-        if moved < tolerance:
-            return model
-    raise RuntimeError(f"The joint fit has not converged in {MAX_STEPS} sweeps.")
-
-
-def _refit(train: DataFrame, model: AdditiveModel, name: str) -> Table:
-    key, own = EFFECT_KEYS[name], f"{name}[0]"
-    value = model.variants[0].effect(name, f"sum(rating - pred + {own})", "count(1)")
-    aggregates = map(F.expr, ["count(1) AS n", f"array({value}) AS value", f"min({own}) AS old"])
-    refitted = model.attach(train).withColumn("pred", model.prediction()).groupBy(key)
-    # A checkpoint would inherit its plan's size estimate, which each further join multiplies.
-    table = staged(refitted.agg(*aggregates), moved=F.expr("max(abs(value[0] - old))"))
-    return table.select(key, "n", "value")
+class _System:
+    """The ratings as cells, and how movies and time keys overlap. Time keys go by their ``place``."""
+
+    def __init__(self, train: DataFrame, start: AdditiveModel) -> None:
+        self.start, self.penalty = start, start.variants[0].penalty
+        self.time_keys = start.effect_rows(TIME_EFFECTS).sort("effect", "key_value").collect()
+        self.starting_times = np.array([key.effect_value for key in self.time_keys])
+        self.time_stiffness = np.array([key.n for key in self.time_keys]) + self.penalty
+
+        # A user has at most one cell per movie and month, however many ratings they give.
+        places = [self._place(name).alias(name) for name in TIME_EFFECTS]
+        cells = train.groupBy("user_id", "movie_id", *places).agg(
+            F.count("*").alias("n"), F.sum(F.col("rating") - start.mu).alias("excess")
+        )
+        by_user = cells.repartition(shuffle_partitions(train.sparkSession), "user_id")
+        self.cells = bucketed(by_user, "user_id").frame.withColumn("places", F.array(*TIME_EFFECTS))
+        self.movies = self._movies()
+        # Not inv(): OpenBLAS's threaded LU can deadlock in a process that has forked to start the JVM.
+        self.time_inverse = np.linalg.pinv(self._time_system(), hermitian=True)
+
+    def downhill(
+        self, movies: Table, point: str, times: np.ndarray, name: str, with_ratings: bool = False
+    ) -> tuple[Table, np.ndarray]:
+        """The objective's downhill slope at a point: the movies' as ``name``, and the times'.
+
+        Without the ratings it is the change of slope along the point, taken as a direction. The
+        table's ``product`` is that of the two over all movies.
+        """
+        # Movies take the place -1, so that one aggregation serves both kinds of key.
+        place = F.explode(F.array_append("places", -1)).alias("place")
+        sums = checkpointed(
+            self._with_user_effects(movies, point, times, with_ratings)
+            .select("movie_id", place, F.expr("residual - n * b_u AS rest"))
+            .groupBy("place", F.expr("if(place < 0, movie_id, NULL) AS movie_id"))
+            .agg(F.sum("rest").alias("rest")),
+            times=F.expr("collect_list(if(place < 0, NULL, struct(place, rest)))"),
+        )
+        joined = movies.frame.join(sums.frame.drop("place"), "movie_id")
+        sloped = joined.withColumn(name, F.col("rest") - self.penalty * F.col(point)).drop("rest")
+        # A checkpoint would inherit its plan's size estimate, which each further join multiplies.
+        table = staged(sloped, product=F.sum(F.col(point) * F.col(name)))
+        return table, _by_place(sums.stats["times"]) - self.penalty * times
+
+    def borne_by_movies(self, movies: Table, column: str) -> np.ndarray:
+        """Per time key: the sum of a column over the movies, each weighted by its share there."""
+        shares = movies.frame.select(column, F.inline("shares")).groupBy("place")
+        return _by_place(shares.agg(F.sum(F.col("share") * F.col(column))).collect())
+
+    def model(self, movies: Table, times: np.ndarray) -> AdditiveModel:
+        """The model with these effects of movies and time, and the user effects that suit them."""
+        cells = self._with_user_effects(movies, "value", times, with_ratings=True)
+        users = cells.groupBy("user_id").agg(
+            F.sum("n").alias("n"), F.array(F.min("b_u")).alias("value")
+        )
+        effects = {
+            "b_i": movies.select("movie_id", "n", F.array("value").alias("value")),
+            "b_u": checkpointed(users),
+        }
+        for name in TIME_EFFECTS:
+            value = F.array(_constants(times)[self._place(name)]).alias("value")
+            effects[name] = self.start.effects[name].select(EFFECT_KEYS[name], "n", value)
+        return replace(self.start, effects=effects)
+
+    def _place(self, name: str) -> Column:
+        own = (key.key_value if key.effect == name else "NULL" for key in self.time_keys)
+        keys = array_of(str(_NULL_KEY if key is None else key) for key in own)
+        found = F.array_position(keys, F.coalesce(EFFECT_KEYS[name], F.lit(_NULL_KEY)))
+        return (found - 1).cast("int")
+
+    def _with_user_effects(
+        self, movies: Table, point: str, times: np.ndarray, with_ratings: bool
+    ) -> DataFrame:
+        """The cells with what movies and time leave as ``residual``, and the best ``b_u`` for it."""
+        effects = movies.frame.selectExpr("movie_id", "n AS raters", f"{point} AS b_i")
+        narrow = replace(self.start.effects["b_i"], frame=effects)
+        explained = sum((_constants(times)[F.col(name)] for name in TIME_EFFECTS), F.col("b_i"))
+        residual = (F.col("excess") if with_ratings else 0) - F.col("n") * explained
+        user = Window.partitionBy("user_id")
+        best = F.sum("residual").over(user) / (F.sum("n").over(user) + self.penalty)
+        cells = lookup(self.cells, narrow, "movie_id", counts="raters")
+        return cells.withColumn("residual", residual).withColumn("b_u", best)
+
+    def _movies(self) -> Table:
+        """Each movie's starting ``value``, its ``stiffness``, and its ``shares`` in the time keys."""
+        overlaps = self.cells.select("movie_id", F.explode("places").alias("place"), "n")
+        listed = (
+            overlaps.groupBy("movie_id", "place")
+            .agg(F.sum("n").alias("n"))
+            .groupBy("movie_id")
+            .agg(F.collect_list(F.struct("place", "n")).alias("overlaps"))
+        )
+        movies = self.start.effect_table("b_i").withColumn("stiffness", F.col("n") + self.penalty)
+        shares = "transform(overlaps, o -> struct(o.place AS place, o.n / stiffness AS share))"
+        return staged(
+            movies.join(listed, "movie_id").selectExpr(
+                "movie_id", "n", "stiffness", "b_i AS value", f"{shares} AS shares"
+            )
+        )
+
+    def _time_system(self) -> np.ndarray:
+        """The equations of the time effects once the movies are eliminated, for fixed users."""
+        calendar_cells = self.cells.groupBy("places").agg(F.sum("n").alias("weight"))
+        direct = calendar_cells.selectExpr(
+            "transform(places, p -> struct(p AS place, 1D AS share)) AS shares", "weight"
+        )
+        entries = (
+            direct.union(self.movies.frame.selectExpr("shares", "-stiffness"))
+            .select("*", F.explode("shares").alias("a"))
+            .select("a", "weight", F.explode("shares").alias("b"))
+            .groupBy("a.place", "b.place")
+            .agg(F.expr("sum(weight * a.share * b.share)"))
+        )
+        rows, columns, values = (column.to_numpy() for column in entries.toArrow().columns)
+        system = float(self.penalty) * np.eye(len(self.time_keys))
+        system[rows, columns] += values
+        return system
+
+
+def _with(movies: Table, **columns: Column) -> Table:
+    return replace(movies, frame=movies.frame.withColumns(columns))
+
+
+def _constants(values: np.ndarray) -> Column:
+    return array_of(f"{value!r}D" for value in values.tolist())
+
+
+def _by_place(sums: list[tuple[int, float]]) -> np.ndarray:
+    return np.array([total for _, total in sorted(sums)])
+
+
+def _shared_with_times(times: np.ndarray) -> Column:
+    """Per movie: the time values, weighted by its shares in them."""
+    values = _constants(times)
+    return F.aggregate("shares", F.lit(0.0), lambda t, s: t + s["share"] * values[s["place"]])

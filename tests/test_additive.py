@@ -105,18 +105,14 @@ def test_joint_fit_reaches_the_ridge_solution(spark, odd_dir):
     assert scored["pred"].to_numpy() == pytest.approx(scored["rating"].mean() + design @ ridge)
 
 
-def test_joint_fit_converges_when_the_overlaps_are_too_many_to_collect(spark, odd_dir):
-    rows = featured_ratings(spark, odd_dir)
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "20000")
+def test_joint_fit_is_the_same_whatever_may_be_broadcast(spark, odd_dir):
+    def fitted():
+        return effects.joint_bias_fit(spark, odd_dir).toArrow()
+
+    expected = fitted()
     try:
-        fitted = to_pandas(joint.fit(rows, tolerance=0.02).effect_rows())
+        for limit in (2 << 20, 0):
+            spark.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+            assert_same_table(fitted(), expected)
     finally:
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
-    assert objective_and_largest_refit(to_pandas(rows), fitted)[1] < 0.02
-
-
-def test_joint_fit_converges_by_joins_when_nothing_may_be_collected(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joint, "fits_broadcast", lambda spark, size: False)
-    rows = featured_ratings(spark, odd_dir)
-    fitted = to_pandas(joint.fit(rows, penalty=1000, tolerance=0.01).effect_rows())
-    assert objective_and_largest_refit(to_pandas(rows), fitted, penalty=1000)[1] < 0.01
