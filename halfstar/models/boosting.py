@@ -14,41 +14,37 @@ from halfstar.sources.scratch import staged
 
 FEATURES = ("b_i", "b_u", "n_b_i", "n_b_u", *TIME_COLUMNS)
 
-TREES = 5
-TREE_DEPTH = 3
-STEP_SIZE = 0.5
+TREES = 6
+TREE_DEPTH = 4
+STEP_SIZE = 0.25
 SEED = 820
 
 # Stands in for a missing year or age. It is below every real one, so one split can set it apart.
 _MISSING = -1e9
 
-# Trees see features in steps of this size. Finer ones would let them tell a popular movie's rows
-# apart by the trace that removing each rating leaves in its effect.
-_RESOLUTION = 0.05
 
-
-def boosted_predictions(train: DataFrame, rows: DataFrame, trees: int = TREES) -> DataFrame:
+def boosted_predictions(
+    train: DataFrame, rows: DataFrame, trees: int = TREES, leave_one_out: bool = False
+) -> DataFrame:
     """Learn the rating from ``train``, and add ``b_i``, ``b_u`` and ``pred`` to ``rows``.
 
-    Boosting starts from the mean plus both effects rather than from a constant. The trees are
-    then spent on interactions and time, instead of approximating a sum with steps.
+    A train row's own rating is part of its effects, so the trees trust a rare user's effect more
+    than new rows warrant. With ``leave_one_out`` it is taken back out of the train features.
     """
     effects = additive.fit(train, depth=2)
-    start = F.expr("mu + coalesce(b_i, 0) + coalesce(b_u, 0)")
-    inputs = {
-        f"x_{name}": F.coalesce(F.rint(F.col(name) / _RESOLUTION), F.lit(_MISSING))
-        for name in FEATURES
-    }
+    inputs = {f"x_{name}": F.coalesce(name, F.lit(_MISSING)) for name in FEATURES}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     scored = assembler.transform(_with_effects(effects, rows).withColumns(inputs))
     if not effects.n:
-        return scored.select(*rows.columns, "b_i", "b_u", start.alias("pred"))
+        return scored.select(*rows.columns, "b_i", "b_u", F.col("mu").alias("pred"))
 
-    label = (F.col("rating") - start).alias("label")
-    examples = staged(_as_if_unseen(effects, train).withColumns(inputs).select(*inputs, label))
-    learner = GBTRegressor(maxIter=trees, maxDepth=TREE_DEPTH, stepSize=STEP_SIZE, seed=SEED)
+    featured = (_as_if_unseen if leave_one_out else _with_effects)(effects, train)
+    examples = staged(featured.withColumns(inputs).select(*inputs, "rating"))
+    learner = GBTRegressor(
+        labelCol="rating", maxIter=trees, maxDepth=TREE_DEPTH, stepSize=STEP_SIZE, seed=SEED
+    )
     boosted = learner.fit(assembler.transform(examples.frame)).transform(scored)
-    return boosted.select(*rows.columns, "b_i", "b_u", (start + F.col("prediction")).alias("pred"))
+    return boosted.select(*rows.columns, "b_i", "b_u", F.col("prediction").alias("pred"))
 
 
 def _with_effects(effects: AdditiveModel, rows: DataFrame) -> DataFrame:
@@ -56,11 +52,7 @@ def _with_effects(effects: AdditiveModel, rows: DataFrame) -> DataFrame:
 
 
 def _as_if_unseen(effects: AdditiveModel, train: DataFrame) -> DataFrame:
-    """Train rows with their own rating taken back out of their effects and counts.
-
-    Otherwise a rare user's effect gives that user's ratings away, and trees that learn to read
-    them do worse on new rows than no trees at all.
-    """
+    """Train rows with their own rating taken back out of their effects and counts."""
     own_terms = {"b_i": F.expr("rating - mu"), "b_u": F.expr("rating - mu - b_i")}
     columns = {}
     for name, own in own_terms.items():
