@@ -85,6 +85,11 @@ class AdditiveModel:
         """The first variant's mean rating; none if it had no rows."""
         return self.means[0]
 
+    @property
+    def n_parameters(self) -> int:
+        """How many numbers one variant has learned."""
+        return 1 + sum(table.rows for table in self.effects.values())
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``mu``, each effect's values under its name, and its train rows as ``n_<name>``.
 
@@ -96,7 +101,7 @@ class AdditiveModel:
             table = self.effects[name].select(
                 key, F.expr(f"n AS n_{name}"), F.expr(f"value AS {name}")
             )
-            rows = lookup(rows, table, key, match_nulls=name in TIME_EFFECTS)
+            rows = lookup(rows, table, key, match_nulls=name in TIME_EFFECTS, counts=f"n_{name}")
         return rows.withColumn("mu", F.lit(self.mu).cast("double"))
 
     def prediction(self, variant: int = 0, depth: int | None = None) -> Column:

@@ -38,14 +38,13 @@ from halfstar.models.least_squares import (
     sums_width,
 )
 from halfstar.operators.blocks import Columns, map_blocks, pack_by_user, sum_over_blocks
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import lookup, narrowed
 from halfstar.session import concurrently, fits_broadcast, map_concurrently
 from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged
 from halfstar.sources.versions import Version
 
 # Starting vectors differ from each other by up to this much in every factor.
 START_SPREAD = 0.05
-CONCURRENT_FITS = 9
 
 
 @dataclass(frozen=True)
@@ -81,12 +80,16 @@ class FactorModel:
     movies: Table
     curve: tuple[Progress, ...]
 
+    @property
+    def n_parameters(self) -> int:
+        """How many numbers the model has learned."""
+        return self.settings.rank * (self.users.rows + self.movies.rows)
+
     def predict(self, rows: DataFrame, name: str = "pred") -> DataFrame:
         """Add the unclipped dot product, which is null if the model lacks the user or the movie."""
-        users = self.users.select("user_id", F.col("factors").alias("user_factors"))
-        movies = self.movies.select("movie_id", F.col("factors").alias("movie_factors"))
+        paired = _with_vector(rows, self.users, "user_id", "user_factors")
+        paired = _with_vector(paired, self.movies, "movie_id", "movie_factors")
         product = dot("user_factors", "movie_factors", self.settings.rank).alias(name)
-        paired = lookup(lookup(rows, users, "user_id"), movies, "movie_id")
         return paired.select(*rows.columns, product)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -113,15 +116,30 @@ class FactorModel:
 
         Returns ``user_id``, ``n``, ``factors`` and the error ``fit_rmse`` on those ratings.
         """
-        known = self.users.select("user_id", F.lit(True).alias("known"))
-        newcomers = lookup(ratings, known, "user_id").where(F.col("known").isNull())
-        entries = newcomers.selectExpr(
-            "user_id", "movie_id", "1L AS n", "rating AS total", "rating * rating AS squares"
-        )
+        entries = _unknown_entries(ratings, self.users, "user_id")
         solved = _solve_by_join(entries, "user_id", self.movies, self.settings)
         fit_rmse = F.sqrt(F.greatest(F.col("squares") - F.col("gain"), F.lit(0.0)) / F.col("n"))
         return solved.select("user_id", "n", "factors", fit_rmse.alias("fit_rmse"))
 
+    def newcomers(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Vectors for all users, and for all movies, of ``ratings`` that the model lacks.
+
+        It is one pass in which only they move. Their ``n`` is 0, as no fit has counted them yet.
+        """
+
+        def solved(entries: DataFrame, key: str, partners: Table) -> DataFrame:
+            vectors = _solve_by_join(entries, key, partners, self.settings)
+            return vectors.selectExpr(key, "0L AS n", "factors")
+
+        by_new_users = _unknown_entries(ratings, self.users, "user_id")
+        of_new_movies = _unknown_entries(ratings, self.movies, "movie_id")
+        figures = F.sum("n").alias("n"), F.avg("total").alias("mean")
+        movies = checkpointed(of_new_movies.groupBy("movie_id").agg(*figures), mean=F.avg("mean"))
+        guessed = self.movies.union(_starting_vectors(movies, self.settings, None))
+        users = checkpointed(solved(by_new_users, "user_id", guessed))
+        raters = narrowed(self.users, of_new_movies, "user_id").union(users)
+        return users.frame, solved(of_new_movies, "movie_id", raters)
+
     def save(self, version: Version) -> FactorModel:
         """Store both tables and the settings in a version, and return the stored model."""
         concurrently(
@@ -155,7 +173,7 @@ def fit(
 def fit_many(
     ratings: DataFrame, candidates: Sequence[Settings], start: FactorModel | None = None
 ) -> list[FactorModel]:
-    """Fit one model per candidate. The ratings are grouped and laid out once for all of them."""
+    """Fit one model per candidate. All share one layout of the ratings, and each pass over it."""
     spark = ratings.sparkSession
     if start and any(settings.rank != start.settings.rank for settings in candidates):
         raise ValueError("A fit can only start from a model of the same rank.")
@@ -169,27 +187,39 @@ def fit_many(
     )
     # Repeats collapse into one entry, so the catalogue bounds the entries of any one user.
     pairs = ratings.groupBy("user_id", "movie_id")
-    widest = max(sums_width(settings.rank) for settings in candidates)
-    if movies.rows and fits_broadcast(spark, movies.rows * widest * WORD_BYTES):
+    starts = map_concurrently(spark, lambda one: _starting_vectors(movies, one, start), candidates)
+    ranks = [settings.rank for settings in candidates]
+    width = max(sum(ranks), sums_width(max(ranks)))
+    if movies.rows and fits_broadcast(spark, movies.rows * width * WORD_BYTES):
         ids = np.sort(movies.frame.select("movie_id").toArrow()["movie_id"].to_numpy())
-        # Every task returns a full set of sums, so fits that run side by side take fewer each.
-        core_share = min(2 / min(len(candidates), CONCURRENT_FITS), 1)
-        lay_out = partial(_lay_out, movie_ids=ids)
-        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"], lay_out, core_share)
-        alternate = partial(_alternate_in_blocks, packed)
+        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"], partial(_lay_out, movie_ids=ids))
+        fits = _alternate_in_blocks(packed, starts, candidates)
     else:
         alternate = partial(_alternate_by_joins, staged(pairs.agg(*sums, squares)).frame)
+        fits = map_concurrently(spark, lambda pair: alternate(*pair), zip(starts, candidates))
 
-    def fit_one(settings: Settings) -> FactorModel:
-        n, total_squares = movies.stats["n"], movies.stats["squares"]
-        *tables, passes = alternate(_starting_vectors(movies, settings, start), settings)
+    models, n = [], movies.stats["n"]
+    for settings, (*tables, passes) in zip(candidates, fits):
         curve = []
         for gain, lengths in passes:
-            error = max(total_squares - gain, 0.0)
+            error = max(movies.stats["squares"] - gain, 0.0)
             curve.append(Progress(math.sqrt(error / n), error + settings.penalty * lengths))
-        return FactorModel(settings, n, movies.stats["mean"], *tables, tuple(curve))
+        models.append(FactorModel(settings, n, movies.stats["mean"], *tables, tuple(curve)))
+    return models
+
+
+def _with_vector(rows: DataFrame, vectors: Table, key: str, name: str) -> DataFrame:
+    table = vectors.select(key, F.col("factors").alias(name), F.col("n").alias("_ratings"))
+    return lookup(rows, table, key, counts="_ratings").drop("_ratings")
 
-    return map_concurrently(spark, fit_one, candidates, CONCURRENT_FITS)
+
+def _unknown_entries(ratings: DataFrame, vectors: Table, key: str) -> DataFrame:
+    """An entry for each rating whose ``key`` has no vector."""
+    known = vectors.select(key, F.col("n").alias("known"))
+    unknown = lookup(ratings, known, key, counts="known").where(F.col("known").isNull())
+    return unknown.selectExpr(
+        "user_id", "movie_id", "1L AS n", "rating AS total", "rating * rating AS squares"
+    )
 
 
 def _starting_vectors(movies: Table, settings: Settings, start: FactorModel | None) -> Table:
@@ -210,6 +240,14 @@ def _starting_vectors(movies: Table, settings: Settings, start: FactorModel | No
     return checkpointed(counted.withColumn("factors", factors))
 
 
+class _Fit(NamedTuple):
+    """Both tables of vectors, and the gain and the squared lengths after each pass."""
+
+    users: Table
+    movies: Table
+    passes: list[tuple[float, float]]
+
+
 class _Block(NamedTuple):
     """A block's users with their numbers of ratings, and its entries arranged for both sides."""
 
@@ -239,8 +277,14 @@ def _lay_out(entries: Columns, movie_ids: np.ndarray) -> _Block:
     )
 
 
-def _movie_sums(block: _Block, movies: _MovieSide) -> np.ndarray:
-    return normal_sums(block.by_movie, solve_problems(block.by_user, *movies))
+def _movie_sums(block: _Block, sides: Sequence[_MovieSide]) -> np.ndarray:
+    users = (solve_problems(block.by_user, *side) for side in sides)
+    return np.hstack([normal_sums(block.by_movie, vectors) for vectors in users])
+
+
+def _solve_movies(sums: np.ndarray, candidates: Sequence[Settings]) -> np.ndarray:
+    parts = np.hsplit(sums, np.cumsum([sums_width(one.rank) for one in candidates]))
+    return np.hstack([solve_sums(p, one.rank, one.penalty) for p, one in zip(parts, candidates)])
 
 
 def _user_rows(block: _Block, movies: _MovieSide) -> dict[str, np.ndarray | pa.Array]:
@@ -249,33 +293,38 @@ def _user_rows(block: _Block, movies: _MovieSide) -> dict[str, np.ndarray | pa.A
 
 
 def _alternate_in_blocks(
-    packed: Table, movies: Table, settings: Settings
-) -> tuple[Table, Table, list[tuple[float, float]]]:
-    spark, rank = packed.frame.sparkSession, settings.rank
-    table = movies.frame.toArrow().sort_by("movie_id")
-    vectors = to_matrix(table["factors"], rank)
-    solve = partial(solve_sums, rank=rank, penalty=settings.penalty)
-    passes = []
-    for _ in range(settings.passes):
-        side = _MovieSide(vectors, settings.penalty)
-        solved = sum_over_blocks(packed, side, _movie_sums, len(vectors), solve)
-        vectors = solved[:, :rank]
-        passes.append(tuple(solved[:, rank:].sum(axis=0).tolist()))
-
-    # The last pass's user vectors never left their tasks, so they are solved once more.
-    schema = "user_id bigint, n bigint, factors array<double>"
-    final = table.drop_columns("factors").append_column("factors", to_lists(vectors))
-    users, movies = concurrently(
-        spark,
-        lambda: checkpointed(map_blocks(packed, side, _user_rows, schema)),
-        lambda: checkpointed(spark.createDataFrame(final)),
-    )
-    return users, movies, passes
+    packed: Table, starts: Sequence[Table], candidates: Sequence[Settings]
+) -> list[_Fit]:
+    spark = packed.frame.sparkSession
+    tables = map_concurrently(spark, lambda start: start.frame.toArrow().sort_by("movie_id"), starts)
+    vectors = [to_matrix(table["factors"], one.rank) for table, one in zip(tables, candidates)]
+    sides, passes = {}, [[] for _ in candidates]
+    for done in range(max(one.passes for one in candidates)):
+        active = {i: one for i, one in enumerate(candidates) if done < one.passes}
+        sides |= {i: _MovieSide(vectors[i], one.penalty) for i, one in active.items()}
+        solve = partial(_solve_movies, candidates=list(active.values()))
+        sent = [sides[i] for i in active]
+        solved = sum_over_blocks(packed, sent, _movie_sums, len(tables[0]), solve)
+        widths = [one.rank + 2 for one in active.values()]
+        for i, part in zip(active, np.hsplit(solved, np.cumsum(widths))):
+            vectors[i] = part[:, :-2]
+            passes[i].append(tuple(part[:, -2:].sum(axis=0).tolist()))
+
+    def finish(i: int) -> _Fit:
+        # The last pass's user vectors never left their tasks, so they are solved once more.
+        schema = "user_id bigint, n bigint, factors array<double>"
+        final = tables[i].drop_columns("factors").append_column("factors", to_lists(vectors[i]))
+        users, movies = concurrently(
+            spark,
+            lambda: checkpointed(map_blocks(packed, sides[i], _user_rows, schema)),
+            lambda: checkpointed(spark.createDataFrame(final)),
+        )
+        return _Fit(users, movies, passes[i])
+
+    return map_concurrently(spark, finish, range(len(candidates)))
 
 
-def _alternate_by_joins(
-    entries: DataFrame, movies: Table, settings: Settings
-) -> tuple[Table, Table, list[tuple[float, float]]]:
+def _alternate_by_joins(entries: DataFrame, movies: Table, settings: Settings) -> _Fit:
     def half_pass(key: str, partners: Table) -> Table:
         solved = _solve_by_join(entries, key, partners, settings)
         table = checkpointed(solved, gain=F.sum("gain"), lengths=F.sum("lengths"))
@@ -288,7 +337,7 @@ def _alternate_by_joins(
             break
         movies = half_pass("movie_id", users)
         passes.append((movies.stats["gain"], movies.stats["lengths"]))
-    return users, movies, passes
+    return _Fit(users, movies, passes)
 
 
 def _solve_by_join(entries: DataFrame, key: str, partners: Table, settings: Settings) -> DataFrame:
@@ -303,7 +352,7 @@ def _solve_by_join(entries: DataFrame, key: str, partners: Table, settings: Sett
 
     sums = array_of(normal_sums_sql("factors", rank))
     return (
-        lookup(entries, partners.select(partner, "factors"), partner)
+        _with_vector(entries, partners, partner, "factors")
         .where(F.col("factors").isNotNull())
         .groupBy(key)
         .agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"), sums.alias("sums"))

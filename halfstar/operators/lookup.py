@@ -44,9 +44,9 @@ def salted_join(
     else:
         probe = rows.sample(SKEW_PROBE_FRACTION, seed=0)
         frequencies = checkpointed(probe.groupBy(F.expr(digest).alias("digest")).count()).frame
-    hot = ", ".join(f"{value}L" for value in _hot_digests(frequencies, partitions))
-    salts = SALTS_PER_PARTITION * partitions
-    spread = F.expr(f"if({digest} IN ({hot}), {salts}, 1)") if hot else F.lit(1)
+    # Rows without a key can be many, whatever the table counts.
+    hot = ["xxhash64(NULL)", *(f"{value}L" for value in _hot_digests(frequencies, partitions))]
+    spread = F.expr(f"if({digest} IN ({', '.join(hot)}), {SALTS_PER_PARTITION * partitions}, 1)")
 
     # The input partition serves as the salt: it separates even identical rows, and unlike a
     # random number it is the same when a lost task is run again.

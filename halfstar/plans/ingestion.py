@@ -46,12 +46,12 @@ def unpack_archive(spark: SparkSession, data_dir: str, output_dir: str) -> str:
 
     def write_files(version: Version) -> None:
         # Only the catalogue's order carries meaning: its later lines correct earlier ones.
-        ratings = read_table(spark, data_dir, "rating_lines").select("raw_line")
-        movies = read_table(spark, data_dir, "movie_lines").sort("line_no").select("raw_line")
+        ratings = read_table(spark, data_dir, "rating_lines")
+        movies = read_table(spark, data_dir, "movie_lines").sort("line_no")
         concurrently(
             spark,
-            lambda: ratings.write.text(version.table_path(RATINGS_FILE)),
-            lambda: movies.write.text(version.table_path(MOVIES_FILE)),
+            lambda: archive.write_lines(ratings, version.table_path(RATINGS_FILE)),
+            lambda: archive.write_lines(movies, version.table_path(MOVIES_FILE)),
         )
 
     tables = (table_path(data_dir, name) for name in ("rating_lines", "movie_lines"))

@@ -10,19 +10,22 @@ from halfstar.models import additive
 from halfstar.operators import merging
 from halfstar.operators.features import with_time_features
 from halfstar.operators.quality import unusable_rows
-from halfstar.plans.effects import MODEL_FOLDER, publish_model
+from halfstar.plans.effects import MODEL_FOLDER, stored_model
 from halfstar.plans.inputs import catalogue_years
 from halfstar.session import concurrently
 from halfstar.sources import archive, monthly_table, versions
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.scratch import output_folder, staged
+from halfstar.sources.stages import Stages
 from halfstar.sources.tables import (
     PAIR,
     RATING_COLUMNS,
     read_table,
+    table_path,
     usable_messages,
     usable_ratings,
 )
+from halfstar.sources.versions import Version
 
 
 def merge_feed(feed: DataFrame, table: KeyedTable) -> DataFrame:
@@ -61,13 +64,20 @@ def catalogue_upsert(
 ) -> DataFrame:
     """Publish the ``catalogue`` with a newer file merged in, and return what changed per movie.
 
+    The first edition is merged into ``movies``, and each later one into the published catalogue.
     ``n_affected`` counts the ratings whose time columns must be derived again.
     """
-    stored = read_table(spark, data_dir, "movies")
-    lines = archive.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
-    merged = merging.merge_catalogue(stored, archive.catalogue(lines))
-    changes = merging.with_affected_ratings(merged, usable_ratings(spark, data_dir))
-    return versions.publish_table(changes, output_folder(spark, output_dir), "catalogue")
+
+    def merge(version: Version) -> None:
+        editions = (earlier.read("catalogue").frame for earlier in version.earlier())
+        stored = next(editions, read_table(spark, data_dir, "movies"))
+        lines = archive.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
+        merged = merging.merge_catalogue(stored, archive.catalogue(lines))
+        changes = merging.with_affected_ratings(merged, usable_ratings(spark, data_dir))
+        version.write("catalogue", changes)
+
+    stages = Stages(spark, output_folder(spark, output_dir), table_path(data_dir, "movie_lines"))
+    return stages.run("catalogue", merge).read("catalogue").frame
 
 
 def modelling_table_append(
@@ -101,16 +111,16 @@ def bias_model_refresh(
     """Replace the stored additive model with a refit on log and feed; return how each key moved.
 
     The first model is fitted on the log alone. Fresh ratings move the mean, and with it every
-    effect, so only a full refit is exact.
+    effect, so only a full refit is exact. With unchanged inputs, a rerun only repeats the report.
     """
     output_dir = output_folder(spark, output_dir)
-    years = catalogue_years(spark, data_dir)
-    log = usable_ratings(spark, data_dir)
-    stored = versions.latest(spark, f"{output_dir}/{MODEL_FOLDER}")
-    if stored:
-        old = stored.read("effects").frame
-    else:
-        old = publish_model(with_time_features(log, years), output_dir)
-    fresh = staged(usable_messages(spark, data_dir).select(*RATING_COLUMNS)).frame
-    new = publish_model(with_time_features(log.union(fresh), years), output_dir)
-    return additive.movements(old, new)
+    stored_model(spark, data_dir, output_dir)
+
+    def refit(version: Version) -> None:
+        fresh = staged(usable_messages(spark, data_dir).select(*RATING_COLUMNS)).frame
+        ratings = usable_ratings(spark, data_dir).union(fresh)
+        additive.fit(with_time_features(ratings, catalogue_years(spark, data_dir))).save(version)
+
+    inputs = (table_path(data_dir, name) for name in ("ratings", "rating_feed", "movies"))
+    new = Stages(spark, output_dir, *inputs).run(MODEL_FOLDER, refit)
+    return additive.movements(next(new.earlier()).read("effects").frame, new.read("effects").frame)

@@ -23,6 +23,7 @@ RATINGS_FILE = "ratings.dat"
 MOVIES_FILE = "movies.dat"
 VALID = "ok"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _RATING_TYPES = ("bigint", "bigint", "double", "bigint")
 
 
@@ -39,6 +40,19 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write ``raw_line`` as text files from which :func:`read_lines` gets every line back.
+
+    Readers drop one byte-order mark at the start of a file, so a line that begins with that
+    character gets a second one if it comes first in its file.
+    """
+    opens_file = F.monotonically_increasing_id() == F.spark_partition_id() * F.lit(1 << 33)
+    marked = lines.withColumn("opens_file", opens_file)
+    at_risk = F.col("opens_file") & F.col("raw_line").startswith(_BYTE_ORDER_MARK)
+    guarded = marked.select(F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "raw_line"))
+    guarded.write.option("maxRecordsPerFile", 0).text(path)
+
+
 def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a ratings file, parsed by :func:`parse_rating_lines`."""
     return parse_rating_lines(read_lines(spark.read, path))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -71,25 +70,25 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. Readers see all of it or no file at all."""
-    file_system, final = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    stream = file_system.create(located, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(final) or not file_system.rename(draft, final):
+    put_in_place(spark, draft, path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, final = _locate(spark, path)
+    if file_system.exists(final) or not file_system.rename(_locate(spark, draft)[1], final):
         raise FileExistsError(path)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest of the names, sizes and modification times of all files under ``paths``."""
-    entries = []
-    for path in paths:
-        file_system, located = _locate(spark, path)
-        statuses = file_system.listFiles(located, True)
-        while statuses.hasNext():
-            status = statuses.next()
-            name = status.getPath().toString()
-            entries.append(f"{name} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+    """A digest of the names, sizes and modification times of all data files under ``paths``."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digests = (f"hex(bit_xor(xxhash64({seed}, path, length, modificationTime)))" for seed in (0, 1))
+    return listing.selectExpr(f"concat_ws('', hex(count(1)), {', '.join(digests)})").first()[0]

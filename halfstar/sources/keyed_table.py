@@ -6,7 +6,7 @@ Now and then a version stores a new snapshot instead, so that reading never has
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from halfstar.session import broadcast_if_small
 from halfstar.sources import versions
+from halfstar.sources.scratch import Table
 from halfstar.sources.versions import Version
 
 _TABLE = "rows"
@@ -35,7 +36,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The snapshot is not shuffled while the changes are few."""
-        *change_sets, snapshot = self._live_versions()
+        *change_sets, snapshot = _back_to_snapshot(versions.history(self.spark, self.folder))
         rows = snapshot.read(_TABLE).frame
         if not change_sets:
             return rows
@@ -45,9 +46,15 @@ class KeyedTable:
         unchanged = rows.join(changed_keys, list(self.keys), "left_anti")
         return self._newest(changes).unionByName(unchanged)
 
+    def rows_of(self, wanted: Table, version: Version) -> DataFrame:
+        """The rows that have the keys of ``wanted``, as they stand before a version is written."""
+        stored = versions.read_together(_back_to_snapshot(version.earlier()), _TABLE)
+        keys = broadcast_if_small(wanted.frame.select(*self.keys), wanted.size)
+        return self._newest(stored.join(keys, list(self.keys), "left_semi")).drop("revision")
+
     def write(self, changes: DataFrame, version: Version) -> None:
         """Upsert rows with distinct keys, as part of a version that is about to be published."""
-        live = self._live_versions()
+        live = _back_to_snapshot(version.earlier())
         revision = live[0].notes["revision"] + 1 if live else 0
         rows = changes.withColumn("revision", F.lit(revision).cast("long"))
         snapshot_is_due = len(live) > self.change_sets_per_snapshot
@@ -56,15 +63,15 @@ class KeyedTable:
         version.write(_TABLE, rows)
         version.notes.update(revision=revision, snapshot=snapshot_is_due or not live)
 
-    def _live_versions(self) -> list[Version]:
-        """The versions back to the last snapshot, newest first."""
-        live = []
-        for version in versions.history(self.spark, self.folder):
-            live.append(version)
-            if version.notes["snapshot"]:
-                break
-        return live
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("revision")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
+def _back_to_snapshot(newest_first: Iterable[Version]) -> list[Version]:
+    live = []
+    for version in newest_first:
+        live.append(version)
+        if version.notes["snapshot"]:
+            break
+    return live

@@ -3,15 +3,19 @@
 A row keeps the ``message_id`` that it came with, or null if it came from the log. An append adds
 only the messages that their month does not hold yet. Repeating an append, or finishing one that
 was interrupted, therefore doubles nothing, and no stored file is ever rewritten.
+
+As the table grows in place, its manifest notes the schema but no size, which would go stale.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.sources import versions
 from halfstar.sources.scratch import staged
+from halfstar.sources.versions import Version
 
 MONTH = ("year_rating", "month_rating")
 
@@ -23,21 +27,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return versions.latest(spark, path) is not None
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Bring a month's rows together to avoid tiny files, but let Spark split a large month."""
-    return rows.hint("rebalance", *MONTH)
+def _add(rows: DataFrame, version: Version) -> None:
+    """Write each month's rows together, to avoid tiny files. Ranges divide a large month."""
+    tagged = rows.withColumn("origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*MONTH, "origin").drop("origin")
+    ranged.write.parquet(version.table_path(_TABLE), mode="append", partitionBy=list(MONTH))
 
 
 def create(rows: DataFrame, path: str) -> None:
     """Start the table with rows of the log."""
     from_log = rows.withColumn("message_id", F.lit(None).cast("long"))
-    with versions.publish(rows.sparkSession, path) as version:
-        version.write(_TABLE, _by_month(from_log), partition_by=MONTH)
+    with versions.publish(rows.sparkSession, path, schema=from_log.schema.jsonValue()) as version:
+        _add(from_log, version)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the table."""
-    return versions.read_together([versions.current(spark, path)], _TABLE)
+    version = versions.current(spark, path)
+    schema = StructType.fromJson(version.notes["schema"])
+    return spark.read.schema(schema).parquet(version.table_path(_TABLE)).select(*schema.names)
 
 
 def append(messages: DataFrame, path: str) -> None:
@@ -48,5 +56,4 @@ def append(messages: DataFrame, path: str) -> None:
     incoming = staged(messages.select(*stored.columns), months=F.collect_set(month))
     present = stored.where(month.isin(incoming.stats["months"])).select("message_id").dropna()
     new = incoming.frame.join(present, "message_id", "left_anti").select(*stored.columns)
-    target = versions.current(spark, path).table_path(_TABLE)
-    _by_month(new).write.parquet(target, mode="append", partitionBy=list(MONTH))
+    _add(new, versions.current(spark, path))

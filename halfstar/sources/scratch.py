@@ -47,6 +47,11 @@ class Table:
         size = self.size + self.rows * extra_values * WORD_BYTES
         return replace(self, frame=self.frame.select(*columns), size=size)
 
+    def union(self, other: Table) -> Table:
+        """The rows of both tables."""
+        frame = self.frame.unionByName(other.frame)
+        return Table(frame, self.rows + other.rows, self.size + other.size)
+
     def where(self, condition: Column, rows: int | None = None) -> Table:
         """A subset. For rows of equal width, their known number tightens the bounds."""
         subset = replace(self, frame=self.frame.where(condition))

@@ -14,12 +14,17 @@ logger = logging.getLogger(__name__)
 
 
 class Stages:
-    """Each stage publishes its tables in a folder of its own name under ``output_dir``."""
+    """Each stage publishes its tables in a folder of its own name under ``output_dir``.
 
-    def __init__(self, spark: SparkSession, output_dir: str, *input_paths: str) -> None:
+    ``settings`` are plain values that count among the inputs.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, *input_paths: str, **settings: object
+    ) -> None:
         self._spark = spark
         self._output_dir = output_dir
-        self._inputs = files.fingerprint(spark, *input_paths)
+        self._inputs = {"files": files.fingerprint(spark, *input_paths), **settings}
 
     def run(self, name: str, work: Callable[[Version], object]) -> Version:
         """Let ``work`` fill a new version, unless the newest one was made from these inputs."""

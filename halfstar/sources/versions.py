@@ -10,8 +10,9 @@ A folder takes one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,6 +37,21 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    @property
+    def folder(self) -> str:
+        """The folder that holds this version and the others."""
+        return self.path.rpartition("/")[0]
+
+    @property
+    def number(self) -> int:
+        """The version's number. Every attempt takes one, whether or not it is published."""
+        return int(self.path[-_NUMBER_DIGITS:])
+
+    def earlier(self) -> Iterator[Version]:
+        """The published versions before this one, newest first, without listing the folder."""
+        paths = (_path(self.folder, number) for number in range(self.number - 1, 0, -1))
+        return _published(self.spark, paths)
+
     def write(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **stats: Column
     ) -> Table:
@@ -52,13 +68,29 @@ class Version:
     def read(self, name: str) -> Table:
         """One of this version's tables."""
         entry = self.tables[name]
-        return Table(read_together([self], name), entry["rows"], entry["size"])
+        return Table(self.read_numbered([self.number], name), entry["rows"], entry["size"])
+
+    def read_numbered(self, numbers: Iterable[int], name: str) -> DataFrame:
+        """The rows that the folder's versions of these numbers have in one of this one's tables."""
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        paths = (f"{_path(self.folder, number)}/{name}" for number in numbers)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def table_path(self, name: str) -> str:
         """The plain Parquet folder of a table."""
         return f"{self.path}/{name}"
 
 
+def _path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:0{_NUMBER_DIGITS}d}"
+
+
+def _published(spark: SparkSession, paths: Iterable[str]) -> Iterator[Version]:
+    for path in paths:
+        if files.exists(spark, f"{path}/{MANIFEST}"):
+            yield Version(spark, path, **json.loads(files.read_text(spark, f"{path}/{MANIFEST}")))
+
+
 def _names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The folder's versions, published or not, newest first."""
     return files.names_descending(spark, f"{folder}/v" + "[0-9]" * _NUMBER_DIGITS)
@@ -66,10 +98,7 @@ def _names(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def history(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The published versions of a folder, newest first, each read only when it is reached."""
-    for name in _names(spark, folder):
-        path = f"{folder}/{name}"
-        if files.exists(spark, f"{path}/{MANIFEST}"):
-            yield Version(spark, path, **json.loads(files.read_text(spark, f"{path}/{MANIFEST}")))
+    return _published(spark, (f"{folder}/{name}" for name in _names(spark, folder)))
 
 
 def latest(spark: SparkSession, folder: str) -> Version | None:
@@ -86,10 +115,16 @@ def current(spark: SparkSession, folder: str) -> Version:
 
 
 @contextmanager
-def publish(spark: SparkSession, folder: str, **notes: Any) -> Iterator[Version]:
-    """Open the next version for writing, and publish it if the block ends without an error."""
-    number = int(next(_names(spark, folder), "v0").removeprefix("v")) + 1
-    version = Version(spark, f"{folder}/v{number:0{_NUMBER_DIGITS}d}", notes)
+def publish(
+    spark: SparkSession, folder: str, newest: Version | None = None, **notes: Any
+) -> Iterator[Version]:
+    """Open the next version for writing, and publish it if the block ends without an error.
+
+    A writer that knows the ``newest`` version spares the listing of the folder.
+    """
+    last = newest.number if newest else int(next(_names(spark, folder), "v0").removeprefix("v"))
+    paths = (_path(folder, number) for number in itertools.count(last + 1))
+    version = Version(spark, next(path for path in paths if not files.exists(spark, path)), notes)
     files.make_folder(spark, version.path)
     yield version
     manifest = json.dumps({"notes": version.notes, "tables": version.tables}, indent=1)
@@ -104,6 +139,4 @@ def publish_table(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """The rows of the table ``name`` in all of the given versions, in one scan."""
-    schema = StructType.fromJson(versions[0].tables[name]["schema"])
-    paths = [version.table_path(name) for version in versions]
-    return versions[0].spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    return versions[0].read_numbered((version.number for version in versions), name)

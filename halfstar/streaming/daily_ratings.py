@@ -7,34 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.calendar import is_over_a_day_after, utc_date
+from halfstar.sources.versions import Version
 from halfstar.streaming import sinks
-from halfstar.streaming.inbox import Inbox, without_nearby_copies
+from halfstar.streaming.inbox import Inbox
 
-_SCHEMA = "utc_day date, n bigint, n_users bigint, mean_rating double, n_late bigint"
+# Late messages touch hundreds of days, so visits are stored in longer periods than that.
+DAYS_PER_PERIOD = 14
+
+_SUMS_SCHEMA = "utc_day date, n bigint, n_users bigint, stars double, n_late bigint"
 
 
 def start(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     """Count every message on the UTC day of its rating. No day ever closes to late messages."""
-    day = utc_date(F.col("ts")).alias("utc_day")
-    late = is_over_a_day_after(F.col("arrived_at"), F.col("ts")).alias("late")
-    messages = inbox.messages(spark).select(day, "rating", late)
-    # A user's first delivery of a day becomes a row of its own. That counts users exactly, with
-    # state that is spread by day and user instead of one large set per day.
-    visits = without_nearby_copies(inbox.deliveries(spark).select(day, "user_id"))
-    days = (
-        messages.unionByName(visits.dropDuplicates(), allowMissingColumns=True)
-        .groupBy("utc_day")
-        .agg(
-            F.count("rating").alias("n"),
-            F.count("user_id").alias("n_users"),
-            F.avg("rating").alias("mean_rating"),
-            F.count_if("late").alias("n_late"),
-        )
-    )
-    sink = sinks.once_per_batch(folder, lambda batch, version, _: version.write("days", batch))
-    return inbox.start(spark, days.writeStream.outputMode("complete").foreachBatch(sink), folder)
+    return inbox.start(inbox.deliveries(spark), sinks.once_per_message(spark, folder, _add), folder)
+
+
+def _add(messages: DataFrame, version: Version, previous: Version | None) -> None:
+    late = is_over_a_day_after(F.col("arrived_at"), F.col("ts"))
+    dated = messages.withColumns({"utc_day": utc_date(F.col("ts")), "late": late})
+    visit, period = ["utc_day", "user_id"], F.floor(F.unix_date("utc_day") / DAYS_PER_PERIOD)
+    first_visits = sinks.first_seen(dated.select(visit), visit, period, version)
+    terms = dated.selectExpr(
+        "utc_day", "1 AS n", "0 AS n_users", "rating AS stars", "int(late) AS n_late"
+    ).union(first_visits.selectExpr("utc_day", "0", "1", "0D", "0"))
+    sinks.running_sums(terms, "days", version, previous)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The days so far. ``n_late`` counts the messages that took more than a day to arrive."""
-    return sinks.read_latest(spark, folder, "days", _SCHEMA)
+    sums = sinks.read_latest(spark, folder, "days", _SUMS_SCHEMA)
+    return sums.selectExpr("utc_day", "n", "n_users", "stars / n AS mean_rating", "n_late")

@@ -10,7 +10,8 @@ from halfstar.functions.calendar import utc_date
 from halfstar.functions.metrics import squared_error
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.features import with_time_features
-from halfstar.sources.scratch import Table, checkpointed
+from halfstar.sources import versions
+from halfstar.sources.scratch import Table
 from halfstar.sources.tables import SCHEMAS
 from halfstar.sources.versions import Version
 from halfstar.streaming import sinks
@@ -25,11 +26,13 @@ def start(
 ) -> StreamingQuery:
     """Log one prediction per message, and add its error to the UTC day on which it arrived.
 
-    The log and the daily sums are published together, so they always agree.
+    The log and the daily sums are published together, so they always agree. The first start copies
+    the model and the release ``years`` into the folder. Later starts use those, whatever they are
+    given, so that one log never mixes two models.
     """
+    model, years = _pinned(model, years, f"{folder}/model")
 
-    def write(batch: DataFrame, version: Version, previous: Version | None) -> None:
-        messages = checkpointed(batch).frame
+    def write(messages: DataFrame, version: Version, previous: Version | None) -> None:
         scored = model.for_users_of(messages).score(with_time_features(messages, years))
         logged = version.write("predictions", scored.select(*messages.columns, "pred", "n_unseen"))
         terms = logged.frame.select(
@@ -39,13 +42,19 @@ def start(
             (F.col("pred") - F.col("rating")).alias("errors"),
             squared_error(F.col("pred")).alias("squares"),
         )
-        if previous:
-            terms = terms.unionByName(previous.read("daily_sums").frame)
-        sums = (F.sum(name).alias(name) for name in terms.columns[1:])
-        version.write("daily_sums", terms.groupBy("utc_day").agg(*sums))
+        sinks.running_sums(terms, "daily_sums", version, previous)
 
-    writer = inbox.messages(spark).writeStream.foreachBatch(sinks.once_per_batch(folder, write))
-    return inbox.start(spark, writer, folder)
+    return inbox.start(inbox.deliveries(spark), sinks.once_per_message(spark, folder, write), folder)
+
+
+def _pinned(model: AdditiveModel, years: Table, folder: str) -> tuple[AdditiveModel, Table]:
+    spark = years.frame.sparkSession
+    version = versions.latest(spark, folder)
+    if version is None:
+        with versions.publish(spark, folder) as version:
+            model.save(version)
+            version.write("years", years.frame)
+    return AdditiveModel.load(version), version.read("years")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,45 +2,16 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from halfstar.functions.scale import is_usable
 from halfstar.sources.archive import read_lines
 from halfstar.sources.tables import SCHEMAS
 
-# State has one entry per message or pair, so it belongs on disk and is checkpointed as changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_settings_lock = threading.Lock()
-
-
-def without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each task's Arrow batches, ahead of an exact ``dropDuplicates``.
-
-    A stream's deduplication does not combine rows before its shuffle, so a flood of one row would
-    otherwise all go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -48,20 +19,11 @@ class Inbox:
 
     Without an ``interval`` such as '1 minute', a stream works through what has landed and stops,
     which suits a scheduler. With one, it keeps running.
-
-    A stream remembers every message id, so that no redelivery is ever counted twice. A
-    ``redelivery_horizon`` such as '30 days' bounds that state instead: an id is then forgotten so
-    long after it was read. The horizon runs on the clock, so it never drops a late message.
-
-    ``state_partitions`` replaces the session's number of shuffle partitions. Spark fixes it when a
-    stream first starts, and cannot adapt it to the size of a batch.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
-    redelivery_horizon: str | None = None
-    state_partitions: int | None = None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark would skip a file that lands with a modification time over a week old.
@@ -79,45 +41,13 @@ class Inbox:
         feed = self._reader(spark).schema(SCHEMAS["rating_feed"]).parquet(self.folder)
         return feed.where(is_usable())
 
-    def messages(self, spark: SparkSession) -> DataFrame:
-        """The same messages, each only the first time."""
-        deliveries = without_nearby_copies(self.deliveries(spark))
-        if not self.redelivery_horizon:
-            return deliveries.dropDuplicates(["message_id"])
-        return (
-            deliveries.withColumn("read_at", F.current_timestamp())
-            .withWatermark("read_at", self.redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .drop("read_at")
-        )
+    def start(
+        self, rows: DataFrame, sink: Callable[[DataFrame, int], None], folder: str
+    ) -> StreamingQuery:
+        """Start, or resume, handing batches of ``rows`` to a sink whose output goes to ``folder``.
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
-        """Start, or resume, the query whose output goes to ``folder``.
-
-        Its checkpoint lies in that folder too, so that the two cannot get out of step. State
-        settings that the session leaves open are filled in for this query only.
+        The checkpoint lies in that folder too, so that the two cannot get out of step.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/_checkpoint")
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _temporarily(spark, settings):
-            return writer.start()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be restored right after."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+        writer = rows.writeStream.foreachBatch(sink).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{folder}/_checkpoint")

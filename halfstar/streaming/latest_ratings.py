@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.sources.keyed_table import KeyedTable
+from halfstar.sources.scratch import checkpointed
 from halfstar.sources.tables import PAIR, SCHEMAS
+from halfstar.sources.versions import Version
 from halfstar.streaming.inbox import Inbox
-from halfstar.streaming.sinks import once_per_batch
+from halfstar.streaming.sinks import once_per_message
 
 _SCHEMA = f"{SCHEMAS['ratings']}, message_id bigint, n_messages bigint"
 
@@ -19,16 +21,22 @@ def start(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
 
     A maximum does not depend on order, so a late message never overwrites a newer one.
     """
-    newest = F.max(F.struct("ts", "message_id", "rating")).alias("newest")
-    pairs = (
-        inbox.messages(spark)
-        .groupBy(*PAIR)
-        .agg(newest, F.count("*").alias("n_messages"))
-        .select(*PAIR, "newest.rating", "newest.ts", "newest.message_id", "n_messages")
-    )
     table = KeyedTable(spark, folder, PAIR)
-    sink = once_per_batch(folder, lambda changes, version, _: table.write(changes, version))
-    return inbox.start(spark, pairs.writeStream.outputMode("update").foreachBatch(sink), folder)
+
+    def merge(messages: DataFrame, version: Version, previous: Version | None) -> None:
+        changes = _newest(messages.withColumn("n_messages", F.lit(1)))
+        if previous:
+            fresh = checkpointed(changes)
+            changes = _newest(fresh.frame.unionByName(table.rows_of(fresh, version)))
+        table.write(changes, version)
+
+    return inbox.start(inbox.deliveries(spark), once_per_message(spark, folder, merge), folder)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("ts", "message_id", "rating")).alias("newest")
+    pairs = rows.groupBy(*PAIR).agg(newest, F.sum("n_messages").alias("n_messages"))
+    return pairs.select(*PAIR, "newest.rating", "newest.ts", "newest.message_id", "n_messages")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,7 @@ def start(spark: SparkSession, inbox: Inbox, years: Table, folder: str) -> Strea
             quarantine=lambda: archive.invalid_rating_lines(parsed),
         )
 
-    writer = inbox.lines(spark).writeStream.foreachBatch(sinks.once_per_batch(folder, write))
-    return inbox.start(spark, writer, folder)
+    return inbox.start(inbox.lines(spark), sinks.OncePerBatch(spark, folder, write), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

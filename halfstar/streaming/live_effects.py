@@ -1,7 +1,7 @@
 """The mean rating and the shrunk movie effects, kept up to date on top of the stored log.
 
-Both follow from each movie's count and total. The log is reduced to those once, and the stream
-keeps the same two numbers for the feed, so no batch ever reads the log again.
+Both follow from each movie's count and total. The log is reduced to those once, and each batch
+adds to them, so no batch ever reads the log again.
 """
 
 from __future__ import annotations
@@ -41,13 +41,14 @@ def start(spark: SparkSession, inbox: Inbox, log: DataFrame, folder: str) -> Str
     """Publish every movie's effect after each batch. ``log`` is read on the first start only."""
     if versions.latest(spark, f"{folder}/log_totals") is None:
         versions.publish_table(_movie_totals(log, fresh=False), folder, "log_totals")
-    stored = _log_totals(spark, folder)
 
-    def write(fresh: DataFrame, version: Version, _previous: Version | None) -> None:
-        version.write("effects", _effects(fresh.union(stored)))
+    def write(messages: DataFrame, version: Version, previous: Version | None) -> None:
+        terms = _movie_totals(messages, fresh=True)
+        if not previous:
+            terms = terms.union(_log_totals(spark, folder))
+        version.write("effects", _effects(sinks.running_sums(terms, "totals", version, previous)))
 
-    totals = _movie_totals(inbox.messages(spark), fresh=True).writeStream.outputMode("complete")
-    return inbox.start(spark, totals.foreachBatch(sinks.once_per_batch(folder, write)), folder)
+    return inbox.start(inbox.deliveries(spark), sinks.once_per_message(spark, folder, write), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

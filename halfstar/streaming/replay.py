@@ -7,22 +7,23 @@ scheduler would run it. Afterwards it can go on with live files in the same inbo
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.blocks import task_count
-from halfstar.sources import files
+from halfstar.sources import archive, files
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.tables import read_table, table_path, usable_ratings
-from halfstar.streaming import launch, retraining
+from halfstar.sources.tables import read_table, table_path
+from halfstar.streaming import launch
 from halfstar.streaming.inbox import Inbox
 
 DELIVERIES = 3
 
-# Per table that can be replayed: what orders its rows, and the format of its landed files.
+# Per table that can be replayed: what orders its rows, and how its files are written.
 _LANDINGS = {
-    "rating_feed": ("unix_seconds(arrived_at)", "parquet"),
-    "rating_lines": ("line_no", "text"),
+    "rating_feed": ("unix_seconds(arrived_at)", lambda rows, path: rows.write.parquet(path)),
+    "rating_lines": ("line_no", archive.write_lines),
 }
 
 
@@ -33,20 +34,21 @@ def replay(
     output_dir = output_folder(spark, output_dir)
     start = launch.prepare(spark, name, data_dir, output_dir)
     rows = read_table(spark, data_dir, table)
-    order, file_format = _LANDINGS[table]
-    extent = rows.selectExpr("count(1)", f"min({order})", f"max({order})").first()
-    n, first, last = (figure or 0 for figure in extent)
+    order, write = _LANDINGS[table]
+    first, last = (end or 0 for end in rows.selectExpr(f"min({order})", f"max({order})").first())
 
-    partitions = max(task_count(spark, n), spark.sparkContext.defaultParallelism)
-    inbox = Inbox(f"{output_dir}/inbox/{table}", state_partitions=partitions)
+    inbox = Inbox(f"{output_dir}/inbox/{table}")
+    files.make_folder(spark, inbox.folder)
     # Deliveries are named after the table's files, so that a rerun does not land them again.
-    edition = files.fingerprint(spark, table_path(data_dir, table))[:16]
+    edition = files.fingerprint(spark, table_path(data_dir, table))
     step = (last - first) // DELIVERIES + 1
     for low in range(first, last + 1, step):
         path = f"{inbox.folder}/{edition}-from-{low}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            delivery = rows.where(F.expr(order).between(low, min(low + step - 1, last)))
-            delivery.drop("line_no").write.save(path, file_format)
+        if not files.exists(spark, path):
+            # A delivery is written outside the inbox, so that a stop leaves no part of it there.
+            draft = f"{output_dir}/inbox/drafts/{uuid.uuid4().hex}"
+            write(rows.where(F.expr(order).between(low, min(low + step - 1, last))), draft)
+            files.put_in_place(spark, draft, path)
         start(inbox).awaitTermination()
     return launch.STREAMS[name].read(spark, f"{output_dir}/{name}")
 
@@ -90,7 +92,4 @@ def stream_factor_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a factor model of the log, and return the final vectors."""
-    output_dir = output_folder(spark, output_dir)
-    replay(spark, "retraining", "rating_feed", data_dir, output_dir)
-    retraining.catch_up(usable_ratings(spark, data_dir), f"{output_dir}/retraining")
-    return retraining.read(spark, f"{output_dir}/retraining")
+    return replay(spark, "retraining", "rating_feed", data_dir, output_dir)

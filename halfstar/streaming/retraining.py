@@ -1,12 +1,13 @@
 """Retraining the factor model as ratings arrive, so that new users and movies become predictable.
 
-Every batch is stored at once. A retraining reads the whole log, so it waits until the messages
-that the model has not seen amount to a set share of those that it has. It starts from the current
-movie vectors, and therefore needs only a few passes.
+Every batch is stored, and its new users and movies get a vector at once, without a pass over the
+log. A retraining does read the whole log. It follows a set number of batches, and the end of every
+run. It starts from the current movie vectors, and therefore needs only a few passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,68 +21,128 @@ from halfstar.sources.versions import Version
 from halfstar.streaming import sinks
 from halfstar.streaming.inbox import Inbox
 
-RETRAINING_SHARE = 0.05
+BATCHES_PER_RETRAINING = 60
 RETRAINING_PASSES = 4
 
 _COLUMNS = ("user_id", "movie_id", "rating")
-_SCHEMA = "user_id bigint, movie_id bigint, rating double"
-
-
-def _model_folder(folder: str) -> str:
-    return f"{folder}/factor_model"
-
-
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_appended(spark, folder, "messages", _SCHEMA)
+_SCHEMA = "user_id bigint, movie_id bigint, rating double, version int"
 
 
 def start(
-    spark: SparkSession, inbox: Inbox, log: DataFrame, folder: str, share: float = RETRAINING_SHARE
+    spark: SparkSession,
+    inbox: Inbox,
+    log: DataFrame,
+    folder: str,
+    batches_per_retraining: int = BATCHES_PER_RETRAINING,
 ) -> StreamingQuery:
-    """Store messages and retrain whenever it is due. The first start fits a model to ``log``."""
-    if versions.latest(spark, _model_folder(folder)) is None:
-        with versions.publish(spark, _model_folder(folder), messages=0) as first:
-            factors.fit(log).save(first)
-
-    def write(messages: DataFrame, version: Version, previous: Version | None) -> None:
-        stored = version.write("messages", messages.select(*_COLUMNS))
-        version.notes["messages"] = stored.rows + (previous.notes["messages"] if previous else 0)
+    """Store messages and learn from them. The first start fits a model to ``log``.
+
+    Once the query has been stopped or awaited, the model has been retrained on every message.
+    """
+    learner, store = _Learner(log, folder), sinks.once_per_message(spark, folder, _store)
+    only_batch_of_its_run = not (inbox.interval or inbox.files_per_batch)
+
+    def store_and_learn(deliveries: DataFrame, number: int) -> None:
+        store(deliveries, number)
+        if only_batch_of_its_run or number - learner.model.notes["batch"] >= batches_per_retraining:
+            learner.retrain(store.newest)
+        else:
+            learner.fold_in(store.newest)
+
+    query = inbox.start(inbox.deliveries(spark), store_and_learn, folder)
+    return _Finishing(query, lambda: learner.retrain(store.newest))
+
+
+def _store(messages: DataFrame, version: Version, previous: Version | None) -> None:
+    numbered = messages.select(*_COLUMNS, F.lit(version.number).alias("version"))
+    stored = version.write("messages", numbered)
+    version.notes["messages"] = stored.rows + (previous.notes["messages"] if previous else 0)
+
+
+class _Learner:
+    """Brings the model up to a stored batch. Doing so again for the same batch changes nothing."""
+
+    def __init__(self, log: DataFrame, folder: str) -> None:
+        self._spark, self._log, self._folder = log.sparkSession, log.select(*_COLUMNS), folder
+        self.newcomers = versions.latest(self._spark, f"{folder}/newcomers")
+        self.model = versions.latest(self._spark, f"{folder}/factor_model")
+        if self.model is None:
+            self._replace(factors.fit(log), batch=-1, messages=0, through=0)
+
+    def retrain(self, batch: Version | None) -> None:
+        """Replace the model as a whole by one that has learned from the log and all messages."""
+        if _has_news(batch, self.model):
+            old = FactorModel.load(self.model)
+            ratings = self._log.union(sinks.appended_up_to(batch, "messages").select(*_COLUMNS))
+            new = factors.fit(ratings, replace(old.settings, passes=RETRAINING_PASSES), start=old)
+            progress = {name: batch.notes[name] for name in ("batch", "messages")}
+            self._replace(new, through=batch.number, **progress)
+
+    def fold_in(self, batch: Version) -> None:
+        """Publish vectors for the users and movies that have appeared since the last retraining."""
+        if _has_news(batch, self.model) and _has_news(batch, self.newcomers):
+            recent = sinks.appended_up_to(batch, "messages", after=self.model.notes["through"])
+            users, movies = FactorModel.load(self.model).newcomers(recent)
+            notes = {"model": self.model.number, "messages": batch.notes["messages"]}
+            folder = f"{self._folder}/newcomers"
+            with versions.publish(self._spark, folder, self.newcomers, **notes) as version:
+                version.write_all(users=lambda: users, movies=lambda: movies)
+            self.newcomers = version
+
+    def _replace(self, model: FactorModel, **notes: int) -> None:
+        folder = f"{self._folder}/factor_model"
+        with versions.publish(self._spark, folder, self.model, **notes) as version:
+            model.save(version)
+        self.model = version
+
+
+def _has_news(batch: Version | None, learned: Version | None) -> bool:
+    received, known = (version.notes["messages"] if version else 0 for version in (batch, learned))
+    return received > known
+
+
+class _Finishing(StreamingQuery):
+    """A query that does one last piece of work when it has ended without an error."""
+
+    def __init__(self, query: StreamingQuery, finish: Callable[[], None]) -> None:
+        vars(self).update(vars(query))
+        self._finish = finish
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        ended = super().awaitTermination(timeout)
+        if timeout is None or ended:
+            self._finish()
+        return ended
+
+    def stop(self) -> None:
+        super().stop()
+        if self.exception() is None:
+            self._finish()
 
-    store = sinks.once_per_batch(folder, write)
 
-    def store_and_retrain(messages: DataFrame, number: int) -> None:
-        store(messages, number)
-        catch_up(log, folder, share)
-
-    writer = inbox.messages(spark).writeStream.foreachBatch(store_and_retrain)
-    return inbox.start(spark, writer, folder)
-
-
-def catch_up(log: DataFrame, folder: str, share: float = 0.0) -> None:
-    """Replace the model if the messages that it has not seen exceed ``share`` of its rows."""
-    spark = log.sparkSession
-    batch, current = versions.latest(spark, folder), versions.current(spark, _model_folder(folder))
-    received, model = batch.notes["messages"] if batch else 0, FactorModel.load(current)
-    if received - current.notes["messages"] <= share * model.n:
-        return
-    ratings = log.select(*_COLUMNS).union(_messages(spark, folder))
-    retrained = factors.fit(ratings, replace(model.settings, passes=RETRAINING_PASSES), start=model)
-    with versions.publish(spark, _model_folder(folder), messages=received) as version:
-        retrained.save(version)
+def current_model(spark: SparkSession, folder: str) -> FactorModel:
+    """The model of the last retraining, with the users and movies that have been folded in since."""
+    return _with_newcomers(versions.current(spark, f"{folder}/factor_model"), folder)
 
 
-def current_model(spark: SparkSession, folder: str) -> FactorModel:
-    """The model of the last retraining."""
-    return FactorModel.load(versions.current(spark, _model_folder(folder)))
+def _with_newcomers(retrained: Version, folder: str) -> FactorModel:
+    model = FactorModel.load(retrained)
+    newcomers = versions.latest(retrained.spark, f"{folder}/newcomers")
+    if newcomers is None or newcomers.notes["model"] != retrained.number:
+        return model
+    users, movies = newcomers.read("users"), newcomers.read("movies")
+    return replace(model, users=model.users.union(users), movies=model.movies.union(movies))
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The current vectors, each with its ratings and its ``n_fresh`` stored messages."""
-    ids = _messages(spark, folder).selectExpr("user_id AS user", "movie_id AS movie")
-    fresh = ids.unpivot([], None, "kind", "id").groupBy("kind", "id").count()
-    return (
-        current_model(spark, folder)
-        .vectors()
-        .join(fresh, ["kind", "id"], "left")
-        .select("kind", "id", "n", F.coalesce("count", F.lit(0)).alias("n_fresh"), "factors")
+    """The current vectors, each with its ``n`` ratings so far, of which ``n_fresh`` are messages."""
+    retrained = versions.current(spark, f"{folder}/factor_model")
+    messages = sinks.read_appended(spark, folder, "messages", _SCHEMA)
+    ids = messages.selectExpr("version", "user_id AS user", "movie_id AS movie")
+    counts = ids.unpivot("version", None, "kind", "id").groupBy("kind", "id").agg(
+        F.count("*").alias("n_fresh"),
+        F.count_if(F.col("version") > retrained.notes["through"]).alias("n_since"),
     )
+    vectors = _with_newcomers(retrained, folder).vectors()
+    counted = vectors.join(counts, ["kind", "id"], "left").fillna(0, ["n_fresh", "n_since"])
+    return counted.selectExpr("kind", "id", "n + n_since AS n", "n_fresh", "factors")

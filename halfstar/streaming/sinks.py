@@ -1,37 +1,88 @@
-"""Sinks that take every micro-batch exactly once.
+"""Sinks that take every micro-batch, and every message, exactly once.
 
 Each batch becomes a version of the output folder, and the version notes the batch's number. When
 Spark repeats a batch after a failure, the sink can tell whether it has been published already.
+
+Spark itself keeps no state. What a stream must remember lies in tables beside its output, and a
+batch reads only the parts that its own rows concern.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from halfstar.sources import versions
+from halfstar.functions.calendar import SECONDS_PER_DAY
+from halfstar.session import broadcast_if_small
+from halfstar.sources import files, versions
+from halfstar.sources.scratch import checkpointed
 from halfstar.sources.versions import Version
 
-BatchSink = Callable[[DataFrame, int], None]
+BatchWriter = Callable[[DataFrame, Version, Version | None], object]
+
 
+class OncePerBatch:
+    """A ``foreachBatch`` sink that calls ``write(batch, new version, previous version)``.
 
-def once_per_batch(
-    folder: str, write: Callable[[DataFrame, Version, Version | None], object]
-) -> BatchSink:
-    """A ``foreachBatch`` sink that calls ``write(batch, new version, previous version)``."""
+    It looks the ``newest`` version up when the stream starts, and keeps track of it from then on.
+    Every version notes which attempts before it were ``abandoned``, so it tells the whole history.
+    """
 
-    def sink(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        previous = versions.latest(spark, folder)
-        if previous and previous.notes.get("batch", -1) >= number:
-            # The stream's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+    def __init__(self, spark: SparkSession, folder: str, write: BatchWriter) -> None:
+        self._folder, self._write = folder, write
+        self.newest = versions.latest(spark, folder)
+
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        previous = self.newest
+        if previous and previous.notes["batch"] >= number:
             return
-        with versions.publish(spark, folder, batch=number) as version:
-            write(batch, version, previous)
+        with versions.publish(batch.sparkSession, self._folder, previous, batch=number) as version:
+            earlier, last = (previous.notes["abandoned"], previous.number) if previous else ([], 0)
+            version.notes["abandoned"] = [*earlier, *range(last + 1, version.number)]
+            self._write(batch, version, previous)
+        self.newest = version
+
+
+def once_per_message(spark: SparkSession, folder: str, write: BatchWriter) -> OncePerBatch:
+    """A sink that passes on each message only the first time, however late it is redelivered."""
+
+    def write_new(deliveries: DataFrame, version: Version, previous: Version | None) -> None:
+        # A redelivery is an exact copy, so it has the day of arrival of the original.
+        day = F.floor(F.unix_seconds("arrived_at") / SECONDS_PER_DAY)
+        write(first_seen(deliveries, ["message_id"], day, version), version, previous)
+
+    return OncePerBatch(spark, folder, write_new)
 
-    return sink
+
+def first_seen(rows: DataFrame, keys: list[str], period: Column, version: Version) -> DataFrame:
+    """The distinct rows whose keys no earlier batch had. They count as seen once it is published.
+
+    Equal keys must have an equal ``period``, a whole number. Keys are stored by period, and only
+    the periods that occur in ``rows`` are read.
+    """
+    spark, folder = rows.sparkSession, f"{version.folder}/seen_{'_'.join(keys)}"
+    batch = checkpointed(rows.distinct().withColumn("period", period), all=F.collect_set("period"))
+    paths = (f"{folder}/period={number}" for number in batch.stats["all"])
+    fresh, wanted = batch.frame, batch.frame.select(*keys)
+    if stored := [path for path in paths if files.exists(spark, path)]:
+        seen = spark.read.schema(wanted.schema).option("basePath", folder).parquet(*stored)
+        published = seen.where(~F.col("version").isin(version.notes["abandoned"]))
+        again = published.join(broadcast_if_small(wanted, batch.size), keys, "left_semi")
+        fresh = checkpointed(fresh.join(again, keys, "left_anti")).frame
+    additions = fresh.select(*keys, "period", F.lit(version.number).alias("version"))
+    by_period = additions.repartitionByRange("period", *keys)
+    by_period.write.parquet(folder, mode="append", partitionBy=["period", "version"])
+    return fresh.select(*rows.columns)
+
+
+def running_sums(terms: DataFrame, name: str, version: Version, previous: Version | None) -> DataFrame:
+    """Add a batch's terms to the previous version's table of sums by its first column; store it."""
+    if previous:
+        terms = terms.unionByName(previous.read(name).frame)
+    key, *values = terms.columns
+    return version.write(name, terms.groupBy(key).agg(*(F.sum(v).alias(v) for v in values))).frame
 
 
 def read_latest(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -42,5 +93,11 @@ def read_latest(spark: SparkSession, folder: str, name: str, schema: str) -> Dat
 
 def read_appended(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """A table to which every batch adds rows; empty before the first batch."""
-    batches = list(versions.history(spark, folder))
-    return versions.read_together(batches, name) if batches else spark.createDataFrame([], schema)
+    version = versions.latest(spark, folder)
+    return appended_up_to(version, name) if version else spark.createDataFrame([], schema)
+
+
+def appended_up_to(version: Version, name: str, after: int = 0) -> DataFrame:
+    """What the versions numbered above ``after`` have added to a table, from one manifest alone."""
+    numbers = set(range(after + 1, version.number + 1)).difference(version.notes["abandoned"])
+    return version.read_numbered(sorted(numbers), name)

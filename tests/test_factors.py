@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
 from halfstar.models import factors
-from halfstar.models.factor_tuning import settings_grid
 from halfstar.models.factors import Settings
 from halfstar.operators.features import with_matrix_indexes
 from halfstar.plans import factorization, splits_sql
@@ -96,8 +95,21 @@ def test_validation_error_beats_the_mean_and_matches_mllib(spark, medium_dir, tm
     assert error < 1.02 * scored.agg(rmse(F.col("prediction"))).first()[0]
 
 
+def test_fits_that_share_their_passes_equal_separate_fits(spark, odd_dir, monkeypatch):
+    ratings, passes = usable_ratings(spark, odd_dir), []
+    candidates = [BRIEF, Settings(rank=2, penalty=0.3, passes=3)]
+    alone = [factors.fit(ratings, settings) for settings in candidates]
+    add_up = factors.sum_over_blocks
+    monkeypatch.setattr(factors, "sum_over_blocks", lambda *call: passes.append(1) or add_up(*call))
+    for shared, separate in zip(factors.fit_many(ratings, candidates), alone):
+        assert_same_table(shared.predict(ratings).toArrow(), separate.predict(ratings).toArrow())
+    assert len(passes) == 3
+
+
 def test_the_grid_marks_the_lowest_test_error(spark, medium_dir):
-    grid = to_pandas(settings_grid(plain_holdout(spark, medium_dir).train, [5], [0.05, 0.2]))
+    grid = to_pandas(factorization.mf_tuning_grid(spark, medium_dir))
+    cells = [(rank, penalty) for rank in (5, 10, 20) for penalty in (0.05, 0.1, 0.2)]
+    assert list(zip(grid["n_factors"], grid["penalty"])) == cells
     sides = run_sql(medium_dir, splits_sql.TUNING_SPLIT).to_pandas().groupby("side")["rating"]
     fitted, tested = sides.get_group("tune_train"), sides.get_group("tune_test")
     assert set(grid["n_train"]) == {len(fitted)} and set(grid["n"]) == {len(tested)}

@@ -77,6 +77,8 @@ def test_appends_touch_only_their_months_and_add_each_message_once(spark, odd_di
 
     again = maintenance.modelling_table_append(spark, odd_dir, str(tmp_path))
     assert files() == appended
+    manifest = versions.current(spark, path)
+    assert all(table.rows == table.frame.count() for table in map(manifest.read, manifest.tables))
     assert_same_table(again.toArrow(), run_sql(odd_dir, maintenance_sql.MODELLING_TABLE_APPEND))
 
 
@@ -87,3 +89,24 @@ def test_a_refresh_keeps_both_models_whole(spark, odd_dir, tmp_path):
     for model in (old, new):
         totals = dict(model.effect_rows().groupBy("effect").sum("n").collect())
         assert set(totals.values()) == {model.n}
+
+
+def test_a_repeated_refresh_reports_the_same_and_publishes_nothing(spark, odd_dir, tmp_path):
+    maintenance.bias_model_refresh(spark, odd_dir, str(tmp_path))
+    again = maintenance.bias_model_refresh(spark, odd_dir, str(tmp_path))
+    assert_same_table(again.toArrow(), run_sql(odd_dir, maintenance_sql.BIAS_MODEL_REFRESH))
+    assert len(list(tmp_path.glob("additive_model/v*"))) == 2
+
+
+def test_a_second_edition_keeps_the_changes_of_the_first(spark, tmp_path):
+    def merged():
+        changes = maintenance.catalogue_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(changes.select("movie_id", "title", "outcome").collect())
+
+    movies = [(1, "One", ""), (2, "Two", "")]
+    write_tables(tmp_path, movies=movies, movie_lines=[(1, "1::First"), (2, "3::Third")])
+    merged()
+    write_tables(tmp_path, movies=movies, movie_lines=[(1, "2::Second")])
+    expected = [(1, "First", "untouched"), (2, "Second", "updated"), (3, "Third", "untouched")]
+    assert merged() == expected
+    assert merged() == expected

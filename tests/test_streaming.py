@@ -8,22 +8,33 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar.models import additive
+from halfstar.plans import ingestion, maintenance
 from halfstar.plans.inputs import catalogue_years, featured_ratings
 from halfstar.plans.inputs_sql import MESSAGES
+from halfstar.sources import files
 from halfstar.sources.tables import usable_ratings
 from halfstar.sources.versions import Version
 from halfstar.streaming import (
     daily_ratings,
     error_monitor,
     latest_ratings,
+    launch,
     line_ingest,
     live_effects,
     replay,
     replay_sql,
+    retraining,
 )
 from halfstar.streaming.inbox import Inbox
-from tests.helpers import assert_same_table, root_mean_square, run_sql, to_pandas, usable_rows
-from tests.made_up import odd_tables, write_rows
+from tests.helpers import (
+    assert_same_table,
+    ratings_frame,
+    root_mean_square,
+    run_sql,
+    to_pandas,
+    usable_rows,
+)
+from tests.made_up import DAY, JULY_2024, instant, odd_tables, write_rows, write_tables
 
 
 def forget_last_commit(folder):
@@ -34,11 +45,11 @@ def forget_last_commit(folder):
     (commits / f".{last}.crc").unlink()
 
 
-def deliver_badly(tmp_path, start, **inbox_settings):
+def deliver_badly(tmp_path, start):
     """Run a job over the shuffled feed in three batches, of which the second is done twice."""
     feed = odd_tables()["rating_feed"]
     random.Random(5).shuffle(feed)
-    inbox, folder = Inbox(f"{tmp_path}/inbox", 1, **inbox_settings), f"{tmp_path}/stream"
+    inbox, folder = Inbox(f"{tmp_path}/inbox", 1), f"{tmp_path}/stream"
     Path(inbox.folder).mkdir()
     write_rows(f"{inbox.folder}/a.parquet", "rating_feed", feed[:40])
     write_rows(f"{inbox.folder}/b.parquet", "rating_feed", feed[30:80])
@@ -50,19 +61,67 @@ def deliver_badly(tmp_path, start, **inbox_settings):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "settings"),
+    ("job", "statement"),
     [
-        (latest_ratings, replay_sql.STREAM_LATEST_RATINGS, {}),
-        (latest_ratings, replay_sql.STREAM_LATEST_RATINGS, {"redelivery_horizon": "1 hour"}),
-        (daily_ratings, replay_sql.STREAM_DAILY_RATINGS, {}),
-        (daily_ratings, replay_sql.STREAM_DAILY_RATINGS, {"redelivery_horizon": "1 hour"}),
+        (latest_ratings, replay_sql.STREAM_LATEST_RATINGS),
+        (daily_ratings, replay_sql.STREAM_DAILY_RATINGS),
     ],
-    ids=["latest", "latest within a horizon", "daily", "daily within a horizon"],
+    ids=["latest", "daily"],
 )
-def test_feed_tables_do_not_depend_on_delivery(spark, odd_dir, tmp_path, job, statement, settings):
-    folder = deliver_badly(tmp_path, lambda inbox, to: job.start(spark, inbox, to), **settings)
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_feed_tables_do_not_depend_on_delivery(
+    request, spark, odd_dir, tmp_path, job, statement, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    folder = deliver_badly(tmp_path, lambda inbox, to: job.start(spark, inbox, to))
     assert_same_table(job.read(spark, folder).toArrow(), run_sql(odd_dir, statement))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not list(Path(folder, "_checkpoint").glob("state/*"))
+
+
+def message(number, user=1, movie=8, day=0):
+    return number, user, movie, 4.0, JULY_2024 + day * DAY, instant(JULY_2024 + day * DAY)
+
+
+def land(inbox, name, messages):
+    """Put a finished file into the inbox."""
+    Path(inbox.folder).mkdir(exist_ok=True)
+    draft = Path(inbox.folder, f".{name}")
+    write_rows(draft, "rating_feed", messages)
+    draft.rename(f"{inbox.folder}/{name}.parquet")
+
+
+def test_a_batch_reads_its_own_days_and_no_manifest_yet_knows_a_redelivery_after_years(
+    spark, tmp_path, monkeypatch
+):
+    inbox, folder = Inbox(f"{tmp_path}/inbox", interval="100 milliseconds"), f"{tmp_path}/stream"
+    land(inbox, "first", [message(1), message(2, day=500), message(3, day=1_000)])
+    query = daily_ratings.start(spark, inbox, folder)
+    try:
+        query.processAllAvailable()
+        # Damage that is made up for the test: reading the ids of this other day would now fail.
+        (other_day,) = Path(folder).glob(f"seen_message_id/*={JULY_2024 // DAY + 500}/*/*.parquet")
+        other_day.write_bytes(b"unreadable")
+        with monkeypatch.context() as patch:
+            patch.delattr(files, "read_text")
+            patch.delattr(files, "names_descending")
+            land(inbox, "late", [message(1), message(4, day=1_000)] * 50)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    days = daily_ratings.read(spark, folder).sort("utc_day").select("n", "n_users")
+    assert days.collect() == [(1, 1), (1, 1), (2, 1)]
+
+
+def test_messages_of_an_abandoned_batch_do_not_count_as_seen(spark, tmp_path):
+    inbox, folder = Inbox(f"{tmp_path}/inbox"), f"{tmp_path}/stream"
+    land(inbox, "first", [message(1), message(2, user=2)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Version, "write")
+        daily_ratings.start(spark, inbox, folder).awaitTermination()
+    land(inbox, "second", [message(2, user=2), message(3)])
+    daily_ratings.start(spark, inbox, folder).awaitTermination()
+    assert daily_ratings.read(spark, folder).select("n", "n_users").collect() == [(3, 2)]
 
 
 def test_live_effects_do_not_depend_on_delivery(spark, odd_dir, tmp_path):
@@ -117,6 +176,39 @@ def test_repeating_a_backfill_doubles_no_line(spark, odd_dir, tmp_path):
     assert again.count() + set_aside.count() == len(odd_tables()["rating_lines"])
 
 
+def test_a_backfill_resumes_after_a_stop_in_mid_delivery(spark, odd_dir, tmp_path):
+    order, write = replay._LANDINGS["rating_lines"]
+
+    def write_part_and_stop(rows, path):
+        write(rows.limit(3), path)
+        Path(path, "_SUCCESS").unlink()
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setitem(replay._LANDINGS, "rating_lines", (order, write_part_and_stop))
+        replay.stream_ingest_lines(spark, odd_dir, str(tmp_path))
+    resumed = replay.stream_ingest_lines(spark, odd_dir, str(tmp_path))
+    assert_same_table(resumed.toArrow(), run_sql(odd_dir, replay_sql.STREAM_INGEST_LINES))
+
+
+@pytest.mark.parametrize("job", [replay.stream_ingest_lines, ingestion.ingest_archive])
+def test_a_byte_order_mark_spoils_a_line_wherever_the_files_are_cut(spark, tmp_path, job):
+    # The corrupt lines are made up for the test.
+    lines = [(n, "\ufeff" * (n != 4) + f"{n}::8::4::0") for n in range(9)]
+    rows = job(spark, write_tables(tmp_path, rating_lines=lines))
+    assert [row.user_id for row in rows.collect()] == [4]
+
+
+def test_a_refresh_between_two_starts_does_not_change_the_monitors_model(spark, odd_dir, tmp_path):
+    feed, inbox = odd_tables()["rating_feed"], Inbox(f"{tmp_path}/inbox")
+    for name, part in (("first", feed[:50]), ("second", feed[50:])):
+        land(inbox, name, part)
+        launch.prepare(spark, "error_monitor", odd_dir, str(tmp_path))(inbox).awaitTermination()
+        maintenance.bias_model_refresh(spark, odd_dir, str(tmp_path))
+    days = error_monitor.read(spark, f"{tmp_path}/error_monitor")
+    assert_same_table(days.toArrow(), run_sql(odd_dir, replay_sql.STREAM_MODEL_ERROR))
+
+
 def test_a_running_stream_is_current_after_each_batch(spark, tmp_path):
     inbox, folder = Inbox(f"{tmp_path}/inbox", interval="100 milliseconds"), f"{tmp_path}/stream"
     Path(inbox.folder).mkdir()
@@ -145,4 +237,43 @@ def test_the_retrained_model_has_learned_from_every_message(spark, medium_dir, t
         movies, users = (np.stack(rows[key].map(side["factors"])) for key, side in sides.items())
         error = root_mean_square(rows["rating"] - (users * movies).sum(axis=1))
         assert error < 0.8 * rows["rating"].std()
-    assert len(list(tmp_path.glob("retraining/factor_model/v*"))) == 3
+    assert len(list(tmp_path.glob("retraining/factor_model/v*"))) == 1 + replay.DELIVERIES
+
+
+NEWCOMERS = [message(1, user=901), message(2, user=5, movie=801), message(3, user=902, movie=802)]
+
+
+def fresh_counts(spark, folder):
+    vectors = retraining.read(spark, folder).where("id IN (801, 802, 901, 902)").collect()
+    assert all(np.isfinite(row.factors).all() and any(row.factors) for row in vectors)
+    return {row.id: (row.n, row.n_fresh) for row in vectors}
+
+
+def test_a_few_messages_are_learned_and_a_repeated_batch_changes_nothing(spark, odd_dir, tmp_path):
+    inbox, folder = Inbox(f"{tmp_path}/inbox", files_per_batch=1), f"{tmp_path}/retraining"
+    start = launch.prepare(spark, "retraining", odd_dir, str(tmp_path))
+    land(inbox, "first", NEWCOMERS)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(retraining.FactorModel, "newcomers")
+        start(inbox).awaitTermination()
+    start(inbox).awaitTermination()
+    assert fresh_counts(spark, folder) == dict.fromkeys([801, 802, 901, 902], (1, 1))
+    assert retraining.current_model(spark, folder).n == len(usable_rows(odd_dir)) + 3
+
+    learned = sorted(retraining.read(spark, folder).collect())
+    forget_last_commit(folder)
+    start(inbox).awaitTermination()
+    assert sorted(retraining.read(spark, folder).collect()) == learned
+
+    # Between two retrainings, newcomers are folded in after every batch.
+    query = start(Inbox(inbox.folder, interval="100 milliseconds"))
+    try:
+        land(inbox, "second", [message(4, user=903, movie=803), message(5, user=901, movie=803)])
+        query.processAllAvailable()
+        assert len(list(Path(folder).glob("factor_model/v*"))) == 2
+        assert fresh_counts(spark, folder)[901] == (2, 2)
+        pair = ratings_frame(spark, [(903, 803, 4.0, 0)])
+        assert 3 < retraining.current_model(spark, folder).predict(pair).first().pred < 5
+    finally:
+        query.stop()
+    assert retraining.current_model(spark, folder).n == len(usable_rows(odd_dir)) + 5
