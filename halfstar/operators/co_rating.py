@@ -1,13 +1,14 @@
 """Each movie's nearest neighbours, by the exact cosine of their columns in a sparse matrix.
 
-No pair of a user's movies ever becomes a row. A task takes blocks of whole users and works out
-one movie's products with all other movies at a time, already summed over those users. These rows of
-the product matrix are added up across tasks and cut down to the best neighbours. No user and no
-partner is capped or sampled.
+No pair of a user's movies ever becomes a row. A task has a fixed strip of the movies, streams blocks
+of whole users through one accumulator of their products with all movies, and emits once. What is
+shuffled therefore follows the number of tasks, not the number of ratings. No user and no partner is
+capped or sampled.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -27,7 +28,8 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
 from halfstar.sources.scratch import Table
 
-ENTRIES_PER_TASK = 12_000_000
+ENTRIES_AT_ONCE = 4_000_000
+CELLS_PER_STRIP = 16_000_000
 
 # While cores would be idle, the same users go to several tasks, each for a strip of the movies.
 _MAX_STRIPS = 32
@@ -49,13 +51,18 @@ class _Products(NamedTuple):
 
 
 def nearest_movies(
-    entries: Table, length: int, min_common: int, entries_per_task: int = ENTRIES_PER_TASK
+    entries: Table,
+    length: int,
+    min_common: int,
+    tasks: int | None = None,
+    entries_at_once: int = ENTRIES_AT_ONCE,
 ) -> DataFrame:
     """Per ``movie_id``: up to ``length`` neighbours with a positive cosine, the nearest first.
 
     ``entries`` has one ``value`` per ``user_id`` and ``movie_id``. Neighbours share at least
     ``min_common`` users, and ties go to the smaller id. Returns ``movie_id``, ``place``,
-    ``neighbour_id``, ``similarity`` and ``n_common``.
+    ``neighbour_id``, ``similarity`` and ``n_common``. By default there are as many ``tasks`` as
+    cores, or more if the strips would be too large.
     """
     norms = (
         entries.frame.groupBy("movie_id")
@@ -70,20 +77,20 @@ def nearest_movies(
     )
 
     packed = pack_by_user(unit_entries, entries.rows, _lay_out)
-    groups = max(math.ceil(entries.rows / entries_per_task), 1)
-    cores = entries.frame.sparkSession.sparkContext.defaultParallelism
-    strips = max(min(min(packed.rows, cores) // groups, _MAX_STRIPS), 1)
+    tasks = tasks or min(packed.rows, entries.frame.sparkSession.sparkContext.defaultParallelism)
+    width = movies.rows
+    strips = max(math.ceil(width * width / CELLS_PER_STRIP), min(tasks, _MAX_STRIPS), 1)
+    groups = max(tasks // strips, 1)
     strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
     task = F.col("number") % groups * strips + F.col("strip")
-    tasks = packed.frame.withColumn("strip", strip).repartitionById(groups * strips, task)
-    width = movies.rows
-    multiply = partial(_task_products, width=width, strips=strips)
+    work = packed.frame.withColumn("strip", strip).repartitionById(groups * strips, task)
+    multiply = partial(_task_products, width=width, strips=strips, entries_at_once=entries_at_once)
     select = partial(_best_partners, length=length, min_common=min_common)
     if groups == 1:
-        found = tasks.mapInArrow(lambda block: select(multiply(block)), _NEIGHBOURS_SCHEMA)
+        found = work.mapInArrow(lambda block: select(multiply(block)), _NEIGHBOURS_SCHEMA)
     else:
         found = (
-            tasks.mapInArrow(lambda block: _encode(multiply(block)), _PRODUCTS_SCHEMA)
+            work.mapInArrow(lambda block: _encode(multiply(block)), _PRODUCTS_SCHEMA)
             .repartition("movie")
             .sortWithinPartitions("movie")
             .mapInArrow(lambda rows: select(_add_up(_decode(rows), width)), _NEIGHBOURS_SCHEMA)
@@ -112,14 +119,11 @@ def _lay_out(entries: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _partial_products(
-    batches: Iterable[pa.RecordBatch], width: int, strips: int
+    blocks: list[tuple], strip: int, width: int, strips: int
 ) -> Iterator[_Products]:
-    """Movie by movie, the products over a task's users, in cache-sized pieces."""
-    rows = [row for batch in batches for row in zip(batch["strip"], batch["block"])]
-    if not rows:
-        return
-    sizes, movie, value = map(np.concatenate, zip(*(unpack(block) for _, block in rows)))
-    own = np.flatnonzero(movie % strips == rows[0][0].as_py())
+    """Movie by movie of a strip, the products over some blocks' users, in cache-sized pieces."""
+    sizes, movie, value = map(np.concatenate, zip(*blocks))
+    own = np.flatnonzero(movie % strips == strip)
     if not len(own):
         return
     own = own[np.argsort(movie[own], kind="stable")]
@@ -140,9 +144,26 @@ def _partial_products(
 
 
 def _task_products(
-    batches: Iterable[pa.RecordBatch], width: int, strips: int
-) -> Iterator[_Products]:
-    return _add_up(_partial_products(batches, width, strips), width)
+    batches: Iterable[pa.RecordBatch], width: int, strips: int, entries_at_once: int
+) -> list[_Products]:
+    """The products of a task's strip, summed over all of its blocks a few at a time."""
+    totals: list[_Products] = []
+    for strip, blocks in _loads(batches, entries_at_once):
+        more = _partial_products(blocks, strip, width, strips)
+        totals = list(_add_up(heapq.merge(totals, more, key=attrgetter("movie")), width))
+    return totals
+
+
+def _loads(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[tuple[int, list[tuple]]]:
+    blocks: list[tuple] = []
+    for batch in batches:
+        for strip, block in zip(batch["strip"].to_pylist(), batch["block"]):
+            blocks.append(unpack(block))
+            if sum(len(values) for *_, values in blocks) >= entries:
+                yield strip, blocks
+                blocks = []
+    if blocks:
+        yield strip, blocks
 
 
 def _encode(rows: Iterable[_Products]) -> Iterator[pa.RecordBatch]:

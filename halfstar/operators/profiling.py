@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
@@ -69,17 +68,11 @@ def counts_by(ratings: DataFrame, key: str, partner: str, name: str) -> DataFram
 
 def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``n_rows``, and ``n_distinct``, the exact number of its non-null values."""
-    counts = (
-        rows.groupBy(name)
-        .count()
-        .selectExpr(
-            f"'{name}' AS column_name",
-            "coalesce(sum(`count`), 0) AS n_rows",
-            f"count({name}) AS n_distinct",
-        )
+    counts = array_of(
+        f"struct('{name}' AS column_name, count(1) AS n_rows, count(DISTINCT {name}) AS n_distinct)"
         for name in columns
     )
-    return reduce(DataFrame.union, counts)
+    return rows.agg(counts.alias("counts")).select(F.inline("counts"))
 
 
 def structure(rows: DataFrame, descriptions: Mapping[str, str] = COLUMN_DESCRIPTIONS) -> DataFrame:

@@ -1,8 +1,9 @@
 """For each query vector, exactly the item vectors with the highest dot products.
 
 Queries are hashed into blocks and items into shards, both of bounded size. A task takes one block
-and one shard, and returns only each query's best. The winners of several shards are then merged;
-a catalogue of ordinary size is a single shard.
+and one shard, and returns only each query's best. The winners of several shards are then merged.
+Items within the broadcast limit are sent to the executors once. Beyond it, a shard is shuffled to
+each block.
 
 A product cannot exceed the product of the two lengths. So a task tries the longest items first, and
 is done with a query once no shorter item could still win (Teflioudi et al., 2015). For most users
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_matrix
 from halfstar.operators.blocks import block_of, task_count
+from halfstar.session import fits_broadcast
 from halfstar.sources.scratch import Table
 
 QUERIES_PER_BLOCK = range(500, 100_000)
@@ -40,14 +43,16 @@ def top_products(
     excluded: DataFrame,
     length: int,
     items_per_shard: int = ITEMS_PER_SHARD,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Per ``query``: up to ``length`` rows of ``place``, ``item`` and ``score``, best first.
 
     ``queries`` has ``query`` and ``factors``, and ``items`` has ``item`` and ``factors``.
     ``excluded`` lists the pairs of ``query`` and ``item`` that must not be returned. Ties go to the
-    smaller item.
+    smaller item. With ``decimals``, scores are compared after rounding, and returned unrounded.
     """
-    blocks = task_count(queries.frame.sparkSession, queries.rows, QUERIES_PER_BLOCK)
+    spark = queries.frame.sparkSession
+    blocks = task_count(spark, queries.rows, QUERIES_PER_BLOCK)
     shards = max(math.ceil(items.rows / items_per_shard), 1)
 
     def every(count: int) -> Column:
@@ -65,22 +70,32 @@ def top_products(
         .select("query", "tile", F.array().alias("banned"), "factors")
         .union(bans.withColumn("factors", F.array()))
     )
+    query_tiles = query_side.repartitionById(blocks * shards, "tile").groupBy("tile")
+    search = partial(_search_tile, length=length, decimals=decimals)
     # New column names keep Spark from confusing the two sides when they come from one table.
-    item_side = tiled(items.frame, every(blocks), shard).selectExpr(
-        "item AS id", "factors AS vector", "tile"
-    )
-    left, right = (
-        side.repartitionById(blocks * shards, "tile").groupBy("tile")
-        for side in (query_side, item_side)
-    )
-    best = left.cogroup(right).applyInArrow(lambda a, b: _search_tile(a, b, length), _SCHEMA)
+    item_columns = "item AS id", "factors AS vector", "tile"
+    if fits_broadcast(spark, items.size):
+        catalogue = tiled(items.frame, F.lit(0), shard).selectExpr(*item_columns).toArrow()
+        shared = spark.sparkContext.broadcast(catalogue)
+
+        def search_shard(tile: pa.Table) -> pa.Table:
+            own = pc.equal(shared.value["tile"], tile["tile"][0].as_py() % shards)
+            return search(tile, shared.value.filter(own))
+
+        best = query_tiles.applyInArrow(search_shard, _SCHEMA)
+    else:
+        item_side = tiled(items.frame, every(blocks), shard).selectExpr(*item_columns)
+        item_tiles = item_side.repartitionById(blocks * shards, "tile").groupBy("tile")
+        best = query_tiles.cogroup(item_tiles).applyInArrow(lambda a, b: search(a, b), _SCHEMA)
     if shards == 1:
         return best
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
     return best.withColumn("place", place).where(F.col("place") <= length)
 
 
-def _search_tile(query_side: pa.Table, item_side: pa.Table, length: int) -> pa.Table:
+def _search_tile(
+    query_side: pa.Table, item_side: pa.Table, length: int, decimals: int | None
+) -> pa.Table:
     asked = query_side.filter(pc.greater(pc.list_value_length(query_side["factors"]), 0))
     if not len(asked) or not len(item_side):
         return pa.table({})
@@ -94,17 +109,18 @@ def _search_tile(query_side: pa.Table, item_side: pa.Table, length: int) -> pa.T
     columns = pc.index_in(pc.list_flatten(query_side["banned"]), ids)
     bans = np.array(pa.table({"row": rows, "column": columns}).drop_null().sort_by("row"), int).T
 
+    item_ids, margin = ids.to_numpy(), 0.0 if decimals is None else 10.0**-decimals
     winners = (
-        _rank_exactly(rows, ids.to_numpy()[columns], queries[rows] * items[columns], length)
-        for rows, columns in _contenders(queries, items, bans, length)
+        _rank_exactly(rows, item_ids[columns], queries[rows] * items[columns], length, decimals)
+        for rows, columns in _contenders(queries, items, bans, length, margin)
     )
-    rows, places, item_ids, scores = map(np.concatenate, zip(*winners))
-    found = [asked["query"].take(rows), pa.array(places + 1, pa.int32()), item_ids, scores]
+    rows, places, winning_ids, scores = map(np.concatenate, zip(*winners))
+    found = [asked["query"].take(rows), pa.array(places + 1, pa.int32()), winning_ids, scores]
     return pa.table(found, names=["query", "place", "item", "score"])
 
 
 def _contenders(
-    queries: np.ndarray, items: np.ndarray, bans: np.ndarray, length: int
+    queries: np.ndarray, items: np.ndarray, bans: np.ndarray, length: int, margin: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few queries at a time, pairs of row and column that are sure to include the winners.
 
@@ -113,7 +129,7 @@ def _contenders(
     """
     lanes = max(_LANES, 2 * length)
     query_lengths, item_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
-    slack = _RELATIVE_SLACK * query_lengths * item_lengths[0]
+    slack = margin + _RELATIVE_SLACK * query_lengths * item_lengths[0]
     pending, size = np.ones(len(queries), bool), _FIRST_SHORTLIST
     while pending.any():
         for rows, scores in _scores(queries, np.flatnonzero(pending), items[:size], bans, lanes):
@@ -144,7 +160,7 @@ def _scores(
 
 
 def _rank_exactly(
-    rows: np.ndarray, item_ids: np.ndarray, terms: np.ndarray, length: int
+    rows: np.ndarray, item_ids: np.ndarray, terms: np.ndarray, length: int, decimals: int | None
 ) -> tuple[np.ndarray, ...]:
     """Row, place, item and score of the best pairs of each of the sorted ``rows``.
 
@@ -153,5 +169,6 @@ def _rank_exactly(
     scores = terms.sum(axis=1)
     places = np.arange(len(rows)) - np.searchsorted(rows, rows)
     kept = places < length
-    best = np.lexsort((item_ids, -scores, rows))[kept]
+    compared = scores if decimals is None else scores.round(decimals)
+    best = np.lexsort((item_ids, -compared, rows))[kept]
     return rows[best], places[kept], item_ids[best], scores[best]

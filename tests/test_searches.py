@@ -1,10 +1,13 @@
 """The top-product and neighbour searches, against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from halfstar.models.recommending import hit_rates
+from halfstar.operators import co_rating
 from halfstar.operators.co_rating import nearest_movies
 from halfstar.operators.top_products import top_products
 from halfstar.sources.literals import literal_frame
@@ -17,8 +20,13 @@ def vector_table(spark, name, vectors):
     return checkpointed(literal_frame(spark, rows, f"{name} bigint, factors array<double>"))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
 @pytest.mark.parametrize("items_per_shard", [10_000, 1_500])
-def test_top_products_are_exact_with_ties_zeros_and_exclusions(spark, items_per_shard):
+def test_top_products_are_exact_with_ties_zeros_and_exclusions(
+    request, spark, items_per_shard, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
     rng = np.random.default_rng(7)
     queries, items = rng.normal(size=(1_200, 3)), rng.normal(size=(4_000, 3))
     # Items vary little along the last axis, so queries along it need even the shortest ones.
@@ -49,6 +57,13 @@ def test_top_products_are_exact_with_ties_zeros_and_exclusions(spark, items_per_
     np.testing.assert_allclose(sorted(found.collect()), expected, atol=1e-13)
 
 
+def test_a_catalogue_within_the_limit_is_not_copied_for_each_block(spark, capsys):
+    queries, items = (vector_table(spark, name, np.ones((5_000, 2))) for name in ("query", "item"))
+    top_products(queries, items, literal_frame(spark, [(1, 1)], "query long, item long"), 3).explain()
+    plan = capsys.readouterr().out
+    assert "CoGroups" not in plan and plan.count("Scan ExistingRDD") == 1
+
+
 def test_hit_rates_keep_the_order_of_a_list_and_users_without_one(spark):
     lists = [(1, 2, 10), (1, 1, 30), (1, 3, 20), (3, 1, 10)]
     liked = [(1, 10), (1, 20), (1, 40), (1, 50), (2, 10)]
@@ -59,8 +74,8 @@ def test_hit_rates_keep_the_order_of_a_list_and_users_without_one(spark):
     assert sorted(rates.collect()) == [(1, 4, [30, 10, 20], 2, 0.2, 0.5), (2, 1, [], 0, 0.0, 0.0)]
 
 
-@pytest.mark.parametrize("entries_per_task", [10**7, 30_000])
-def test_neighbours_are_exact_however_the_users_are_divided(spark, entries_per_task):
+@pytest.mark.parametrize(("tasks", "entries_at_once"), [(None, 10**7), (1, 30_000), (64, 30_000)])
+def test_neighbours_are_exact_however_the_users_are_divided(spark, tasks, entries_at_once):
     # Everybody has rated movie 0, user 0 has rated everything, and the last movies are rare.
     cells = spark.range(3_000 * 400).selectExpr("id div 400 AS user_id", "id % 400 AS movie_id")
     chance = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(10_000)) / 10_000
@@ -79,5 +94,18 @@ def test_neighbours_are_exact_however_the_users_are_divided(spark, entries_per_t
             (movie, place, m, cosines[movie, m], common[movie, m])
             for place, m in enumerate(near[:20], 1)
         ]
-    found = nearest_movies(entries, length=20, min_common=2, entries_per_task=entries_per_task)
+    found = nearest_movies(entries, 20, min_common=2, tasks=tasks, entries_at_once=entries_at_once)
     np.testing.assert_allclose(sorted(found.collect()), expected, atol=1e-12)
+
+
+def test_what_a_task_emits_does_not_grow_with_its_blocks():
+    entries = {"user_id": np.repeat(np.arange(20), 50), "movie": np.tile(np.arange(50), 20)}
+    block = cloudpickle.dumps(co_rating._lay_out(entries | {"value": np.ones(1_000)}))
+
+    def emitted(blocks):
+        batches = [pa.record_batch({"strip": [1], "block": [block]})] * blocks
+        totals = co_rating._task_products(batches, width=50, strips=2, entries_at_once=2_000)
+        assert all((row.common == 20 * blocks).all() for row in totals)
+        return sum(batch.nbytes for batch in co_rating._encode(totals))
+
+    assert emitted(1) == emitted(101) > 0
