@@ -17,6 +17,9 @@ def revisions(ratings: DataFrame) -> DataFrame:
     ``days_band`` is the largest power of ten not above the gap in days, rounded up. If both ratings
     are the user's true opinion plus independent noise, ``noise`` is that noise's standard
     deviation, and no predictor's error can get below it.
+
+    Band 0 holds the pairs that got different stars within one second. They have no order, and so no
+    ``mean_change``. A pair whose rows are all exact copies was rated once, and is left out.
     """
     event = F.struct("ts", "rating")
     pairs = ratings.groupBy("user_id", "movie_id").agg(
@@ -25,12 +28,12 @@ def revisions(ratings: DataFrame) -> DataFrame:
     days = F.ceil((F.col("last.ts").cast("double") - F.col("first.ts")) / SECONDS_PER_DAY)
     change = F.col("last.rating") - F.col("first.rating")
     return (
-        pairs.where(days > 0)
-        .groupBy(power_band(days, 10).alias("days_band"))
+        pairs.where("first != last")
+        .groupBy(F.when(days > 0, power_band(days, 10)).otherwise(0).alias("days_band"))
         .agg(
             F.count("*").alias("n_pairs"),
             F.count_if(change != 0).alias("n_changed"),
-            F.avg(change).alias("mean_change"),
+            F.avg(F.when(days > 0, change)).alias("mean_change"),
             F.sqrt(F.avg(change * change) / 2).alias("noise"),
         )
     )

@@ -36,9 +36,9 @@ WITH {USABLE},
 revised AS (
     SELECT (max(ts) - min(ts) + 86399) // 86400 AS gap,
            last(rating ORDER BY ts, rating) - first(rating ORDER BY ts, rating) AS change
-    FROM usable GROUP BY user_id, movie_id HAVING gap > 0)
-SELECT pow(10, length(gap::VARCHAR) - 1)::BIGINT AS days_band, count(*) AS n_pairs,
-       count(*) FILTER (change <> 0) AS n_changed, avg(change) AS mean_change,
+    FROM usable GROUP BY user_id, movie_id HAVING gap > 0 OR change <> 0)
+SELECT if(gap > 0, pow(10, length(gap::VARCHAR) - 1), 0)::BIGINT AS days_band, count(*) AS n_pairs,
+       count(*) FILTER (change <> 0) AS n_changed, avg(change) FILTER (gap > 0) AS mean_change,
        sqrt(avg(change * change) / 2) AS noise
 FROM revised GROUP BY ALL"""
 
