@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +24,21 @@ from halfstar.plans import (
     maintenance,
     preparation,
     report,
+    selection,
     splits,
     training_profile,
     validation,
 )
+from halfstar.plans.settings import Settings
 from halfstar.session import build_session
+from halfstar.sources.scratch import discarded_afterwards
 from halfstar.sources.versions import publish_table
 from halfstar.streaming import launch, replay
 from halfstar.streaming.inbox import Inbox
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+_AddCommand = Callable[..., argparse.ArgumentParser]
+
 _JOB_MODULES = (
     analysis,
     report,
@@ -46,6 +54,7 @@ _JOB_MODULES = (
     factorization,
     challengers,
     comparison,
+    selection,
     maintenance,
     replay,
 )
@@ -57,11 +66,11 @@ _ARCHIVE_COMMANDS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Iterable[ModuleType] = _JOB_MODULES) -> Jobs:
     """Every public function of a session and a data folder that returns a DataFrame, by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
@@ -76,8 +85,9 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
+def _job_parser(program: str, offered: Jobs) -> tuple[argparse.ArgumentParser, _AddCommand]:
+    """A parser with the commands 'list' and 'run', and the function that adds another."""
+    parser = argparse.ArgumentParser(prog=program)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
@@ -86,62 +96,72 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs that 'run' accepts")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=list(jobs()), metavar="JOB")
+    run.add_argument("job", choices=list(offered), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="where to publish the result and what the job stores")
+    return parser, commands.add_parser
+
 
-    stream = commands.add_parser("stream", help="start or resume a stream on a landing folder")
+def _add_rating_commands(add_command: _AddCommand) -> None:
+    stream = add_command("stream", help="start or resume a stream on a landing folder")
     stream.add_argument("stream", choices=list(launch.STREAMS))
     stream.add_argument("--inbox", required=True, help="the folder in which files land")
     stream.add_argument("--data", required=True, help="the folder of the stored tables")
     stream.add_argument("--output", required=True, help="where to keep output and checkpoint")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="by default, all that have landed")
-    stream.add_argument("--redelivery-horizon", help="such as '30 days'; by default, unlimited")
 
     for name, purpose in _ARCHIVE_COMMANDS.items():
-        command = commands.add_parser(name, help=purpose)
+        command = add_command(name, help=purpose)
         command.add_argument("--input", required=True, help="holds ratings.dat and movies.dat")
         command.add_argument("--output", required=True, help="where to publish the tables")
-    return parser
-
-
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    job = jobs()[name]
+        for setting in fields(Settings) if name != "ingest" else ():
+            several = isinstance(setting.default, tuple)
+            command.add_argument(
+                "--" + setting.name.replace("_", "-"),
+                type=float if several else type(setting.default),
+                nargs="+" if several else None,
+                default=setting.default,
+                help="by default %(default)s",
+            )
+
+
+def _run_job(
+    spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str | None
+) -> DataFrame:
     if output_dir is None:
         return job(spark, data_dir)
     stores_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir) if stores_tables else job(spark, data_dir)
-    return publish_table(result, f"{output_dir}/results", name)
+    return publish_table(result, f"{output_dir}/results", job.__name__)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    inbox = Inbox(
-        options.inbox, options.files_per_batch, options.interval, options.redelivery_horizon
-    )
+    inbox = Inbox(options.inbox, options.files_per_batch, options.interval)
     launch.prepare(spark, options.stream, options.data, options.output)(inbox).awaitTermination()
     return launch.STREAMS[options.stream].read(spark, f"{options.output}/{options.stream}")
 
 
-def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _execute(spark: SparkSession, options: argparse.Namespace, offered: Jobs) -> DataFrame:
     if options.command == "run":
-        return _run_job(spark, options.job, options.data, options.output)
+        return _run_job(spark, offered[options.job], options.data, options.output)
     if options.command == "stream":
         return _run_stream(spark, options)
     if options.command == "ingest":
         return ingestion.ingest(spark, options.input, options.output)
+    settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
     if options.command == "report":
-        return report.report(spark, options.input, options.output).sort("table_no")
-    ranking = analysis.analyse(spark, options.input, options.output).ranking
+        return report.report(spark, options.input, options.output, settings).sort("table_no")
+    ranking = analysis.analyse(spark, options.input, options.output, settings).ranking
     return ranking.read("ranking").frame.sort("place")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command and show the first rows of its result."""
-    parser = _parser()
+def _carry_out(
+    parser: argparse.ArgumentParser, offered: Jobs, arguments: Sequence[str] | None
+) -> None:
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
         return
     if any("=" not in setting for setting in options.conf):
@@ -150,4 +170,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    _execute(spark, options).show(truncate=70)
+    with discarded_afterwards(spark):
+        _execute(spark, options, offered).show(truncate=70)
+
+
+def run_jobs(program: str, offered: Jobs, arguments: Sequence[str] | None = None) -> None:
+    """The commands 'list' and 'run' for any set of jobs."""
+    _carry_out(_job_parser(program, offered)[0], offered, arguments)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out one command and show the first rows of its result."""
+    parser, add_command = _job_parser("halfstar", jobs())
+    _add_rating_commands(add_command)
+    _carry_out(parser, jobs(), arguments)

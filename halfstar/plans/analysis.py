@@ -1,7 +1,7 @@
 """The whole analysis, from the archive's text files to a stored ranking of nine predictors.
 
 Every stage reads what earlier stages stored. After a stop, running it again with the same folders
-picks up at the stages that had not finished; changed input files start it afresh.
+picks up at the stages that had not finished; changed input files or settings start it afresh.
 """
 
 from __future__ import annotations
@@ -10,17 +10,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from halfstar.models import factors, tuning
-from halfstar.models.additive import AdditiveModel
-from halfstar.models.evaluation import TUNED_STEP
+from halfstar.models import tuning
 from halfstar.models.factors import FactorModel
 from halfstar.operators.features import release_years, with_time_features
-from halfstar.operators.splitting import hold_out
-from halfstar.plans.comparison import fit_additive_pair, rank_models
+from halfstar.plans.comparison import additive_errors, fit_additive_pair, rank_models
 from halfstar.plans.ingestion import unpack_archive, write_ingested
-from halfstar.plans.splits import write_modelling_tables
+from halfstar.plans.inputs import read_split, write_split
+from halfstar.plans.settings import STANDARD, Settings
 from halfstar.plans.training_profile import write_profile
 from halfstar.session import concurrently
 from halfstar.sources.archive import MOVIES_FILE, RATINGS_FILE
@@ -44,59 +41,55 @@ class Analysis:
     ranking: Version
 
 
-def analyse(spark: SparkSession, input_dir: str, output_dir: str) -> Analysis:
+def analyse(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = STANDARD
+) -> Analysis:
     """Run, or resume, the analysis of the archive in ``input_dir``."""
-    stages = Stages(spark, output_dir, f"{input_dir}/{RATINGS_FILE}", f"{input_dir}/{MOVIES_FILE}")
-    ingested = stages.run("ingested", partial(write_ingested, input_dir))
-    tables = stages.run("modelling_tables", partial(_write_split, ingested))
+    inputs = f"{input_dir}/{RATINGS_FILE}", f"{input_dir}/{MOVIES_FILE}"
+    ingested = Stages(spark, output_dir, *inputs).run("ingested", partial(write_ingested, input_dir))
+    stages = Stages(spark, output_dir, *inputs, **settings.notes())
+    tables = stages.run("modelling_tables", partial(_write_split, ingested, settings))
     train = tables.read("train").frame
 
     def tune_and_fit() -> tuple[Version, Version]:
-        tuned = stages.run("tuning", partial(_write_tuning, tables))
-        return tuned, stages.run("additive_models", partial(_write_additive, train, tuned))
+        tuned = stages.run("tuning", partial(_write_tuning, tables, settings))
+        return tuned, stages.run("additive_models", partial(_write_additive, tables, tuned))
 
     profile, (tuned, effects), vectors = concurrently(
         spark,
         lambda: stages.run("profile", partial(write_profile, train)),
         tune_and_fit,
-        lambda: stages.run("factor_model", lambda version: factors.fit(train).save(version)),
+        lambda: stages.run("factor_model", lambda version: settings.factorise(train).save(version)),
     )
     ranking = stages.run("ranking", partial(_write_ranking, tables, effects, vectors))
     return Analysis(stages, ingested, tables, profile, tuned, effects, vectors, ranking)
 
 
-def _write_split(ingested: Version, version: Version) -> None:
+def _write_split(ingested: Version, settings: Settings, version: Version) -> None:
     ratings = ingested.read("ratings").frame.select(*RATING_COLUMNS)
-    holdout = hold_out(with_time_features(ratings, release_years(ingested.read("movies").frame)))
-    # The tuning split draws its tickets from the time, which the train table no longer has.
-    concurrently(
-        version.spark,
-        lambda: write_modelling_tables(holdout, version),
-        lambda: version.write("timed_train", holdout.train),
-    )
+    years = release_years(ingested.read("movies").frame)
+    write_split(settings.hold_out(with_time_features(ratings, years)), version)
 
 
-def _write_tuning(tables: Version, version: Version) -> None:
-    curve = version.write("penalty_curve", tuning.penalty_curve(tables.read("timed_train").frame))
+def _write_tuning(tables: Version, settings: Settings, version: Version) -> None:
+    curve = version.write("penalty_curve", settings.penalty_curve(read_split(tables).train))
     version.notes["penalty"] = tuning.best_penalty(curve.frame)
 
 
-def _write_additive(train: DataFrame, tuned: Version, version: Version) -> None:
-    unshrunk, shrunk = fit_additive_pair(train, tuned.notes["penalty"])
+def _write_additive(tables: Version, tuned: Version, version: Version) -> None:
+    pair = fit_additive_pair(tables.read("train").frame, tuned.notes["penalty"])
     concurrently(
         version.spark,
-        lambda: unshrunk.save(version, "unshrunk"),
-        lambda: shrunk.save(version, "tuned"),
+        lambda: pair.only(0).save(version, "unshrunk"),
+        lambda: pair.only(1).save(version, "tuned"),
+        lambda: version.write("errors", additive_errors(pair, tables.read("validation").frame)),
     )
 
 
 def _write_ranking(tables: Version, effects: Version, vectors: Version, version: Version) -> None:
-    unshrunk, tuned = (AdditiveModel.load(effects, name) for name in ("unshrunk", "tuned"))
+    errors, penalty = effects.read("errors").frame, effects.notes["tuned"]["penalty"]
     validation = tables.read("validation").frame
-    ranked = rank_models(unshrunk, tuned, FactorModel.load(vectors), validation)
-    penalty = F.when(F.col("step") == TUNED_STEP, tuned.variants[0].penalty)
-    n_train = F.lit(tuned.n).cast("long")
-    version.write("ranking", ranked.withColumns({"lam": penalty, "n_train": n_train}))
+    version.write("ranking", rank_models(errors, penalty, FactorModel.load(vectors), validation))
 
 
 def full_analysis_run(

@@ -12,16 +12,18 @@ from halfstar.plans.inputs import featured_holdout, plain_holdout
 from halfstar.sources.tables import read_table, usable_ratings
 
 
-def model_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_genre(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per genre: its effect on top of the shrunk model, and the error with and without it."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     movies = read_table(spark, data_dir, "movies")
     return extra_effects.genre_gain(additive.fit(holdout.train), holdout, movies)
 
 
-def model_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_daily_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The effect of how many ratings the user gave that day, and the error with and without it."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return extra_effects.daily_activity_gain(additive.fit(holdout.train), holdout)
 
 
@@ -30,19 +32,25 @@ def movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood.fit(usable_ratings(spark, data_dir)).neighbours
 
 
-def model_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_neighbours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every validation row, predicted from its user's train ratings of its movie's neighbours."""
-    holdout = plain_holdout(spark, data_dir)
+    holdout = plain_holdout(spark, data_dir, output_dir)
     return neighbourhood.fit(holdout.train).predict(holdout.validation)
 
 
-def model_bias_plus_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_bias_plus_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every validation row, predicted by the shrunk model plus a factorisation of its residuals."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return stacked_predictions(holdout.train, holdout.validation).drop(*TIME_COLUMNS)
 
 
-def model_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_boosted_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every validation row, predicted by boosted trees from movie, user and time features."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return boosted_predictions(holdout.train, holdout.validation).drop(*TIME_COLUMNS)

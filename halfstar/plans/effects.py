@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models import additive, joint, popularity
+from halfstar.models import additive, content, joint, popularity
 from halfstar.models.additive import SHRUNK, TIME_EFFECTS, UNSHRUNK, AdditiveModel
 from halfstar.operators.features import with_time_features, with_titles
 from halfstar.plans.inputs import catalogue_years, featured_ratings
@@ -85,3 +85,10 @@ def bias_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = usable_ratings(spark, data_dir)
     movies = read_table(spark, data_dir, "movies")
     return popularity.recommend(additive.fit(ratings, depth=1), ratings, movies)
+
+
+def content_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: the ten unrated catalogue movies whose genres best match what they have liked."""
+    ratings = usable_ratings(spark, data_dir)
+    movies = read_table(spark, data_dir, "movies")
+    return content.recommend(additive.fit(ratings, depth=1), ratings, movies)

@@ -62,7 +62,7 @@ def model_factorization(
 
     The predictions and their error are published in ``factor_validation``, and the error is logged.
     """
-    holdout = plain_holdout(spark, data_dir)
+    holdout = plain_holdout(spark, data_dir, output_dir)
     predicted = factors.fit(holdout.train).predict(holdout.validation)
     folder = f"{output_folder(spark, output_dir)}/factor_validation"
     with versions.publish(spark, folder) as version:
@@ -73,9 +73,9 @@ def model_factorization(
     return stored.frame
 
 
-def mf_tuning_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def mf_tuning_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The errors of three ranks times three penalties within train, with the best marked."""
-    return settings_grid(plain_holdout(spark, data_dir).train)
+    return settings_grid(plain_holdout(spark, data_dir, output_dir).train)
 
 
 def mf_score_requests(
@@ -107,9 +107,9 @@ def mf_fold_in_users(
     return stored_model(spark, data_dir, output_dir).fold_in(usable_messages(spark, data_dir))
 
 
-def mf_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def mf_hit_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per user: how many of the movies that they like in validation are in their top ten."""
-    holdout = plain_holdout(spark, data_dir)
+    holdout = plain_holdout(spark, data_dir, output_dir)
     model, liked = concurrently(
         spark,
         lambda: factors.fit(holdout.train),

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.features import release_years, with_time_features
+from halfstar.operators.features import (
+    MODELLING_COLUMNS,
+    TIME_COLUMNS,
+    release_years,
+    with_time_features,
+)
 from halfstar.operators.splitting import Holdout, hold_out
 from halfstar.sources.scratch import Table
-from halfstar.sources.tables import read_table, usable_ratings
+from halfstar.sources.stages import Stages
+from halfstar.sources.tables import read_table, table_path, usable_ratings
+from halfstar.sources.versions import Version
 
 
 def catalogue_years(spark: SparkSession, data_dir: str) -> Table:
@@ -20,11 +29,43 @@ def featured_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_features(usable_ratings(spark, data_dir), catalogue_years(spark, data_dir))
 
 
-def plain_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    """The standard split of the usable ratings."""
+def plain_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Holdout:
+    """The standard split of the usable ratings: made anew, or the one stored in ``output_dir``."""
+    if output_dir:
+        return read_split(stored_split(spark, data_dir, output_dir), without=TIME_COLUMNS)
     return hold_out(usable_ratings(spark, data_dir))
 
 
-def featured_holdout(spark: SparkSession, data_dir: str) -> Holdout:
+def featured_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Holdout:
     """The same split, with the four time columns."""
+    if output_dir:
+        return read_split(stored_split(spark, data_dir, output_dir))
     return hold_out(featured_ratings(spark, data_dir))
+
+
+def stored_split(spark: SparkSession, data_dir: str, output_dir: str) -> Version:
+    """The ``modelling_tables`` of these inputs. The log is read and split only if there are none."""
+    stages = Stages(spark, output_dir, *(table_path(data_dir, t) for t in ("ratings", "movies")))
+    return stages.run(
+        "modelling_tables", lambda version: write_split(featured_holdout(spark, data_dir), version)
+    )
+
+
+def write_split(holdout: Holdout, version: Version) -> None:
+    """Store 'train' and 'validation' with the seven modelling columns, and again with their time.
+
+    Further splits draw their tickets from the time, and predictions are reported with it.
+    """
+    version.write_all(
+        train=lambda: holdout.train.select(*MODELLING_COLUMNS),
+        validation=lambda: holdout.validation.select(*MODELLING_COLUMNS),
+        timed_train=lambda: holdout.labelled().where("side = 'train'").drop("side"),
+        timed_validation=lambda: holdout.validation,
+    )
+
+
+def read_split(version: Version, without: Sequence[str] = ()) -> Holdout:
+    """The split that :func:`write_split` stored, less some of its columns."""
+    train, validation = (version.read(name).frame for name in ("timed_train", "timed_validation"))
+    sides = train.where("NOT returned"), train.where("returned"), validation
+    return Holdout(*(side.drop("returned", *without) for side in sides))

@@ -13,6 +13,8 @@ from halfstar.operators.features import MODELLING_COLUMNS
 from halfstar.plans.analysis import Analysis, analyse
 from halfstar.plans.chart_data import id_trends, time_trends
 from halfstar.plans.ingestion import unpack_archive
+from halfstar.plans.inputs import read_split
+from halfstar.plans.settings import STANDARD, Settings
 from halfstar.sources.literals import literal_frame
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.versions import Version
@@ -40,18 +42,20 @@ CONTENTS = (
 )
 
 
-def report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def report(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Store the report's tables for the archive in ``input_dir``, and return their index.
 
     It builds on :func:`~halfstar.plans.analysis.analyse` and reuses the stages that are done, so
     all numbers come from one split and one set of fits.
     """
-    analysis = analyse(spark, input_dir, output_dir)
+    analysis = analyse(spark, input_dir, output_dir, settings)
     return analysis.stages.run("report", partial(_write_report, analysis)).read("contents").frame
 
 
 def _write_report(analysis: Analysis, version: Version) -> None:
-    train = analysis.modelling_tables.read("timed_train").frame
+    train = read_split(analysis.modelling_tables).train
     model = AdditiveModel.load(analysis.additive_models, "unshrunk")
     quarantine = analysis.ingested.read("quarantine").frame
     version.write_all(

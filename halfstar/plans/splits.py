@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import splitting
 from halfstar.operators.features import MODELLING_COLUMNS
 from halfstar.operators.sampling import stratified_sample
-from halfstar.operators.splitting import VALIDATION_SEED, VALIDATION_SHARE, Holdout, with_sides
-from halfstar.plans.inputs import featured_holdout, plain_holdout
-from halfstar.session import concurrently
+from halfstar.operators.splitting import VALIDATION_SEED, VALIDATION_SHARE, with_sides
+from halfstar.plans.inputs import plain_holdout, stored_split
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import RATING_COLUMNS, usable_messages, usable_ratings
-from halfstar.sources.versions import Version, publish
 
 
 def stratified_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +26,14 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_holdout(spark, data_dir).labelled().select(*RATING_COLUMNS, "side", "returned")
 
 
-def tuning_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuning_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every train row with its side for tuning: 'tune_train', 'tune_test' or 'discarded'."""
-    return splitting.split_for_tuning(plain_holdout(spark, data_dir).train).labelled()
+    return splitting.split_for_tuning(plain_holdout(spark, data_dir, output_dir).train).labelled()
 
 
-def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distribution of stars on each side of both splits, beside the overall one."""
-    holdout = plain_holdout(spark, data_dir)
+    holdout = plain_holdout(spark, data_dir, output_dir)
     tuning = splitting.split_for_tuning(holdout.train).labelled()
     return splitting.balance(tuning.unionByName(with_sides(validation=holdout.validation)))
 
@@ -46,25 +44,14 @@ def warm_and_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.with_warmth(messages, usable_ratings(spark, data_dir))
 
 
-def write_modelling_tables(holdout: Holdout, version: Version) -> DataFrame:
-    """Store 'train' and 'validation' with the seven modelling columns; return both by ``side``."""
-    train, validation = concurrently(
-        version.spark,
-        lambda: version.write("train", holdout.train.select(*MODELLING_COLUMNS)),
-        lambda: version.write("validation", holdout.validation.select(*MODELLING_COLUMNS)),
-    )
-    stored = with_sides(train=train.frame, validation=validation.frame)
-    return stored.select("side", *MODELLING_COLUMNS)
-
-
 def prepare_modelling_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the train and validation tables in ``modelling_tables``, and return their rows.
 
     The split returns a held row to train unless train has its user and its movie, so every
-    validation row can be predicted.
+    validation row can be predicted. Model jobs that are given the same folder use these tables.
     """
-    holdout = featured_holdout(spark, data_dir)
-    with publish(spark, f"{output_folder(spark, output_dir)}/modelling_tables") as version:
-        return write_modelling_tables(holdout, version)
+    split = stored_split(spark, data_dir, output_folder(spark, output_dir))
+    stored = with_sides(**{side: split.read(side).frame for side in ("train", "validation")})
+    return stored.select("side", *MODELLING_COLUMNS)

@@ -85,6 +85,6 @@ def explore_training_set(
 
     Validation rows enter nothing, so looking at the profile cannot leak them into a model.
     """
-    train = featured_holdout(spark, data_dir).train
+    train = featured_holdout(spark, data_dir, output_dir).train
     with publish(spark, f"{output_folder(spark, output_dir)}/profile") as version:
         return write_profile(train, version)

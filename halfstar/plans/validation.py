@@ -14,26 +14,30 @@ from halfstar.sources.tables import usable_ratings
 from halfstar.sources.versions import publish_table
 
 
-def bias_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def bias_ladder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The errors of seven unshrunk models: the plain mean, then one more effect at each step."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     model = additive.fit(holdout.train, [UNSHRUNK])
     return evaluation.ladder(model, holdout.train, holdout.validation)
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The error of each penalty from 0 to 10 on a fifth of the train rows, with the best marked."""
-    return tuning.penalty_curve(featured_holdout(spark, data_dir).train)
+    return tuning.penalty_curve(featured_holdout(spark, data_dir, output_dir).train)
 
 
-def lambda_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_cross_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The five-fold error of each penalty within train, and its spread between the folds."""
-    return tuning.cross_validate(featured_holdout(spark, data_dir).train)
+    return tuning.cross_validate(featured_holdout(spark, data_dir, output_dir).train)
 
 
-def model_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_regularized(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One row: the tuned penalty, and the validation error after refitting on all train rows."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     penalty = tuning.best_penalty(tuning.penalty_curve(holdout.train))
     model = additive.fit(holdout.train, [Variant(penalty)])
     measured = evaluation.errors(model.attach(holdout.validation), [model.prediction()])
@@ -49,32 +53,38 @@ def prediction_output(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish ``validation_predictions``: each row's prediction and the effects behind it."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     explained = additive.fit(holdout.train).explain(holdout.validation).drop(*TIME_COLUMNS)
     return publish_table(explained, output_folder(spark, output_dir), "validation_predictions")
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The shrunk model's errors, by how many train ratings the user and the movie have."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return diagnostics.errors_by_support(additive.fit(holdout.train), holdout.validation)
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether predicted stars match the stars given, and what clipping to the scale would gain."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return diagnostics.calibration(additive.fit(holdout.train), holdout.validation)
 
 
-def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each effect is worth: the validation error of the shrunk model refitted without it."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return diagnostics.ablation(holdout.train, holdout.validation)
 
 
-def ladder_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ladder_gain_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each ladder step's gain with a 95% interval, to tell real gains from noise."""
-    holdout = featured_holdout(spark, data_dir)
+    holdout = featured_holdout(spark, data_dir, output_dir)
     return diagnostics.gain_intervals(additive.fit(holdout.train, [UNSHRUNK]), holdout.validation)
 
 

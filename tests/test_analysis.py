@@ -3,10 +3,23 @@
 import numpy as np
 import pytest
 
-from halfstar.plans import analysis, comparison, ingestion_sql, report, splits_sql, validation_sql
+from halfstar.cli import main
+from halfstar.plans import (
+    analysis,
+    comparison,
+    ingestion_sql,
+    inputs,
+    report,
+    selection,
+    splits,
+    splits_sql,
+    validation,
+    validation_sql,
+)
 from halfstar.plans.training_profile_sql import EXPLORE_TRAINING_SET
 from halfstar.sources import versions
-from tests.helpers import assert_same_table, run_sql, to_pandas
+from tests import by_hand
+from tests.helpers import assert_same_table, root_mean_square, run_sql, to_pandas
 from tests.made_up import write_tables
 
 
@@ -63,7 +76,7 @@ def resumed(spark, odd_dir, tmp_path_factory):
     """The output folder and the ranking of an analysis that failed while tuning and was rerun."""
     output = tmp_path_factory.mktemp("analysis")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(analysis.tuning, "penalty_curve", lambda train: 1 / 0)
+        patch.setattr(analysis.tuning, "penalty_curve", lambda *arguments: 1 / 0)
         analysis.full_analysis_run(spark, odd_dir, str(output))
     return output, to_pandas(analysis.full_analysis_run(spark, odd_dir, str(output)))
 
@@ -91,3 +104,41 @@ def test_the_report_reuses_the_fits_and_lists_readable_tables(spark, odd_dir, re
     assert len(contents) == len(report.CONTENTS)
     for entry in contents:
         assert spark.read.parquet(f"{output}/{entry.folder}").count() == entry.n_rows > 0
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_passes_its_settings_to_the_analysis(monkeypatch):
+    def refuse(spark, input_dir, output_dir, settings):
+        raise LookupError(settings.notes())
+
+    monkeypatch.setattr(analysis, "analyse", refuse)
+    command = (
+        "analyse --input a --output b --validation-share 0.15 --validation-seed 3 --tuning-share 1/4 "
+        "--tuning-seed 822 --n-factors 5 --factor-penalty 0.2 --factor-passes 10 --penalties"
+    )
+    with pytest.raises(LookupError) as raised:
+        main([*command.split(), *(f"{whole}.5" for whole in range(10))])
+    assert raised.value.args[0] == comparison.STABILITY_RUNS[2].notes()
+
+
+def test_model_jobs_use_the_stored_split_without_reading_the_log(spark, odd_dir, tmp_path, monkeypatch):
+    output = str(tmp_path)
+    splits.prepare_modelling_tables(spark, odd_dir, output)
+    monkeypatch.delattr(inputs, "usable_ratings")
+    predicted = validation.prediction_output(spark, odd_dir, output)
+    assert_same_table(predicted.toArrow(), run_sql(odd_dir, validation_sql.PREDICTION_OUTPUT))
+    tuning = splits.tuning_split(spark, odd_dir, output)
+    assert_same_table(tuning.toArrow(), run_sql(odd_dir, splits_sql.TUNING_SPLIT))
+
+    additive, factors = selection.publish_best_model(spark, odd_dir, output).sort("model").collect()
+    definitions = by_hand.Definitions(odd_dir)
+    keys = definitions.train[by_hand.KEYS].nunique(dropna=False)
+    error = root_mean_square(definitions.based.query("not learn")["residual"])
+    sizes = len(definitions.train), len(definitions.validation)
+    assert additive[1:6] == pytest.approx((*sizes, 1 + keys.sum(), error, error))
+    assert (*factors[1:4], factors.exact_rmse) == (*sizes, 10 * keys[:2].sum(), None)
+    winner, loser = sorted([additive, factors], key=lambda row: row.rmse)
+    assert winner.published and not loser.published
+    rows = inputs.featured_holdout(spark, odd_dir, output).validation
+    scored = to_pandas(selection.best_model(spark, output).score(rows))
+    assert root_mean_square(scored["pred"] - scored["rating"]) == pytest.approx(winner.rmse)

@@ -3,6 +3,7 @@
 import pytest
 
 from halfstar.cli import jobs
+from halfstar.models.boosting import boosted_predictions
 from halfstar.plans import challengers
 from halfstar.plans.validation_sql import SHRUNK_ON_TRAIN
 from halfstar.session import map_concurrently
@@ -35,6 +36,24 @@ def test_every_validation_row_is_predicted_and_the_baseline_beaten(
     assert error(medium, "pred") < share_of_its_error * to_beat
 
 
+@pytest.mark.parametrize("leave_one_out", [False, True])
+def test_the_trees_learn_an_interaction_that_no_sum_of_effects_can(spark, leave_one_out):
+    rows = spark.range(6_000).selectExpr(
+        "id",
+        "pmod(hash(id, 1), 50) AS user_id",
+        "pmod(hash(id, 2), 40) AS movie_id",
+        "pmod(hash(id, 3), 12) + 1 AS month_rating",
+        "1960 + movie_id AS year_release",
+        "2020 AS year_rating",
+        "if(id % 9 = 0, NULL, year_rating - year_release) AS years_lapsed",
+        "if((month_rating <= 5) = (year_release < 1976), 4.5D, 1.5D) AS rating",
+    )
+    train, tested = rows.where("id >= 500"), rows.where("id < 500")
+    predicted = boosted_predictions(train, tested, leave_one_out=leave_one_out)
+    table = predicted.selectExpr("*", "3 + b_i + b_u AS additive").toArrow()
+    assert error(table, "pred") < 0.3 * error(table, "additive")
+
+
 def test_jobs_without_sql_accept_empty_tables(spark, empty_dir):
     others = {name: job for name, job in jobs().items() if name not in STATEMENTS}
     results = map_concurrently(spark, lambda job: job(spark, empty_dir).collect(), others.values())
@@ -43,6 +62,8 @@ def test_jobs_without_sql_accept_empty_tables(spark, empty_dir):
         "full_analysis_run": 9,
         "leaderboard": 9,
         "mf_tuning_grid": 9,
+        "publish_best_model": 2,
+        "ranking_stability": 27,
         "recommender_comparison": 3,
         "table_profile": 7,
     }
