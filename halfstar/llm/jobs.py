@@ -45,8 +45,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
-def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Locate passwords, keys and tokens in each document, skipping what a ledger already knows."""
+def secret_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Locate passwords, keys and tokens in each document, keeping a ``secret_ledger`` of scans."""
+    ledger = output_dir and f"{output_dir}/secret_ledger"
     scanned = secret_ledger.scan(read_table(spark, data_dir, "documents"), ledger=ledger)
     kinds = [rule.kind for rule in secret_rules.BASE_RULES]
 
