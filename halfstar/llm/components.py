@@ -30,7 +30,7 @@ def smallest_reachable(links: DataFrame) -> Table:
 
 
 def _parents(edges: DataFrame) -> Table:
-    """The smallest of each node and its neighbours. In a star, only the centre has several links."""
+    """The smallest of each node and its neighbours. Only a star's centre has several links."""
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
     parents = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
     return staged(parents, unsettled=F.expr("count_if(parent < node AND degree > 1)"))

@@ -125,8 +125,8 @@ class _Outliner(HTMLParser):
 
     def end_run(self) -> None:
         if text := " ".join("".join(self.run).split()):
-            link_chars, parent = min(self.link_chars, len(text)), self.stack[-1].block
-            self.nodes.append(Node(TEXT, parent, text=text, link_chars=link_chars, links=self.links))
+            linked, parent = min(self.link_chars, len(text)), self.stack[-1].block
+            self.nodes.append(Node(TEXT, parent, text=text, link_chars=linked, links=self.links))
         self.run, self.link_chars, self.links, self.after_break = [], 0, 0, False
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:

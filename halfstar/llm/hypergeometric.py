@@ -88,6 +88,7 @@ def _children() -> Column:
         holdings = f"filter(zip_with(holdings, drawn, (h, n) -> {share}), h -> h.blocks > 0)"
         return f"struct({shard} AS shard, {shards} AS shards, {holdings} AS holdings)"
 
-    left = child("shard", "shards DIV 2", "h.first_slot", "n")
-    right = child("shard + shards DIV 2", "shards - shards DIV 2", "h.first_slot + n", "h.blocks - n")
+    half = "shards DIV 2"
+    left = child("shard", half, "h.first_slot", "n")
+    right = child(f"shard + {half}", f"shards - {half}", "h.first_slot + n", "h.blocks - n")
     return F.expr(f"array({left}, {right})")

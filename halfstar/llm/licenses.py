@@ -52,7 +52,8 @@ def scan(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     detections = let(F.array_intersect("words", F.split(F.lit(keywords), " ")), detect)
     return (
         documents.select(document_id(), words.alias("words"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), detections.alias("detections"))
+        .withColumns({"n_words": F.size("words").cast("long"), "detections": detections})
+        .drop("words")
         .withColumn("labels", F.sort_array(F.array_distinct("detections.label")))
         .withColumn("score", F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)))
     )

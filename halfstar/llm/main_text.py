@@ -30,7 +30,7 @@ def extract(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by an empty line. The page is read whole, however long or deeply nested. If
-    it is null or empty, or has no main text, the text is empty. Of tied nodes the first is the core.
+    it is null or empty, or has no main text, the text is empty. The first of tied nodes wins.
     Every row gives one row, and other columns stay unless they have one of the two new names.
     """
 

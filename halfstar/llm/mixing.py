@@ -54,7 +54,7 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source``."""
+        """Per row: its id and size, its source's size and target, and the words ``taken``."""
         taken = self.spans.groupBy("row").agg(F.sum("words").alias("taken"))
         return self.rows.join(taken, "row", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
@@ -182,12 +182,13 @@ def _block_spans(rows: DataFrame, settings: Settings) -> DataFrame:
         seed=settings.seed,
     )
     width = settings.block_words
+    blocks = F.expr(f"sequence(begin DIV {width}, (stop - 1) DIV {width})")
     return (
         lined_up.where("offset < quota")
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - offset - 1) DIV source_size))"))
         .withColumn("begin", F.expr("epoch * source_size + offset"))
         .withColumn("stop", F.expr("least(begin + size, quota)"))
-        .withColumn("block", F.expr(f"explode(sequence(begin DIV {width}, (stop - 1) DIV {width}))"))
+        .withColumn("block", F.explode(blocks))
         .withColumn("first_word", F.expr(f"greatest(block * {width} - begin, 0)"))
         .withColumn("words", F.expr(f"least((block + 1) * {width}, stop) - begin - first_word"))
     )

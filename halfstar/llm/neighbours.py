@@ -75,10 +75,10 @@ class Index:
 
         cell = "width", "shard", "block"
         found = trees.groupBy(*cell).cogroup(questions.groupBy(*cell))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             found.applyInArrow(search, "query_id long, vec_id long, score double")
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
 
@@ -133,4 +133,5 @@ def _to_each(rows: DataFrame, name: str, parts: int) -> DataFrame:
 
 
 def _arrays(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return vectors["vec_id"].to_numpy(), to_matrix(vectors["embedding"], vectors["width"][0].as_py())
+    width = vectors["width"][0].as_py()
+    return vectors["vec_id"].to_numpy(), to_matrix(vectors["embedding"], width)

@@ -1,6 +1,6 @@
 """One shard's vantage-point tree (Yianilos, SODA 1993), searched for many queries at once.
 
-The tree is just an order of the vectors. The first half of a range of that order lies within a radius
+The tree is an order of the vectors. The first half of a range of that order lies within a radius
 of one of them, the vantage point, and the second half beyond. The radius and the vantage point's
 place are kept with the first vector of the second half. Short ranges are leaves, and have neither.
 
@@ -22,7 +22,7 @@ _NOTHING_YET = -1e300
 
 
 def arrange(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that makes a tree of these vectors, and by place the radii (else NaN) and vantages."""
+    """The tree order of these vectors, and by place the radii (else NaN) and vantage points."""
     points = _on_sphere(vectors)
     order, radii = np.arange(len(points)), np.full(len(points), np.nan)
     vantages, ranges = np.zeros(len(points), np.int64), [(0, len(points))]
@@ -55,7 +55,7 @@ class Tree:
     def search(
         self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of (query id, neighbour's id, inner product): the best k other than its own id."""
+        """Batches of query ids, their best k other ids, and the inner products."""
         for start in range(0, len(ids), QUERIES_AT_ONCE):
             batch = slice(start, start + QUERIES_AT_ONCE)
             yield _Search(self, ids[batch], queries[batch], k, relaxation).run()
@@ -136,7 +136,7 @@ class _Search:
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale all vectors alike into the unit ball, and add the component that each lacks to its rim."""
+    """Scale all vectors alike into the unit ball, and add a component that reaches its rim."""
     scaled = vectors / np.abs(vectors).max()
     scaled /= np.linalg.norm(scaled, axis=1).max()
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])

@@ -150,14 +150,16 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(
     everything = [*JOBS.values(), corpus_pipeline.run]
     found = map_concurrently(spark, lambda job: job(spark, str(tmp_path)).toArrow(), everything)
     assert not any(map(len, found))
-    assert [table.schema.types for table in found[:-1]] == [t.schema.types for t in results.values()]
+    for empty, filled in zip(found, results.values()):
+        assert empty.schema.types == filled.schema.types
 
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     rows = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     labels = dict(stored_rows(small_dir, "labels", "doc_id", "quality"))
     clean = max((row for row in rows if labels.get(row["doc_id"])), key=lambda row: row["n_chars"])
-    rows += [clean, clean | {"doc_id": 900}, clean | {"doc_id": 901, "text": clean["text"] + " end"}]
+    near_copy = clean | {"doc_id": 901, "text": clean["text"] + " end"}
+    rows += [clean, clean | {"doc_id": 900}, near_copy]
     rows += [{"doc_id": 1_000 + n, "text": text} for n, text in enumerate(ODD_TEXTS)] + [{}]
     table = pa.Table.from_pylist([dict.fromkeys(CLASHING_NAMES, "clash") | row for row in rows])
     pq.write_table(table, tmp_path / "documents.parquet")

@@ -39,7 +39,7 @@ LAYOUTS = {
         f"<article><header>{HEADLINE}</header>{FIRST}<div class='ad-slot'>{prose(5, 40)}</div>"
         f"<script>let a = '</p>';</script><!-- note --><form><p>Sign up</p><input></form>"
         f"<p hidden>unseen</p><p style='display: none'>unseen</p>{REST}{LINKS}"
-        f"<section class='reader-comments'>{CHATTER}</section><footer>Filed under</footer></article>"
+        f"<section class='reader-comments'>{CHATTER}</section><footer>Filed</footer></article>"
     ),
     "a form around everything": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "nothing closed": f"<nav>{LINKS}</nav></div><article>{HEADLINE}"
@@ -92,6 +92,7 @@ def test_every_row_gives_one_row(spark):
         (4, "<div>" * 20_000 + "deep 😀", "deep 😀"),
         *[(None, "<p>twice", "twice")] * 2,
     ]
-    pages = documents(spark, [(n, html, "old") for n, html, _ in cases], "id int, html string, text string")
+    rows = [(n, html, "old") for n, html, _ in cases]
+    pages = documents(spark, rows, "id int, html string, text string")
     found = extract(pages).select("id", "text", "n_chars", "score").collect()
     assert in_order(found) == in_order((n, text, len(text), "clash") for n, _, text in cases)

@@ -80,7 +80,8 @@ def test_shards_are_even_and_mixed_and_no_word_is_drawn_twice_in_an_epoch(mixed)
 def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, mixed):
     weights = literal_frame(spark, WEIGHTS.items(), "source string, weight int")
     again = mixing.mix(documents(spark, ROWS[::-1], SCHEMA, partitions=7), weights, SETTINGS)
-    assert in_order(again.spans.drop("row").collect()) == in_order(mixed.spans.drop("row").collect())
+    first, second = (in_order(result.spans.drop("row").collect()) for result in (mixed, again))
+    assert first == second
 
 
 def test_whole_documents_miss_a_target_by_half_a_document_at_most(corpus, mixed):
@@ -96,9 +97,8 @@ def test_whole_documents_miss_a_target_by_half_a_document_at_most(corpus, mixed)
 def test_sources_without_a_weight_give_nothing_and_the_others_stop_at_their_cap(spark):
     rows = [(1, "a b", "wanted"), (2, prose(1, 50), "unlisted"), (3, "c", "zero"), (4, "d", "null")]
     weights = [("wanted", 1.0), ("zero", 0.0), ("null", None), ("absent", 9.0)]
-    result = mixing.mix(
-        documents(spark, rows, SCHEMA), literal_frame(spark, weights, "source string, weight double")
-    )
+    wanted = literal_frame(spark, weights, "source string, weight double")
+    result = mixing.mix(documents(spark, rows, SCHEMA), wanted)
     assert dict(result.usage().select("doc_id", "taken").collect()) == {1: 6, 2: 0, 3: 0, 4: 0}
 
 
@@ -107,7 +107,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark, population, marked,
     figures = (F.lit(value).cast("long") for value in (population, marked, draws))
     outcomes = spark.range(10_000).select(hypergeometric(*figures, F.col("id")).alias("outcome"))
     seen = np.bincount(outcomes.toArrow()["outcome"], minlength=draws + 1) / 10_000
-    ways = [math.comb(marked, k) * math.comb(population - marked, draws - k) for k in range(draws + 1)]
+    others = population - marked
+    ways = [math.comb(marked, k) * math.comb(others, draws - k) for k in range(draws + 1)]
     exact = [count / math.comb(population, draws) for count in ways]
     assert np.abs(np.cumsum(seen - exact)).max() < 0.02
 

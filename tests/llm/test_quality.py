@@ -48,7 +48,8 @@ def test_scores_are_the_weighted_vote_of_the_exact_neighbours(spark, classifier)
 
 def test_the_end_of_a_long_text_counts_and_accepted_rows_are_unchanged(spark, classifier):
     spoiled = prose(1, 2_000) + " " + " ".join(junk(2 * n + 1) for n in range(500))
-    rows = documents(spark, [(1, prose(1, 2_000)), (2, spoiled), (None, prose(3, 90)), (4, junk(400))])
+    texts = [(1, prose(1, 2_000)), (2, spoiled), (None, prose(3, 90)), (4, junk(400))]
+    rows = documents(spark, texts)
     accepted = classifier.accepted(rows)
     assert accepted.dtypes == rows.dtypes
     assert {row.doc_id for row in accepted.collect()} == {1, None}

@@ -81,8 +81,8 @@ def test_components_of_a_path_and_of_a_hub_with_the_largest_id(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose(4, 2_000), prose(5, 50)
-    rows = [(2, text), (1, text + " more"), (3, other), (3, other), (None, other), (4, None), (5, "")]
-    frame = documents(spark, rows)
+    rows = [(2, text), (1, text + " more"), (3, other), (3, other), (None, other)]
+    frame = documents(spark, [*rows, (4, None), (5, "")])
     kept = simhash.drop_near_duplicates(frame)
     assert kept.dtypes == frame.dtypes
     assert in_order(kept.select("doc_id").collect()) == [(1,), (3,), (4,), (None,)]
