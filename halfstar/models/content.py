@@ -60,10 +60,10 @@ def recommend(
         "user_id", "shelf", cosine.alias("score"), F.slice(front, 1, length).alias("depths")
     )
 
-    candidates = revisited.union(unvisited).where("score > 0").withColumn("depth", F.explode("depths"))
+    matches = revisited.union(unvisited).where("score > 0")
     order = Window.partitionBy("user_id").orderBy(-F.round("score", COMPARED_DECIMALS), "position")
     return (
-        lookup(candidates, chart, "shelf", "depth")
+        lookup(matches.withColumn("depth", F.explode("depths")), chart, "shelf", "depth")
         .where("movie_id IS NOT NULL")
         .select("user_id", F.row_number().over(order).alias("place"), "movie_id", "score", "b_i")
         .where(F.col("place") <= length)

@@ -296,7 +296,7 @@ def _alternate_in_blocks(
     packed: Table, starts: Sequence[Table], candidates: Sequence[Settings]
 ) -> list[_Fit]:
     spark = packed.frame.sparkSession
-    tables = map_concurrently(spark, lambda start: start.frame.toArrow().sort_by("movie_id"), starts)
+    tables = map_concurrently(spark, lambda one: one.frame.toArrow().sort_by("movie_id"), starts)
     vectors = [to_matrix(table["factors"], one.rank) for table, one in zip(tables, candidates)]
     sides, passes = {}, [[] for _ in candidates]
     for done in range(max(one.passes for one in candidates)):

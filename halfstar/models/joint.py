@@ -88,7 +88,7 @@ def _conjugate_gradients(system: _System, tolerance: float) -> tuple[Table, np.n
 
 
 class _System:
-    """The ratings as cells, and how movies and time keys overlap. Time keys go by their ``place``."""
+    """The ratings as cells, and how movies and time keys overlap. Time keys go by ``place``."""
 
     def __init__(self, train: DataFrame, start: AdditiveModel) -> None:
         self.start, self.penalty = start, start.variants[0].penalty
@@ -104,7 +104,7 @@ class _System:
         by_user = cells.repartition(shuffle_partitions(train.sparkSession), "user_id")
         self.cells = bucketed(by_user, "user_id").frame.withColumn("places", F.array(*TIME_EFFECTS))
         self.movies = self._movies()
-        # Not inv(): OpenBLAS's threaded LU can deadlock in a process that has forked to start the JVM.
+        # Not inv(): OpenBLAS's threaded LU can deadlock once the process has forked for the JVM.
         self.time_inverse = np.linalg.pinv(self._time_system(), hermitian=True)
 
     def downhill(
@@ -159,7 +159,7 @@ class _System:
     def _with_user_effects(
         self, movies: Table, point: str, times: np.ndarray, with_ratings: bool
     ) -> DataFrame:
-        """The cells with what movies and time leave as ``residual``, and the best ``b_u`` for it."""
+        """The cells with the ``residual`` of movies and time, and the best ``b_u`` for it."""
         effects = movies.frame.selectExpr("movie_id", "n AS raters", f"{point} AS b_i")
         narrow = replace(self.start.effects["b_i"], frame=effects)
         explained = sum((_constants(times)[F.col(name)] for name in TIME_EFFECTS), F.col("b_i"))
@@ -170,7 +170,7 @@ class _System:
         return cells.withColumn("residual", residual).withColumn("b_u", best)
 
     def _movies(self) -> Table:
-        """Each movie's starting ``value``, its ``stiffness``, and its ``shares`` in the time keys."""
+        """Each movie's starting ``value``, ``stiffness`` and ``shares`` in the time keys."""
         overlaps = self.cells.select("movie_id", F.explode("places").alias("place"), "n")
         listed = (
             overlaps.groupBy("movie_id", "place")

@@ -1,6 +1,6 @@
 """Each movie's nearest neighbours, by the exact cosine of their columns in a sparse matrix.
 
-No pair of a user's movies ever becomes a row. A task has a fixed strip of the movies, streams blocks
+No pair of a user's movies ever becomes a row. A task has a fixed strip of movies, streams blocks
 of whole users through one accumulator of their products with all movies, and emits once. What is
 shuffled therefore follows the number of tasks, not the number of ratings. No user and no partner is
 capped or sampled.

@@ -46,7 +46,8 @@ def analyse(
 ) -> Analysis:
     """Run, or resume, the analysis of the archive in ``input_dir``."""
     inputs = f"{input_dir}/{RATINGS_FILE}", f"{input_dir}/{MOVIES_FILE}"
-    ingested = Stages(spark, output_dir, *inputs).run("ingested", partial(write_ingested, input_dir))
+    loading = Stages(spark, output_dir, *inputs)
+    ingested = loading.run("ingested", partial(write_ingested, input_dir))
     stages = Stages(spark, output_dir, *inputs, **settings.notes())
     tables = stages.run("modelling_tables", partial(_write_split, ingested, settings))
     train = tables.read("train").frame

@@ -44,7 +44,7 @@ def featured_holdout(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stored_split(spark: SparkSession, data_dir: str, output_dir: str) -> Version:
-    """The ``modelling_tables`` of these inputs. The log is read and split only if there are none."""
+    """The ``modelling_tables`` of these inputs. The log is split only if there are none."""
     stages = Stages(spark, output_dir, *(table_path(data_dir, t) for t in ("ratings", "movies")))
     return stages.run(
         "modelling_tables", lambda version: write_split(featured_holdout(spark, data_dir), version)

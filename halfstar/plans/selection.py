@@ -55,7 +55,8 @@ def publish_best_model(
     rows = []
     for family, (model, error) in measured.items():
         sizes = train.rows, validation.rows, model.n_parameters
-        rows.append((family, *sizes, error, error if family == "additive" else None, family == winner))
+        exact = error if family == "additive" else None
+        rows.append((family, *sizes, error, exact, family == winner))
     return literal_frame(spark, rows, _SCHEMA)
 
 

@@ -44,7 +44,8 @@ def start(
         )
         sinks.running_sums(terms, "daily_sums", version, previous)
 
-    return inbox.start(inbox.deliveries(spark), sinks.once_per_message(spark, folder, write), folder)
+    sink = sinks.once_per_message(spark, folder, write)
+    return inbox.start(inbox.deliveries(spark), sink, folder)
 
 
 def _pinned(model: AdditiveModel, years: Table, folder: str) -> tuple[AdditiveModel, Table]:

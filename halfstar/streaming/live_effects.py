@@ -48,7 +48,8 @@ def start(spark: SparkSession, inbox: Inbox, log: DataFrame, folder: str) -> Str
             terms = terms.union(_log_totals(spark, folder))
         version.write("effects", _effects(sinks.running_sums(terms, "totals", version, previous)))
 
-    return inbox.start(inbox.deliveries(spark), sinks.once_per_message(spark, folder, write), folder)
+    sink = sinks.once_per_message(spark, folder, write)
+    return inbox.start(inbox.deliveries(spark), sink, folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,7 @@ class _Finishing(StreamingQuery):
 
 
 def current_model(spark: SparkSession, folder: str) -> FactorModel:
-    """The model of the last retraining, with the users and movies that have been folded in since."""
+    """The model of the last retraining, with the users and movies folded in since."""
     return _with_newcomers(versions.current(spark, f"{folder}/factor_model"), folder)
 
 
@@ -135,7 +135,7 @@ def _with_newcomers(retrained: Version, folder: str) -> FactorModel:
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The current vectors, each with its ``n`` ratings so far, of which ``n_fresh`` are messages."""
+    """The current vectors, each with its ``n`` ratings, of which ``n_fresh`` are messages."""
     retrained = versions.current(spark, f"{folder}/factor_model")
     messages = sinks.read_appended(spark, folder, "messages", _SCHEMA)
     ids = messages.selectExpr("version", "user_id AS user", "movie_id AS movie")

@@ -77,7 +77,9 @@ def first_seen(rows: DataFrame, keys: list[str], period: Column, version: Versio
     return fresh.select(*rows.columns)
 
 
-def running_sums(terms: DataFrame, name: str, version: Version, previous: Version | None) -> DataFrame:
+def running_sums(
+    terms: DataFrame, name: str, version: Version, previous: Version | None
+) -> DataFrame:
     """Add a batch's terms to the previous version's table of sums by its first column; store it."""
     if previous:
         terms = terms.unionByName(previous.read(name).frame)

@@ -73,7 +73,7 @@ def density(values, grid, width):
 
 
 def neighbourhood(rows):
-    """Both effects, the users' values, and each movie's twenty (neighbour, cosine, common users)."""
+    """Both effects, the users' values, and each movie's (neighbour, cosine, common users)."""
     model = fit(rows, keys=KEYS[:2])
     residuals = rows["rating"] - parts(model, rows).sum(axis=1)
     values = residuals.groupby([rows["user_id"], rows["movie_id"]]).mean().unstack()
@@ -83,7 +83,7 @@ def neighbourhood(rows):
     for movie in values:
         order = (-cosines[movie].round(9).drop(movie)).sort_values(kind="stable")
         chosen = [other for other in order.index if order[other] < 0 and common[movie][other] >= 5]
-        near[movie] = [(other, cosines[movie][other], common[movie][other]) for other in chosen[:20]]
+        near[movie] = [(m, cosines[movie][m], common[movie][m]) for m in chosen[:20]]
     return model, values, near
 
 
@@ -104,8 +104,8 @@ class Definitions:
         self.train = pd.concat([kept, returned])
 
     def featured(self, table):
-        rows = pd.read_parquet(f"{self.data_dir}/{table}.parquet").dropna().query("0 <= rating <= 5")
-        rows = rows.astype({"user_id": int, "movie_id": int, "ts": int})
+        rows = pd.read_parquet(f"{self.data_dir}/{table}.parquet").dropna()
+        rows = rows.query("0 <= rating <= 5").astype({"user_id": int, "movie_id": int, "ts": int})
         when, released = pd.to_datetime(rows["ts"], unit="s").dt, rows["movie_id"].map(self.years)
         return rows.assign(
             month_rating=when.month,
@@ -137,7 +137,8 @@ class Definitions:
 
     def rating_year_histogram(self):
         for stars, years in self.rows.groupby("stars")["year_rating"]:
-            yield from ((n, stars, *rest) for n, *rest in histogram(self.rows["year_rating"], years))
+            for number, *figures in histogram(self.rows["year_rating"], years):
+                yield number, stars, *figures
 
     def rating_density_by_month(self):
         months, ratings = self.rows.groupby("month_rating")["rating"], self.rows["rating"]
@@ -225,7 +226,8 @@ class Definitions:
         supports = (self.predicted[key].map(self.train[key].value_counts()) for key in FIELDS[:2])
         bands = [support.map(lambda n: 10 ** (len(str(n)) - 1)) for support in supports]
         for band, rows in self.predicted.groupby(bands):
-            errors, plain = rows["pred"] - rows["rating"], self.train["rating"].mean() - rows["rating"]
+            errors = rows["pred"] - rows["rating"]
+            plain = self.train["rating"].mean() - rows["rating"]
             yield *band, len(rows), errors.mean(), errors.abs().mean(), rms(errors), rms(plain)
 
     def prediction_calibration(self):
@@ -273,7 +275,8 @@ class Definitions:
             length, offers = math.hypot(*profile.values()), []
             for movie, genres in self.genres.items():
                 if movie not in rated and (overlap := sum(profile[genre] for genre in genres)):
-                    offers.append((movie, overlap / length / len(genres) ** 0.5, effects.get(movie, 0)))
+                    cosine = overlap / length / math.sqrt(len(genres))
+                    offers.append((movie, cosine, effects.get(movie, 0)))
             offers.sort(key=lambda offer: (-round(offer[1], 9), -round(offer[2], 9), offer[0]))
             yield from ((user, place, *offer) for place, offer in enumerate(offers[:10], 1))
 
@@ -305,7 +308,7 @@ class Definitions:
                 yield name, None if math.isnan(value) else value, *n, *share, distance
 
     def additive_steps(self, percents, seeds, penalties):
-        """Of a comparison: (step, tuned penalty, train rows, rows, rows missed, error) up to step 8."""
+        """Steps 1 to 8, each with the tuned penalty, train rows, rows, rows missed and error."""
         kept, validation, returned = split(self.rows, percents[0], seeds[0])
         train = pd.concat([kept, returned])
         fitted, tested, _ = split(train, percents[1], seeds[1])

@@ -113,15 +113,18 @@ def test_the_command_line_passes_its_settings_to_the_analysis(monkeypatch):
 
     monkeypatch.setattr(analysis, "analyse", refuse)
     command = (
-        "analyse --input a --output b --validation-share 0.15 --validation-seed 3 --tuning-share 1/4 "
-        "--tuning-seed 822 --n-factors 5 --factor-penalty 0.2 --factor-passes 10 --penalties"
+        "analyse --input a --output b --validation-share 0.15 --validation-seed 3 "
+        "--tuning-share 1/4 --tuning-seed 822 --n-factors 5 --factor-penalty 0.2 "
+        "--factor-passes 10 --penalties"
     )
     with pytest.raises(LookupError) as raised:
         main([*command.split(), *(f"{whole}.5" for whole in range(10))])
     assert raised.value.args[0] == comparison.STABILITY_RUNS[2].notes()
 
 
-def test_model_jobs_use_the_stored_split_without_reading_the_log(spark, odd_dir, tmp_path, monkeypatch):
+def test_model_jobs_use_the_stored_split_without_reading_the_log(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     output = str(tmp_path)
     splits.prepare_modelling_tables(spark, odd_dir, output)
     monkeypatch.delattr(inputs, "usable_ratings")

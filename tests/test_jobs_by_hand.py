@@ -18,7 +18,7 @@ NAMES = [name for name in jobs() if hasattr(Definitions, name)]
 
 def assert_same_rows(found, expected):
     def order(row):
-        return repr([v if v is None or isinstance(v, str) else round(v + 0.0, 6) + 0.0 for v in row])
+        return repr([round(v, 6) + 0.0 if isinstance(v, int | float) else v for v in row])
 
     def plain(rows):
         return sorted(([np.asarray(value).item() for value in row] for row in rows), key=order)

@@ -59,7 +59,8 @@ def test_top_products_are_exact_with_ties_zeros_and_exclusions(
 
 def test_a_catalogue_within_the_limit_is_not_copied_for_each_block(spark, capsys):
     queries, items = (vector_table(spark, name, np.ones((5_000, 2))) for name in ("query", "item"))
-    top_products(queries, items, literal_frame(spark, [(1, 1)], "query long, item long"), 3).explain()
+    excluded = literal_frame(spark, [(1, 1)], "query long, item long")
+    top_products(queries, items, excluded, length=3).explain()
     plan = capsys.readouterr().out
     assert "CoGroups" not in plan and plan.count("Scan ExistingRDD") == 1
 
