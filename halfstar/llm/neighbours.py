@@ -50,8 +50,8 @@ class Index:
     ) -> DataFrame:
         """Each query's k best: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-        Half of a tree is skipped if ``relaxation`` times its least possible distance exceeds that
-        of the k-th best so far. So 1 is exact, and larger factors trade recall for time.
+        Half of a tree is skipped if its least possible distance, stretched by ``relaxation``,
+        exceeds that of the k-th best so far. So 1 is exact, and more trades recall for time.
 
         Queries have the columns of the indexed table and obey the same rules. A query never finds
         its own id, meets only vectors of its own length, and gets all of them if there are fewer

@@ -93,7 +93,7 @@ class _Search:
 
     def _from_without(self, start: int, end: int, rows: np.ndarray, gap: np.ndarray) -> None:
         """Search a range of which, by the triangle inequality, nothing is nearer than ``gap``."""
-        near = (gap - _DISTANCE_SLACK) * self.relaxation <= _distances(self.products[rows, 0])
+        near = gap - _DISTANCE_SLACK <= _distances(self.products[rows, 0])
         rows, gap = rows[near], gap[near]
         middle, beyond = (start + end) // 2, self._beyond_radius(start, end, rows)
         if beyond is not None:
@@ -101,14 +101,19 @@ class _Search:
             self._from_without(middle, end, rows, np.maximum(gap, -beyond))
 
     def _beyond_radius(self, start: int, end: int, rows: np.ndarray) -> np.ndarray | None:
-        """How far outside a range's radius the queries lie. A leaf has none, and is scanned."""
+        """How far outside a range's radius the queries lie. A leaf has none, and is scanned.
+
+        The relaxation stretches that distance, but only one radius of it. Short vectors huddle at
+        the sphere's pole, far from every query, and stretching all of it would rule them all out.
+        """
         middle = (start + end) // 2
         if not len(rows):
             return None
         if middle == start or np.isnan(self.tree.radii[middle]):
             return self._scan(start, end, rows)
-        vantage = self.tree.points[self.tree.vantages[middle]]
-        return _distances(self.points[rows] @ vantage) - self.tree.radii[middle]
+        vantage, radius = self.tree.points[self.tree.vantages[middle]], self.tree.radii[middle]
+        beyond = _distances(self.points[rows] @ vantage) - radius
+        return beyond + (self.relaxation - 1) * np.minimum(beyond, radius)
 
     def _scan(self, start: int, end: int, rows: np.ndarray) -> None:
         products = self.points[rows] @ self.tree.points[start:end].T

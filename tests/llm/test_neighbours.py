@@ -61,3 +61,14 @@ def test_factor_one_prunes_yet_is_exact_and_a_larger_one_scans_less(monkeypatch,
         recalls.append(len(exact.intersection(zip(queries, found))) / len(exact))
     assert 0.1 > scanned[0] > scanned[1] > scanned[2]
     assert recalls[0] == 1 and recalls[1] > 0.95
+
+
+@pytest.mark.parametrize("width", [3, 8, 64])
+def test_recall_holds_when_one_vector_is_far_longer_than_the_others(width):
+    vectors = np.random.default_rng(4).normal(size=(5_000, width))
+    vectors[777] *= 30
+    order, *splits = vantage_tree.arrange(vectors, neighbours.LEAF_SIZE)
+    tree = vantage_tree.Tree(order, vectors[order], *splits)
+    ((queries, found, _),) = tree.search(np.arange(100), vectors[:100], 20, neighbours.RELAXATION)
+    exact = {row[::2] for row in brute_force(vectors, range(100), 20)}
+    assert len(exact.intersection(zip(queries, found))) > 0.9 * len(exact)

@@ -66,7 +66,7 @@ def test_doubling_ends_when_no_candidate_survives_and_never_moves_the_texts(spar
     assert cleaned(found) == brute_force(rows, 80)
 
 
-def test_the_survey_doubles_as_far_as_repeats_reach(spark):
+def test_unbounded_doubling_goes_as_far_as_repeats_reach(spark):
     words = prose(1, 45).split()
     rows = [(n, " ".join(words[:n])) for n in (9, 19, 44, 45)] + [(0, None)]
     found = substrings.longest_repeats(documents(spark, rows), shortest=10)
