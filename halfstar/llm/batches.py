@@ -28,10 +28,10 @@ def bounded(
             yield batch.slice(start, end - start)
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by where the last one ends."""
-    starts = np.ones(len(values) + 1, bool)
-    starts[1:-1] = values[1:] != values[:-1]
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, followed by where the last one ends."""
+    starts = np.ones(len(columns[0]) + 1, bool)
+    starts[1:-1] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
     return np.flatnonzero(starts)
 
 
@@ -66,11 +66,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word. Every distinct word is hashed once."""
-    encoded = words.cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()]
+    """A 64-bit hash of each word. Words of up to 16 bytes are read as two numbers, all at once."""
+    data, bounds = flat_bytes(words)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    eight_bytes_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+    head = eight_bytes_at[starts] & masks.take(sizes, mode="clip")
+    tail = eight_bytes_at[starts + 8] & masks.take(sizes - 8, mode="clip")
+    hashes = hash_pairs(hash_pairs(head, sizes.view(np.uint64)), tail)
+    longer = np.flatnonzero(sizes > 16)
+    whole = words.take(longer).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, whole), np.uint64)
+    return hashes
 
 
 def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -83,7 +90,12 @@ def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def first_appearances(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct values as they appear: each value's number, and whether it is new."""
-    numbers = values.dictionary_encode().indices.to_numpy()
-    return numbers, np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The places of hashes, ordered by their leading bits and then by place.
+
+    The place replaces the trailing bits, which makes it a plain sort and several times as fast as
+    an indirect one. For a million hashes, 44 bits lead.
+    """
+    places = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~places | np.arange(len(hashes), dtype=np.uint64)
+    return (np.sort(keys) & places).view(np.int64)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,9 @@ from halfstar.sources.scratch import bucketed, staged
 WINDOW = 20
 SHORTEST = 5
 TEXT_BYTES_PER_BUCKET = 8 << 20
-BUCKETS_PER_TASK = 2
 
-_QUESTIONS = "chunk long, bucket long, hashes binary, owners binary"
-_ANSWERS = "chunk long, bucket long, length int, n long, bits binary"
+_QUESTIONS = "chunk long, bucket int, hashes binary, owners binary"
+_ANSWERS = "chunk long, bucket int, length int, n long, bits binary"
 _CLEANED = (
     "doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>, text string"
@@ -46,8 +45,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one; windows are judged
-    on the input. Returns per row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans (word
-    numbers from 0, end exclusive) and ``text``, the kept words joined by one space.
+    on the input. Returns per row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans
+    (word numbers from 0, end exclusive) and ``text``, the kept words joined by one space.
 
     Doubling ends at ``window`` words at the latest, since longer repeats cover no further word. At
     that length windows are told apart by more than 96 bits of hash.
@@ -70,7 +69,7 @@ def longest_repeats(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame
     """Double until nothing survives, to see how long repeats get before choosing a window.
 
     Returns per row ``doc_id`` and ``repeat_words``: the largest of ``shortest``, twice that and so
-    on at which one of its windows stands anywhere else, or 0. This survey uses the short hashes
+    on at which one of its windows stands anywhere else, or 0. This overview uses short hashes
     only, so about one in a few thousand candidates is taken for a repeat by mistake.
     """
     search = _Search(documents)
@@ -107,25 +106,23 @@ class _Search:
     def __init__(self, documents: DataFrame) -> None:
         numbered = texts(documents).mapInArrow(_chunked, "doc_id long, text string, chunk long")
         stored = bucketed(numbered, "chunk")
-        tasks = shuffle_partitions(documents.sparkSession)
-        self.chunks = stored.frame
-        self.buckets = max(stored.size // TEXT_BYTES_PER_BUCKET, BUCKETS_PER_TASK * tasks)
-        self.levels: list[_Level] = []
-        self.answers: DataFrame | None = None
+        self.chunks, self.tasks = stored.frame, shuffle_partitions(documents.sparkSession)
+        self.buckets = self.tasks * (stored.size // TEXT_BYTES_PER_BUCKET // self.tasks + 1)
+        self.answers: dict[_Level, DataFrame] = {}
 
     def climb(self, levels: Iterable[_Level]) -> None:
         """Count the candidates of one level after another, until a level has none."""
         for level in levels:
             questions = self.per_chunk(partial(_ask, level=level), _QUESTIONS)
-            answers = staged(questions.groupBy("bucket").applyInArrow(_answering(level), _ANSWERS))
-            self.levels.append(level)
-            self.answers = answers.frame.union(self.answers) if self.answers else answers.frame
+            by_bucket = questions.repartitionById(self.tasks, "bucket").groupBy("bucket")
+            answers = staged(by_bucket.applyInArrow(_answering(level), _ANSWERS))
+            self.answers[level] = answers.frame
             if not answers.rows:
                 return
 
     def per_chunk(self, work: Callable[[_Chunk], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to every chunk, once the chunk has taken in its answers."""
-        levels, buckets = tuple(self.levels), self.buckets
+        levels, buckets = tuple(self.answers), self.buckets
 
         def resume(rows: pa.Table, answers: pa.Table) -> pa.Table:
             chunk = _Chunk(rows, buckets)
@@ -136,7 +133,8 @@ class _Search:
         grouped = self.chunks.groupBy("chunk")
         if not levels:
             return grouped.applyInArrow(lambda rows: work(_Chunk(rows, buckets)), schema)
-        return grouped.cogroup(self.answers.groupBy("chunk")).applyInArrow(resume, schema)
+        replies = reduce(DataFrame.union, self.answers.values()).groupBy("chunk")
+        return grouped.cogroup(replies).applyInArrow(resume, schema)
 
 
 def _chunked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +145,15 @@ def _chunked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _Candidates:
-    """A chunk's candidate windows. ``sent`` lists the first of each kind, in bucket order."""
+    """The ``starts`` of a chunk's candidates in bucket order, with equal ones side by side.
+
+    Only the first of each run of equal ones is sent. Should another hash come between equal ones,
+    they make two runs, and their bucket sees them both.
+    """
 
     starts: np.ndarray
-    kinds: np.ndarray
-    is_first: np.ndarray
-    sent: np.ndarray
-    buckets: np.ndarray
-    hashes: np.ndarray
+    runs: np.ndarray
+    hashes: list[np.ndarray]
 
 
 class _Chunk:
@@ -183,53 +182,51 @@ class _Chunk:
         return self._hashes[length, seed]
 
     def candidates(self, level: _Level) -> _Candidates:
-        """The windows of the next length that lie in one document and of which both halves survive."""
+        """The windows of the next length that lie in one document and whose halves both survive."""
         second_half = np.roll(self.survives, self.length - level.length)
         starts = np.flatnonzero(self.survives & second_half & (self.words_left >= level.length))
-        seeds = (0, 1) if level.decisive else (0,)
-        hashes = np.column_stack([self.hashes(level.length, seed)[starts] for seed in seeds])
-        kinds, is_first = _kinds(hashes)
-        firsts = np.flatnonzero(is_first)
-        # The first 32 bits choose the bucket, and the others travel.
-        parts = hashes[firsts].view(np.uint32)
-        buckets = (parts[:, 0] % self.buckets).astype(np.min_scalar_type(self.buckets))
-        order = np.argsort(buckets, kind="stable")
-        return _Candidates(starts, kinds, is_first, firsts[order], buckets[order], parts[order, 1:])
+        starts = starts[batches.hash_order(self.hashes(level.length)[starts])]
+        hashes = [self.hashes(level.length, seed)[starts] for seed in range(1 + level.decisive)]
+        return _Candidates(starts, batches.run_bounds(*hashes), hashes)
 
     def advance(self, level: _Level, answers: pa.Table) -> None:
         """Let those candidates survive that this chunk or, by the answers, another one repeats."""
         found = self.candidates(level)
-        elsewhere = np.zeros(len(found.sent), bool)
-        elsewhere[found.kinds[found.sent]] = _unpacked(answers.sort_by("bucket"))
-        here = ~found.is_first if level.decisive else np.bincount(found.kinds)[found.kinds] > 1
-        repeated = found.starts[here | elsewhere[found.kinds]]
+        elsewhere = _unpacked(answers.sort_by("bucket"))
+        survives = np.ones(len(found.starts), bool)
+        followed = np.diff(found.runs) > 1
+        survives[found.runs[:-1]] = elsewhere if level.decisive else elsewhere | followed
+        repeated = found.starts[survives]
         self.survives, self.length = np.zeros(len(self.rows), bool), level.length
         self.survives[repeated] = True
         self.longest[self.rows[repeated]] = level.length
 
 
-def _kinds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`batches.first_appearances` for the rows of a matrix."""
-    width = hashes.shape[1] * hashes.itemsize
-    kind = {4: pa.uint32(), 8: pa.uint64()}.get(width, pa.binary(width))
-    buffers = [None, pa.py_buffer(hashes.reshape(-1))]
-    return batches.first_appearances(pa.Array.from_buffers(kind, len(hashes), buffers))
+def _kinds(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Small numbers that are equal where hashes of ``width`` bytes are."""
+    kind = pa.uint32() if width == 4 else pa.binary(width)
+    values = pa.Array.from_buffers(kind, len(hashes) // width, [None, pa.py_buffer(hashes)])
+    return values.dictionary_encode().indices.to_numpy()
 
 
 def _ask(chunk: _Chunk, level: _Level) -> pa.Table:
     """One row per bucket, with the chunk's hashes and, where order matters, their documents."""
     found = chunk.candidates(level)
-    bounds = batches.run_bounds(found.buckets)
+    sent = found.runs[:-1]
+    parts = np.column_stack([hashes[sent] for hashes in reversed(found.hashes)]).view("<u4")
+    # The leading 32 bits choose the bucket, and the others travel.
+    buckets = parts[:, -1].astype(np.int64) * chunk.buckets >> 32
+    bounds = batches.run_bounds(buckets)
     if level.decisive:
         ids = chunk.ids.fill_null(_LAST_ID).to_numpy()
-        owners = batches.binaries(ids[chunk.rows[found.starts[found.sent]]], bounds)
+        owners = batches.binaries(ids[chunk.rows[found.starts[sent]]], bounds)
     else:
         owners = pa.nulls(len(bounds) - 1, pa.binary())
     return pa.table(
         {
             "chunk": np.full(len(bounds) - 1, chunk.number),
-            "bucket": found.buckets[bounds[:-1]].astype(np.int64),
-            "hashes": batches.binaries(found.hashes, bounds),
+            "bucket": buckets[bounds[:-1]].astype(np.int32),
+            "hashes": batches.binaries(parts[:, :-1], bounds),
             "owners": owners,
         }
     )
@@ -242,7 +239,7 @@ def _answering(level: _Level) -> Callable[[pa.Table], pa.Table]:
         questions = questions.sort_by("chunk")
         data, bounds = batches.flat_bytes(questions["hashes"].combine_chunks())
         bounds //= level.hash_bytes
-        kinds, _ = _kinds(data.reshape(-1, level.hash_bytes))
+        kinds = _kinds(data, level.hash_bytes)
         if level.decisive:
             owners = batches.flat_bytes(questions["owners"].combine_chunks())[0].view(np.int64)
             repeated = ~_is_earliest(kinds, owners)
@@ -254,7 +251,7 @@ def _answering(level: _Level) -> Callable[[pa.Table], pa.Table]:
                 "bucket": questions["bucket"],
                 "length": np.full(len(questions), level.length, np.int32),
                 "n": np.diff(bounds),
-                "bits": [np.packbits(bits).tobytes() for bits in np.split(repeated, bounds[1:-1])],
+                "bits": _packed(repeated, np.diff(bounds)),
             }
         )
 
@@ -271,10 +268,21 @@ def _is_earliest(kinds: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return first[kinds] == np.arange(len(kinds))
 
 
+def _used_bits(counts: np.ndarray) -> np.ndarray:
+    """Which bits are in use if runs of so many bits are each padded to whole bytes."""
+    lengths = np.column_stack([counts, -counts % 8]).ravel()
+    return np.repeat(np.tile([True, False], len(counts)), lengths)
+
+
+def _packed(flags: np.ndarray, counts: np.ndarray) -> pa.Array:
+    bits = _used_bits(counts)
+    bits[bits.copy()] = flags
+    return batches.binaries(np.packbits(bits), np.r_[0, np.cumsum((counts + 7) // 8)])
+
+
 def _unpacked(answers: pa.Table) -> np.ndarray:
-    rows = zip(answers["bits"].to_pylist(), answers["n"].to_pylist())
-    parts = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for bits, n in rows]
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint8)
+    data, _ = batches.flat_bytes(answers["bits"].combine_chunks())
+    return np.unpackbits(data).view(bool)[_used_bits(answers["n"].to_numpy())]
 
 
 def _cleaned(chunk: _Chunk, window: int) -> pa.Table:

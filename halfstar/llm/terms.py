@@ -65,12 +65,10 @@ def _shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gaps(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """0 for an item that is new to its text; else the binary digits of how far back it last stood."""
-    digits = np.uint64(len(hashes).bit_length())
-    keys = batches.hash_pairs(hashes, rows.astype(np.uint64)) << digits
-    ordered = np.sort(keys | np.arange(len(hashes), dtype=np.uint64))
-    places = (ordered & ((np.uint64(1) << digits) - np.uint64(1))).astype(np.int64)
-    again = np.diff(ordered >> digits) == 0
+    """0 for an item that is new to its text; else the binary digits of how far back it stood."""
+    keys = batches.hash_pairs(hashes, rows.astype(np.uint64))
+    places = batches.hash_order(keys)
+    again = np.diff(keys[places]) == 0
     gaps = np.zeros(len(hashes), np.int32)
     gaps[places[1:][again]] = np.minimum(np.frexp(np.diff(places)[again])[1], GAP_TERMS - 1)
     return gaps
