@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import let
+from halfstar.session import shuffle_partitions
 
 # By Hoeffding's bound, less than 1e-21 of the probability lies over 5 √draws from the mean.
 REACH = 5
@@ -44,13 +45,14 @@ def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
     A node is one row that lists the owners it holds, which suits up to about 100,000 owners.
     """
+    spark = quotas.sparkSession
     holding = F.struct("owner", F.lit(0).cast("long").alias("first_slot"), "blocks")
     nodes = quotas.where("blocks > 0").agg(F.sort_array(F.collect_list(holding)).alias("holdings"))
     nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "holdings")
     left_draw, children = _left_draw(seed), _children()
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
+            nodes = nodes.repartition(min(1 << level, shuffle_partitions(spark)), "shard")
         nodes = nodes.withColumn("drawn", left_draw).select(F.inline(children)).where("shards > 0")
     return nodes.select("shard", F.inline("holdings"))
 

@@ -44,7 +44,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Mix:
-    """A mix as references to the documents' words.
+    """A mix as spans of the documents' words.
 
     ``spans`` has ``shard``, ``position`` in it, ``doc_id``, ``source``, ``epoch``, ``first_word``
     and the number of ``words``. ``rows`` has each input row's ``size`` and its source's figures.
@@ -96,7 +96,9 @@ def mix(documents: DataFrame, weights: DataFrame, settings: Settings = Settings(
     sources = _quotas(sized, weights, settings)
     rows = lookup(sized.withColumn("owner", _owner()), sources, "owner", counts="n_documents")
 
-    blocks = _block_spans(rows, settings).join(_dealt_blocks(sources, settings), ["owner", "block"])
+    # The tree grows from one row, so Spark would take its many blocks for few and broadcast them.
+    dealt = _dealt_blocks(sources, settings).hint("merge")
+    blocks = _block_spans(rows, settings).join(dealt, ["owner", "block"])
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(settings.seed), "owner", "block"), "owner", "block", "begin"
     )
