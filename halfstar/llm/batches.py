@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 ROW_BYTES = 32
 
 # Odd multipliers with well-mixed bits, from the SplitMix64 generator.
@@ -19,13 +19,15 @@ _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def bounded(
-    batches: Iterable[pa.RecordBatch], column: str = "text", row_bytes: int = ROW_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, row_bytes: int = ROW_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds at most ``BATCH_BYTES`` plus one whole text."""
+    """Cut batches between rows, so that each holds at most ``limit`` bytes plus one whole text."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + row_bytes
-        for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // BATCH_BYTES)):
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + row_bytes
+        for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // limit)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise keep the most that they ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ from halfstar.sources.scratch import bucketed, staged
 
 WINDOW = 20
 SHORTEST = 5
+CHUNK_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
 _QUESTIONS = "chunk long, bucket int, hashes binary, owners binary"
@@ -139,7 +140,7 @@ class _Search:
 
 def _chunked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(batches.bounded(rows), first):
+    for number, batch in enumerate(batches.bounded(rows, CHUNK_BYTES), first):
         yield batch.append_column("chunk", pa.array(np.full(len(batch), number)))
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from halfstar.llm import batches, substrings
+from halfstar.llm import substrings
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, physical_plan, prose
 
 
@@ -50,7 +50,7 @@ def test_planted_passages_go_from_twenty_words_on(spark):
 
 @pytest.mark.parametrize("window", [1, 11, 19])
 def test_texts_of_two_words_are_cleaned_alike_in_many_small_chunks(spark, monkeypatch, window):
-    monkeypatch.setattr(batches, "BATCH_BYTES", 2_000)
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 2_000)
     rng = random.Random(window)
     rows = [(i * 37 % 301, " ".join(rng.choices("ab", k=rng.randrange(80)))) for i in range(300)]
     found = substrings.remove_repeats(documents(spark, rows), window)
