@@ -121,7 +121,7 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _identity() -> Column:
     """What tells documents apart even where their ids are missing or repeated."""
     digest = F.xxhash64(_owner(), whole_text())
-    return F.struct(document_id(), digest.alias("digest")).alias("identity")
+    return F.concat_ws(":", document_id(), digest).alias("identity")
 
 
 def _owner() -> Column:
