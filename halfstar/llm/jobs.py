@@ -98,7 +98,8 @@ def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum."""
-    pieces = recipe.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    documents = read_table(spark, data_dir, "documents")
+    pieces = recipe.token_pieces(documents, id_bytes=4, tokenizer_dir=tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 

@@ -41,7 +41,9 @@ def source_weights(documents: DataFrame) -> DataFrame:
     return mixing.cyclic_weights(documents, WEIGHT_CYCLE)
 
 
-def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, id_bytes: int, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The documents as token ids, in pieces that are ready for packing."""
     tokenizer = tokenizing.tokenizer_file(TOKENIZER, tokenizer_dir)
-    return tokenizing.token_pieces(documents, tokenizer, END_ID, packing.WINDOW)
+    return tokenizing.token_pieces(documents, tokenizer, END_ID, packing.WINDOW, id_bytes)
