@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every document of the mix, and return one row per packed sequence."""
-    return packing.sequences(packing.pack(recipe.token_pieces(docs)))
+    """Turn every document of the mix into 16-bit ids, and return one row per packed sequence."""
+    return packing.sequences(packing.pack(recipe.token_pieces(docs, id_bytes=2)))
 
 
 STAGES = [
