@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -62,10 +63,11 @@ def concurrently(
     """Run independent Spark actions at the same time and return their results in order.
 
     The short stages of one job then fill the cores that another leaves idle. The caller's job
-    group and scheduler pool carry over.
+    group, scheduler pool and context variables carry over.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in futures]
 
 

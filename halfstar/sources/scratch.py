@@ -11,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
@@ -27,6 +28,7 @@ WORD_BYTES = 8
 
 _folder_lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -87,24 +89,21 @@ def _scratch_path(spark: SparkSession) -> str:
         run = (spark.sparkContext.applicationId, parent)
         if run not in _scratch_folders:
             _scratch_folders[run] = files.make_temporary_folder(spark, parent, "scratch")
-        return f"{_scratch_folders[run]}/{uuid.uuid4().hex}"
+        return f"{_block_folder.get() or _scratch_folders[run]}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def discarded_afterwards(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged within the block when it ends, instead of when the session does.
 
-    This is for long-lived sessions that run one job after another. Store or collect a job's result
-    inside the block.
+    Store or collect a job's result inside the block. Jobs on other threads are not affected.
     """
-    parent = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, parent)
-    with files.temporary_folder(spark, parent, "scratch") as folder:
-        _scratch_folders[run] = folder
+    with files.temporary_folder(spark, shared_folder(spark), "scratch") as folder:
+        outer = _block_folder.set(folder)
         try:
             yield
         finally:
-            _scratch_folders.pop(run, None)
+            _block_folder.reset(outer)
 
 
 def _measures(schema: StructType, stats: Mapping[str, Column]) -> list[Column]:
