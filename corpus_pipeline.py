@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm import exact_dedup, mixing, packing, recipe, simhash
 from halfstar.sources import versions
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import discarded_afterwards, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir)
     docs = recipe.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = versions.publish_table(stage(spark, docs, sf_dir), folder, name)
+        with discarded_afterwards(spark):
+            docs = versions.publish_table(stage(spark, docs, sf_dir), folder, name)
     return docs
