@@ -3,12 +3,16 @@
 Prose has many characters per tag and few of them in links. Every node gets such a density, and the
 node whose children's densities add up highest is the core of the article. The lowest density on the
 path from the body to the core is the threshold that any other part has to reach.
+
+Pages also say some things outright. What they declare to be navigation, adverts or comments counts
+like link text, and what shares an ``article`` element with the core may be as short as it likes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +23,7 @@ from halfstar.llm.columns import whole_text
 
 # A part away from the core needs this share of the core's density, and of its density sum.
 RIVAL_SHARE = 0.5
-# An element with several links and this share of its text in them is a menu.
+# An element without a paragraph, with several links and this share of its text in them, is a menu.
 MENU_LINK_SHARE = 0.7
 
 _PROSE = dom.HEADINGS | {dom.TEXT, "p", "blockquote", "pre"}
@@ -72,6 +76,8 @@ class _Page:
         linked = [0 if out else node.link_chars for node, out in zip(nodes, self.furniture)]
         self.link_chars = self._totals(linked)
         self.links = self._totals([node.links for node in nodes])
+        plain = (2 * noise < chars for noise, chars in zip(self.noise, self.chars))
+        self.paragraphs = self._totals([ok and n.tag in ("p", "h1") for ok, n in zip(plain, nodes)])
         tags = self._totals([node.links if node.text else 1 for node in nodes])
 
         share = self.noise[0] / max(self.chars[0], 1)
@@ -99,17 +105,19 @@ class _Page:
         path = [core]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
-        for place in path:
-            if self.nodes[place].tag == "article":
-                return [place]
-
         threshold = min(self.density[place] for place in path)
+        # Nothing is looked for outside the innermost element that claims to hold the content.
+        bounds = (n for n, place in enumerate(path) if self.nodes[place].tag in ("article", "main"))
+        path = path[: next(bounds, len(path)) + 1]
+
         selected = [core]
-        for inner, outer in zip(path, path[1:]):
-            if self.nodes[inner].tag == "main":
-                break
+        for inner, outer in pairwise(path):
             for sibling in self._children(outer):
-                if sibling != inner and not self.furniture[sibling]:
+                if sibling == inner or self.furniture[sibling]:
+                    continue
+                if self.nodes[path[-1]].tag == "article":
+                    selected.append(sibling)
+                else:
                     selected += self._companions(sibling, inner, core, threshold)
         return sorted(selected)
 
@@ -139,7 +147,7 @@ class _Page:
             place = self.end[place]
 
     def _is_menu(self, place: int) -> bool:
-        if self.links[place] < 2 or self.nodes[place].tag in _PROSE:
+        if self.links[place] < 2 or self.paragraphs[place] or self.nodes[place].tag in _PROSE:
             return False
         plain = self.chars[place] - self.noise[place]
         return self.link_chars[place] >= MENU_LINK_SHARE * (self.link_chars[place] + plain)

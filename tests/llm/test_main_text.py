@@ -62,8 +62,9 @@ def test_the_article_comes_out_whole_and_alone(layout):
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><footer>only furniture</footer>", ""),
         (LINKS, ""),
+        (f"<article><h1>Brief</h1><p>news</p><div><h3>More</h3>{LINKS}</div>", "Brief|news"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_are_decoded_trimmed_and_joined(html, text):
     assert main_text(html) == text.replace("|", "\n\n")
