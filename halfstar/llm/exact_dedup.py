@@ -68,10 +68,13 @@ def duplicate_groups(
 
 def drop_duplicates(documents: DataFrame, equality: Equality | None = None) -> DataFrame:
     """The one row of each group that stays, with all of its columns. Repeated rows go, too."""
-    keyed = _keyed(documents, equality or Equality())
-    shared = _repeated_digests(keyed)
-    staying = _compared(_among(keyed, shared), F.min_by("row", "order").alias("row"))
-    return _outside(keyed, shared).select("row.*").union(staying.select("row.*"))
+    equality = equality or Equality()
+    rows = _keyed(documents, equality).select("digest", "row")
+    shared = _repeated_digests(rows)
+    # The content is derived again for the few, so that a join never carries a text twice.
+    suspects = _keyed(_among(rows, shared).select("row.*"), equality)
+    staying = _compared(suspects, F.min_by("row", "order").alias("row"))
+    return _outside(rows, shared).select("row.*").union(staying.select("row.*"))
 
 
 def _keyed(documents: DataFrame, equality: Equality) -> DataFrame:
