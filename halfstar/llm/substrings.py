@@ -53,8 +53,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     that length windows are told apart by more than 96 bits of hash.
 
     Null, empty and short texts lose nothing, and long ones are taken whole. Rows without an id come
-    last. Rows that share an id follow one another in the order in which they are stored, so of
-    repeated rows one keeps its words.
+    last. Rows that share an id follow one another in an order that their partitioning decides, so
+    of repeated rows exactly one keeps its words.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

@@ -141,6 +141,15 @@ def test_the_scans_and_groupings_call_no_python(spark, small_dir):
         assert not re.search(r"\b\w*(EvalPython|InArrow|InPandas)", plan)
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_second_run_from_the_command_line_finds_its_ledger(small_dir, tmp_path):
+    command = ["run", "secret_scan", f"--data={small_dir}", f"--output={tmp_path}"]
+    for _ in range(2):
+        cli.run_jobs("halfstar.llm", JOBS, command)
+    assert len(list(tmp_path.glob("results/secret_scan/v*"))) == 2
+    assert len(list(tmp_path.glob("secret_ledger/v*"))) == 1
+
+
 def test_empty_tables_give_empty_results_with_the_usual_columns(
     spark, small_dir, results, tmp_path
 ):
