@@ -66,13 +66,14 @@ def first_seen(rows: DataFrame, keys: list[str], period: Column, version: Versio
     batch = checkpointed(rows.distinct().withColumn("period", period), all=F.collect_set("period"))
     paths = (f"{folder}/period={number}" for number in batch.stats["all"])
     fresh, wanted = batch.frame, batch.frame.select(*keys)
+    recorded = *keys, "period", F.lit(version.number).alias("version")
     if stored := [path for path in paths if files.exists(spark, path)]:
-        seen = spark.read.schema(wanted.schema).option("basePath", folder).parquet(*stored)
+        reader = spark.read.schema(fresh.select(*recorded).schema).option("basePath", folder)
+        seen = reader.parquet(*stored)
         published = seen.where(~F.col("version").isin(version.notes["abandoned"]))
         again = published.join(broadcast_if_small(wanted, batch.size), keys, "left_semi")
         fresh = checkpointed(fresh.join(again, keys, "left_anti")).frame
-    additions = fresh.select(*keys, "period", F.lit(version.number).alias("version"))
-    by_period = additions.repartitionByRange("period", *keys)
+    by_period = fresh.select(*recorded).repartitionByRange("period", *keys)
     by_period.write.parquet(folder, mode="append", partitionBy=["period", "version"])
     return fresh.select(*rows.columns)
 
