@@ -74,7 +74,8 @@ def outline(html: str) -> list[Node]:
     parser = _Outliner()
     # Browsers take these for a comment and a replacement character; Python's parser gives up.
     parser.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<!?")))
-    parser.close()
+    # A space flushes the last text. Closing the parser would turn a cut-off tag into text as well.
+    parser.feed(" ")
     parser.end_run()
     return parser.nodes
 

@@ -59,12 +59,15 @@ def test_the_article_comes_out_whole_and_alone(layout):
         ("<p>un<b>broken</b> <a href=x>link</a>, one<br>line</p>", "unbroken link, one line"),
         ("<div>one<br> <br>two<ul><li>three<li>four</ul>five</div>", "one|two|three|four|five"),
         ("<p>a<![if old]>b &#" + "9" * 5_000 + ";", "ab \ufffd"),
+        ("<p>cut off</p>" + "<a b='" * 50_000, "cut off"),
+        ("<p>cut off<!-- never closed <p>more", "cut off"),
+        ("ends in R&D &amp", "ends in R&D &"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><footer>only furniture</footer>", ""),
         (LINKS, ""),
         (f"<article><h1>Brief</h1><p>news</p><div><h3>More</h3>{LINKS}</div>", "Brief|news"),
     ],
-    ids=range(8),
+    ids=lambda text: text[:12],
 )
 def test_blocks_are_decoded_trimmed_and_joined(html, text):
     assert main_text(html) == text.replace("|", "\n\n")
