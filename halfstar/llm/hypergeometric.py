@@ -11,6 +11,8 @@ from halfstar.session import shuffle_partitions
 # By Hoeffding's bound, less than 1e-21 of the probability lies over 5 √draws from the mean.
 REACH = 5
 LEVELS_PER_SHUFFLE = 7
+# Two places stay side by side only if they are treated alike at every swap: one time in 2 ** 32.
+SWAPS = 32
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -36,6 +38,22 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
     return F.aggregate(F.sequence(low, high), nothing, visit)["pick"]
 
 
+def permuted(place: Column, size: Column, key: Column) -> Column:
+    """Where a random permutation of 0 to ``size`` - 1, fixed by ``key``, sends ``place``.
+
+    This is the swap-or-not shuffle (Hoang et al., CRYPTO 2012): the places are paired off again and
+    again, and a coin that both partners share says whether they change places. Each row works out
+    its own image, so nothing is sorted.
+    """
+
+    def swap(current: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - current, size)
+        heads = F.xxhash64(key, step, F.greatest(current, partner)) < 0
+        return F.when(heads, partner).otherwise(current)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), place.cast("long"), swap)
+
+
 def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each owner's blocks among shards whose totals differ by one block at most.
 
@@ -43,7 +61,7 @@ def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     over the shards gives its left half a multivariate hypergeometric draw of what it holds. Returns
     ``shard``, ``owner``, ``first_slot`` and ``blocks``; an owner's ranges of slots tile its quota.
 
-    A node is one row that lists the owners it holds, which suits up to about 100,000 owners.
+    A node is one row that lists the owners it holds, so callers pool them to a few hundred.
     """
     spark = quotas.sparkSession
     holding = F.struct("owner", F.lit(0).cast("long").alias("first_slot"), "blocks")

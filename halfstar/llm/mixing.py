@@ -5,6 +5,9 @@ cut into blocks of equally many words. The tree deals each source's exact quota
 the shards, a permutation says which block fills which of those slots, and each shard shuffles its
 own blocks. The shards then look like the parts of one global shuffle, though nothing is ever sorted
 globally and no source is gathered in one task.
+
+Sources with a tiny share of the mix go down the tree as one pool, and the permutation of the pool's
+blocks deals them out. A node of the tree thus stays small, be there ten sources or ten million.
 """
 
 from __future__ import annotations
@@ -17,14 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import document_id, whole_text, word_count
-from halfstar.llm.hypergeometric import deal_quotas
+from halfstar.llm.hypergeometric import deal_quotas, permuted
 from halfstar.llm.offsets import with_shuffled_offsets
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
-from halfstar.sources.scratch import Table, staged
+from halfstar.sources.scratch import Table, checkpointed, staged
 
-# A prime above any number of blocks, so that multiplying by it permutes them.
-_STRIDE = 9_223_372_036_854_775_783
+# A source with less of the mix's blocks joins the common pool, so there are 257 pools at most.
+OWN_POOL_SHARE = 1 / 256
+_COMMON_POOL = "*"
 
 
 @dataclass(frozen=True)
@@ -93,14 +97,14 @@ def mix(documents: DataFrame, weights: DataFrame, settings: Settings = Settings(
             F.monotonically_increasing_id().alias("row"),
         )
     ).frame
-    sources = _quotas(sized, weights, settings)
+    sources = _pooled(_quotas(sized, weights, settings), settings.seed)
     rows = lookup(sized.withColumn("owner", _owner()), sources, "owner", counts="n_documents")
 
     # The tree grows from one row, so Spark would take its many blocks for few and broadcast them.
     dealt = _dealt_blocks(sources, settings).hint("merge")
-    blocks = _block_spans(rows, settings).join(dealt, ["owner", "block"])
+    blocks = _block_spans(rows, settings).join(dealt, ["pool", "block"])
     shuffled = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(settings.seed), "owner", "block"), "owner", "block", "begin"
+        F.xxhash64(F.lit(settings.seed), "pool", "block"), "pool", "block", "begin"
     )
     spans = blocks.select(
         "shard",
@@ -172,8 +176,26 @@ def _words_per_weight(sources: Table, share: float) -> float:
         level = raised
 
 
+def _pooled(quotas: Table, seed: int) -> Table:
+    """Add each source's ``pool``, and the number that its ``first_block`` has there."""
+    large = F.col("blocks") >= OWN_POOL_SHARE * (quotas.stats["blocks"] or 1)
+    pooled = with_shuffled_offsets(
+        quotas.frame.withColumn("pool", F.when(large, F.col("owner")).otherwise(_COMMON_POOL)),
+        "first_block",
+        group="pool",
+        group_rows=F.lit(max(quotas.rows, 1)),
+        identity=["owner"],
+        amount=F.col("blocks"),
+        seed=seed,
+    )
+    return staged(pooled, blocks=F.sum("blocks"))
+
+
 def _block_spans(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Cut each source's repeated line of words into blocks: a row per document, epoch and block."""
+    """Cut each source's repeated line of words into blocks: a row per document, epoch and block.
+
+    Blocks are numbered within their pool.
+    """
     lined_up = with_shuffled_offsets(
         rows.where("size > 0"),
         "offset",
@@ -193,17 +215,19 @@ def _block_spans(rows: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("block", F.explode(blocks))
         .withColumn("first_word", F.expr(f"greatest(block * {width} - begin, 0)"))
         .withColumn("words", F.expr(f"least((block + 1) * {width}, stop) - begin - first_word"))
+        .withColumn("block", F.expr("first_block + block"))
     )
 
 
 def _dealt_blocks(sources: Table, settings: Settings) -> DataFrame:
     """The shard of every block. Slots are disjoint and permuted, so each block is drawn once."""
     shards = math.ceil((sources.stats["blocks"] or 1) / settings.blocks_per_shard)
-    dealt = deal_quotas(sources.frame, shards, settings.seed)
-    totals = sources.select("owner", F.col("blocks").alias("quota_blocks"))
-    slots = lookup(dealt, totals, "owner", counts="quota_blocks").withColumn(
+    by_pool = sources.frame.groupBy(F.col("pool").alias("owner"))
+    pools = checkpointed(by_pool.agg(F.sum("blocks").alias("blocks")))
+    dealt = deal_quotas(pools.frame, shards, settings.seed)
+    totals = pools.select("owner", F.col("blocks").alias("pool_blocks"))
+    slots = lookup(dealt, totals, "owner", counts="pool_blocks").withColumn(
         "slot", F.expr("explode(sequence(first_slot, first_slot + blocks - 1))")
     )
-    shift = f"xxhash64({settings.seed}, owner)"
-    block = F.expr(f"pmod(cast(slot AS decimal(18)) * {_STRIDE}BD + {shift}, quota_blocks)")
-    return slots.select("shard", "owner", block.cast("long").alias("block"))
+    block = permuted(F.col("slot"), F.col("pool_blocks"), F.xxhash64(F.lit(settings.seed), "owner"))
+    return slots.select("shard", F.col("owner").alias("pool"), block.alias("block"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import mixing
-from halfstar.llm.hypergeometric import deal_quotas, hypergeometric
+from halfstar.llm.hypergeometric import deal_quotas, hypergeometric, permuted
 from halfstar.sources.literals import literal_frame
 from tests.llm.helpers import documents, in_order, prose
 
@@ -102,6 +102,43 @@ def test_sources_without_a_weight_give_nothing_and_the_others_stop_at_their_cap(
     assert dict(result.usage().select("doc_id", "taken").collect()) == {1: 6, 2: 0, 3: 0, 4: 0}
 
 
+def test_a_long_tail_of_sources_is_dealt_exactly_and_keeps_the_tree_small(spark, monkeypatch):
+    owners = []
+
+    def watched(quotas, shards, seed):
+        owners.append(quotas.count())
+        return deal_quotas(quotas, shards, seed)
+
+    monkeypatch.setattr(mixing, "deal_quotas", watched)
+    corpus = spark.range(60_000).selectExpr(
+        "id AS doc_id", "'a b c d e' AS text", "if(id % 3 = 0, 'hot', string(id)) AS source"
+    )
+    weights = corpus.groupBy("source").agg(F.count("*").alias("weight"))
+    mix = mixing.mix(corpus, weights, mixing.Settings(block_words=3, blocks_per_shard=1_000))
+    spans = mix.spans.select("shard", "doc_id", "source", "words").toArrow().to_pandas()
+
+    assert owners == [2]
+    assert spans.groupby("doc_id")["words"].sum().to_dict() == dict.fromkeys(range(60_000), 5)
+    tail = spans.query("source != 'hot'")
+    assert tail.groupby("shard").size().between(620, 780).sum() == 114
+    # Each small source has two blocks, which share a shard as often as chance has it.
+    together = (tail.groupby("source")["shard"].nunique() == 1).mean()
+    assert together == pytest.approx(1 / 114, rel=0.2)
+
+
+def test_blocks_are_permuted_one_to_one_and_without_a_pattern(spark):
+    places = spark.sql(
+        "SELECT size, explode(sequence(0, size - 1)) AS place "
+        "FROM VALUES (1L), (2L), (3L), (1000L), (1024L), (4099L) AS sizes(size)"
+    )
+    image = permuted(F.col("place"), F.col("size"), F.lit(7)).alias("image")
+    images = places.select("*", image).toArrow().to_pandas().sort_values("place")
+    for size, rows in images.groupby("size"):
+        assert sorted(rows["image"]) == list(range(size))
+        # A uniform permutation has about 63% distinct steps, and an arithmetic one has only one.
+        assert size < 1_000 or len(set(np.diff(rows["image"]) % size)) > 0.58 * size
+
+
 @pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 16), (900, 400, 300)])
 def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, draws):
     figures = (F.lit(value).cast("long") for value in (population, marked, draws))
