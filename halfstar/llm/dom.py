@@ -38,7 +38,7 @@ _ENDS = {
     "tbody": _names("td th tr thead tbody"),
 }
 
-# How pages declare what surrounds an article: by tag, by role, or by a word in a class or id.
+# How pages declare what surrounds an article: by tag, role, label, or a word in a class or id.
 _FURNITURE_TAGS = _names("aside dialog footer form menu nav")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
@@ -52,6 +52,10 @@ _FURNITURE_WORDS = _names(
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a layout or a topic, and generated ones, say nothing about the element.
 _UNTELLING = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\S*\d[a-z]\S*")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?comments?( \(\d+\))?:?|\d+ (replies|responses)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -107,7 +111,15 @@ class _Outliner(HTMLParser):
         elif tag not in _WITHOUT_CONTENT:
             self._open(tag, {name: value or "" for name, value in attrs})
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _WITHOUT_CONTENT:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
+        # Browsers take these two stray end tags for a line break and an empty paragraph.
+        if tag == "br" or tag == "p" and not self.open_tags[tag]:
+            self.handle_starttag(tag, [])
         while self.open_tags[tag]:
             closed = self.stack[-1]
             if closed.block != self.stack[-2].block:
@@ -128,14 +140,24 @@ class _Outliner(HTMLParser):
         if text := " ".join("".join(self.run).split()):
             linked, parent = min(self.link_chars, len(text)), self.stack[-1].block
             self.nodes.append(Node(TEXT, parent, text=text, link_chars=linked, links=self.links))
+            if self.nodes[parent].tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                self._mark_comments(parent)
         self.run, self.link_chars, self.links, self.after_break = [], 0, 0, False
 
+    def _mark_comments(self, heading: int) -> None:
+        """A division that begins with this heading holds what readers have written."""
+        place = self.nodes[heading].parent
+        if heading == place + 1 and self.nodes[place].tag in ("div", "section"):
+            self.nodes[place].furniture = True
+
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)
         _, block, silent, linked, in_article = self.stack[-1]
         silent = silent or tag in _NOT_PROSE or _is_hidden(attributes)
-        furniture = _is_furniture(tag, attributes, in_article)
+        # Within source code, a class such as "comment" only chooses a colour.
+        coloured = tag not in _BLOCKS and (self.open_tags["pre"] or self.open_tags["code"])
+        furniture = not coloured and _is_furniture(tag, attributes, in_article)
         if tag in _BLOCKS and not silent:
             self.end_run()
             kind = "main" if attributes.get("role") == "main" else tag
@@ -165,7 +187,9 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     """Whether an element says that it is no part of the article. The article's own header is."""
     if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
         return True
-    if tag == "header" and not in_article:
+    if tag == "header" and not in_article or attributes.get("aria-hidden") == "true":
+        return True
+    if attributes.get("itemprop", attributes.get("aria-label", "")).lower() in _FURNITURE_WORDS:
         return True
     # The ids of headings and of inline elements are anchors named after their text.
     anchor = tag in HEADINGS or tag not in _BLOCKS

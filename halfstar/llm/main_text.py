@@ -25,6 +25,8 @@ from halfstar.llm.columns import whole_text
 RIVAL_SHARE = 0.5
 # An element without a paragraph, with several links and this share of its text in them, is a menu.
 MENU_LINK_SHARE = 0.7
+# A form with this share of the page's text, and this many paragraphs, is the page itself.
+PAGE_FORM_SHARE, PAGE_FORM_PARAGRAPHS = 0.95, 3
 
 _PROSE = dom.HEADINGS | {dom.TEXT, "p", "blockquote", "pre"}
 
@@ -154,12 +156,25 @@ class _Page:
 
     def _furniture(self) -> list[bool]:
         """Which nodes lie in declared furniture. A wrapper around the article itself is none."""
-        mains = self._totals([node.tag == "main" for node in self.nodes])
-        headlines = self._totals([node.tag == "h1" for node in self.nodes])
+        mains, headlines, articles, paragraphs = (
+            self._totals([node.tag == tag for node in self.nodes])
+            for tag in ("main", "h1", "article", "p")
+        )
+
+        def wraps(place: int, tag: str) -> bool:
+            share = self.chars[place] / max(self.chars[0], 1)
+            if mains[place] or headlines[place] and share > 0.5:
+                return True
+            if headlines[0] or tag not in ("article", "div", "form", "section"):
+                return False
+            if articles[0]:
+                return articles[place] == articles[0] == 1 and share > 0.5
+            whole_page = share >= PAGE_FORM_SHARE and paragraphs[place] >= PAGE_FORM_PARAGRAPHS
+            return tag == "form" and whole_page
+
         marks = [False] * len(self.nodes)
         for place, node in enumerate(self.nodes):
-            wraps = mains[place] or headlines[place] and 2 * self.chars[place] > self.chars[0]
-            marks[place] = marks[node.parent] or node.furniture and not wraps
+            marks[place] = marks[node.parent] or node.furniture and not wraps(place, node.tag)
         return marks
 
     def _totals(self, own: list[int]) -> list[int]:

@@ -41,6 +41,11 @@ LAYOUTS = {
         f"<p hidden>unseen</p><p style='display: none'>unseen</p>{REST}{LINKS}"
         f"<section class='reader-comments'>{CHATTER}</section><footer>Filed</footer></article>"
     ),
+    "comments under a heading": f"<article>{STORY}<section><h2>12 Comments</h2>{CHATTER}</section>",
+    "labelled interruptions": (
+        f"<article>{STORY}<div aria-label='Advertisement'>{prose(5, 40)}</div>"
+        f"<div aria-hidden='true'>{prose(6, 40)}</div><div itemprop='comment'>{CHATTER}</div>"
+    ),
     "a form around everything": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "nothing closed": f"<nav>{LINKS}</nav></div><article>{HEADLINE}"
     + "".join(f"<p><b>{block}<br>" for block in BLOCKS[1:]),
@@ -52,12 +57,31 @@ def test_the_article_comes_out_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{LAYOUTS[layout]}").split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form>{links}<div>{story}</div></form>",
+        "<form>{links}<article>{story}</article></form>",
+        "<div class='content-sidebar-wrap'><article>{story}</article><aside>{links}</aside></div>",
+        "{links}<article class='post comments-open'>{story}</article>",
+        "<div>{story}</div><form>{chatter}</form>",
+        "<div>{story}</div><aside><article>{chatter}</article></aside>",
+    ],
+)
+def test_an_article_without_a_headline_is_told_from_its_wrapper(layout):
+    html = layout.format(links=LINKS, story=FIRST + REST, chatter=CHATTER)
+    assert main_text(html).split("\n\n") == BLOCKS[1:]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
         ("<p> a &amp;amp; b&#33;\n\t&#x1F600; &lt;i&gt;&nbsp;c </p>", "a &amp; b! 😀 <i> c"),
         ("<p>un<b>broken</b> <a href=x>link</a>, one<br>line</p>", "unbroken link, one line"),
         ("<div>one<br> <br>two<ul><li>three<li>four</ul>five</div>", "one|two|three|four|five"),
+        ("<div>one</br>two<br/>three</p>four</div>", "one two three|four"),
+        ("<pre>n = 1 <span class='token comment'># one</span></pre>", "n = 1 # one"),
+        ("<form><p>Sign in</p><input></form>", ""),
         ("<p>a<![if old]>b &#" + "9" * 5_000 + ";", "ab \ufffd"),
         ("<p>cut off</p>" + "<a b='" * 50_000, "cut off"),
         ("<p>cut off<!-- never closed <p>more", "cut off"),
