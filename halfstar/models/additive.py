@@ -252,10 +252,10 @@ def _fit_users(train: DataFrame, model: AdditiveModel) -> Table:
 
 def _fit_times(train: DataFrame, model: AdditiveModel) -> dict[str, Table]:
     # There is one cell per month, release year and rating year, so the calendar bounds every
-    # window below, whatever the number of ratings.
+    # window below, whatever the number of ratings. One shuffle by variant serves all four.
     by_variant = F.posexplode(F.arrays_zip("seen", "residual")).alias("variant", "sums")
     cells = _residual_sums(train, model, TIME_COLUMNS).select("*", by_variant)
-    cells = cells.select(*TIME_COLUMNS, "n", "variant", "sums.*")
+    cells = cells.select(*TIME_COLUMNS, "n", "variant", "sums.*").repartition("variant")
     for name in TIME_EFFECTS:
         window = Window.partitionBy("variant", EFFECT_KEYS[name])
         sums = {"key_sum": F.sum("residual").over(window), "key_n": F.sum("seen").over(window)}
