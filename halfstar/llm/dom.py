@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -13,6 +14,9 @@ def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
+# This close to the start of a story, a count of comments is part of its byline and announces none.
+BYLINE_CHARS = 400
+
 TEXT = "#text"
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCKS = HEADINGS | _names(
@@ -48,12 +52,19 @@ _FURNITURE_WORDS = _names(
     "comment commentlist comments consent cookie cookies disqus footer gdpr masthead menu modal "
     "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
+) | _names(
+    # Comments and adverts in German, French, Spanish, Portuguese, Italian and Dutch.
+    "kommentar kommentare commentaire commentaires comentario comentarios commenti reacties "
+    "werbung publicite publicidad publicidade pubblicita advertentie"
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a layout or a topic, and generated ones, say nothing about the element.
 _UNTELLING = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\S*\d[a-z]\S*")
+_COMMENTS = "(?:comments?|kommentare?|commentaires?|coment[aá]rios?|comment[oi]|reacties?)"
+# The bare word may also head a chapter of the article; a count or an invitation may not.
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader )?comments?( \(\d+\))?:?|\d+ (replies|responses)|leave a (comment|reply)",
+    rf"(?:(?P<bare>{_COMMENTS})|\d+ (?:{_COMMENTS}|replies|responses)|{_COMMENTS} ?\(\d+\)"
+    r"|reader comments?(?: \(\d+\))?|leserkommentare|leave a (?:comment|reply)) ?:?",
     re.IGNORECASE,
 )
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -81,9 +92,31 @@ def outline(html: str) -> list[Node]:
     # A space flushes the last text. Closing the parser would turn a cut-off tag into text as well.
     parser.feed(" ")
     parser.end_run()
+    _mark_comments(parser.nodes)
     return parser.nodes
 
 
+def _mark_comments(nodes: list[Node]) -> None:
+    """Mark as furniture what a heading announces as the words of readers.
+
+    That is the division which the heading begins. Where it begins none, it is the heading and its
+    later siblings, up to the next heading of the same or a higher rank.
+    """
+    open_headings: dict[int, str] = {}
+    story_chars = 0
+    for place, (node, following) in enumerate(pairwise([*nodes, nodes[0]])):
+        story_chars = 0 if node.tag in ("article", "h1") else story_chars + len(node.text)
+        if node.tag in HEADINGS:
+            if node.tag <= open_headings.get(node.parent, ""):
+                del open_headings[node.parent]
+            title = following.parent == place and _COMMENTS_HEADING.fullmatch(following.text)
+            if title and place == node.parent + 1 and nodes[node.parent].tag in ("div", "section"):
+                nodes[node.parent].furniture = True
+            elif title and not title["bare"] and story_chars > BYLINE_CHARS:
+                open_headings.setdefault(node.parent, node.tag)
+        node.furniture |= node.parent in open_headings
+
+
 class _Open(NamedTuple):
     tag: str
     block: int
@@ -140,16 +173,8 @@ class _Outliner(HTMLParser):
         if text := " ".join("".join(self.run).split()):
             linked, parent = min(self.link_chars, len(text)), self.stack[-1].block
             self.nodes.append(Node(TEXT, parent, text=text, link_chars=linked, links=self.links))
-            if self.nodes[parent].tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
-                self._mark_comments(parent)
         self.run, self.link_chars, self.links, self.after_break = [], 0, 0, False
 
-    def _mark_comments(self, heading: int) -> None:
-        """A division that begins with this heading holds what readers have written."""
-        place = self.nodes[heading].parent
-        if heading == place + 1 and self.nodes[place].tag in ("div", "section"):
-            self.nodes[place].furniture = True
-
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)

@@ -42,6 +42,15 @@ LAYOUTS = {
         f"<section class='reader-comments'>{CHATTER}</section><footer>Filed</footer></article>"
     ),
     "comments under a heading": f"<article>{STORY}<section><h2>12 Comments</h2>{CHATTER}</section>",
+    "comments without a division": f"<article>{STORY}<h2>12 Comments</h2>{CHATTER}loose words",
+    "comments between two parts": (
+        f"<article>{HEADLINE}<div>{FIRST}<p>{BLOCKS[3]}<h3>Comments (12)</h3><h4>A reader</h4>"
+        f"{CHATTER}</div><p>{BLOCKS[4]}"
+    ),
+    "other languages": (
+        f"<article>{STORY}<div class='werbung'>{prose(5, 40)}</div><div id='comentarios'>{CHATTER}"
+        f"</div><div><h2>Kommentare</h2>{CHATTER}</div><h2>12 commentaires :</h2>{CHATTER}"
+    ),
     "labelled interruptions": (
         f"<article>{STORY}<div aria-label='Advertisement'>{prose(5, 40)}</div>"
         f"<div aria-hidden='true'>{prose(6, 40)}</div><div itemprop='comment'>{CHATTER}</div>"
@@ -97,6 +106,23 @@ def test_blocks_are_decoded_trimmed_and_joined(html, text):
     assert main_text(html) == text.replace("|", "\n\n")
 
 
+@pytest.mark.parametrize(
+    ("layout", "kept"),
+    [
+        ("{headline}{first}<h2>Comments</h2>{rest}", [*BLOCKS[:3], "Comments", *BLOCKS[3:]]),
+        ("{headline}<h4>3 comments</h4>{first}{rest}", [BLOCKS[0], "3 comments", *BLOCKS[1:]]),
+        (
+            "{headline}{first}{rest}<h2>3 replies</h2>{chatter}<h2>Update</h2>more",
+            [*BLOCKS, "Update", "more"],
+        ),
+    ],
+    ids=["a chapter", "a byline", "an afterword"],
+)
+def test_a_heading_about_comments_takes_none_of_the_story(layout, kept):
+    html = layout.format(headline=HEADLINE, first=FIRST, rest=REST, chatter=CHATTER)
+    assert main_text(f"<article>{html}</article>").split("\n\n") == kept
+
+
 def test_the_density_follows_its_formula_and_punishes_links():
     base = math.log(200 / 180 * 20 + 0.25 * 200 + math.e)
     assert composite_density(200, 4, 20, 2, 0.25) == pytest.approx(50 * math.log(20, base))
