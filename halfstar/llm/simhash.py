@@ -2,21 +2,22 @@
 
 Cut the 64 bits into b blocks. Two fingerprints that differ in at most d bits agree on at least
 b - d whole blocks, so joining on every choice of that many blocks finds every close pair. Copies
-are reduced to one fingerprint first, crowded buckets are cut into tiles, and a task passes on only
-enough links to connect what it has found.
+are reduced to one fingerprint first, and a task passes on only enough links to connect what it has
+found. A crowded bucket is cut into a few tiles. If it would need more, the same argument splits it
+again, by blocks of the bits in which its members still differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import batches
@@ -28,6 +29,9 @@ from halfstar.sources.scratch import Table, staged
 BITS = 64
 CHANCE_BUCKET_SIZE = 64
 MAX_AGREEING_BLOCKS = 4
+MAX_TILES = 32
+# Narrower blocks would multiply a bucket's members by more than they thin out its pairs.
+MIN_BLOCK_BITS = 3
 VOTES_AT_ONCE = 65_535
 MEMBERS_AT_ONCE = 1 << 18
 
@@ -129,19 +133,57 @@ def _fingerprint(text: bytes, settings: Settings) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
+def _buckets(distinct: Table, settings: Settings) -> Iterator[DataFrame]:
+    """Fingerprints with a ``bucket``, such that every close pair shares one; a frame per split.
+
+    The members of a crowded bucket also have its ``size``.
+    """
+    masks = F.array(*map(F.lit, block_masks(distinct.rows, settings.max_distance)))
+    members = distinct.frame.withColumns({"bucket": F.lit(0), "masks": masks})
+    while True:
+        keyed = members.withColumn("mask", F.explode("masks")).selectExpr(
+            "xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint", "node"
+        )
+        crowded = _crowded(keyed, settings)
+        sized = lookup(keyed, crowded, "bucket", counts="size")
+        yield sized.where("masks IS NULL").drop("masks")
+        if not crowded.stats["to_split"]:
+            return
+        members = staged(sized.where("masks IS NOT NULL")).frame
+
+
+def _crowded(keyed: DataFrame, settings: Settings) -> Table:
+    """The ``size`` of each crowded bucket, and ``masks`` for those that are to be split again."""
+    n_blocks = settings.max_distance + 1
+    buckets = keyed.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    )
+    overfull = F.col("size") > MAX_TILES * settings.tile_size
+    divisible = F.bit_count("varying") >= MIN_BLOCK_BITS * n_blocks
+    masks = F.when(overfull & divisible, _dealt_bits(F.col("varying"), n_blocks)).alias("masks")
+    crowded = buckets.where(F.col("size") > 2 * settings.tile_size)
+    return staged(crowded.select("bucket", "size", masks), to_split=F.count("masks"))
+
+
+def _dealt_bits(bits: Column, n_blocks: int) -> Column:
+    """Disjoint masks, to which the set bits of a number are dealt in turn."""
+    singles = F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
+    present = F.filter(singles, lambda bit: bit.bitwiseAND(bits) != 0)
+
+    def mask(block: Column) -> Column:
+        dealt = F.filter(present, lambda _, turn: turn % n_blocks == block)
+        return F.aggregate(dealt, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), mask)
+
+
 def _cells(distinct: Table, settings: Settings) -> DataFrame:
     """Short lists of fingerprints, such that every close pair is together in one of them.
 
     A bucket is one list. A crowded bucket is cut into tiles, and gives a list per pair of tiles.
     """
-    masks = F.array(*map(F.lit, block_masks(distinct.rows, settings.max_distance)))
-    keyed = distinct.frame.select("fingerprint", "node", F.explode(masks).alias("mask")).selectExpr(
-        "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint", "node"
-    )
-    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size"))
-    crowded = staged(sizes.where(F.col("size") > 2 * settings.tile_size))
     tiled = (
-        lookup(keyed, crowded, "bucket", counts="size")
+        reduce(DataFrame.union, _buckets(distinct, settings))
         .withColumn("tiles", F.expr(f"coalesce(ceil(size / {settings.tile_size}), 1)"))
         .withColumn("tile", F.expr("pmod(xxhash64(fingerprint), tiles)"))
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))

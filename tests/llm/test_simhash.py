@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from halfstar.llm import simhash
 from halfstar.llm.components import smallest_reachable
 from halfstar.sources.literals import literal_frame
+from halfstar.sources.scratch import staged
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, prose
 
 
@@ -65,6 +66,37 @@ def test_no_link_is_lost_in_chains_or_in_crowded_buckets(spark):
     assert dict(found.select("doc_id", "component_id").collect()) == components(prints)
 
 
+def test_a_block_that_all_share_is_split_again_instead_of_paired_off(spark, monkeypatch):
+    rng = random.Random(5)
+    free = [bit for bit in range(64) if not simhash.block_masks(1_000, 4)[0] >> bit & 1]
+    values = [sum(rng.getrandbits(1) << bit for bit in free) for _ in range(800)]
+    # Four neighbouring free bits lie in four blocks, so these pairs meet in the shared one alone.
+    for value in values[:200]:
+        first = rng.randrange(len(free) - 5)
+        values.append(value ^ sum(1 << bit for bit in free[first : first + rng.choice([4, 5])]))
+    prints = {doc_id: signed(value) for doc_id, value in enumerate(values)}
+    frame = literal_frame(spark, prints.items(), "doc_id long, fingerprint long")
+    settings = simhash.Settings(tile_size=2)
+
+    found = simhash.link_fingerprints(frame, settings)
+    assert dict(found.select("doc_id", "component_id").collect()) == components(prints)
+
+    distinct = staged(frame.withColumnRenamed("doc_id", "node"))
+    split = simhash._cells(distinct, settings).count()
+    monkeypatch.setattr(simhash, "MAX_TILES", len(prints))
+    assert 20 * split < simhash._cells(distinct, settings).count()
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_no_link_is_lost_in_a_cloud_that_takes_several_splits(spark):
+    rng = random.Random(6)
+    values = (sum(1 << bit for bit in rng.sample(range(64), 6)) for _ in range(700))
+    prints = {doc_id: signed(~value) for doc_id, value in enumerate(values)}
+    frame = literal_frame(spark, prints.items(), "doc_id long, fingerprint long")
+    found = simhash.link_fingerprints(frame, simhash.Settings(tile_size=1))
+    assert dict(found.select("doc_id", "component_id").collect()) == components(prints)
+
+
 @given(st.sets(st.integers(0, 63), max_size=4), st.sampled_from([10, 10**7, 10**9, 10**12]))
 def test_close_fingerprints_share_a_block_at_every_corpus_size(differing, size):
     difference = sum(1 << bit for bit in differing)
