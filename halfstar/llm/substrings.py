@@ -25,16 +25,14 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm import batches
 from halfstar.llm.columns import texts
+from halfstar.llm.hash_buckets import QUESTIONS, Buckets, Level, answer, verdicts
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import bucketed, staged
 
 WINDOW = 20
 SHORTEST = 5
 CHUNK_BYTES = 4 << 20
-TEXT_BYTES_PER_BUCKET = 8 << 20
 
-_QUESTIONS = "chunk long, bucket int, hashes binary, owners binary"
-_ANSWERS = "chunk long, bucket int, length int, n long, bits binary"
 _CLEANED = (
     "doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>, text string"
@@ -62,7 +60,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     while _half(lengths[0]) >= SHORTEST:
         lengths.insert(0, _half(lengths[0]))
     search = _Search(documents)
-    search.climb(_Level(length, decisive=length == window) for length in lengths)
+    search.climb(Level(length, decisive=length == window) for length in lengths)
     return search.per_chunk(partial(_cleaned, window=window), _CLEANED)
 
 
@@ -74,7 +72,7 @@ def longest_repeats(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame
     only, so about one in a few thousand candidates is taken for a repeat by mistake.
     """
     search = _Search(documents)
-    search.climb(_Level(shortest << doublings) for doublings in itertools.count())
+    search.climb(Level(shortest << doublings) for doublings in itertools.count())
     return search.per_chunk(
         lambda chunk: pa.table({"doc_id": chunk.ids, "repeat_words": chunk.longest}),
         "doc_id long, repeat_words long",
@@ -86,54 +84,38 @@ def _half(length: int) -> int:
     return (length + 1) // 2
 
 
-@dataclass(frozen=True)
-class _Level:
-    """One window length. A decisive level asks for earlier occurrences; the others ask for any.
-
-    Those others only thin out the candidates, so a short hash is enough for them.
-    """
-
-    length: int
-    decisive: bool = False
-
-    @property
-    def hash_bytes(self) -> int:
-        return 12 if self.decisive else 4
-
-
 class _Search:
     """The stored chunks of a corpus, and the answers that they have had so far."""
 
     def __init__(self, documents: DataFrame) -> None:
         numbered = texts(documents).mapInArrow(_chunked, "doc_id long, text string, chunk long")
         stored = bucketed(numbered, "chunk")
-        self.chunks, self.tasks = stored.frame, shuffle_partitions(documents.sparkSession)
-        self.buckets = self.tasks * (stored.size // TEXT_BYTES_PER_BUCKET // self.tasks + 1)
-        self.answers: dict[_Level, DataFrame] = {}
+        self.chunks = stored.frame
+        self.buckets = Buckets.for_corpus(stored.size, shuffle_partitions(documents.sparkSession))
+        self.answers: dict[Level, DataFrame] = {}
 
-    def climb(self, levels: Iterable[_Level]) -> None:
+    def climb(self, levels: Iterable[Level]) -> None:
         """Count the candidates of one level after another, until a level has none."""
         for level in levels:
-            questions = self.per_chunk(partial(_ask, level=level), _QUESTIONS)
-            by_bucket = questions.repartitionById(self.tasks, "bucket").groupBy("bucket")
-            answers = staged(by_bucket.applyInArrow(_answering(level), _ANSWERS))
+            ask = partial(_Chunk.questions, level=level, buckets=self.buckets)
+            answers = staged(answer(self.per_chunk(ask, QUESTIONS), self.buckets, level))
             self.answers[level] = answers.frame
             if not answers.rows:
                 return
 
     def per_chunk(self, work: Callable[[_Chunk], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to every chunk, once the chunk has taken in its answers."""
-        levels, buckets = tuple(self.answers), self.buckets
+        levels = tuple(self.answers)
 
         def resume(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            chunk = _Chunk(rows, buckets)
+            chunk = _Chunk(rows)
             for level in levels:
                 chunk.advance(level, answers.filter(pc.equal(answers["length"], level.length)))
             return work(chunk)
 
         grouped = self.chunks.groupBy("chunk")
         if not levels:
-            return grouped.applyInArrow(lambda rows: work(_Chunk(rows, buckets)), schema)
+            return grouped.applyInArrow(lambda rows: work(_Chunk(rows)), schema)
         replies = reduce(DataFrame.union, self.answers.values()).groupBy("chunk")
         return grouped.cogroup(replies).applyInArrow(resume, schema)
 
@@ -160,9 +142,9 @@ class _Candidates:
 class _Chunk:
     """The words of a chunk's documents end to end, and which windows among them still survive."""
 
-    def __init__(self, rows: pa.Table, buckets: int) -> None:
+    def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.buckets = rows["chunk"][0].as_py(), buckets
+        self.number = rows["chunk"][0].as_py()
         self.ids = rows["doc_id"].combine_chunks()
         self.words, self.rows = batches.split_words(rows["text"].combine_chunks())
         self.sizes = np.bincount(self.rows, minlength=len(rows))
@@ -182,7 +164,7 @@ class _Chunk:
             self._hashes[length, seed] = batches.hash_pairs(left, right)
         return self._hashes[length, seed]
 
-    def candidates(self, level: _Level) -> _Candidates:
+    def candidates(self, level: Level) -> _Candidates:
         """The windows of the next length that lie in one document and whose halves both survive."""
         second_half = np.roll(self.survives, self.length - level.length)
         starts = np.flatnonzero(self.survives & second_half & (self.words_left >= level.length))
@@ -190,10 +172,18 @@ class _Chunk:
         hashes = [self.hashes(level.length, seed)[starts] for seed in range(1 + level.decisive)]
         return _Candidates(starts, batches.run_bounds(*hashes), hashes)
 
-    def advance(self, level: _Level, answers: pa.Table) -> None:
+    def questions(self, level: Level, buckets: Buckets) -> pa.Table:
+        """The hashes of the distinct candidates and, where order matters, their documents."""
+        found = self.candidates(level)
+        sent = found.runs[:-1]
+        ids = self.ids.fill_null(_LAST_ID).to_numpy()
+        owners = ids[self.rows[found.starts[sent]]] if level.decisive else None
+        return buckets.ask(self.number, [hashes[sent] for hashes in found.hashes], owners)
+
+    def advance(self, level: Level, answers: pa.Table) -> None:
         """Let those candidates survive that this chunk or, by the answers, another one repeats."""
         found = self.candidates(level)
-        elsewhere = _unpacked(answers.sort_by("bucket"))
+        elsewhere = verdicts(answers)
         survives = np.ones(len(found.starts), bool)
         followed = np.diff(found.runs) > 1
         survives[found.runs[:-1]] = elsewhere if level.decisive else elsewhere | followed
@@ -203,89 +193,6 @@ class _Chunk:
         self.longest[self.rows[repeated]] = level.length
 
 
-def _kinds(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Small numbers that are equal where hashes of ``width`` bytes are."""
-    kind = pa.uint32() if width == 4 else pa.binary(width)
-    values = pa.Array.from_buffers(kind, len(hashes) // width, [None, pa.py_buffer(hashes)])
-    return values.dictionary_encode().indices.to_numpy()
-
-
-def _ask(chunk: _Chunk, level: _Level) -> pa.Table:
-    """One row per bucket, with the chunk's hashes and, where order matters, their documents."""
-    found = chunk.candidates(level)
-    sent = found.runs[:-1]
-    parts = np.column_stack([hashes[sent] for hashes in reversed(found.hashes)]).view("<u4")
-    # The leading 32 bits choose the bucket, and the others travel.
-    buckets = parts[:, -1].astype(np.int64) * chunk.buckets >> 32
-    bounds = batches.run_bounds(buckets)
-    if level.decisive:
-        ids = chunk.ids.fill_null(_LAST_ID).to_numpy()
-        owners = batches.binaries(ids[chunk.rows[found.starts[sent]]], bounds)
-    else:
-        owners = pa.nulls(len(bounds) - 1, pa.binary())
-    return pa.table(
-        {
-            "chunk": np.full(len(bounds) - 1, chunk.number),
-            "bucket": buckets[bounds[:-1]].astype(np.int32),
-            "hashes": batches.binaries(parts[:, :-1], bounds),
-            "owners": owners,
-        }
-    )
-
-
-def _answering(level: _Level) -> Callable[[pa.Table], pa.Table]:
-    """How a bucket tells each chunk which of its hashes stand elsewhere, or stand earlier."""
-
-    def answer(questions: pa.Table) -> pa.Table:
-        questions = questions.sort_by("chunk")
-        data, bounds = batches.flat_bytes(questions["hashes"].combine_chunks())
-        bounds //= level.hash_bytes
-        kinds = _kinds(data, level.hash_bytes)
-        if level.decisive:
-            owners = batches.flat_bytes(questions["owners"].combine_chunks())[0].view(np.int64)
-            repeated = ~_is_earliest(kinds, owners)
-        else:
-            repeated = np.bincount(kinds)[kinds] > 1
-        return pa.table(
-            {
-                "chunk": questions["chunk"],
-                "bucket": questions["bucket"],
-                "length": np.full(len(questions), level.length, np.int32),
-                "n": np.diff(bounds),
-                "bits": _packed(repeated, np.diff(bounds)),
-            }
-        )
-
-    return answer
-
-
-def _is_earliest(kinds: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Mark one entry of each kind: the first among those with the smallest owner."""
-    smallest = np.full(kinds.max() + 1, _LAST_ID)
-    np.minimum.at(smallest, kinds, owners)
-    tied = np.flatnonzero(owners == smallest[kinds])
-    first = np.full(len(smallest), len(kinds))
-    np.minimum.at(first, kinds[tied], tied)
-    return first[kinds] == np.arange(len(kinds))
-
-
-def _used_bits(counts: np.ndarray) -> np.ndarray:
-    """Which bits are in use if runs of so many bits are each padded to whole bytes."""
-    lengths = np.column_stack([counts, -counts % 8]).ravel()
-    return np.repeat(np.tile([True, False], len(counts)), lengths)
-
-
-def _packed(flags: np.ndarray, counts: np.ndarray) -> pa.Array:
-    bits = _used_bits(counts)
-    bits[bits.copy()] = flags
-    return batches.binaries(np.packbits(bits), np.r_[0, np.cumsum((counts + 7) // 8)])
-
-
-def _unpacked(answers: pa.Table) -> np.ndarray:
-    data, _ = batches.flat_bytes(answers["bits"].combine_chunks())
-    return np.unpackbits(data).view(bool)[_used_bits(answers["n"].to_numpy())]
-
-
 def _cleaned(chunk: _Chunk, window: int) -> pa.Table:
     """The chunk's documents without the words that a surviving window covers."""
     n_rows, positions = len(chunk.ids), np.arange(len(chunk.rows))

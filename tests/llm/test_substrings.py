@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from halfstar.llm import substrings
+from halfstar.llm import hash_buckets, substrings
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, physical_plan, prose
 
 
@@ -57,6 +58,23 @@ def test_texts_of_two_words_are_cleaned_alike_in_many_small_chunks(spark, monkey
     assert cleaned(found) == brute_force(rows, window)
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(hash_buckets, "TEXT_BYTES_PER_BUCKET", 1_000)
+    monkeypatch.setattr(hash_buckets, "MAX_DIRECT_BUCKETS", 1)
+    rng = random.Random(0)
+    rows = [(i * 37 % 301, " ".join(rng.choices("abc", k=rng.randrange(80)))) for i in range(300)]
+    rows += [*[(400, prose(1, 300))] * 5, (None, prose(2, 30)), (401, prose(2, 30)), (402, None)]
+    assert cleaned(substrings.remove_repeats(documents(spark, rows), 11)) == brute_force(rows, 11)
+
+
+@pytest.mark.parametrize("text_bytes", [10**9, 250 * 10**9, 10**12, 10**14])
+def test_hashes_travel_many_to_a_row_at_every_corpus_size(text_bytes):
+    hashes = np.sort(np.random.default_rng(0).integers(0, 2**64, 700_000, np.uint64))
+    buckets = hash_buckets.Buckets.for_corpus(text_bytes, tasks=2_000)
+    assert 20 * len(buckets.ask(0, [hashes], None)) < len(hashes)
+
+
 def test_doubling_ends_when_no_candidate_survives_and_never_moves_the_texts(spark):
     rows = [(i, prose(i, 100)) for i in range(20)]
     found = substrings.remove_repeats(documents(spark, rows), window=80)
