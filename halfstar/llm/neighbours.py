@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by inner product, with a vantage-point tree in every shard.
 
 Vectors are dealt to shards by their id, so copies of one vector never crowd a shard. Queries go to
-every shard in blocks, and only each shard's best k per query are shuffled and merged.
+every shard in blocks, and only each shard's best k per query are shuffled and merged. A few blocks
+make a wave, whose result is stored before the next begins. No shuffle thus holds more than a few
+copies of the index, and a lost executor costs part of one wave.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ RELAXATION = 1.5
 LEAF_SIZE = 128
 PART_BYTES = 32 << 20
 MIN_SHARDS = 8
+BLOCKS_PER_WAVE = 4
 
 _ENTRIES = (
     "vec_id long, embedding array<double>, width int, shard long, "
@@ -60,9 +64,16 @@ class Index:
         if k < 1 or relaxation < 1:
             raise ValueError("k and the relaxation must be at least 1.")
         asked = _usable(queries)
-        blocks = max(math.ceil(asked.size / block_bytes), 1)
-        trees = _to_each(self.entries, "block", blocks)
-        questions = _to_each(_dealt(asked.frame, "block", blocks), "shard", self.shards)
+        blocks = range(max(math.ceil(asked.size / block_bytes), 1))
+        dealt = _dealt(asked.frame, "block", len(blocks))
+        waves = (blocks[first : first + BLOCKS_PER_WAVE] for first in blocks[::BLOCKS_PER_WAVE])
+        found = (staged(self._search_wave(dealt, wave, k, relaxation)).frame for wave in waves)
+        return reduce(DataFrame.union, found)
+
+    def _search_wave(self, queries: DataFrame, wave: range, k: int, relaxation: float) -> DataFrame:
+        asked = queries.where(F.col("block").between(wave[0], wave[-1]))
+        trees = _to_each(self.entries, "block", wave)
+        questions = _to_each(asked, "shard", range(self.shards))
 
         def search(entries: pa.Table, block: pa.Table) -> pa.Table:
             if not len(entries) or not len(block):
@@ -128,8 +139,8 @@ def _dealt(vectors: DataFrame, name: str, parts: int) -> DataFrame:
     return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
 
 
-def _to_each(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    return rows.withColumn(name, F.expr(f"explode(sequence(0L, {parts - 1}L))"))
+def _to_each(rows: DataFrame, name: str, parts: range) -> DataFrame:
+    return rows.withColumn(name, F.expr(f"explode(sequence({parts[0]}L, {parts[-1]}L))"))
 
 
 def _arrays(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:

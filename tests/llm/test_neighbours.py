@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.llm import neighbours, vantage_tree
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, physical_plan
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -31,6 +31,14 @@ def test_factor_one_is_exact_with_uneven_lengths_copies_and_odd_rows(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_every_query_is_answered_once_when_the_blocks_take_several_waves(spark):
+    vectors = np.random.default_rng(5).normal(size=(400, 3))
+    frame = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = neighbours.build_index(frame).search(frame, k=3, relaxation=1, block_bytes=3_000)
+    assert physical_plan(found).count("FileScan") == 3
+    assert sorted(found.collect()) == list(brute_force(vectors, range(400), 3))
+
+
 def test_recall_is_measured_against_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(4_000, 6))
     frame = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
