@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import string
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
@@ -47,6 +48,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def is_usable_vector(column: str) -> Column:
+    """Whether a vector has a direction: its components are all finite, and not all zero."""
+    finite = F.forall(column, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    return finite & F.exists(column, lambda x: x != 0)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

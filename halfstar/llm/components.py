@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ def smallest_reachable(links: DataFrame) -> Table:
     return parents.select("node", F.col("parent").alias("root"))
 
 
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each element's set, after uniting the sets of every a and b."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, shortened := roots[roots]):
+            roots = shortened
+    return roots
+
+
 def _parents(edges: DataFrame) -> Table:
     """The smallest of each node and its neighbours. Only a star's centre has several links."""
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")

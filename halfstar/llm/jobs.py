@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import (
+    embedding_dedup,
     exact_dedup,
+    importance,
+    infilling,
     licenses,
     main_text,
     mixing,
@@ -118,3 +121,21 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         recipe.equal_but_for_white_space(),
         text_sha256=lambda content: F.sha2(content, 256),
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of one label from a cosine of 0.93, and say which of each group stays."""
+    return embedding_dedup.near_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a run of each document's lines to its end, and digest that text and the restored one."""
+    transformed = infilling.transform(read_table(spark, data_dir, "documents"))
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2("original", 256)}
+    return infilling.restore(transformed).withColumns(digests).drop("text", "original")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the benchmark's texts, and draw a tenth of them."""
+    documents, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(documents, target)

@@ -29,3 +29,42 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
            AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+EMBEDDING_GROUPS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
+    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = component_id AS kept
+FROM reached GROUP BY vec_id"""
+
+FILL_IN_MIDDLE = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, sha256('7:' || doc_id) AS digest,
+           regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(digest, 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[1:low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut"""

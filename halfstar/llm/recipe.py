@@ -16,7 +16,7 @@ END_ID = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``, with all of its columns."""
+    """A table of the corpus, such as ``documents``, with all of its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

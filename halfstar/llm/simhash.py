@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import batches
 from halfstar.llm.columns import texts
-from halfstar.llm.components import smallest_reachable
+from halfstar.llm.components import smallest_reachable, united
 from halfstar.operators.lookup import lookup, salted_join
 from halfstar.sources.scratch import Table, staged
 
@@ -213,16 +213,6 @@ def _forest(cells: pa.ListArray, max_distance: int) -> pa.RecordBatch:
     for gap in range(1, sizes.max()):
         left = left[left + gap < cell_ends[left]]
         close = left[np.bitwise_count(prints[left] ^ prints[left + gap]) <= max_distance]
-        roots = _united(roots, numbers[close], numbers[close + gap])
+        roots = united(roots, numbers[close], numbers[close + gap])
     linked = roots != np.arange(len(nodes))
     return pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest member of each element's set, after uniting the sets of every a and b."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(roots, shortened := roots[roots]):
-            roots = shortened
-    return roots

@@ -23,7 +23,8 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "a b blob block bucket chunk component_id content digest document fingerprint first group_size "
     "holder identity ids keep_id kept label length n node offset order owner path position "
-    "rank row score shard size start stays taken target tile weight words _bucket _salt"
+    "rank row score shard size start stays taken target tile weight words _bucket _salt "
+    "child draw form original part place"
 ).split()
 
 
