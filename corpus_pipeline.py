@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given. The operators that they call
-say what becomes of null and empty texts, ties, repeated rows and rows without an id.
+input tables. All but the last return the columns that they were given, whatever their names. Every
+stage reads whole texts, however long, takes a null text for an empty one, and turns an empty table
+into an empty table.
 """
 
 from __future__ import annotations
@@ -15,27 +16,47 @@ from halfstar.sources.scratch import discarded_afterwards, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, taught by the stored labels, rejects."""
+    """Drop the documents that the classifier, taught by the stored labels, rejects.
+
+    Only the text counts, so repeated rows share their fate and an id may be null. A score that ties
+    with the threshold stays. Empty texts resemble no example, and go unless there are no examples.
+    """
     return recipe.quality_classifier(spark, sf_dir).accepted(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, and of those the smallest id; a null id comes last. Empty and blank texts are
+    all equal, and one of repeated rows stays.
+    """
     return exact_dedup.drop_duplicates(docs, recipe.equal_but_for_white_space())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close fingerprints."""
+    """Keep the document with the smallest id of each group of close fingerprints.
+
+    Texts without words form one group. One of the rows that repeat a staying id stays, and so do
+    all rows without an id.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target weight, and shuffle the documents."""
-    return mixing.mix(docs, recipe.source_weights(docs)).whole_documents(docs)
+    """Thin out or repeat each source to its target weight, and shuffle the documents.
+
+    Null is a source of its own. Texts without words are never drawn, and a long text is drawn whole
+    or not at all. Repeated rows and rows without an id each count on their own.
+    """
+    return mixing.mixed_documents(docs, recipe.source_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every document of the mix into 16-bit ids, and return one row per packed sequence."""
+    """Turn every document of the mix into 16-bit ids, and return one row per packed sequence.
+
+    An empty text gives the end id alone, and a long one fills many sequences. Each copy of a
+    document, with or without an id, is placed on its own, and sequences are numbered at random.
+    """
     return packing.sequences(packing.pack(recipe.token_pieces(docs, id_bytes=2)))
 
 

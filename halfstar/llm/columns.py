@@ -59,6 +59,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A costly column that Spark will not copy into filters, such as those that a join implies."""
+    return F.explode(F.array(value))
+
+
 def literal_structs(rows: Iterable[Sequence[Any]], fields: str) -> Column:
     """A constant array of structs. Rules kept as such data need no generated code of their own."""
     struct = StructType.fromDDL(fields)

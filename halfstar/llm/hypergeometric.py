@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import let
-from halfstar.session import shuffle_partitions
+from halfstar.functions.arrays import array_of
+from halfstar.sources.scratch import staged
 
 # By Hoeffding's bound, less than 1e-21 of the probability lies over 5 √draws from the mean.
 REACH = 5
-LEVELS_PER_SHUFFLE = 7
+STEPS_PER_PLAN = 8
 # Two places stay side by side only if they are treated alike at every swap: one time in 2 ** 32.
 SWAPS = 32
 
+# A node is a range of shards and a range of sources, each as its first number and a power of two.
+_NODE = ("shard", "shards", "source", "sources")
+# Of its blocks, ``early`` lie in the first half of its shards and ``low`` in that of its sources.
+_COUNTS = ("blocks", "early", "low", "first_slot")
+
+
+def uniform(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, and is fixed by the keys."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
     """How many of the ``marked`` are among ``draws`` made without replacement, fixed by ``key``.
@@ -30,8 +40,7 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
         rise = (marked - outcome + 1).cast("double") * (draws - outcome + 1) * state["share"]
         fall = outcome.cast("double") * (population - marked - draws + outcome)
         share = F.coalesce(rise / (rise + fall), F.lit(1.0))
-        uniform = F.shiftrightunsigned(F.xxhash64(key, outcome), 11) / float(1 << 53)
-        pick = F.when(uniform < share, outcome).otherwise(state["pick"])
+        pick = F.when(uniform(key, outcome) < share, outcome).otherwise(state["pick"])
         return F.struct(share.alias("share"), pick.alias("pick"))
 
     nothing = F.expr("struct(cast(NULL AS double) AS share, cast(NULL AS long) AS pick)")
@@ -54,61 +63,65 @@ def permuted(place: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), place.cast("long"), swap)
 
 
-def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Split each owner's blocks among shards whose totals differ by one block at most.
+def deal_quotas(quotas: DataFrame, sources: int, shards: int, seed: int) -> DataFrame:
+    """Split each source's blocks among shards whose totals differ by one block at most.
 
-    ``quotas`` has one row per ``owner``, with its number of ``blocks``. Each node of a binary tree
-    over the shards gives its left half a multivariate hypergeometric draw of what it holds. Returns
-    ``shard``, ``owner``, ``first_slot`` and ``blocks``; an owner's ranges of slots tile its quota.
+    ``quotas`` has each ``source``, numbered from 0 to ``sources`` - 1, with its ``blocks``. Returns
+    ``shard``, ``source``, ``first_slot`` and ``blocks``; a source's ranges of slots tile its quota.
 
-    A node is one row that lists the owners it holds, so callers pool them to a few hundred.
+    Halving a range of shards takes a multivariate hypergeometric draw over all sources, and that
+    draw is itself made by halving ranges of sources. So every node is one narrow row with one plain
+    draw, however many sources there are. A node learns one of its margins from its parent in each
+    direction, and a step of the loop makes the draws of all nodes that have heard from both.
     """
-    spark = quotas.sparkSession
-    holding = F.struct("owner", F.lit(0).cast("long").alias("first_slot"), "blocks")
-    nodes = quotas.where("blocks > 0").agg(F.sort_array(F.collect_list(holding)).alias("holdings"))
-    nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "holdings")
-    left_draw, children = _left_draw(seed), _children()
-    for level in range((shards - 1).bit_length()):
-        if level and level % LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(min(1 << level, shuffle_partitions(spark)), "shard")
-        nodes = nodes.withColumn("drawn", left_draw).select(F.inline(children)).where("shards > 0")
-    return nodes.select("shard", F.inline("holdings"))
-
-
-def _left_draw(seed: int) -> Column:
-    """How many blocks of each holding go to the left: one conditional draw after another."""
-    start = F.expr(
-        """transform(
-            array(aggregate(holdings, 0L, (total, holding) -> total + holding.blocks)),
-            total -> struct(
-                total AS population,
-                (total DIV shards) * (shards DIV 2) + least(total % shards, shards DIV 2) AS draws,
-                cast(array() AS array<long>) AS drawn
-            )
-        )[0]"""
+    shard_levels, source_levels = (max(n - 1, 0).bit_length() for n in (shards, sources))
+    over_all_shards = staged(_source_ranges(quotas, source_levels, 1 << shard_levels)).frame
+    key = F.xxhash64(F.lit(seed), *_NODE)
+    draw = hypergeometric(F.col("blocks"), F.col("low"), F.col("early"), key)
+    corner = F.when(F.least("shards", "sources") > 1, draw)
+    # Over all sources, the first shards each get one block of what does not divide evenly.
+    real, first_half = (f"least({width}, {shards} - shard)" for width in ("shards", "shards DIV 2"))
+    even = F.expr(f"blocks DIV {real} * {first_half} + least(blocks % {real}, {first_half})")
+
+    nodes = over_all_shards.where(f"sources = {1 << source_levels}")
+    for step in range(1, shard_levels + source_levels + 1):
+        drawn = nodes.withColumn("early", F.coalesce("early", even)).withColumn("corner", corner)
+        told = drawn.select(F.inline(_halves())).where("blocks > 0")
+        told = told.union(over_all_shards.where(f"sources = {1 << source_levels >> step}"))
+        nodes = told.groupBy(*_NODE).agg(*(F.max(count).alias(count) for count in _COUNTS))
+        if step % STEPS_PER_PLAN == 0:
+            nodes = staged(nodes).frame
+    return nodes.select("shard", "source", "first_slot", "blocks")
+
+
+def _source_ranges(quotas: DataFrame, levels: int, shards: int) -> DataFrame:
+    """The nodes that span all shards. Their counts are sums of quotas."""
+    widths = F.explode(F.lit([1 << level for level in range(levels + 1)]).cast("array<long>"))
+    ranged = quotas.where("blocks > 0").select("source", "blocks", widths.alias("sources"))
+    node = "0L AS shard", f"{shards}L AS shards", "source - source % sources AS source", "sources"
+    return ranged.groupBy(*map(F.expr, node)).agg(
+        F.sum("blocks").alias("blocks"),
+        F.expr("cast(NULL AS long) AS early"),
+        F.expr("sum(if(source % sources < sources DIV 2, blocks, 0)) AS low"),
+        F.expr("0L AS first_slot"),
     )
 
-    def draw(state: Column, holding: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), "shard", "shards", holding["owner"])
-        return let(
-            hypergeometric(state["population"], holding["blocks"], state["draws"], key),
-            lambda count: F.struct(
-                (state["population"] - holding["blocks"]).alias("population"),
-                (state["draws"] - count).alias("draws"),
-                F.array_append(state["drawn"], count).alias("drawn"),
-            ),
-        )
-
-    return F.aggregate("holdings", start, draw)["drawn"]
-
-
-def _children() -> Column:
-    def child(shard: str, shards: str, first_slot: str, blocks: str) -> str:
-        share = f"struct(h.owner AS owner, {first_slot} AS first_slot, {blocks} AS blocks)"
-        holdings = f"filter(zip_with(holdings, drawn, (h, n) -> {share}), h -> h.blocks > 0)"
-        return f"struct({shard} AS shard, {shards} AS shards, {holdings} AS holdings)"
-
-    half = "shards DIV 2"
-    left = child("shard", half, "h.first_slot", "n")
-    right = child(f"shard + {half}", f"shards - {half}", "h.first_slot + n", "h.blocks - n")
-    return F.expr(f"array({left}, {right})")
+
+def _halves() -> Column:
+    """What a node tells its halves, once it has drawn how many blocks are both early and low."""
+    halves = [
+        ("shards > 1", "shard, shards DIV 2, source, sources, early, NULL, corner, first_slot"),
+        (
+            "shards > 1",
+            "shard + shards DIV 2, shards DIV 2, source, sources, "
+            "blocks - early, NULL, low - corner, first_slot + early",
+        ),
+        ("sources > 1", "shard, shards, source, sources DIV 2, low, corner, NULL, NULL"),
+        (
+            "sources > 1",
+            "shard, shards, source + sources DIV 2, sources DIV 2, "
+            "blocks - low, early - corner, NULL, NULL",
+        ),
+    ]
+    node = f"struct<{', '.join(f'{name}: long' for name in (*_NODE, *_COUNTS))}>"
+    return array_of(f"if({splits}, cast(({half}) AS {node}), NULL)" for splits, half in halves)

@@ -70,9 +70,14 @@ def secret_scan(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their target weights, and count the words taken from each document."""
+    """Mix the sources to their target weights, and tell which words of each document go where.
+
+    ``places`` lists the document's spans as shard:position:first word:words.
+    """
     documents = read_table(spark, data_dir, "documents")
-    return mixing.mix(documents, recipe.source_weights(documents)).usage()
+    usage = mixing.mix(documents, recipe.source_weights(documents)).usage()
+    spans = "transform(places, p -> concat_ws(':', p.shard, p.position, p.first_word, p.words))"
+    return usage.withColumn("places", F.array_join(F.expr(spans), ","))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """Mixing sources to target weights with a multivariate-hypergeometric splitting tree.
 
-Each source's documents are lined up in a seeded order, repeated as often as its target asks, and
-cut into blocks of equally many words. The tree deals each source's exact quota of blocks out among
-the shards, a permutation says which block fills which of those slots, and each shard shuffles its
-own blocks. The shards then look like the parts of one global shuffle, though nothing is ever sorted
-globally and no source is gathered in one task.
-
-Sources with a tiny share of the mix go down the tree as one pool, and the permutation of the pool's
-blocks deals them out. A node of the tree thus stays small, be there ten sources or ten million.
+Each source's documents are lined up in a seeded order and cut into blocks of equally many words.
+Its target comes to an exact quota of blocks, which the tree deals out among the shards as ranges of
+slots. A permutation of the source's blocks says which block each slot draws, so no block is drawn
+again before all others have been. Each shard then shuffles its own blocks. The shards look like the
+parts of one global shuffle, though nothing is sorted globally and no source is gathered in one task.
 """
 
 from __future__ import annotations
@@ -19,16 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import document_id, whole_text, word_count
-from halfstar.llm.hypergeometric import deal_quotas, permuted
-from halfstar.llm.offsets import with_shuffled_offsets
+from halfstar.llm.columns import document_id, once, whole_text, word_count
+from halfstar.llm.hypergeometric import deal_quotas, permuted, uniform
+from halfstar.llm.offsets import with_offsets
+from halfstar.llm.resting import Resting
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
-from halfstar.sources.scratch import Table, checkpointed, staged
-
-# A source with less of the mix's blocks joins the common pool, so there are 257 pools at most.
-OWN_POOL_SHARE = 1 / 256
-_COMMON_POOL = "*"
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import Table, staged
 
 
 @dataclass(frozen=True)
@@ -58,60 +53,51 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row: its id and size, its source's size and target, and the words ``taken``."""
-        taken = self.spans.groupBy("row").agg(F.sum("words").alias("taken"))
-        return self.rows.join(taken, "row", "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
-        )
-
-    def whole_documents(self, documents: DataFrame) -> DataFrame:
-        """The mixed rows of ``documents``, repeats included, each shard together and in order.
+        """Per row: its id and size, its source's size and target, and the words ``taken``.
 
-        Nothing is cut: a copy stands where its middle word was drawn. So a source misses its target
-        by at most half of one document.
+        ``places`` lists the row's spans in the order of the mix.
         """
-        holds_middle = "size DIV 2 BETWEEN first_word AND first_word + words - 1"
-        copies = self.spans.where(holds_middle).select("identity", "shard", "position")
-        distinct = documents.select(_identity(), F.struct("*").alias("document"))
-        mixed = copies.join(distinct.dropDuplicates(["identity"]), "identity")
-        ordered = mixed.repartition("shard").sortWithinPartitions("shard", "position")
-        return ordered.select("document.*")
+        places = F.sort_array(F.collect_list(F.struct("shard", "position", "first_word", "words")))
+        drawn = self.spans.groupBy("row").agg(F.sum("words").alias("taken"), places.alias("places"))
+        return self.rows.join(drawn, "row", "left").selectExpr(
+            *("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"),
+            "coalesce(places, array()) AS places",
+        )
 
 
 def mix(documents: DataFrame, weights: DataFrame, settings: Settings = Settings()) -> Mix:
     """Mix documents by their ``source``, given a frame of each ``source`` and its ``weight``.
 
-    Every source gives its target to the word, and all of its documents are used equally often, give
-    or take one time. The result depends on the rows and the seed, but not on their partitioning.
+    Every source gives its target to the word, and all of its words are used equally often, give or
+    take one time. The result depends on the rows and the seed, but not on their partitioning.
 
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     that name the same source add up. Null and empty texts have size 0 and are never drawn; long
-    ones reach over many blocks. Repeated rows and rows without an id each count on their own.
+    ones reach over many blocks. Repeated rows and rows without an id each count on their own. An
+    empty table gives an empty mix, and further columns are ignored.
     """
-    sized = staged(
-        documents.select(
-            document_id(),
-            F.col("source").cast("string"),
-            word_count(whole_text()).alias("size"),
-            _identity(),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    ).frame
-    sources = _pooled(_quotas(sized, weights, settings), settings.seed)
-    rows = lookup(sized.withColumn("owner", _owner()), sources, "owner", counts="n_documents")
+    row = F.monotonically_increasing_id().alias("row")
+    return _mix(documents.select(row, "doc_id", "text", "source"), weights, settings)
 
-    # The tree grows from one row, so Spark would take its many blocks for few and broadcast them.
-    dealt = _dealt_blocks(sources, settings).hint("merge")
-    blocks = _block_spans(rows, settings).join(dealt, ["pool", "block"])
-    shuffled = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(settings.seed), "pool", "block"), "pool", "block", "begin"
-    )
-    spans = blocks.select(
-        "shard",
-        (F.row_number().over(shuffled) - 1).alias("position"),
-        *("doc_id", "source", "epoch", "first_word", "words", "size", "identity", "row"),
+
+def mixed_documents(
+    documents: DataFrame, weights: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """The mix as whole rows with all of their columns: each shard together and in order.
+
+    A document that :func:`mix` draws only in part is taken whole or not at all, with about the
+    drawn share as its chance. A source then misses its target by at most half of one document. The
+    texts are shuffled once, to their shards.
+    """
+    resting = Resting.of(documents)
+    spans = _mix(resting.select("doc_id", "text", "source"), weights, settings).spans
+    tasks = shuffle_partitions(documents.sparkSession)
+    return (
+        resting.joined(_whole_copies(spans, settings.seed))
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        .sortWithinPartitions("shard", "position")
+        .select("payload.*")
     )
-    return Mix(rows, spans)
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -122,6 +108,28 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _mix(documents: DataFrame, weights: DataFrame, settings: Settings) -> Mix:
+    size = word_count(whole_text()).alias("size")
+    source = F.col("source").cast("string")
+    sized = staged(documents.select("row", document_id(), source, size, _identity())).frame
+    quotas = _quotas(sized, weights, settings)
+    rows = lookup(sized.withColumn("owner", _owner()), quotas, "owner", counts="n_documents")
+
+    # The tree grows from one row, so Spark would take its many blocks for few and broadcast them.
+    drawn = _drawn_blocks(quotas, settings).hint("merge")
+    met = _block_members(rows, settings).join(drawn, ["owner", "block"]).where("offset < stop")
+    shuffled = Window.partitionBy("shard").orderBy(
+        F.xxhash64(F.lit(settings.seed), "owner", "slot"), "owner", "slot", "offset"
+    )
+    spans = met.withColumn("position", F.row_number().over(shuffled) - 1).selectExpr(
+        *("shard", "position", "doc_id", "source", "epoch"),
+        "greatest(begin - offset, 0) AS first_word",
+        "least(stop, offset + size) - greatest(begin, offset) AS words",
+        *("size", "owner", "offset", "row"),
+    )
+    return Mix(rows, spans)
+
+
 def _identity() -> Column:
     """What tells documents apart even where their ids are missing or repeated."""
     digest = F.xxhash64(_owner(), whole_text())
@@ -151,10 +159,13 @@ def _quotas(sized: DataFrame, weights: DataFrame, settings: Settings) -> Table:
         weight=F.sum("weight"),
     )
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, settings.share))
+    width, epoch = settings.block_words, "greatest(source_size, 1)"
+    rest = f"(quota % {epoch} + {width - 1}) DIV {width}"
     quotas = (
         sources.frame.withColumn("target", target)
         .withColumn("quota", F.round("target").cast("long"))
-        .withColumn("blocks", F.ceil(F.col("quota") / settings.block_words))
+        .withColumn("per_epoch", F.expr(f"(source_size + {width - 1}) DIV {width}"))
+        .withColumn("blocks", F.expr(f"quota DIV {epoch} * per_epoch + {rest}"))
     )
     return staged(quotas.drop("weight", "cap"), blocks=F.sum("blocks"))
 
@@ -176,58 +187,73 @@ def _words_per_weight(sources: Table, share: float) -> float:
         level = raised
 
 
-def _pooled(quotas: Table, seed: int) -> Table:
-    """Add each source's ``pool``, and the number that its ``first_block`` has there."""
-    large = F.col("blocks") >= OWN_POOL_SHARE * (quotas.stats["blocks"] or 1)
-    pooled = with_shuffled_offsets(
-        quotas.frame.withColumn("pool", F.when(large, F.col("owner")).otherwise(_COMMON_POOL)),
-        "first_block",
-        group="pool",
-        group_rows=F.lit(max(quotas.rows, 1)),
-        identity=["owner"],
-        amount=F.col("blocks"),
-        seed=seed,
-    )
-    return staged(pooled, blocks=F.sum("blocks"))
-
-
-def _block_spans(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Cut each source's repeated line of words into blocks: a row per document, epoch and block.
-
-    Blocks are numbered within their pool.
-    """
-    lined_up = with_shuffled_offsets(
-        rows.where("size > 0"),
+def _block_members(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Each document with its ``offset`` in its source's line of words, once per block it is in."""
+    key = F.xxhash64(F.lit(settings.seed), "identity")
+    lined_up = with_offsets(
+        rows.where("size > 0 AND quota > 0"),
         "offset",
         group="owner",
-        group_rows=F.col("n_documents"),
-        identity=["identity"],
+        bucket=F.pmod(key, F.ceil(F.sqrt("n_documents"))),
+        order=[key, "identity", "row"],
         amount=F.col("size"),
-        seed=settings.seed,
     )
     width = settings.block_words
-    blocks = F.expr(f"sequence(begin DIV {width}, (stop - 1) DIV {width})")
+    blocks = F.expr(f"sequence(offset DIV {width}, (offset + size - 1) DIV {width})")
+    return lined_up.withColumn("block", F.explode(blocks))
+
+
+def _drawn_blocks(quotas: Table, settings: Settings) -> DataFrame:
+    """For every slot of every shard: the ``block`` that it draws, from word ``begin`` to ``stop``.
+
+    A first permutation gives each slot a turn, which spreads the epochs over all shards. Within an
+    epoch the turns go through a permutation of the whole blocks, and then to the short last one.
+    The last turn of all takes only as many words as the quota still lacks.
+    """
+    width, seed = settings.block_words, F.lit(settings.seed)
+    sources = numbered(quotas.frame.withColumnRenamed("blocks", "turns"), ["owner"], "source")
+    shards = math.ceil((quotas.stats["blocks"] or 1) / settings.blocks_per_shard)
+    wanted = sources.frame.selectExpr("source", "turns AS blocks")
+    dealt = deal_quotas(wanted, sources.rows, shards, settings.seed)
+    # Few rows stand for many slots here, so they are spread before they multiply.
+    spread = dealt.repartition(shuffle_partitions(dealt.sparkSession), "shard", "source")
+
+    turn = permuted(F.col("slot"), F.col("turns"), F.xxhash64(seed, F.lit("turn"), "owner"))
+    rank, whole = F.col("rank"), F.expr(f"source_size DIV {width}")
+    block = permuted(rank, whole, F.xxhash64(seed, F.lit("block"), "owner"))
     return (
-        lined_up.where("offset < quota")
-        .withColumn("epoch", F.expr("explode(sequence(0, (quota - offset - 1) DIV source_size))"))
-        .withColumn("begin", F.expr("epoch * source_size + offset"))
-        .withColumn("stop", F.expr("least(begin + size, quota)"))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("first_word", F.expr(f"greatest(block * {width} - begin, 0)"))
-        .withColumn("words", F.expr(f"least((block + 1) * {width}, stop) - begin - first_word"))
-        .withColumn("block", F.expr("first_block + block"))
+        lookup(spread, sources, "source", counts="turns")
+        .withColumn("slot", F.expr("explode(sequence(first_slot, first_slot + blocks - 1))"))
+        .withColumn("turn", turn)
+        .selectExpr("*", "turn DIV per_epoch AS epoch", "turn % per_epoch AS rank")
+        .withColumn("block", once(F.when(rank < whole, block).otherwise(rank)))
+        .selectExpr(
+            *("shard", "owner", "slot", "epoch", "block", f"block * {width} AS begin"),
+            f"begin + least({width}, quota - epoch * source_size - rank * {width}) AS stop",
+        )
     )
 
 
-def _dealt_blocks(sources: Table, settings: Settings) -> DataFrame:
-    """The shard of every block. Slots are disjoint and permuted, so each block is drawn once."""
-    shards = math.ceil((sources.stats["blocks"] or 1) / settings.blocks_per_shard)
-    by_pool = sources.frame.groupBy(F.col("pool").alias("owner"))
-    pools = checkpointed(by_pool.agg(F.sum("blocks").alias("blocks")))
-    dealt = deal_quotas(pools.frame, shards, settings.seed)
-    totals = pools.select("owner", F.col("blocks").alias("pool_blocks"))
-    slots = lookup(dealt, totals, "owner", counts="pool_blocks").withColumn(
-        "slot", F.expr("explode(sequence(first_slot, first_slot + blocks - 1))")
+def _whole_copies(spans: DataFrame, seed: int) -> DataFrame:
+    """The ``row``, ``shard`` and ``position`` of every copy, where its first drawn word stands.
+
+    The copies that are drawn in part share their source's drawn words by Pareto sampling (Rosén,
+    1997): they queue by the odds of a random number over those of their share, while words last.
+    """
+    first_place = F.min_by(F.struct("shard", "position"), "first_word").alias("place")
+    by_copy = spans.groupBy("row", "owner", "offset", "size", "epoch")
+    copies = staged(by_copy.agg(F.sum("words").alias("words"), first_place)).frame
+    cut = copies.where("words < size")
+    owed = staged(cut.groupBy("owner").agg(F.sum("words").alias("owed"), F.count("*").alias("n")))
+    luck = uniform(F.lit(seed), "owner", "offset")
+    against, in_favour = luck * F.expr("size - words"), (1 - luck) * F.col("words")
+    queued = with_offsets(
+        lookup(cut, owed, "owner", counts="n").withColumn("wait", against / (against + in_favour)),
+        "before",
+        group="owner",
+        bucket=F.expr("floor(wait * sqrt(n))"),
+        order=["wait", "offset"],
+        amount=F.col("size"),
     )
-    block = permuted(F.col("slot"), F.col("pool_blocks"), F.xxhash64(F.lit(settings.seed), "owner"))
-    return slots.select("shard", F.col("owner").alias("pool"), block.alias("block"))
+    rounded_up = queued.where("2 * before + size <= 2 * owed").select(*copies.columns)
+    return copies.where("words = size").union(rounded_up).select("row", "place.*")

@@ -8,30 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_shuffled_offsets(
+def with_offsets(
     rows: DataFrame,
     name: str,
     *,
     group: str,
-    group_rows: Column,
-    identity: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column | str],
     amount: Column,
-    seed: int = 0,
 ) -> DataFrame:
-    """Line up each group in a seeded random order, and add the total ``amount`` before each row.
+    """Line up each group by ``bucket`` and ``order``, and add the total ``amount`` before each row.
 
-    The order depends on nothing but the ``identity`` columns and the number of ``group_rows``. A
-    group of n rows is hashed into about √n buckets, and totals run within the buckets and then
-    across them, so that no window holds more than about √n rows.
+    Totals run within the buckets and then across them. With about √n even buckets for a group of n
+    rows, no window holds more than about √n rows.
     """
-    key = F.xxhash64(F.lit(seed), *identity)
-    bucketed = rows.withColumn("_bucket", F.pmod(key, F.ceil(F.sqrt(group_rows))))
+    bucketed = rows.withColumn("_bucket", bucket)
     totals = bucketed.groupBy(group, "_bucket").agg(F.sum(amount).alias("_total"))
     across = Window.partitionBy(group).orderBy("_bucket")
     starts = totals.withColumn("_start", F.sum("_total").over(across) - F.col("_total"))
     within = (
         Window.partitionBy(group, "_bucket")
-        .orderBy(key, *identity)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     offset = F.col("_start") + F.sum(amount).over(within) - amount

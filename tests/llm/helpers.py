@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -56,3 +57,11 @@ def in_order(rows):
 def physical_plan(frame):
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(column, frame):
+    """How many of the shuffles that Spark would run carry a column."""
+    steps = frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", steps))

@@ -16,15 +16,23 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from halfstar import cli
 from halfstar.llm import jobs, jobs_sql, recipe, tokenizing
+from halfstar.llm.mixing import Settings
 from halfstar.llm.secret_rules import BASE_RULES
 from halfstar.session import map_concurrently
 from halfstar.sources import versions
 from tests.helpers import assert_same_table
-from tests.llm import test_licenses, test_neighbours, test_secrets, test_simhash
+from tests.llm import (
+    plain_mixing,
+    test_importance,
+    test_licenses,
+    test_neighbours,
+    test_secrets,
+    test_simhash,
+)
 from tests.llm.helpers import CLASHING_NAMES, ODD_TEXTS, physical_plan, stored_rows
 
 JOBS = cli.jobs([jobs])
-TABLES = ("documents", "labels", "pages", "embeddings")
+TABLES = ("documents", "labels", "pages", "embeddings", "benchmark")
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +50,11 @@ def rows_of(table, *columns):
     return sorted(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
-@pytest.mark.parametrize("name", ["exact_groups", "substring_dedup"])
+@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(jobs_sql, name.upper())])
 def test_job_matches_its_sql(results, medium_dir, name):
     with duckdb.connect() as database:
-        database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        for table in TABLES:
+            database.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
         expected = database.sql(getattr(jobs_sql, name.upper())).to_arrow_table()
     assert_same_table(results[name], expected)
 
@@ -85,6 +94,22 @@ def test_the_mix_takes_as_many_words_as_the_corpus_has(results, texts):
     assert sources["target"].sum() == pytest.approx(rows["size"].sum())
 
 
+def test_the_mix_reports_the_places_that_plain_recursion_draws(results, medium_dir):
+    targets = dict(rows_of(results["source_mix"], "source", "target"))
+    rows = stored_rows(medium_dir, "documents", "doc_id", "text", "source")
+    places = {doc_id: [] for doc_id, *_ in rows}
+    for shard, position, doc_id, _, *span in sorted(plain_mixing.spans(rows, targets, Settings())):
+        places[doc_id].append(":".join(map(str, (shard, position, *span))))
+    expected = [(doc_id, ",".join(listed)) for doc_id, listed in sorted(places.items())]
+    assert rows_of(results["source_mix"], "doc_id", "places") == expected
+
+
+def test_the_importance_sample_follows_its_definition(results, texts, medium_dir):
+    target = [text for (text,) in stored_rows(medium_dir, "benchmark", "text")]
+    expected = test_importance.by_definition(list(texts.items()), target)
+    assert rows_of(results["importance_sample"]) == sorted(expected)
+
+
 def test_extraction_returns_the_article_of_every_generated_page(results, medium_dir):
     expected = []
     for page_id, url, page in stored_rows(medium_dir, "pages", "page_id", "url", "html"):
@@ -110,13 +135,13 @@ def test_held_out_documents_of_both_classes_are_recognised(results, texts, mediu
 
 
 def test_the_packing_report_has_the_checksum_of_every_piece(results, texts):
-    tokenizer, expected = Tokenizer.from_file(tokenizing.tokenizer_file(recipe.TOKENIZER)), []
-    for doc_id, text in sorted(texts.items()):
-        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        for start in range(0, len(ids), 2048):
-            piece = ids[start : start + 2048]
-            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-    assert [row[:5] for row in rows_of(results["sequence_packing"])] == expected
+    tokenizer, placed = Tokenizer.from_file(tokenizing.tokenizer_file(recipe.TOKENIZER)), Counter()
+    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    for doc_id, start, length, checksum, doc_tokens, *_ in rows_of(results["sequence_packing"]):
+        assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        placed[doc_id] += length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
 
     filled = Counter()
     for sequence, offset, length in rows_of(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from halfstar.llm import mixing
 from halfstar.llm.hypergeometric import deal_quotas, hypergeometric, permuted
 from halfstar.sources.literals import literal_frame
-from tests.llm.helpers import documents, in_order, prose
+from tests.llm import plain_mixing
+from tests.llm.helpers import documents, in_order, prose, shuffles_of
 
 SCHEMA = "doc_id long, text string, source string"
 SETTINGS = mixing.Settings(block_words=50, blocks_per_shard=40)
@@ -84,9 +85,22 @@ def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, mixed):
     assert first == second
 
 
-def test_whole_documents_miss_a_target_by_half_a_document_at_most(corpus, mixed):
-    result, taken = mixed.whole_documents(corpus), Counter()
-    assert result.dtypes == corpus.dtypes
+def test_every_span_stands_where_plain_recursion_puts_it(mixed):
+    spans = mixed.spans.select("shard", "position", "doc_id", "epoch", "first_word", "words")
+    assert sorted(map(tuple, spans.collect())) == plain_mixing.spans(ROWS, targets(), SETTINGS)
+
+
+def test_the_block_permutation_chooses_the_words(corpus, mixed, monkeypatch):
+    monkeypatch.setattr(mixing, "permuted", lambda place, size, key: place)
+    in_line = mixing.mix(corpus, mixing.cyclic_weights(corpus, (5, 2, 1)), SETTINGS)
+    chosen, first = (dict(m.usage().select("doc_id", "taken").collect()) for m in (mixed, in_line))
+    assert sum(chosen[doc_id] != first[doc_id] for doc_id in chosen) > 80
+
+
+def test_whole_documents_miss_a_target_by_half_a_document_at_most(corpus):
+    weights, taken = mixing.cyclic_weights(corpus, (5, 2, 1)), Counter()
+    result = mixing.mixed_documents(corpus, weights, SETTINGS)
+    assert result.dtypes == corpus.dtypes and shuffles_of("payload", result) == 1
     for row in result.select("doc_id", "text", "source").collect():
         assert tuple(row) in ROWS
         taken[row.source] += len(row.text.split())
@@ -102,14 +116,17 @@ def test_sources_without_a_weight_give_nothing_and_the_others_stop_at_their_cap(
     assert dict(result.usage().select("doc_id", "taken").collect()) == {1: 6, 2: 0, 3: 0, 4: 0}
 
 
-def test_a_long_tail_of_sources_is_dealt_exactly_and_keeps_the_tree_small(spark, monkeypatch):
-    owners = []
+def test_a_very_long_text_is_spread_over_all_shards(spark):
+    rows = [(1, prose(1, 400_000), "book"), (2, prose(2, 100_000), "other")]
+    corpus = documents(spark, rows, SCHEMA)
+    settings = mixing.Settings(blocks_per_shard=50)
+    book = mixing.mix(corpus, mixing.cyclic_weights(corpus, [1]), settings).usage().sort("doc_id")
+    taken, places = book.select("taken", "places").first()
+    assert taken == 250_000 and {place.shard for place in places} == set(range(10))
+    assert max(place.first_word for place in places) > 390_000
 
-    def watched(quotas, shards, seed):
-        owners.append(quotas.count())
-        return deal_quotas(quotas, shards, seed)
 
-    monkeypatch.setattr(mixing, "deal_quotas", watched)
+def test_a_long_tail_of_sources_is_dealt_exactly(spark):
     corpus = spark.range(60_000).selectExpr(
         "id AS doc_id", "'a b c d e' AS text", "if(id % 3 = 0, 'hot', string(id)) AS source"
     )
@@ -117,7 +134,6 @@ def test_a_long_tail_of_sources_is_dealt_exactly_and_keeps_the_tree_small(spark,
     mix = mixing.mix(corpus, weights, mixing.Settings(block_words=3, blocks_per_shard=1_000))
     spans = mix.spans.select("shard", "doc_id", "source", "words").toArrow().to_pandas()
 
-    assert owners == [2]
     assert spans.groupby("doc_id")["words"].sum().to_dict() == dict.fromkeys(range(60_000), 5)
     tail = spans.query("source != 'hot'")
     assert tail.groupby("shard").size().between(620, 780).sum() == 114
@@ -151,10 +167,19 @@ def test_draws_follow_the_hypergeometric_distribution(spark, population, marked,
 
 
 def test_the_tree_tiles_every_quota_and_varies_like_a_uniform_shuffle(spark):
-    quotas, shards = {"a": 30_000, "b": 15_000, "c": 4_999, "d": 2, "e": 0}, 500
-    frame = literal_frame(spark, quotas.items(), "owner string, blocks long")
-    dealt = deal_quotas(frame, shards, seed=1).toArrow().to_pandas().sort_values("first_slot")
+    quotas, shards = [30_000, 15_000, 4_999, 2, 0], 500
+    frame = literal_frame(spark, enumerate(quotas), "source long, blocks long")
+    dealt = deal_quotas(frame, 5, shards, seed=1).toArrow().to_pandas().sort_values("first_slot")
     assert set(dealt.groupby("shard")["blocks"].sum()) == {100, 101}
-    for owner, ranges in dealt.groupby("owner"):
-        assert [*ranges["first_slot"], quotas[owner]] == [0, *ranges["blocks"].cumsum()]
-    assert dealt.query("owner == 'a'")["blocks"].var() == pytest.approx(100 * 0.6 * 0.4, rel=0.2)
+    for source, ranges in dealt.groupby("source"):
+        assert [*ranges["first_slot"], quotas[source]] == [0, *ranges["blocks"].cumsum()]
+    assert dealt.query("source == 0")["blocks"].var() == pytest.approx(100 * 0.6 * 0.4, rel=0.2)
+
+
+@pytest.mark.parametrize(("sources", "shards"), [(1, 1), (20, 37), (257, 12), (100_000, 3)])
+def test_any_number_of_sources_takes_the_draws_of_the_recursive_tree(spark, sources, shards):
+    quotas = [(source + 1) % 3 * (1 + 500 // sources) for source in range(sources)]
+    frame = literal_frame(spark, enumerate(quotas), "source long, blocks long")
+    dealt = deal_quotas(frame, sources, shards, seed=5).toArrow()
+    found = sorted(zip(*dealt.to_pydict().values()))
+    assert found == list(plain_mixing.deal(quotas, shards, seed=5))
