@@ -1,12 +1,12 @@
-"""A forgiving outline of a web page: its block elements, and the runs of text within them."""
+"""A forgiving tree of a web page: its elements and texts, and what the elements say they are."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -19,14 +19,13 @@ BYLINE_CHARS = 400
 
 TEXT = "#text"
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_BLOCKS = HEADINGS | _names(
+BLOCKS = HEADINGS | _names(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul"
 )
-_WITHOUT_CONTENT = _names(
-    "area base body br col embed head hr html img input link meta param source track wbr"
-)
+_IMPLICIT = _names("base body head html link meta")
+_WITHOUT_CONTENT = _names("area br col embed hr img input param source track wbr")
 _NOT_PROSE = _names(
     "audio button canvas datalist iframe label noembed noframes noscript object script select "
     "style svg template textarea title video"
@@ -47,15 +46,17 @@ _FURNITURE_TAGS = _names("aside dialog footer form menu nav")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
-_FURNITURE_WORDS = _names(
+# Comments and adverts also in German, French, Spanish, Portuguese, Italian and Dutch.
+_COMMENT_WORDS = _names(
+    "comment commentlist comments disqus kommentar kommentare commentaire commentaires comentario "
+    "comentarios commenti reacties"
+)
+_FURNITURE_WORDS = _COMMENT_WORDS | _names(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies disqus footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
-) | _names(
-    # Comments and adverts in German, French, Spanish, Portuguese, Italian and Dutch.
-    "kommentar kommentare commentaire commentaires comentario comentarios commenti reacties "
-    "werbung publicite publicidad publicidade pubblicita advertentie"
+    "consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar werbung publicite publicidad "
+    "publicidade pubblicita advertentie"
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a layout or a topic, and generated ones, say nothing about the element.
@@ -73,15 +74,22 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or a run of text. ``parent`` is a place in the list of nodes."""
+    """An element or a text. ``parent`` and ``block`` are places in the list of nodes.
+
+    ``block`` is the innermost block element around a text, and texts with the same ``run`` make one
+    block of output. An element is ``furniture`` if it says outright that it is no part of the
+    article, and ``suspect`` if its name only has a word that suggests so.
+    """
 
     tag: str
     parent: int
-    classes: str = ""
+    block: int = 0
+    linked: bool = False
     furniture: bool = False
+    suspect: bool = False
     text: str = ""
-    link_chars: int = 0
-    links: int = 0
+    chars: int = 0
+    run: int = -1
 
 
 def outline(html: str) -> list[Node]:
@@ -91,25 +99,33 @@ def outline(html: str) -> list[Node]:
     parser.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<!?")))
     # A space flushes the last text. Closing the parser would turn a cut-off tag into text as well.
     parser.feed(" ")
-    parser.end_run()
     _mark_comments(parser.nodes)
     return parser.nodes
 
 
+def joined(texts: Iterable[str]) -> str:
+    """Texts end to end and trimmed, with every stretch of white space as one space."""
+    return " ".join("".join(texts).split())
+
+
 def _mark_comments(nodes: list[Node]) -> None:
     """Mark as furniture what a heading announces as the words of readers.
 
     That is the division which the heading begins. Where it begins none, it is the heading and its
     later siblings, up to the next heading of the same or a higher rank.
     """
+    titles: defaultdict[int, list[str]] = defaultdict(list)
+    for node in nodes:
+        if node.text and nodes[node.block].tag in HEADINGS:
+            titles[node.block].append(node.text)
     open_headings: dict[int, str] = {}
     story_chars = 0
-    for place, (node, following) in enumerate(pairwise([*nodes, nodes[0]])):
-        story_chars = 0 if node.tag in ("article", "h1") else story_chars + len(node.text)
+    for place, node in enumerate(nodes):
+        story_chars = 0 if node.tag in ("article", "h1") else story_chars + node.chars
         if node.tag in HEADINGS:
             if node.tag <= open_headings.get(node.parent, ""):
                 del open_headings[node.parent]
-            title = following.parent == place and _COMMENTS_HEADING.fullmatch(following.text)
+            title = _COMMENTS_HEADING.fullmatch(joined(titles[place]))
             if title and place == node.parent + 1 and nodes[node.parent].tag in ("div", "section"):
                 nodes[node.parent].furniture = True
             elif title and not title["bare"] and story_chars > BYLINE_CHARS:
@@ -119,6 +135,7 @@ def _mark_comments(nodes: list[Node]) -> None:
 
 class _Open(NamedTuple):
     tag: str
+    place: int
     block: int
     silent: bool = False
     linked: bool = False
@@ -129,98 +146,108 @@ class _Outliner(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("body", -1)]
-        self.stack = [_Open("body", 0)]
+        self.stack = [_Open("body", 0, 0)]
         self.open_tags: Counter[str] = Counter()
-        self.run: list[str] = []
-        self.link_chars = self.links = 0
-        self.after_break = False
+        self.run = 0
+        self.after_break = self.after_space = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "hr" or tag == "br" and self.after_break:
-            self.end_run()
+            self._end_run()
         elif tag == "br":
-            self.handle_data(" ")
-            self.after_break = True
-        elif tag not in _WITHOUT_CONTENT:
+            self.after_break = self.after_space = True
+        if tag not in _IMPLICIT:
             self._open(tag, {name: value or "" for name, value in attrs})
+        if tag in _WITHOUT_CONTENT:
+            self._close(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in _WITHOUT_CONTENT:
-            self.handle_endtag(tag)
+        self._close(tag)
 
     def handle_endtag(self, tag: str) -> None:
         # Browsers take these two stray end tags for a line break and an empty paragraph.
         if tag == "br" or tag == "p" and not self.open_tags[tag]:
             self.handle_starttag(tag, [])
-        while self.open_tags[tag]:
-            closed = self.stack[-1]
-            if closed.block != self.stack[-2].block:
-                self.end_run()
-            self.stack.pop()
-            self.open_tags[closed.tag] -= 1
-            if closed.tag == tag:
-                return
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1].silent:
-            self.run.append(data)
-            self.after_break &= data.isspace()
-            if self.stack[-1].linked:
-                self.link_chars += len(data.strip())
-
-    def end_run(self) -> None:
-        if text := " ".join("".join(self.run).split()):
-            linked, parent = min(self.link_chars, len(text)), self.stack[-1].block
-            self.nodes.append(Node(TEXT, parent, text=text, link_chars=linked, links=self.links))
-        self.run, self.link_chars, self.links, self.after_break = [], 0, 0, False
+        _, parent, block, silent, linked, _ = self.stack[-1]
+        if silent or not data:
+            return
+        if words := joined([data]):
+            text = " " * (self.after_space or data[0].isspace()) + words
+            self.nodes.append(Node(TEXT, parent, block, linked, text=text, chars=len(words)))
+            self.nodes[-1].run, self.after_break = self.run, False
+        self.after_space = data[-1].isspace()
+
+    def _end_run(self) -> None:
+        self.run, self.after_break = self.run + 1, False
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _BLOCKS:
+        if tag in BLOCKS:
             self._end_implied(tag)
-        _, block, silent, linked, in_article = self.stack[-1]
+        _, place, block, silent, linked, in_article = self.stack[-1]
         silent = silent or tag in _NOT_PROSE or _is_hidden(attributes)
-        # Within source code, a class such as "comment" only chooses a colour.
-        coloured = tag not in _BLOCKS and (self.open_tags["pre"] or self.open_tags["code"])
-        furniture = not coloured and _is_furniture(tag, attributes, in_article)
-        if tag in _BLOCKS and not silent:
-            self.end_run()
-            kind = "main" if attributes.get("role") == "main" else tag
-            self.nodes.append(Node(kind, block, attributes.get("class", ""), furniture))
-            block, in_article = len(self.nodes) - 1, in_article or kind in ("article", "main")
-        else:
-            silent = silent or furniture
-        if tag == "a" and "href" in attributes:
-            linked, self.links = True, self.links + 1
-        self.stack.append(_Open(tag, block, silent, linked, in_article))
+        linked = linked or tag == "a" and "href" in attributes
+        if not silent:
+            node = Node(tag, place, block, linked)
+            place = len(self.nodes)
+            self.nodes.append(node)
+            # Within source code, a class such as "comment" only chooses a colour.
+            if tag in BLOCKS or not (self.open_tags["pre"] or self.open_tags["code"]):
+                node.furniture, node.suspect = _declared(tag, attributes, in_article)
+            if tag in BLOCKS:
+                self._end_run()
+                node.tag = "main" if attributes.get("role") == "main" and tag == "div" else tag
+                block, in_article = place, in_article or node.tag in ("article", "main")
+        self.stack.append(_Open(tag, place, block, silent, linked, in_article))
         self.open_tags[tag] += 1
 
+    def _close(self, tag: str) -> None:
+        while self.open_tags[tag]:
+            closed = self.stack.pop()
+            self.open_tags[closed.tag] -= 1
+            if closed.block != self.stack[-1].block:
+                self._end_run()
+            if closed.tag == tag:
+                return
+
     def _end_implied(self, tag: str) -> None:
         while True:
             top = self.stack[-1]
             innermost = top.tag if top.silent else self.nodes[top.block].tag
             if innermost != "p" and innermost not in _ENDS.get(tag, ()):
                 return
-            self.handle_endtag(innermost)
+            self._close(innermost)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element says that it is no part of the article. The article's own header is."""
-    if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if tag == "header" and not in_article or attributes.get("aria-hidden") == "true":
-        return True
-    if attributes.get("itemprop", attributes.get("aria-label", "")).lower() in _FURNITURE_WORDS:
-        return True
-    # The ids of headings and of inline elements are anchors named after their text.
-    anchor = tag in HEADINGS or tag not in _BLOCKS
-    names = attributes.get("class", "") + ("" if anchor else " " + attributes.get("id", ""))
-    if len(names) < 2:
-        return False
-    words = {word.lower() for word in _WORD.findall(_UNTELLING.sub("", names))}
-    page_header = "header" in words and not (in_article or anchor or words & {"entry", "post"})
-    return page_header or not words.isdisjoint(_FURNITURE_WORDS)
+def _declared(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is furniture, and whether it is suspect. An article's header is neither.
+
+    A name is outright if all of its words are listed, or if it names comments.
+    """
+    if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
+        return True, False
+    if not attributes:
+        return False, False
+    label = attributes.get("itemprop", attributes.get("aria-label", "")).lower()
+    outright = attributes.get("role") in _FURNITURE_ROLES or label in _FURNITURE_WORDS
+    outright |= attributes.get("aria-hidden") == "true"
+    suspect = False
+    for attribute in ("class", "id"):
+        # The ids of chapters, headings and inline elements are anchors named after their text.
+        anchor = attribute == "id" and (tag == "section" or tag in HEADINGS or tag not in BLOCKS)
+        for name in _UNTELLING.sub("", attributes.get(attribute, "")).split():
+            words = {word.lower() for word in _WORD.findall(name)}
+            listed = words & _FURNITURE_WORDS | (set() if in_article else words & {"header"})
+            if listed and anchor:
+                outright |= tag == "section" and words <= _COMMENT_WORDS
+            elif listed:
+                outright |= listed == words or bool(words & _COMMENT_WORDS)
+                suspect = tag in BLOCKS and tag not in HEADINGS
+    return outright, suspect

@@ -2,17 +2,18 @@
 
 Prose has many characters per tag and few of them in links. Every node gets such a density, and the
 node whose children's densities add up highest is the core of the article. The lowest density on the
-path from the body to the core is the threshold that any other part has to reach.
+path from the body to the core is the threshold, and every subtree is then held against it.
 
-Pages also say some things outright. What they declare to be navigation, adverts or comments counts
-like link text, and what shares an ``article`` element with the core may be as short as it likes.
+What a page says about its parts does not select anything. It only adjusts densities: furniture
+counts as link text, and the tags of a suspect element count several times.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,15 +21,12 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import dom
 from halfstar.llm.columns import whole_text
+from halfstar.llm.page import DIVISIONS, Page
 
-# A part away from the core needs this share of the core's density, and of its density sum.
-RIVAL_SHARE = 0.5
-# An element without a paragraph, with several links and this share of its text in them, is a menu.
-MENU_LINK_SHARE = 0.7
-# A form with this share of the page's text, and this many paragraphs, is the page itself.
-PAGE_FORM_SHARE, PAGE_FORM_PARAGRAPHS = 0.95, 3
-
-_PROSE = dom.HEADINGS | {dom.TEXT, "p", "blockquote", "pre"}
+# A subtree holds prose if its densest node reaches this share of what is usual in the core.
+PROSE_SHARE = 1 / 6
+# Each tag in a suspect element counts so many times. Within the article, prose makes up for it.
+SUSPECT_WEIGHT = 10
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -37,7 +35,8 @@ def extract(pages: DataFrame, html: str = "html") -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by an empty line. The page is read whole, however long or deeply nested. If
     it is null or empty, or has no main text, the text is empty. The first of tied nodes wins.
-    Every row gives one row, and other columns stay unless they have one of the two new names.
+    Every row gives one row, repeated or not, and other columns stay unless they have one of the two
+    new names.
     """
 
     def extract_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -50,7 +49,8 @@ def extract(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    return "\n\n".join(_Page(dom.outline(html)).main_blocks())
+    runs = groupby(_Selection(Page(dom.outline(html))).texts(), key=attrgetter("run"))
+    return "\n\n".join(dom.joined(node.text for node in run) for _, run in runs)
 
 
 def composite_density(
@@ -64,122 +64,78 @@ def composite_density(
     return chars / tags * math.log(chars / link_chars * tags / links, math.log(noise + math.e))
 
 
-class _Page:
-    """Counts and densities by node. A subtree is the range of places from a node to its ``end``."""
-
-    def __init__(self, nodes: list[dom.Node]) -> None:
-        self.nodes = nodes
-        self.end = [place + size for place, size in enumerate(self._totals([1] * len(nodes)))]
-        self.chars = self._totals([len(node.text) for node in nodes])
-        self.furniture = self._furniture()
-        # Declared furniture is noise of the same kind as links.
-        noise = [len(n.text) if out else n.link_chars for n, out in zip(nodes, self.furniture)]
-        self.noise = self._totals(noise)
-        linked = [0 if out else node.link_chars for node, out in zip(nodes, self.furniture)]
-        self.link_chars = self._totals(linked)
-        self.links = self._totals([node.links for node in nodes])
-        plain = (2 * noise < chars for noise, chars in zip(self.noise, self.chars))
-        self.paragraphs = self._totals([ok and n.tag in ("p", "h1") for ok, n in zip(plain, nodes)])
-        tags = self._totals([node.links if node.text else 1 for node in nodes])
-
-        share = self.noise[0] / max(self.chars[0], 1)
-        counts = zip(self.chars, tags, self.noise, self.links)
-        self.density = [composite_density(*count, share) for count in counts]
-        self.density_sum = [0.0] * len(nodes)
-        for place, node in enumerate(nodes):
-            if place and not self.furniture[place]:
-                self.density_sum[node.parent] += self.density[place]
-
-    def main_blocks(self) -> Iterator[str]:
-        """The runs of text in the selected subtrees, but for furniture and menus within them."""
-        for root in self._selected():
-            place = root
-            while place < self.end[root]:
-                if self.furniture[place] or self._is_menu(place):
-                    place = self.end[place]
-                    continue
-                if self.nodes[place].text:
-                    yield self.nodes[place].text
-                place += 1
-
-    def _selected(self) -> list[int]:
-        core = self._densest(0)
-        path = [core]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        threshold = min(self.density[place] for place in path)
-        # Nothing is looked for outside the innermost element that claims to hold the content.
-        bounds = (n for n, place in enumerate(path) if self.nodes[place].tag in ("article", "main"))
-        path = path[: next(bounds, len(path)) + 1]
-
-        selected = [core]
-        for inner, outer in pairwise(path):
-            for sibling in self._children(outer):
-                if sibling == inner or self.furniture[sibling]:
-                    continue
-                if self.nodes[path[-1]].tag == "article":
-                    selected.append(sibling)
-                else:
-                    selected += self._companions(sibling, inner, core, threshold)
-        return sorted(selected)
-
-    def _companions(self, place: int, inner: int, core: int, threshold: float) -> list[int]:
-        """What belongs to the article of a subtree that lies beside the path's node ``inner``."""
-        node, neighbour = self.nodes[place], self.nodes[inner]
-        if self.density[place] >= threshold:
-            alike = (node.tag, node.classes) == (neighbour.tag, neighbour.classes)
-            if alike and (node.classes or node.tag == "section"):
-                return [place]
-            if inner == core and node.parent and node.tag in _PROSE:
-                return [place]
-            rival = self._densest(place)
-            if all(of[rival] >= RIVAL_SHARE * of[core] for of in (self.density, self.density_sum)):
-                return [rival]
-        # The headline is too short to be dense.
-        subtree = range(place, self.end[place]) if inner == core and place < core else ()
-        return [p for p in subtree if self.nodes[p].tag == "h1" and not self.noise[p]][-1:]
-
-    def _densest(self, root: int) -> int:
-        return max(range(root, self.end[root]), key=self.density_sum.__getitem__)
-
-    def _children(self, parent: int) -> Iterator[int]:
-        place = parent + 1
-        while place < self.end[parent]:
-            yield place
-            place = self.end[place]
-
-    def _is_menu(self, place: int) -> bool:
-        if self.links[place] < 2 or self.paragraphs[place] or self.nodes[place].tag in _PROSE:
+class _Selection:
+    """The densities of a page's nodes, and the subtrees that they select."""
+
+    def __init__(self, page: Page) -> None:
+        self.page, nodes = page, page.nodes
+        share = page.noise[0] / max(page.chars[0], 1)
+        weights = (SUSPECT_WEIGHT**doubts for doubts in page.doubts)
+        counts = zip(page.chars, page.tags, page.noise, page.noise_tags, weights)
+        self.density = [
+            composite_density(chars, (tags or 1) * weight, noise, (links or 1) * weight, share)
+            for chars, tags, noise, links, weight in counts
+        ]
+        self.peak, sums = list(self.density), [0.0] * len(nodes)
+        for place in range(len(nodes) - 1, 0, -1):
+            parent = nodes[place].parent
+            self.peak[parent] = max(self.peak[parent], self.peak[place])
+            if not page.is_notice(place):
+                sums[parent] += self.density[place]
+
+        densest = max(page.subtree(0), key=sums.__getitem__)
+        self.threshold = min(self.density[place] for place in page.path(densest))
+        # A list or a paragraph is never the whole article, but the division around it may be.
+        self.core = page.innermost(densest, DIVISIONS)
+        peaks = [self.peak[child] for child in page.children(self.core) if self.peak[child]]
+        self.prose = PROSE_SHARE * sum(peaks) / len(peaks) if peaks else math.inf
+
+        # The story runs from its headline to the end of the division that has headline and core.
+        self.root = page.innermost(self.core, {"article", "main"})
+        self.home = self.root if nodes[self.root].tag == "article" else self.core
+        headline = page.headline(self.root, self.home)
+        shared = next(place for place in page.path(self.home) if place <= headline)
+        self.story = range(headline, page.end[shared or self.home])
+        self.entered = {*page.path(self.core), *page.path(headline)}
+        paragraphs = (place for place in self.story if self.density[place] >= self.prose)
+        self.last_prose = max(paragraphs, default=self.story.stop)
+
+    def texts(self) -> Iterator[dom.Node]:
+        """The texts of which no enclosing node is turned down, in page order."""
+        page, place, accepted_until = self.page, self.root, 0
+        while place < page.end[self.root]:
+            if place in self.entered:
+                stays = True
+            elif place in self.story or place < accepted_until:
+                stays = self._stays_within(place)
+            elif stays := self._joins_from_outside(place):
+                accepted_until = page.end[place]
+            if stays and page.nodes[place].text:
+                yield page.nodes[place]
+            place = place + 1 if stays else page.end[place]
+
+    def _joins_from_outside(self, place: int) -> bool:
+        """Beside the story it takes prose, and the threshold too unless that prose is all."""
+        page = self.page
+        if self.peak[place] < self.prose or page.is_notice(place) or page.nodes[place].suspect:
+            return False
+        return self.density[place] >= self.threshold or not page.bare_links[place]
+
+    def _stays_within(self, place: int) -> bool:
+        """Within the story, what misses the threshold may stay if it is merely short."""
+        page, node = self.page, self.page.nodes[place]
+        if node.suspect:
+            in_article = place in page.subtree(self.home) or node.tag == "section"
+            has_prose = SUSPECT_WEIGHT * self.peak[place] >= 2 * self.prose
+            return in_article and has_prose and not page.is_loose(place)
+        trails = page.end[place] > self.last_prose and self.density[place] < self.density[self.core]
+        if trails and page.is_thread(place, self._is_scrap):
             return False
-        plain = self.chars[place] - self.noise[place]
-        return self.link_chars[place] >= MENU_LINK_SHARE * (self.link_chars[place] + plain)
-
-    def _furniture(self) -> list[bool]:
-        """Which nodes lie in declared furniture. A wrapper around the article itself is none."""
-        mains, headlines, articles, paragraphs = (
-            self._totals([node.tag == tag for node in self.nodes])
-            for tag in ("main", "h1", "article", "p")
-        )
-
-        def wraps(place: int, tag: str) -> bool:
-            share = self.chars[place] / max(self.chars[0], 1)
-            if mains[place] or headlines[place] and share > 0.5:
-                return True
-            if headlines[0] or tag not in ("article", "div", "form", "section"):
-                return False
-            if articles[0]:
-                return articles[place] == articles[0] == 1 and share > 0.5
-            whole_page = share >= PAGE_FORM_SHARE and paragraphs[place] >= PAGE_FORM_PARAGRAPHS
-            return tag == "form" and whole_page
-
-        marks = [False] * len(self.nodes)
-        for place, node in enumerate(self.nodes):
-            marks[place] = marks[node.parent] or node.furniture and not wraps(place, node.tag)
-        return marks
-
-    def _totals(self, own: list[int]) -> list[int]:
-        """Sums over every node's subtree."""
-        totals = list(own)
-        for place in range(len(totals) - 1, 0, -1):
-            totals[self.nodes[place].parent] += totals[place]
-        return totals
+        dense = self.density[place] >= self.threshold > 0 or self.peak[place] >= self.prose
+        if page.bare_links[place] and page.is_menu(place):
+            return dense and page.body_text[place] > 0
+        return dense or page.content[place] > 0
+
+    def _is_scrap(self, text: int) -> bool:
+        """Whether a text, such as a name or a date, is a block of its own and too short for prose."""
+        return self.density[text] < self.prose and self.page.is_whole_paragraph(text)

@@ -1,13 +1,15 @@
 """Main-text extraction, on pages that are made up for the test."""
 
 import math
+import re
+from html import unescape
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from halfstar.llm.main_text import composite_density, extract, main_text
-from tests.llm.helpers import documents, in_order, prose
+from tests.llm.helpers import documents, in_order, prose, stored_rows
 
 BLOCKS = ["The headline", prose(1, 70), "Short.", prose(2, 40), prose(3, 90)]
 HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
@@ -123,6 +125,97 @@ def test_a_heading_about_comments_takes_none_of_the_story(layout, kept):
     assert main_text(f"<article>{html}</article>").split("\n\n") == kept
 
 
+def blocks_of(html):
+    return [" ".join(unescape(part).split()) for part in re.split("<[^>]*>", html) if part.strip()]
+
+
+def paragraphs(*sizes):
+    return "".join(f"<p>{prose(100 + n + size, size)}</p>" for n, size in enumerate(sizes))
+
+
+NAMES = ["related-work", "social-impact", "market-share", "ad-hoc-networks", "cookie-recipes"]
+CHAPTERS = [
+    '<section id="{name}"><h2>A chapter</h2>{text}</section>',
+    '<section class="{name}"><h2>A chapter</h2>{text}</section>',
+    '<div id="{name}">{text}</div>',
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("chapter", CHAPTERS)
+@pytest.mark.parametrize("frame", ["<article>{}</article>", LINKS + "<div>{}</div>"])
+def test_a_word_in_its_name_never_costs_the_article_a_chapter(name, chapter, frame):
+    story = HEADLINE + FIRST + chapter.format(name=name, text=paragraphs(35)) + REST
+    assert main_text(frame.format(story)).split("\n\n") == blocks_of(story)
+
+
+ITEMS = "".join(f"<li>{prose(n, 60)}</li>" for n in range(6))
+CELLS = "".join(f"<tr><td><a href='/{n}'>Town</a></td><td>{n} 000</td></tr>" for n in range(9))
+SIDE_BY_SIDE = "<div class=lead>{}</div><div class=body>{}</div><div class=conclusion>{}</div>"
+STORIES = {
+    "three divisions": SIDE_BY_SIDE.format(paragraphs(30), paragraphs(*[80] * 6), paragraphs(25)),
+    "three under a headline": HEADLINE + SIDE_BY_SIDE.format(FIRST, REST * 4, paragraphs(25)),
+    "loose divisions": SIDE_BY_SIDE.format(prose(1, 50), paragraphs(*[80] * 6), prose(2, 45)),
+    "around a long list": f"{paragraphs(20)}<ul>{ITEMS}</ul>{paragraphs(8)}",
+    "a table with links": f"{STORY}<div><table>{CELLS}</table></div>",
+    "a short last chapter": f"{STORY}<section><h2>Thanks</h2><p>To all.</p><p>Really.</p></section>",
+    "a division per line": HEADLINE + "".join(f"<div>{prose(n, 5 * n)}</div>" for n in range(1, 20)),
+}
+
+
+@pytest.mark.parametrize("story", STORIES)
+@pytest.mark.parametrize(
+    "frame", ["<body>{}", f"<nav>{LINKS}</nav><main>{{}}</main>", f"<div>{LINKS}</div><div>{{}}</div>"]
+)
+def test_every_part_of_the_story_stays(story, frame):
+    assert main_text(frame.format(STORIES[story])).split("\n\n") == blocks_of(STORIES[story])
+
+
+BRIEF = "<h1>In brief</h1>" + paragraphs(20)
+REMARK = f"<article>{paragraphs(90, 120)}</article>"
+NAMED_REMARKS = "".join(f"<div><span>Reader</span><p>{prose(n, 14)}</p></div>" for n in range(4))
+INTRUSIONS = {
+    "a site's name": (STORY, "<h1>Site</h1><article class='post topic-social-media'>{}</article>"),
+    "the same, no headline": (REST, "<h1>Site</h1><article class='post topic-social-media'>{}"),
+    "a longer comment": (BRIEF, "<article>{}</article>" + REMARK),
+    "the same, nested": (BRIEF, "<article>{}" + REMARK + "</article>"),
+    "the same, no heading": (paragraphs(20), "<main><article>{}</article>" + REMARK),
+    "a linked advert": (STORY, "<article>{}<div><a href=/buy>Buy the best shoes now</a></div>"),
+    "a bare advert": (STORY, "<article><a href=/buy>Buy now</a>{}<p><a href=/buy>Sale</a> »</p>"),
+    "a thread with links": (STORY, "<article>{}<div class=thread>" + CHATTER),
+    "a thread with names": (STORY, "<article>{}<div class=thread>" + NAMED_REMARKS),
+    "a thread of remarks": (STORY, "<article>{}<div class=thread><p>First!<p>Nice one.<p>Thanks"),
+}
+
+
+@pytest.mark.parametrize("intrusion", INTRUSIONS)
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav>"], ids=["bare", "with a menu"])
+def test_nothing_else_stays(intrusion, menu):
+    story, frame = INTRUSIONS[intrusion]
+    assert main_text(menu + frame.format(story)).split("\n\n") == blocks_of(story)
+
+
+@pytest.fixture(scope="module")
+def generated(medium_dir):
+    """Each generated page with the text of its ``article`` element."""
+    pages = [page for (page,) in stored_rows(medium_dir, "pages", "html")]
+    articles = (re.search("<article>.*</article>", page, re.DOTALL)[0] for page in pages)
+    return [(page, "\n\n".join(blocks_of(article))) for page, article in zip(pages, articles)]
+
+
+def anonymous(page):
+    return re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", page)
+
+
+def test_generated_pages_need_neither_semantic_tags_nor_names(generated):
+    assert [main_text(anonymous(page)) for page, _ in generated] == [text for _, text in generated]
+
+
+def test_generated_pages_do_need_the_density(generated, monkeypatch):
+    monkeypatch.setattr("halfstar.llm.main_text.composite_density", lambda *counts: 1.0)
+    assert sum(main_text(page) != text for page, text in generated) > len(generated) / 10
+
+
 def test_the_density_follows_its_formula_and_punishes_links():
     base = math.log(200 / 180 * 20 + 0.25 * 200 + math.e)
     assert composite_density(200, 4, 20, 2, 0.25) == pytest.approx(50 * math.log(20, base))
