@@ -1,61 +1,64 @@
 """Approximate nearest neighbours by inner product, with a vantage-point tree in every shard.
 
-Vectors are dealt to shards by their id, so copies of one vector never crowd a shard. Queries go to
-every shard in blocks, and only each shard's best k per query are shuffled and merged. A few blocks
-make a wave, whose result is stored before the next begins. No shuffle thus holds more than a few
-copies of the index, and a lost executor costs part of one wave.
+Vectors are dealt to shards by their id, so copies of one vector never crowd a shard. Each shard's
+tree is stored as one row, and is never shuffled again. Queries come to the trees instead, in
+broadcast waves of bounded size, and only each task's best k per query are shuffled and merged. A
+wave's result is stored before the next begins, so a lost executor costs part of one wave.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import to_matrix
+from halfstar.functions.arrays import to_lists, to_matrix
 from halfstar.llm import vantage_tree
-from halfstar.sources.scratch import Table, staged
+from halfstar.llm.columns import is_usable_vector
+from halfstar.operators.ranking import numbered
+from halfstar.sources.scratch import WORD_BYTES, measure, staged
 
 NEIGHBOURS = 20
 RELAXATION = 1.5
 LEAF_SIZE = 128
-PART_BYTES = 32 << 20
+SHARD_BYTES = 32 << 20
 MIN_SHARDS = 8
-BLOCKS_PER_WAVE = 4
+WAVE_BYTES = 32 << 20
 
-_ENTRIES = (
-    "vec_id long, embedding array<double>, width int, shard long, "
-    "place long, radius double, vantage long"
-)
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = ("query_id", "vec_id", "score")
+# By width, the ids and the vectors of some queries.
+_Wave = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Index:
-    """``entries`` has every vector with its ``shard``, its ``place``, ``radius`` and ``vantage``.
+    """``trees`` has a row per tree: its ``ids``, ``components``, ``radii`` and ``vantages``.
 
     It is an ordinary table, which can be stored and searched again later.
     """
 
-    entries: DataFrame
-    shards: int
+    trees: DataFrame
 
     def search(
         self,
         queries: DataFrame,
         k: int = NEIGHBOURS,
         relaxation: float = RELAXATION,
-        block_bytes: int = PART_BYTES,
+        wave_bytes: int = WAVE_BYTES,
     ) -> DataFrame:
         """Each query's k best: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
         Half of a tree is skipped if its least possible distance, stretched by ``relaxation``,
-        exceeds that of the k-th best so far. So 1 is exact, and more trades recall for time.
+        exceeds that of the k-th best so far. So 1 is exact, and more trades recall for time. A wave
+        has as many queries as fit ``wave_bytes`` together with their k finds, and at least one.
 
         Queries have the columns of the indexed table and obey the same rules. A query never finds
         its own id, meets only vectors of its own length, and gets all of them if there are fewer
@@ -63,32 +66,30 @@ class Index:
         """
         if k < 1 or relaxation < 1:
             raise ValueError("k and the relaxation must be at least 1.")
-        asked = _usable(queries)
-        blocks = range(max(math.ceil(asked.size / block_bytes), 1))
-        dealt = _dealt(asked.frame, "block", len(blocks))
-        waves = (blocks[first : first + BLOCKS_PER_WAVE] for first in blocks[::BLOCKS_PER_WAVE])
-        found = (staged(self._search_wave(dealt, wave, k, relaxation)).frame for wave in waves)
+        in_order = numbered(_distinct(_usable(queries)), ["vec_id"], "place").frame
+        asked = staged(in_order, width=F.coalesce(F.max(F.size("embedding")), F.lit(0)))
+        query_bytes = (1 + asked.stats["width"] + len(_FOUND) * k) * WORD_BYTES
+        per_wave, found = max(wave_bytes // query_bytes, 1), []
+        for first in range(0, max(asked.rows, 1), per_wave):
+            wave = asked.frame.where(F.col("place").between(first, first + per_wave - 1)).toArrow()
+            shared = queries.sparkSession.sparkContext.broadcast(_by_width(wave))
+            found.append(staged(self._search_wave(shared, k, relaxation)).frame)
+            shared.destroy()
         return reduce(DataFrame.union, found)
 
-    def _search_wave(self, queries: DataFrame, wave: range, k: int, relaxation: float) -> DataFrame:
-        asked = queries.where(F.col("block").between(wave[0], wave[-1]))
-        trees = _to_each(self.entries, "block", wave)
-        questions = _to_each(asked, "shard", range(self.shards))
-
-        def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(entries) or not len(block):
-                return _FOUND.empty_table()
-            entries = entries.sort_by("place")
-            splits = entries["radius"].to_numpy(), entries["vantage"].to_numpy()
-            tree = vantage_tree.Tree(*_arrays(entries), *splits)
-            parts = tree.search(*_arrays(block), k, relaxation)
-            return pa.concat_tables(pa.table(list(part), schema=_FOUND) for part in parts)
-
-        cell = "width", "shard", "block"
-        found = trees.groupBy(*cell).cogroup(questions.groupBy(*cell))
+    def _search_wave(self, wave: Broadcast[_Wave], k: int, relaxation: float) -> DataFrame:
+        def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: dict[tuple[int, int], list[np.ndarray]] = {}
+            for tree in (_loaded(batch, row) for batch in rows for row in range(len(batch))):
+                width = len(tree.components)
+                parts = tree.search(*wave.value[width], k, relaxation) if width in wave.value else ()
+                for number, part in enumerate(parts):
+                    best[width, number] = _merged(best.get((width, number)), part, k)
+            return (pa.record_batch(part, names=_FOUND) for part in best.values())
+
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            found.applyInArrow(search, "query_id long, vec_id long, score double")
+            self.trees.mapInArrow(search, "query_id long, vec_id long, score double")
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -100,49 +101,66 @@ class Index:
 
         The truth comes from brute force: without its radii, a shard is one leaf.
         """
-        flat = Index(self.entries.withColumn("radius", F.lit(math.nan)), self.shards)
+        flat = self.trees.withColumn("radii", F.array_repeat(F.lit(math.nan), F.size("radii")))
         found = self.search(queries, k, relaxation).selectExpr("query_id", "vec_id", "1 AS hit")
-        compared = flat.search(queries, k).join(found, ["query_id", "vec_id"], "left")
+        compared = Index(flat).search(queries, k).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
 def build_index(
-    embeddings: DataFrame, leaf_size: int = LEAF_SIZE, shard_bytes: int = PART_BYTES
+    embeddings: DataFrame, leaf_size: int = LEAF_SIZE, shard_bytes: int = SHARD_BYTES
 ) -> Index:
-    """Index every row's ``embedding`` under its ``vec_id``.
+    """Index every row's ``embedding`` under its ``vec_id``, with one shuffle.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or that hold a
-    null or non-finite component. Of rows that share an id, the least vector stands for all.
+    null or non-finite component. Of rows that share an id, the least vector stands for all. Further
+    columns are ignored, and in the index of an empty table nothing is found.
     """
-    vectors = _usable(embeddings)
-    shards = max(math.ceil(vectors.size / shard_bytes), MIN_SHARDS)
+    size = measure(embeddings.select("embedding")).size
+    shards = max(math.ceil(size / shard_bytes), MIN_SHARDS)
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    dealt = _usable(embeddings).withColumn("shard", shard).repartitionById(shards, "shard")
+    members = _distinct(dealt, "shard").withColumn("width", F.size("embedding"))
+
+    def arrange(rows: pa.Table) -> pa.Table:
+        ((ids, vectors),) = _by_width(rows.sort_by("vec_id")).values()
+        order, radii, vantages = vantage_tree.arrange(vectors, leaf_size)
+        as_given = vectors[order].astype(rows["embedding"].type.value_type.to_pandas_dtype())
+        tree = {"ids": ids[order], "components": as_given, "radii": radii, "vantages": vantages}
+        return pa.table({name: to_lists(values.reshape(1, -1)) for name, values in tree.items()})
+
+    components = embeddings.schema["embedding"].dataType.simpleString()
+    schema = f"ids array<long>, components {components}, radii array<double>, vantages array<long>"
+    return Index(staged(members.groupBy("shard", "width").applyInArrow(arrange, schema)).frame)
 
-    def arrange(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        order, radii, vantages = vantage_tree.arrange(_arrays(shard)[1], leaf_size)
-        tree = {"place": np.arange(len(order)), "radius": radii, "vantage": vantages}
-        return pa.table(dict(zip(shard.column_names, shard.take(order).columns)) | tree)
 
-    entries = _dealt(vectors.frame, "shard", shards).groupBy("width", "shard")
-    return Index(staged(entries.applyInArrow(arrange, _ENTRIES)).frame, shards)
+def _usable(embeddings: DataFrame) -> DataFrame:
+    typed = embeddings.selectExpr("cast(vec_id AS long)", "embedding")
+    return typed.where(F.col("vec_id").isNotNull() & is_usable_vector("embedding"))
 
 
-def _usable(embeddings: DataFrame) -> Table:
-    typed = embeddings.selectExpr("cast(vec_id AS long)", "cast(embedding AS array<double>)")
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
-    valid = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    distinct = valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return staged(distinct.withColumn("width", F.size("embedding")))
+def _distinct(vectors: DataFrame, *kept: str) -> DataFrame:
+    return vectors.groupBy(*kept, "vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _dealt(vectors: DataFrame, name: str, parts: int) -> DataFrame:
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+def _by_width(vectors: pa.Table) -> _Wave:
+    widths, arrays = pc.list_value_length(vectors["embedding"]), {}
+    for width in widths.unique().to_pylist():
+        rows = vectors.filter(pc.equal(widths, width))
+        arrays[width] = rows["vec_id"].to_numpy(), to_matrix(rows["embedding"], width).astype(float)
+    return arrays
 
 
-def _to_each(rows: DataFrame, name: str, parts: range) -> DataFrame:
-    return rows.withColumn(name, F.expr(f"explode(sequence({parts[0]}L, {parts[-1]}L))"))
+def _loaded(trees: pa.RecordBatch, row: int) -> vantage_tree.Tree:
+    names = "ids", "components", "radii", "vantages"
+    ids, components, *splits = (trees[name][row].values.to_numpy() for name in names)
+    return vantage_tree.Tree(ids, components.reshape(len(ids), -1).astype(float), *splits)
 
 
-def _arrays(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    width = vectors["width"][0].as_py()
-    return vectors["vec_id"].to_numpy(), to_matrix(vectors["embedding"], width)
+def _merged(
+    earlier: list[np.ndarray] | None, new: tuple[np.ndarray, ...], k: int
+) -> list[np.ndarray]:
+    """The best k of each query among its earlier finds and the new ones."""
+    finds = [np.concatenate(pair) for pair in zip(earlier, new)] if earlier else new
+    best = vantage_tree.best_places(*finds, k)
+    return [column[best] for column in finds]

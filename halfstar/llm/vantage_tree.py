@@ -134,12 +134,17 @@ class _Search:
         scores = np.zeros(len(rows))
         for ours, theirs in zip(self.components, self.tree.components):
             scores += ours[rows] * theirs[places]
-        order = np.lexsort((self.tree.ids[places], -scores, rows))
-        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < self.k]
+        best = best_places(rows, self.tree.ids[places], scores, self.k)
         self.pending = [(rows[best], places[best], products[best])]
         return scores[best]
 
 
+def best_places(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's k finds with the highest scores; ties go to the smaller id."""
+    order = np.lexsort((ids, -scores, queries))
+    return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+
+
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     """Scale all vectors alike into the unit ball, and add a component that reaches its rim."""
     scaled = vectors / np.abs(vectors).max()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.llm import neighbours, vantage_tree
-from tests.llm.helpers import documents, physical_plan
+from tests.llm.helpers import documents, shuffles_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -26,19 +26,37 @@ def test_factor_one_is_exact_with_uneven_lengths_copies_and_odd_rows(spark):
     rows += [(None, [99.0] * 4), *rows[:50], (5_000, [1.0, 2.0]), (5_001, [-3.0, 1.0])]
     frame = documents(spark, rows, SCHEMA)
     index = neighbours.build_index(frame, leaf_size=8)
-    found = index.search(frame.where("vec_id % 20 = 0"), relaxation=1, block_bytes=5_000)
+    found = index.search(frame.where("vec_id % 20 = 0"), relaxation=1, wave_bytes=40_000)
     expected = [*brute_force(vectors, range(0, 3_000, 20), 20), (5_000, 1, 5_001, -1.0)]
     assert sorted(found.collect()) == expected
 
 
-def test_every_query_is_answered_once_when_the_blocks_take_several_waves(spark):
+def test_waves_answer_every_query_once_and_never_shuffle_the_trees(spark, monkeypatch):
+    search_wave, waves = neighbours.Index._search_wave, []
+
+    def watched(index, wave, *options):
+        found = search_wave(index, wave, *options)
+        waves.append((len(wave.value[3][0]), shuffles_of("ids", found), shuffles_of("score", found)))
+        return found
+
+    monkeypatch.setattr(neighbours.Index, "_search_wave", watched)
     vectors = np.random.default_rng(5).normal(size=(400, 3))
     frame = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    found = neighbours.build_index(frame).search(frame, k=3, relaxation=1, block_bytes=3_000)
-    assert physical_plan(found).count("FileScan") == 3
+    index = neighbours.build_index(frame, shard_bytes=800)
+    found = index.search(frame, k=3, relaxation=1, wave_bytes=150 * (4 + 9) * 8)
+    assert waves == [(150, 0, 1), (150, 0, 1), (100, 0, 1)] and index.trees.count() > 20
     assert sorted(found.collect()) == list(brute_force(vectors, range(400), 3))
 
 
+def test_a_stored_index_can_be_searched_later(spark, tmp_path):
+    vectors = np.random.default_rng(6).normal(size=(100, 3)).astype(np.float32)
+    frame = documents(spark, enumerate(vectors.tolist()), "vec_id int, embedding array<float>")
+    neighbours.build_index(frame).trees.write.parquet(f"{tmp_path}/trees")
+    stored = neighbours.Index(spark.read.parquet(f"{tmp_path}/trees").coalesce(1))
+    found = stored.search(frame.where("vec_id < 9"), k=4, relaxation=1)
+    assert sorted(found.collect()) == list(brute_force(vectors.astype(float), range(9), 4))
+
+
 def test_recall_is_measured_against_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(4_000, 6))
     frame = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
