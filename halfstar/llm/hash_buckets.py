@@ -33,11 +33,16 @@ _ANSWERS = "chunk long, bucket int, length int, n long, bits binary"
 class Level:
     """One window length. A decisive level asks for earlier occurrences; the others ask for any.
 
-    Those others only thin out the candidates, so a short hash is enough for them.
+    It is the one with a ``salt`` for its digests. The others only thin out the candidates, so a
+    short hash is enough for them.
     """
 
     length: int
-    decisive: bool = False
+    salt: bytes | None = None
+
+    @property
+    def decisive(self) -> bool:
+        return self.salt is not None
 
     @property
     def hash_bytes(self) -> int:

@@ -8,11 +8,16 @@ The texts are stored once, in chunks of a few megabytes, and are never shuffled.
 chunk sends the hashes of its distinct candidates to the buckets that own them, and gets one bit per
 hash back. A passage that fills a third of the corpus thus costs its bucket one entry per chunk.
 The answers are stored, and a chunk recovers its candidates from them.
+
+Quick hashes only thin out the candidates, so their collisions cost time and never a word. The last
+level judges its few survivors by a cryptographic digest of their bytes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
+import secrets
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -48,7 +53,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     (word numbers from 0, end exclusive) and ``text``, the kept words joined by one space.
 
     Doubling ends at ``window`` words at the latest, since longer repeats cover no further word. At
-    that length windows are told apart by more than 96 bits of hash.
+    that length windows are told apart by at least 96 bits of BLAKE2. Its salt is drawn anew for each
+    run, so nobody can write two passages that will collide.
 
     Null, empty and short texts lose nothing, and long ones are taken whole. Rows without an id come
     last. Rows that share an id follow one another in an order that their partitioning decides, so
@@ -60,7 +66,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     while _half(lengths[0]) >= SHORTEST:
         lengths.insert(0, _half(lengths[0]))
     search = _Search(documents)
-    search.climb(Level(length, decisive=length == window) for length in lengths)
+    search.climb([*map(Level, lengths[:-1]), Level(window, salt=secrets.token_bytes(16))])
     return search.per_chunk(partial(_cleaned, window=window), _CLEANED)
 
 
@@ -151,26 +157,34 @@ class _Chunk:
         self.words_left = np.cumsum(self.sizes)[self.rows] - np.arange(len(self.rows))
         self.survives, self.length = np.ones(len(self.rows), bool), 1
         self.longest = np.zeros(len(rows), np.int64)
-        self._hashes = {(1, 0): batches.hash_words(self.words)}
-
-    def hashes(self, length: int, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of the window at each word, made from those of its two halves."""
-        if (length, seed) not in self._hashes:
-            if length == 1:
-                left, right = self.hashes(1), np.uint64(seed)
-            else:
-                left = self.hashes(_half(length), seed)
-                right = np.roll(left, _half(length) - length)
-            self._hashes[length, seed] = batches.hash_pairs(left, right)
-        return self._hashes[length, seed]
+        self._hashes = {1: batches.hash_words(self.words)}
+
+    def hashes(self, length: int) -> np.ndarray:
+        """A quick 64-bit hash of the window at each word, made from those of its two halves."""
+        if length not in self._hashes:
+            left = self.hashes(_half(length))
+            self._hashes[length] = batches.hash_pairs(left, np.roll(left, _half(length) - length))
+        return self._hashes[length]
+
+    def digests(self, starts: np.ndarray, level: Level) -> list[np.ndarray]:
+        """The two halves of the salted 128-bit digest of each window's words, joined by spaces."""
+        data, bounds = batches.flat_bytes(pc.binary_join_element_wise(self.words, "", " "))
+        text, salted = data.tobytes(), hashlib.blake2b(digest_size=16, salt=level.salt)
+        digests = bytearray()
+        for begin, end in zip(bounds[starts].data, bounds[starts + level.length].data):
+            digest = salted.copy()
+            digest.update(text[begin:end])
+            digests += digest.digest()
+        return list(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
 
     def candidates(self, level: Level) -> _Candidates:
         """The windows of the next length that lie in one document and whose halves both survive."""
         second_half = np.roll(self.survives, self.length - level.length)
         starts = np.flatnonzero(self.survives & second_half & (self.words_left >= level.length))
-        starts = starts[batches.hash_order(self.hashes(level.length)[starts])]
-        hashes = [self.hashes(level.length, seed)[starts] for seed in range(1 + level.decisive)]
-        return _Candidates(starts, batches.run_bounds(*hashes), hashes)
+        keys = self.digests(starts, level) if level.decisive else [self.hashes(level.length)[starts]]
+        order = batches.hash_order(keys[0])
+        hashes = [key[order] for key in keys]
+        return _Candidates(starts[order], batches.run_bounds(*hashes), hashes)
 
     def questions(self, level: Level, buckets: Buckets) -> pa.Table:
         """The hashes of the distinct candidates and, where order matters, their documents."""

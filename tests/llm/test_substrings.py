@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.llm import hash_buckets, substrings
+from halfstar.llm import batches, hash_buckets, substrings
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, physical_plan, prose
 
 
@@ -58,6 +59,20 @@ def test_texts_of_two_words_are_cleaned_alike_in_many_small_chunks(spark, monkey
     assert cleaned(found) == brute_force(rows, window)
 
 
+def test_words_whose_quick_hashes_collide_are_still_told_apart(spark):
+    twins = ["internationalism", "tifsbkhawewqmIfl"]
+    assert len(set(batches.hash_words(pa.array(twins)))) == 1
+    rows = [(n, f"{prose(1, 19)} {twin}") for n, twin in enumerate([*twins, twins[1]])]
+    found = cleaned(substrings.remove_repeats(documents(spark, rows)))
+    assert found == brute_force(rows, 20) and [row[2] for row in found] == [0, 0, 20]
+
+
+def test_a_useless_word_hash_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(batches, "hash_words", lambda words: np.zeros(len(words), np.uint64))
+    rows = [(n, prose(n, 40) + " " + prose(n % 7, 15 + n % 10)) for n in range(10, 90)]
+    assert cleaned(substrings.remove_repeats(documents(spark, rows))) == brute_force(rows, 20)
+
+
 def test_relays_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(substrings, "CHUNK_BYTES", 2_000)
     monkeypatch.setattr(hash_buckets, "TEXT_BYTES_PER_BUCKET", 1_000)
