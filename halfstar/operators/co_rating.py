@@ -1,17 +1,17 @@
 """Each movie's nearest neighbours, by the exact cosine of their columns in a sparse matrix.
 
 No pair of a user's movies ever becomes a row. A task has a fixed strip of movies, streams blocks
-of whole users through one accumulator of their products with all movies, and emits once. What is
-shuffled therefore follows the number of tasks, not the number of ratings. No user and no partner is
-capped or sampled.
+of whole users through one accumulator of their products with all movies, and emits once. Every strip
+reads the stored blocks where they lie, so the ratings are shuffled once, however many strips and
+cores there are. No user and no partner is capped or sampled.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import run_lengths
 from halfstar.functions.metrics import COMPARED_DECIMALS
-from halfstar.operators.blocks import Columns, pack_by_user, unpack
+from halfstar.operators.blocks import Columns, pack_by_user, task_count, unpack
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
 from halfstar.sources.scratch import Table
 
 ENTRIES_AT_ONCE = 4_000_000
 CELLS_PER_STRIP = 16_000_000
+# This bounds what a lost task costs, and is enough to dwarf the one accumulator that it emits.
+ENTRIES_PER_TASK = 256_000_000
 
 # While cores would be idle, the same users go to several tasks, each for a strip of the movies.
 _MAX_STRIPS = 32
@@ -61,8 +63,8 @@ def nearest_movies(
 
     ``entries`` has one ``value`` per ``user_id`` and ``movie_id``. Neighbours share at least
     ``min_common`` users, and ties go to the smaller id. Returns ``movie_id``, ``place``,
-    ``neighbour_id``, ``similarity`` and ``n_common``. By default there are as many ``tasks`` as
-    cores, or more if the strips would be too large.
+    ``neighbour_id``, ``similarity`` and ``n_common``. The work is spread over at least about so
+    many ``tasks``, by default the cores, and over more as the entries and the movies grow.
     """
     norms = (
         entries.frame.groupBy("movie_id")
@@ -77,20 +79,23 @@ def nearest_movies(
     )
 
     packed = pack_by_user(unit_entries, entries.rows, _lay_out)
-    tasks = tasks or min(packed.rows, entries.frame.sparkSession.sparkContext.defaultParallelism)
-    width = movies.rows
-    strips = max(math.ceil(width * width / CELLS_PER_STRIP), min(tasks, _MAX_STRIPS), 1)
-    groups = max(tasks // strips, 1)
-    strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
-    task = F.col("number") % groups * strips + F.col("strip")
-    work = packed.frame.withColumn("strip", strip).repartitionById(groups * strips, task)
+    spark, width = entries.frame.sparkSession, movies.rows
+    stored_parts = task_count(spark, entries.rows)
+    tasks = tasks or min(packed.rows, spark.sparkContext.defaultParallelism)
+    groups, strips = _division(entries.rows, stored_parts, width, tasks)
+    blocks = packed.frame if groups == stored_parts else packed.frame.coalesce(groups)
     multiply = partial(_task_products, width=width, strips=strips, entries_at_once=entries_at_once)
     select = partial(_best_partners, length=length, min_common=min_common)
+
+    def by_strip(work: Callable[[Iterable[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+        marked = (blocks.withColumn("strip", F.lit(strip)) for strip in range(strips))
+        return reduce(DataFrame.union, (part.mapInArrow(work, schema) for part in marked))
+
     if groups == 1:
-        found = work.mapInArrow(lambda block: select(multiply(block)), _NEIGHBOURS_SCHEMA)
+        found = by_strip(lambda rows: select(multiply(rows)), _NEIGHBOURS_SCHEMA)
     else:
         found = (
-            work.mapInArrow(lambda block: _encode(multiply(block)), _PRODUCTS_SCHEMA)
+            by_strip(lambda rows: _encode(multiply(rows)), _PRODUCTS_SCHEMA)
             .repartition("movie")
             .sortWithinPartitions("movie")
             .mapInArrow(lambda rows: select(_add_up(_decode(rows), width)), _NEIGHBOURS_SCHEMA)
@@ -102,6 +107,17 @@ def nearest_movies(
     return found.select("movie_id", "place", "neighbour_id", "similarity", "n_common")
 
 
+def _division(entries: int, stored_parts: int, width: int, tasks: int) -> tuple[int, int]:
+    """Into how many groups of users and strips of movies the work is divided.
+
+    Memory asks for strips and the number of entries for groups. Idle cores get more groups while the
+    stored parts last, and only then more strips.
+    """
+    strips = max(math.ceil(width * width / CELLS_PER_STRIP), 1)
+    groups = min(max(math.ceil(entries / ENTRIES_PER_TASK), tasks // strips, 1), stored_parts)
+    return groups, max(strips, min(tasks // groups, _MAX_STRIPS))
+
+
 def _sum_by_partner(
     movie: int, partners: np.ndarray, products: np.ndarray, common: np.ndarray | None, width: int
 ) -> _Products:

@@ -89,7 +89,9 @@ def top_products(
         best = query_tiles.cogroup(item_tiles).applyInArrow(lambda a, b: search(a, b), _SCHEMA)
     if shards == 1:
         return best
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
+    # This rounds exactly as NumPy does within a shard.
+    compared = F.col("score") if decimals is None else F.rint(F.col("score") * 10.0**decimals)
+    place = F.row_number().over(Window.partitionBy("query").orderBy(compared.desc(), "item"))
     return best.withColumn("place", place).where(F.col("place") <= length)
 
 

@@ -1,5 +1,7 @@
 """The top-product and neighbour searches, against scoring every pair."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -57,6 +59,15 @@ def test_top_products_are_exact_with_ties_zeros_and_exclusions(
     np.testing.assert_allclose(sorted(found.collect()), expected, atol=1e-13)
 
 
+def test_scores_that_tie_after_rounding_are_ordered_alike_for_any_shard_size(spark):
+    queries = vector_table(spark, "query", np.ones((3, 1)))
+    items = vector_table(spark, "item", 1 + np.arange(400)[:, None] * 1e-12)
+    nothing = literal_frame(spark, [], "query long, item long")
+    for items_per_shard in (1_000, 20):
+        found = top_products(queries, items, nothing, 5, items_per_shard, decimals=9)
+        assert {(row.place, row.item) for row in found.collect()} == set(enumerate(range(5), 1))
+
+
 def test_a_catalogue_within_the_limit_is_not_copied_for_each_block(spark, capsys):
     queries, items = (vector_table(spark, name, np.ones((5_000, 2))) for name in ("query", "item"))
     excluded = literal_frame(spark, [(1, 1)], "query long, item long")
@@ -99,6 +110,22 @@ def test_neighbours_are_exact_however_the_users_are_divided(spark, tasks, entrie
     np.testing.assert_allclose(sorted(found.collect()), expected, atol=1e-12)
 
 
+def test_strips_read_the_stored_blocks_without_shuffling_them(spark, capsys):
+    cells = spark.range(100_000).selectExpr("id DIV 4 AS user_id", "id % 50 AS movie_id", "1D value")
+    entries = checkpointed(cells)
+    for tasks, strips in ((4, 1), (64, 16)):
+        nearest_movies(entries, 5, min_common=1, tasks=tasks).explain("formatted")
+        plan = capsys.readouterr().out
+        assert len(re.findall(r"Scan ExistingRDD.*\nOutput .*block#", plan)) == strips
+        assert not re.search(r"Exchange\nInput .*block#", plan)
+
+
+@pytest.mark.parametrize("cores", [4, 64, 4_000])
+def test_tasks_are_sized_by_the_data_and_not_by_the_cores(cores):
+    groups, strips = co_rating._division(10**13, 2_500_000, width=8_000, tasks=cores)
+    assert (groups, strips) == (39_063, 4)
+
+
 def test_what_a_task_emits_does_not_grow_with_its_blocks():
     entries = {"user_id": np.repeat(np.arange(20), 50), "movie": np.tile(np.arange(50), 20)}
     block = cloudpickle.dumps(co_rating._lay_out(entries | {"value": np.ones(1_000)}))
