@@ -65,19 +65,19 @@ def catalogue_upsert(
     """Publish the ``catalogue`` with a newer file merged in, and return what changed per movie.
 
     The first edition is merged into ``movies``, and each later one into the published catalogue.
-    ``n_affected`` counts the ratings whose time columns must be derived again.
+    ``n_affected`` counts the ratings whose time columns must be derived again. An edition is merged
+    only once, but every run counts the ratings as they then are.
     """
 
     def merge(version: Version) -> None:
         editions = (earlier.read("catalogue").frame for earlier in version.earlier())
         stored = next(editions, read_table(spark, data_dir, "movies"))
         lines = archive.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
-        merged = merging.merge_catalogue(stored, archive.catalogue(lines))
-        changes = merging.with_affected_ratings(merged, usable_ratings(spark, data_dir))
-        version.write("catalogue", changes)
+        version.write("catalogue", merging.merge_catalogue(stored, archive.catalogue(lines)))
 
     stages = Stages(spark, output_folder(spark, output_dir), table_path(data_dir, "movie_lines"))
-    return stages.run("catalogue", merge).read("catalogue").frame
+    merged = stages.run("catalogue", merge).read("catalogue").frame
+    return merging.with_affected_ratings(merged, usable_ratings(spark, data_dir))
 
 
 def modelling_table_append(

@@ -9,7 +9,7 @@ from halfstar.plans.inputs import catalogue_years, featured_ratings
 from halfstar.sources import monthly_table, versions
 from halfstar.sources.tables import usable_messages
 from tests.helpers import assert_same_table, run_sql
-from tests.made_up import write_tables
+from tests.made_up import write_rows, write_tables
 
 
 def stored(spark, folder, name):
@@ -110,3 +110,11 @@ def test_a_second_edition_keeps_the_changes_of_the_first(spark, tmp_path):
     expected = [(1, "First", "untouched"), (2, "Second", "updated"), (3, "Third", "untouched")]
     assert merged() == expected
     assert merged() == expected
+
+
+def test_a_rerun_counts_the_affected_ratings_as_they_then_are(spark, tmp_path):
+    write_tables(tmp_path, movies=[(1, "One (1990)", "")], movie_lines=[(1, "1::One (1991)")])
+    for count in (2, 7):
+        write_rows(tmp_path / "ratings.parquet", "ratings", [(5, 1, 4.0, 0)] * count)
+        changes = maintenance.catalogue_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+        assert changes.select("outcome", "n_affected").collect() == [("updated", count)]
