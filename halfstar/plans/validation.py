@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models import additive, backtest, diagnostics, evaluation, tuning
+from halfstar.models import additive, backtest, diagnostics, evaluation, online, tuning
 from halfstar.models.additive import UNSHRUNK, Variant
 from halfstar.operators.features import TIME_COLUMNS, with_rating_time
 from halfstar.plans.inputs import featured_holdout
@@ -91,3 +91,11 @@ def ladder_gain_intervals(
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's errors of the movie-and-user model, had it been fitted on all earlier years."""
     return backtest.yearly_errors(with_rating_time(usable_ratings(spark, data_dir)))
+
+
+def replay_rating_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish as ``replayed_ratings`` each rating with the model's figures just before it."""
+    replayed = online.replayed(usable_ratings(spark, data_dir))
+    return publish_table(replayed, output_folder(spark, output_dir), "replayed_ratings")

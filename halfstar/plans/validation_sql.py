@@ -133,3 +133,15 @@ SELECT year_rating, count(*) FILTER (learn) AS n_train, count(*) FILTER (NOT lea
        {rmse("mu + coalesce(b_i, 0)", "NOT learn")} AS rmse_movie,
        {rmse("mu + coalesce(b_i, 0) + coalesce(b_u, 0)", "NOT learn")} AS rmse_user
 FROM with_user GROUP BY year_rating HAVING n_train > 0"""
+
+_PAST = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+REPLAY_RATING_LOG = f"""
+WITH {USABLE},
+by_movie AS (
+    SELECT *, avg(rating) OVER everything AS mu, count(*) OVER movie AS n_movie,
+           coalesce((sum(rating) OVER movie - n_movie * mu) / (n_movie + 5), 0) AS b_i
+    FROM usable WINDOW everything AS ({_PAST}), movie AS (PARTITION BY movie_id {_PAST}))
+SELECT user_id, movie_id, rating, ts, n_movie, count(*) OVER rater AS n_user, mu, b_i,
+       coalesce(sum(rating - mu - b_i) OVER rater, 0) / (n_user + 5) AS b_u, mu + b_i + b_u AS pred
+FROM by_movie WINDOW rater AS (PARTITION BY user_id {_PAST})"""
