@@ -106,6 +106,7 @@ def _add_rating_commands(add_command: _AddCommand) -> None:
     stream = add_command("stream", help="start or resume a stream on a landing folder")
     stream.add_argument("stream", choices=list(launch.STREAMS))
     stream.add_argument("--inbox", required=True, help="the folder in which files land")
+    stream.add_argument("--requests", help="for request_outcomes, the folder in which those land")
     stream.add_argument("--data", required=True, help="the folder of the stored tables")
     stream.add_argument("--output", required=True, help="where to keep output and checkpoint")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
@@ -137,8 +138,11 @@ def _run_job(
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    inbox = Inbox(options.inbox, options.files_per_batch, options.interval)
-    launch.prepare(spark, options.stream, options.data, options.output)(inbox).awaitTermination()
+    if (options.stream == "request_outcomes") != bool(options.requests):
+        raise SystemExit("The stream request_outcomes, and no other, needs --requests.")
+    folders = filter(None, (options.inbox, options.requests))
+    inboxes = (Inbox(folder, options.files_per_batch, options.interval) for folder in folders)
+    launch.prepare(spark, options.stream, options.data, options.output)(*inboxes).awaitTermination()
     return launch.STREAMS[options.stream].read(spark, f"{options.output}/{options.stream}")
 
 

@@ -1,77 +1,95 @@
-"""A table with one row per key, which an upsert changes without rewriting it.
+"""A table with one row per key, which an upsert changes without rewriting or even reading it all.
 
-A version stores only the rows that changed, and reading lays them over the last full snapshot.
-Now and then a version stores a new snapshot instead, so that reading never has far to go back.
+Rows are filed in ranges of a hash, as :mod:`halfstar.sources.parts`. A version stores only the rows
+that changed, and a lookup reads only the ranges that it concerns. Whenever the table may have
+doubled it is divided anew, so a range stays small however large the table grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.session import broadcast_if_small
 from halfstar.sources import versions
-from halfstar.sources.scratch import Table
+from halfstar.sources.parts import MAX_LAYERS, Parts
+from halfstar.sources.scratch import checkpointed, measure
 from halfstar.sources.versions import Version
 
-_TABLE = "rows"
+ROWS_PER_RANGE = 2_000_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table in a versioned folder. Each row has the ``revision`` of the write that set it."""
+    """The table ``name`` in a versioned folder. Each row has the ``revision`` that last set it.
+
+    Ranges go by the hash of ``ranged_by``, by default the first key. A row never changes that value.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    change_sets_per_snapshot: int = 32
+    name: str = "rows"
+    ranged_by: str | None = None
+    change_sets_per_snapshot: int = MAX_LAYERS
+    rows_per_range: int = ROWS_PER_RANGE
 
     def revision(self) -> int | None:
         """The number of the last write, counted from 0; none before the first."""
         version = versions.latest(self.spark, self.folder)
-        return version.notes["revision"] if version else None
+        return version.notes[self.name]["revision"] if version else None
 
     def read(self) -> DataFrame:
-        """The current rows. The snapshot is not shuffled while the changes are few."""
-        *change_sets, snapshot = _back_to_snapshot(versions.history(self.spark, self.folder))
-        rows = snapshot.read(_TABLE).frame
-        if not change_sets:
-            return rows
-        changes = versions.read_together(change_sets, _TABLE)
-        size = sum(version.tables[_TABLE]["size"] for version in change_sets)
-        changed_keys = broadcast_if_small(changes.select(*self.keys), size)
-        unchanged = rows.join(changed_keys, list(self.keys), "left_anti")
-        return self._newest(changes).unionByName(unchanged)
-
-    def rows_of(self, wanted: Table, version: Version) -> DataFrame:
-        """The rows that have the keys of ``wanted``, as they stand before a version is written."""
-        stored = versions.read_together(_back_to_snapshot(version.earlier()), _TABLE)
-        keys = broadcast_if_small(wanted.frame.select(*self.keys), wanted.size)
-        return self._newest(stored.join(keys, list(self.keys), "left_semi")).drop("revision")
-
-    def write(self, changes: DataFrame, version: Version) -> None:
-        """Upsert rows with distinct keys, as part of a version that is about to be published."""
-        live = _back_to_snapshot(version.earlier())
-        revision = live[0].notes["revision"] + 1 if live else 0
-        rows = changes.withColumn("revision", F.lit(revision).cast("long"))
-        snapshot_is_due = len(live) > self.change_sets_per_snapshot
-        if snapshot_is_due:
-            rows = self._newest(versions.read_together(live, _TABLE).unionByName(rows))
-        version.write(_TABLE, rows)
-        version.notes.update(revision=revision, snapshot=snapshot_is_due or not live)
+        """The current rows. The ranges' snapshots are not shuffled while the changes are few."""
+        version = versions.current(self.spark, self.folder)
+        snapshots = self._parts.read(version, layers=slice(1))
+        changes = self._parts.read(version, layers=slice(1, None))
+        changed = measure(changes.select(*self.keys))
+        changed_keys = broadcast_if_small(changed.frame, changed.size)
+        unchanged = snapshots.join(changed_keys, list(self.keys), "left_anti")
+        return self._newest(changes).unionByName(unchanged).drop("part")
+
+    def rows_of(self, wanted: DataFrame, version: Version) -> DataFrame:
+        """As of a published version, the rows that agree with one of ``wanted`` in all its columns.
+
+        Those columns must be ones that a row never changes, and include the one that ranges go by.
+        """
+        part = self._part(version.notes[self.name]["ranges"])
+        asked = checkpointed(wanted.distinct(), parts=F.collect_set(part))
+        stored = self._parts.read(version, asked.stats["parts"])
+        found = stored.join(broadcast_if_small(asked.frame, asked.size), wanted.columns, "left_semi")
+        return self._newest(found).drop("revision", "part")
+
+    def write(self, changes: DataFrame, version: Version, previous: Version | None = None) -> None:
+        """Upsert rows with distinct keys, as part of a version that is about to be published.
+
+        A writer that knows the ``previous`` version spares the reading of its manifest.
+        """
+        previous = previous or next(version.earlier(), None)
+        last = previous.notes[self.name] if previous else {"revision": -1, "ranges": 1, "rows": 0}
+        revision, ranges = last["revision"] + 1, last["ranges"]
+        rows = checkpointed(changes.withColumn("revision", F.lit(revision).cast("long")))
+        at_most = last["rows"] + rows.rows
+        if at_most > 2 * ranges * self.rows_per_range:
+            if previous:
+                stored = self._parts.read(previous).drop("part")
+                rows = checkpointed(self._newest(rows.frame.unionByName(stored)))
+            at_most, ranges, previous = rows.rows, math.ceil(rows.rows / self.rows_per_range), None
+        ranged = rows.frame.withColumn("part", self._part(ranges))
+        self._parts.add(ranged, version, previous, merge=self._newest)
+        version.notes[self.name] = {"revision": revision, "ranges": ranges, "rows": at_most}
+
+    @property
+    def _parts(self) -> Parts:
+        return Parts(self.name, self.keys, self.change_sets_per_snapshot)
+
+    def _part(self, ranges: int) -> Column:
+        return F.pmod(F.xxhash64(self.ranged_by or self.keys[0]), F.lit(ranges))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("revision")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
-def _back_to_snapshot(newest_first: Iterable[Version]) -> list[Version]:
-    live = []
-    for version in newest_first:
-        live.append(version)
-        if version.notes["snapshot"]:
-            break
-    return live

@@ -73,12 +73,12 @@ class Version:
     def read_numbered(self, numbers: Iterable[int], name: str) -> DataFrame:
         """The rows that the folder's versions of these numbers have in one of this one's tables."""
         schema = StructType.fromJson(self.tables[name]["schema"])
-        paths = (f"{_path(self.folder, number)}/{name}" for number in numbers)
+        paths = (self.table_path(name, number) for number in numbers)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def table_path(self, name: str) -> str:
-        """The plain Parquet folder of a table."""
-        return f"{self.path}/{name}"
+    def table_path(self, name: str, number: int | None = None) -> str:
+        """The plain Parquet folder of a table, in this version or in the one of that number."""
+        return f"{_path(self.folder, number or self.number)}/{name}"
 
 
 def _path(folder: str, number: int) -> str:

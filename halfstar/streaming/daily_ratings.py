@@ -26,7 +26,7 @@ def _add(messages: DataFrame, version: Version, previous: Version | None) -> Non
     late = is_over_a_day_after(F.col("arrived_at"), F.col("ts"))
     dated = messages.withColumns({"utc_day": utc_date(F.col("ts")), "late": late})
     visit, period = ["utc_day", "user_id"], F.floor(F.unix_date("utc_day") / DAYS_PER_PERIOD)
-    first_visits = sinks.first_seen(dated.select(visit), visit, period, version)
+    first_visits = sinks.first_seen(dated.select(visit), visit, period, version, previous)
     terms = dated.selectExpr(
         "utc_day", "1 AS n", "0 AS n_users", "rating AS stars", "int(late) AS n_late"
     ).union(first_visits.selectExpr("utc_day", "0", "1", "0D", "0"))

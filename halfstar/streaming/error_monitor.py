@@ -30,7 +30,7 @@ def start(
     the model and the release ``years`` into the folder. Later starts use those, whatever they are
     given, so that one log never mixes two models.
     """
-    model, years = _pinned(model, years, f"{folder}/model")
+    model, years = pinned(model, years, f"{folder}/model")
 
     def write(messages: DataFrame, version: Version, previous: Version | None) -> None:
         scored = model.for_users_of(messages).score(with_time_features(messages, years))
@@ -48,7 +48,8 @@ def start(
     return inbox.start(inbox.deliveries(spark), sink, folder)
 
 
-def _pinned(model: AdditiveModel, years: Table, folder: str) -> tuple[AdditiveModel, Table]:
+def pinned(model: AdditiveModel, years: Table, folder: str) -> tuple[AdditiveModel, Table]:
+    """The model and release years in a folder. If it has none yet, the given ones are put there."""
     spark = years.frame.sparkSession
     version = versions.latest(spark, folder)
     if version is None:

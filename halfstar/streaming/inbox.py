@@ -41,6 +41,10 @@ class Inbox:
         feed = self._reader(spark).schema(SCHEMAS["rating_feed"]).parquet(self.folder)
         return feed.where(is_usable())
 
+    def requests(self, spark: SparkSession) -> DataFrame:
+        """The score requests in the Parquet files that land."""
+        return self._reader(spark).schema(SCHEMAS["score_requests"]).parquet(self.folder)
+
     def start(
         self, rows: DataFrame, sink: Callable[[DataFrame, int], None], folder: str
     ) -> StreamingQuery:

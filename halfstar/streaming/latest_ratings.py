@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.sources.keyed_table import KeyedTable
+from halfstar.sources.keyed_table import ROWS_PER_RANGE, KeyedTable
 from halfstar.sources.scratch import checkpointed
 from halfstar.sources.tables import PAIR, SCHEMAS
 from halfstar.sources.versions import Version
@@ -16,19 +16,22 @@ from halfstar.streaming.sinks import once_per_message
 _SCHEMA = f"{SCHEMAS['ratings']}, message_id bigint, n_messages bigint"
 
 
-def start(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
+def start(
+    spark: SparkSession, inbox: Inbox, folder: str, rows_per_range: int = ROWS_PER_RANGE
+) -> StreamingQuery:
     """Keep, per pair, the message with the latest time, and of those the greatest id.
 
-    A maximum does not depend on order, so a late message never overwrites a newer one.
+    A maximum does not depend on order, so a late message never overwrites a newer one. A batch
+    reads only those ranges of the table in which its own users lie.
     """
-    table = KeyedTable(spark, folder, PAIR)
+    table = KeyedTable(spark, folder, PAIR, rows_per_range=rows_per_range)
 
     def merge(messages: DataFrame, version: Version, previous: Version | None) -> None:
         changes = _newest(messages.withColumn("n_messages", F.lit(1)))
         if previous:
-            fresh = checkpointed(changes)
-            changes = _newest(fresh.frame.unionByName(table.rows_of(fresh, version)))
-        table.write(changes, version)
+            fresh = checkpointed(changes).frame
+            changes = _newest(fresh.unionByName(table.rows_of(fresh.select(*PAIR), previous)))
+        table.write(changes, version, previous)
 
     return inbox.start(inbox.deliveries(spark), once_per_message(spark, folder, merge), folder)
 

@@ -19,9 +19,9 @@ from halfstar.streaming import (
     latest_ratings,
     line_ingest,
     live_effects,
+    request_outcomes,
     retraining,
 )
-from halfstar.streaming.inbox import Inbox
 
 # Each module has ``start(spark, inbox, ..., folder)`` and ``read(spark, folder)``.
 STREAMS = {
@@ -30,22 +30,24 @@ STREAMS = {
     "daily_ratings": daily_ratings,
     "live_effects": live_effects,
     "error_monitor": error_monitor,
+    "request_outcomes": request_outcomes,
     "retraining": retraining,
 }
 
 
 def prepare(
     spark: SparkSession, name: str, data_dir: str, output_dir: str
-) -> Callable[[Inbox], StreamingQuery]:
+) -> Callable[..., StreamingQuery]:
     """Load what a stream needs, and return the function that starts it on an inbox.
 
-    The stream writes to the folder of its own name under ``output_dir``.
+    ``request_outcomes`` takes a second inbox, that of the requests. The stream writes to the folder
+    of its own name under ``output_dir``.
     """
     start = partial(STREAMS[name].start, spark, folder=f"{output_dir}/{name}")
     if name == "line_ingest":
         lines = archive.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
         return partial(start, years=release_years(archive.catalogue(lines)))
-    if name == "error_monitor":
+    if name in ("error_monitor", "request_outcomes"):
         model = stored_model(spark, data_dir, output_dir)
         return partial(start, model=model, years=catalogue_years(spark, data_dir))
     if name in ("live_effects", "retraining"):

@@ -8,6 +8,8 @@ scheduler would run it. Afterwards it can go on with live files in the same inbo
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,72 +26,85 @@ DELIVERIES = 3
 _LANDINGS = {
     "rating_feed": ("unix_seconds(arrived_at)", lambda rows, path: rows.write.parquet(path)),
     "rating_lines": ("line_no", archive.write_lines),
+    "score_requests": ("ts", lambda rows, path: rows.write.parquet(path)),
 }
 
 
 def replay(
-    spark: SparkSession, name: str, table: str, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, name: str, tables: list[str], data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver all of ``table`` to the stream ``name``, and return the stream's output."""
+    """Deliver all of its ``tables`` to the stream ``name``, and return the stream's output."""
     output_dir = output_folder(spark, output_dir)
     start = launch.prepare(spark, name, data_dir, output_dir)
+    deliveries = (_deliveries(spark, table, data_dir, f"{output_dir}/inbox") for table in tables)
+    for _ in zip_longest(*deliveries):
+        start(*(Inbox(f"{output_dir}/inbox/{table}") for table in tables)).awaitTermination()
+    return launch.STREAMS[name].read(spark, f"{output_dir}/{name}")
+
+
+def _deliveries(spark: SparkSession, table: str, data_dir: str, folder: str) -> Iterator[str]:
+    """Land one more part of a table in its inbox under ``folder`` each time, and yield its path."""
     rows = read_table(spark, data_dir, table)
     order, write = _LANDINGS[table]
     first, last = (end or 0 for end in rows.selectExpr(f"min({order})", f"max({order})").first())
-
-    inbox = Inbox(f"{output_dir}/inbox/{table}")
-    files.make_folder(spark, inbox.folder)
+    files.make_folder(spark, f"{folder}/{table}")
     # Deliveries are named after the table's files, so that a rerun does not land them again.
     edition = files.fingerprint(spark, table_path(data_dir, table))
     step = (last - first) // DELIVERIES + 1
     for low in range(first, last + 1, step):
-        path = f"{inbox.folder}/{edition}-from-{low}"
+        path = f"{folder}/{table}/{edition}-from-{low}"
         if not files.exists(spark, path):
             # A delivery is written outside the inbox, so that a stop leaves no part of it there.
-            draft = f"{output_dir}/inbox/drafts/{uuid.uuid4().hex}"
+            draft = f"{folder}/drafts/{uuid.uuid4().hex}"
             write(rows.where(F.expr(order).between(low, min(low + step - 1, last))), draft)
             files.put_in_place(spark, draft, path)
-        start(inbox).awaitTermination()
-    return launch.STREAMS[name].read(spark, f"{output_dir}/{name}")
+        yield path
 
 
 def stream_ingest_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream ``rating_lines`` as text files into modelling rows, setting invalid lines aside."""
-    return replay(spark, "line_ingest", "rating_lines", data_dir, output_dir)
+    return replay(spark, "line_ingest", ["rating_lines"], data_dir, output_dir)
 
 
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a table of each user's current rating per movie."""
-    return replay(spark, "latest_ratings", "rating_feed", data_dir, output_dir)
+    return replay(spark, "latest_ratings", ["rating_feed"], data_dir, output_dir)
 
 
 def stream_daily_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into daily counts of ratings, users and late messages, with mean stars."""
-    return replay(spark, "daily_ratings", "rating_feed", data_dir, output_dir)
+    return replay(spark, "daily_ratings", ["rating_feed"], data_dir, output_dir)
 
 
 def stream_movie_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed on top of the log into the current mean and shrunk movie effects."""
-    return replay(spark, "live_effects", "rating_feed", data_dir, output_dir)
+    return replay(spark, "live_effects", ["rating_feed"], data_dir, output_dir)
 
 
 def stream_model_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed past the stored additive model, and return its error per day of arrival."""
-    return replay(spark, "error_monitor", "rating_feed", data_dir, output_dir)
+    return replay(spark, "error_monitor", ["rating_feed"], data_dir, output_dir)
+
+
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream requests and feed side by side, and match each prediction with the rating after it."""
+    return replay(spark, "request_outcomes", ["rating_feed", "score_requests"], data_dir, output_dir)
 
 
 def stream_factor_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a factor model of the log, and return the final vectors."""
-    return replay(spark, "retraining", "rating_feed", data_dir, output_dir)
+    return replay(spark, "retraining", ["rating_feed"], data_dir, output_dir)

@@ -45,3 +45,12 @@ SELECT make_timestamp(epoch_us(arrived_at))::DATE AS utc_day, count(*) AS n,
        count(*) FILTER (n_unseen > 0) AS n_unseen, avg(base - rating) AS mean_error,
        {rmse("base")} AS rmse
 FROM fitted WHERE NOT learn GROUP BY utc_day"""
+
+STREAM_REQUEST_OUTCOMES = f"""
+WITH {MESSAGES}, {scored("score_requests")}
+SELECT r.request_id, p.base AS pred, m.message_id, m.rating, m.ts - r.ts AS wait_seconds,
+       p.base - m.rating AS pred_error
+FROM score_requests r
+JOIN (SELECT request_id, base FROM fitted WHERE NOT learn) p ON p.request_id = r.request_id
+LEFT JOIN messages m ON m.user_id = r.user_id AND m.movie_id = r.movie_id AND m.ts >= r.ts
+QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY m.ts, m.message_id DESC) = 1"""

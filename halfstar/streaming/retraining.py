@@ -37,9 +37,11 @@ def start(
 ) -> StreamingQuery:
     """Store messages and learn from them. The first start fits a model to ``log``.
 
-    Once the query has been stopped or awaited, the model has been retrained on every message.
+    Once the returned query has been stopped or awaited, the model has been retrained on every
+    message. If a run ends in any other way, :func:`catch_up` or the next start does that.
     """
     learner, store = _Learner(log, folder), sinks.once_per_message(spark, folder, _store)
+    learner.retrain(store.newest)
     only_batch_of_its_run = not (inbox.interval or inbox.files_per_batch)
 
     def store_and_learn(deliveries: DataFrame, number: int) -> None:
@@ -53,6 +55,11 @@ def start(
     return _Finishing(query, lambda: learner.retrain(store.newest))
 
 
+def catch_up(log: DataFrame, folder: str) -> None:
+    """Retrain on the messages that a stopped stream has stored, unless that has been done."""
+    _Learner(log, folder).retrain(versions.latest(log.sparkSession, folder))
+
+
 def _store(messages: DataFrame, version: Version, previous: Version | None) -> None:
     numbered = messages.select(*_COLUMNS, F.lit(version.number).alias("version"))
     stored = version.write("messages", numbered)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import SECONDS_PER_DAY
 from halfstar.session import broadcast_if_small
-from halfstar.sources import files, versions
+from halfstar.sources import versions
+from halfstar.sources.parts import Parts
 from halfstar.sources.scratch import checkpointed
 from halfstar.sources.versions import Version
 
@@ -51,30 +52,27 @@ def once_per_message(spark: SparkSession, folder: str, write: BatchWriter) -> On
     def write_new(deliveries: DataFrame, version: Version, previous: Version | None) -> None:
         # A redelivery is an exact copy, so it has the day of arrival of the original.
         day = F.floor(F.unix_seconds("arrived_at") / SECONDS_PER_DAY)
-        write(first_seen(deliveries, ["message_id"], day, version), version, previous)
+        write(first_seen(deliveries, ["message_id"], day, version, previous), version, previous)
 
     return OncePerBatch(spark, folder, write_new)
 
 
-def first_seen(rows: DataFrame, keys: list[str], period: Column, version: Version) -> DataFrame:
+def first_seen(
+    rows: DataFrame, keys: list[str], period: Column, version: Version, previous: Version | None
+) -> DataFrame:
     """The distinct rows whose keys no earlier batch had. They count as seen once it is published.
 
-    Equal keys must have an equal ``period``, a whole number. Keys are stored by period, and only
-    the periods that occur in ``rows`` are read.
+    Equal keys must have an equal ``period``, a whole number. Keys are filed by period, and only the
+    few files of the periods that occur in ``rows`` are read.
     """
-    spark, folder = rows.sparkSession, f"{version.folder}/seen_{'_'.join(keys)}"
-    batch = checkpointed(rows.distinct().withColumn("period", period), all=F.collect_set("period"))
-    paths = (f"{folder}/period={number}" for number in batch.stats["all"])
-    fresh, wanted = batch.frame, batch.frame.select(*keys)
-    recorded = *keys, "period", F.lit(version.number).alias("version")
-    if stored := [path for path in paths if files.exists(spark, path)]:
-        reader = spark.read.schema(fresh.select(*recorded).schema).option("basePath", folder)
-        seen = reader.parquet(*stored)
-        published = seen.where(~F.col("version").isin(version.notes["abandoned"]))
-        again = published.join(broadcast_if_small(wanted, batch.size), keys, "left_semi")
+    seen = Parts(f"seen_{'_'.join(keys)}", keys)
+    batch = checkpointed(rows.distinct().withColumn("part", period), parts=F.collect_set("part"))
+    fresh = batch.frame
+    if previous:
+        wanted = broadcast_if_small(fresh.select(*keys), batch.size)
+        again = seen.read(previous, batch.stats["parts"]).join(wanted, keys, "left_semi")
         fresh = checkpointed(fresh.join(again, keys, "left_anti")).frame
-    by_period = fresh.select(*recorded).repartitionByRange("period", *keys)
-    by_period.write.parquet(folder, mode="append", partitionBy=["period", "version"])
+    seen.add(fresh.select(*keys, "part"), version, previous)
     return fresh.select(*rows.columns)
 
 

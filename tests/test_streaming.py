@@ -1,9 +1,11 @@
 """Streams under adverse delivery: disorder, redeliveries, restarts and repeated batches."""
 
+import os
 import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +14,7 @@ from halfstar.plans import ingestion, maintenance
 from halfstar.plans.inputs import catalogue_years, featured_ratings
 from halfstar.plans.inputs_sql import MESSAGES
 from halfstar.sources import files
+from halfstar.sources.parts import MAX_LAYERS, Parts
 from halfstar.sources.tables import usable_ratings
 from halfstar.sources.versions import Version
 from halfstar.streaming import (
@@ -23,6 +26,7 @@ from halfstar.streaming import (
     live_effects,
     replay,
     replay_sql,
+    request_outcomes,
     retraining,
 )
 from halfstar.streaming.inbox import Inbox
@@ -100,7 +104,7 @@ def test_a_batch_reads_its_own_days_and_no_manifest_yet_knows_a_redelivery_after
     try:
         query.processAllAvailable()
         # Damage that is made up for the test: reading the ids of this other day would now fail.
-        (other_day,) = Path(folder).glob(f"seen_message_id/*={JULY_2024 // DAY + 500}/*/*.parquet")
+        (other_day,) = Path(folder).glob(f"*/seen_message_id/*={JULY_2024 // DAY + 500}/*.parquet")
         other_day.write_bytes(b"unreadable")
         with monkeypatch.context() as patch:
             patch.delattr(files, "read_text")
@@ -113,6 +117,72 @@ def test_a_batch_reads_its_own_days_and_no_manifest_yet_knows_a_redelivery_after
     assert days.collect() == [(1, 1), (1, 1), (2, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "statement"),
+    [
+        (latest_ratings, {"rows_per_range": 25}, replay_sql.STREAM_LATEST_RATINGS),
+        (daily_ratings, {}, replay_sql.STREAM_DAILY_RATINGS),
+    ],
+    ids=["latest", "daily"],
+)
+def test_a_small_batch_reads_a_bounded_part_of_a_long_history(
+    spark, tmp_path, monkeypatch, job, options, statement
+):
+    read, opened = Parts.read, []
+
+    def watched(*arguments, **named):
+        frame = read(*arguments, **named)
+        opened.append([pq.read_metadata(name).num_rows for name in frame.inputFiles()])
+        return frame
+
+    history = [message(n, user=n % 250, movie=n // 250, day=n // 25 * 14) for n in range(1_000)]
+    batches = [history, *([message(1_000 + n, day=900)] for n in range(14)), history[:1]]
+    inbox, folder = Inbox(f"{tmp_path}/inbox", files_per_batch=1), f"{tmp_path}/stream"
+    for number, messages in enumerate(batches):
+        land(inbox, number, messages)
+        os.utime(f"{inbox.folder}/{number}.parquet", (JULY_2024 + number,) * 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(Parts, "read", watched)
+        job.start(spark, inbox, folder, **options).awaitTermination()
+
+    assert max(map(len, opened)) == MAX_LAYERS + 1 and max(map(sum, opened)) < 80
+    tables = write_tables(tmp_path, rating_feed=[row for batch in batches for row in batch])
+    assert_same_table(job.read(spark, folder).toArrow(), run_sql(tables, statement))
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_late_message_revises_an_outcome_whichever_side_comes_first(
+    request, spark, odd_dir, tmp_path, broadcast
+):
+    def rated(number, seconds, user=5):
+        return number, user, 8, number / 10, JULY_2024 + seconds, instant(JULY_2024)
+
+    def outcomes_after(name, messages=(), requests=()):
+        land(feed, name, messages)
+        timed = [(*pair, JULY_2024 + seconds) for *pair, seconds in requests]
+        write_rows(f"{asked.folder}/{name}.parquet", "score_requests", timed)
+        start(feed, asked).awaitTermination()
+        rows = request_outcomes.read(spark, folder).collect()
+        assert all(row.pred_error == (row.rating and row.pred - row.rating) for row in rows)
+        return sorted((row.request_id, row.message_id, row.wait_seconds) for row in rows)
+
+    start = launch.prepare(spark, "request_outcomes", odd_dir, str(tmp_path))
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    feed, asked = Inbox(f"{tmp_path}/feed"), Inbox(f"{tmp_path}/requests")
+    folder, unanswered = f"{tmp_path}/request_outcomes", (2, None, None)
+    Path(asked.folder).mkdir()
+
+    first = [rated(10, -1), rated(11, 400 * DAY), rated(12, 7, user=6)]
+    found = outcomes_after("first", first, [(1, 5, 8, 0), (2, None, 8, 0)])
+    assert found == [(1, 11, 400 * DAY), unanswered]
+    forget_last_commit(folder)
+    found = outcomes_after("second", [rated(21, 0), *first], [(3, 6, 8, 0), (4, 5, 8, 1)])
+    assert found == [(1, 21, 0), unanswered, (3, 12, 7), (4, 11, 400 * DAY - 1)]
+    found = outcomes_after("third", [rated(20, 0), rated(30, 7, user=6)], [(1, 5, 8, 0)])
+    assert found == [(1, 21, 0), unanswered, (3, 30, 7), (4, 11, 400 * DAY - 1)]
+
+
 def test_messages_of_an_abandoned_batch_do_not_count_as_seen(spark, tmp_path):
     inbox, folder = Inbox(f"{tmp_path}/inbox"), f"{tmp_path}/stream"
     land(inbox, "first", [message(1), message(2, user=2)])
@@ -277,3 +347,14 @@ def test_a_few_messages_are_learned_and_a_repeated_batch_changes_nothing(spark,
     finally:
         query.stop()
     assert retraining.current_model(spark, folder).n == len(usable_rows(odd_dir)) + 5
+
+
+def test_a_run_that_is_stopped_from_outside_is_caught_up_with(spark, odd_dir, tmp_path):
+    inbox, folder = Inbox(f"{tmp_path}/inbox", interval="100 milliseconds"), f"{tmp_path}/stream"
+    log = usable_ratings(spark, odd_dir)
+    land(inbox, "first", NEWCOMERS)
+    query = spark.streams.get(retraining.start(spark, inbox, log, folder).id)
+    query.processAllAvailable()
+    query.stop()
+    retraining.catch_up(log, folder)
+    assert retraining.current_model(spark, folder).n == log.count() + 3
