@@ -2,6 +2,9 @@
 
 Latent semantic analysis of a bounded sample of labelled texts gives each of them a short vector.
 Those are broadcast, and every document is compared with all of them, exactly and in blocks.
+
+A text that resembles no example still has nearest ones. Their vote counts in full only if the
+latent space holds enough of the text for the comparison to mean something.
 """
 
 from __future__ import annotations
@@ -29,33 +32,37 @@ _TIE = 1e-9
 class Settings:
     """``max_examples`` bounds the labelled sample, and with it the fit and the broadcast.
 
-    A neighbour's weight falls by the factor e for every ``temperature`` of cosine that it lacks.
+    A neighbour's weight falls by the factor e for every ``temperature`` of cosine that it lacks. A
+    text whose terms have less than the ``familiar`` cosine with the nearest example loses score.
     """
 
     max_examples: int = 8192
     dimensions: int = 48
     neighbours: int = 15
     temperature: float = 0.05
+    familiar: float = 0.3
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """The map from terms to latent vectors, and the examples' unit vectors and labels."""
+    """The terms' weights and their map to latent vectors; the examples' unit vectors and labels."""
 
+    rarity: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
     temperature: float
+    familiar: float
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and a ``score`` from 0 to 1, the weighted share of label 1.
 
         A score depends on the whole text and on nothing else, so repeated rows and rows without an
         id are scored like any other. All examples tied for the last place vote. A null or empty
-        text is equally near to all of them and gets their mean label. A classifier without
-        examples has nothing against any text and gives 1.
+        text resembles none of them and gets 0. A classifier without examples has nothing against
+        any text and gives 1.
         """
         return documents.select(document_id(), self._score(documents.sparkSession).alias("score"))
 
@@ -67,17 +74,19 @@ class Classifier:
         """The scores of a batch of texts."""
         if not len(self.labels):
             return np.ones(len(column))
-        latent = _unit_rows(term_matrix(column) @ self.projection)
+        latent = _unit_rows(term_matrix(column) * self.rarity) @ self.projection
         cuts = range(DOCUMENTS_PER_BLOCK, len(latent), DOCUMENTS_PER_BLOCK)
         return np.concatenate([self._vote_block(block) for block in np.split(latent, cuts)])
 
     def _vote_block(self, latent: np.ndarray) -> np.ndarray:
-        cosines = latent @ self.vectors.T
+        cosines = _unit_rows(latent) @ self.vectors.T
         nearest = np.partition(cosines, -min(self.neighbours, len(self.labels)), axis=1)
         nearest = nearest[:, -self.neighbours :]
         rows, voters = np.nonzero(cosines >= nearest[:, :1] - _TIE)
         weights = np.exp((cosines[rows, voters] - nearest.max(axis=1)[rows]) / self.temperature)
-        return np.bincount(rows, weights * self.labels[voters]) / np.bincount(rows, weights)
+        votes = np.bincount(rows, weights * self.labels[voters]) / np.bincount(rows, weights)
+        likeness = nearest.max(axis=1) * np.linalg.norm(latent, axis=1)
+        return votes * np.clip(likeness / self.familiar, 0, 1) ** 2
 
     def _score(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast(astuple(self))
@@ -113,9 +122,10 @@ def fit(
     described = distinct.mapInArrow(_described, "doc_id long, label double, terms array<float>")
     table = described.toArrow().sort_by("doc_id")
     terms = to_matrix(table["terms"], N_TERMS).astype(np.float64)
-    projection = _latent_projection(terms, settings.dimensions)
-    vectors, targets = _unit_rows(terms @ projection), table["label"].to_numpy()
-    return Classifier(projection, vectors, targets, settings.neighbours, settings.temperature)
+    rarity, projection = _latent_space(terms, settings.dimensions)
+    vectors = _unit_rows(terms @ (rarity[:, None] * projection))
+    voting = settings.neighbours, settings.temperature, settings.familiar
+    return Classifier(rarity, projection, vectors, table["label"].to_numpy(), *voting)
 
 
 def _described(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +134,13 @@ def _described(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "label"]).append_column("terms", terms)
 
 
-def _latent_projection(terms: np.ndarray, dimensions: int) -> np.ndarray:
-    """Inverse document frequencies, followed by the leading right singular vectors."""
+def _latent_space(terms: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequencies, and the weighted terms' leading right singular vectors."""
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
     weighted = _unit_rows(terms * rarity)
     strengths, directions = np.linalg.eigh(weighted.T @ weighted)
     leading = np.flatnonzero(strengths > _TIE)[-dimensions:]
-    return rarity[:, None] * directions[:, leading]
+    return rarity, directions[:, leading]
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -28,7 +28,9 @@ _BYTE_CLASSES = (
 WORD_TERMS = 256
 SHAPE_TERMS = len(_BYTE_CLASSES) ** 3
 GAP_TERMS = 10
-N_TERMS = WORD_TERMS + SHAPE_TERMS + 2 * GAP_TERMS
+# One more term stands for the bytes in longer runs than this without white space.
+LONGEST_WORD = 64
+N_TERMS = WORD_TERMS + SHAPE_TERMS + 2 * GAP_TERMS + 1
 
 
 def term_matrix(texts: pa.Array) -> np.ndarray:
@@ -43,7 +45,11 @@ def term_matrix(texts: pa.Array) -> np.ndarray:
         (rows, _gaps(hashes, rows), GAP_TERMS),
         (rows[2:][inside], _gaps(triples[inside], rows[2:][inside]), GAP_TERMS),
     ]
-    return np.hstack([_root_shares(*family, n_rows=len(texts)) for family in families])
+    sizes = pc.binary_length(words).to_numpy()
+    overlong = np.bincount(rows, sizes * (sizes > LONGEST_WORD), len(texts))
+    share = overlong / np.maximum(np.bincount(rows, sizes, len(texts)), 1)
+    shares = [_root_shares(*family, n_rows=len(texts)) for family in families]
+    return np.column_stack([*shares, np.sqrt(share)])
 
 
 def _root_shares(rows: np.ndarray, terms: np.ndarray, width: int, n_rows: int) -> np.ndarray:

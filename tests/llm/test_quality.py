@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import quality
+from halfstar.llm import quality, recipe
 from halfstar.llm.terms import term_matrix
 from halfstar.sources.literals import literal_frame
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, prose
@@ -38,12 +38,24 @@ def test_scores_are_the_weighted_vote_of_the_exact_neighbours(spark, classifier)
     found = classifier.scores(documents(spark, rows)).collect()
     assert in_order(row[:1] for row in found) == in_order(row[:1] for row in rows)
     for doc_id, score in found:
-        latent = term_matrix(pa.array([dict(rows)[doc_id] or ""]))[0] @ classifier.projection
+        terms = term_matrix(pa.array([dict(rows)[doc_id] or ""]))[0] * classifier.rarity
+        latent = terms @ classifier.projection
         cosines = classifier.vectors @ latent / (np.linalg.norm(latent) or 1)
         voters = cosines >= np.sort(cosines)[-15] - 1e-9
         weights = np.exp(cosines[voters] / 0.05)
-        assert score == pytest.approx(np.average(classifier.labels[voters], weights=weights))
-    assert dict(found)[0] == pytest.approx(60 / 91)
+        examples = classifier.vectors @ classifier.projection.T
+        trust = min((examples @ terms).max() / (np.linalg.norm(terms) or 1) / 0.3, 1) ** 2
+        vote = np.average(classifier.labels[voters], weights=weights)
+        assert score == pytest.approx(trust * vote)
+
+
+def test_texts_that_resemble_no_example_are_rejected(spark, medium_dir):
+    unlike = ["", " \n", "a" * 5_000, "0123456789" * 300, '{"a": [1, null]}']
+    assert recipe.quality_classifier(spark, medium_dir).vote(pa.array(unlike)).max() < 0.5
+
+
+def test_prose_of_other_lengths_than_the_examples_is_not(classifier):
+    assert classifier.vote(pa.array([prose(n, n) for n in range(20, 400)])).min() > 0.7
 
 
 def test_the_end_of_a_long_text_counts_and_accepted_rows_are_unchanged(spark, classifier):
