@@ -25,6 +25,8 @@ from halfstar.llm.page import DIVISIONS, Page
 
 # A subtree holds prose if its densest node reaches this share of what is usual in the core.
 PROSE_SHARE = 1 / 6
+# Beside a division that has its own headline, and so looks complete, it takes this many times that.
+RIVAL_FACTOR = 4
 # Each tag in a suspect element counts so many times. Within the article, prose makes up for it.
 SUSPECT_WEIGHT = 10
 
@@ -92,7 +94,8 @@ class _Selection:
 
         # The story runs from its headline to the end of the division that has headline and core.
         self.root = page.innermost(self.core, {"article", "main"})
-        self.home = self.root if nodes[self.root].tag == "article" else self.core
+        around_chapters = page.innermost(self.core, DIVISIONS - {"section"})
+        self.home = self.root if nodes[self.root].tag == "article" else around_chapters
         headline = page.headline(self.root, self.home)
         shared = next(place for place in page.path(self.home) if place <= headline)
         self.story = range(headline, page.end[shared or self.home])
@@ -117,7 +120,10 @@ class _Selection:
     def _joins_from_outside(self, place: int) -> bool:
         """Beside the story it takes prose, and the threshold too unless that prose is all."""
         page = self.page
-        if self.peak[place] < self.prose or page.is_notice(place) or page.nodes[place].suspect:
+        bar = self.prose * (RIVAL_FACTOR if page.headlines[self.home] else 1)
+        if self.peak[place] < bar or page.is_notice(place):
+            return False
+        if page.nodes[place].suspect or page.articles[place]:
             return False
         return self.density[place] >= self.threshold or not page.bare_links[place]
 
@@ -137,5 +143,5 @@ class _Selection:
         return dense or page.content[place] > 0
 
     def _is_scrap(self, text: int) -> bool:
-        """Whether a text, such as a name or a date, is a block of its own and too short for prose."""
+        """Whether a text, such as a name or a date, is a block by itself and short of prose."""
         return self.density[text] < self.prose and self.page.is_whole_paragraph(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Container, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from halfstar.llm import dom
 
@@ -20,6 +20,7 @@ PAGE_FORM_SHARE, PAGE_FORM_BLOCKS = 0.95, 3
 # Text in other blocks than these is part of a heading, a list or a table, and shares its fate.
 _FREE_STANDING = DIVISIONS - {"td"} | {"p", "header", "figure"}
 _ITEMS = frozenset({"li", "td", "tr"})
+_SERIES = frozenset({"div", "ol", "section", "ul"})
 _ENTRIES = frozenset({"article", "div", "li", "p", "section"})
 _WORDY = re.compile(r"\w")
 
@@ -27,7 +28,7 @@ _WORDY = re.compile(r"\w")
 class Page:
     """A subtree is the range of places from a node to its ``end``. For each there are counts of:
 
-    - its ``chars``, and the ``tags`` below its top;
+    - its ``chars``, ``headlines`` and ``articles``, and the ``tags`` below its top;
     - ``noise`` and ``noise_tags``, those of them that lie in links or furniture;
     - ``content``, its characters outside furniture;
     - ``bare_links``, those of its content that stand in a block of nothing but links;
@@ -41,7 +42,8 @@ class Page:
         self.end = [place + size for place, size in enumerate(self._totals(1 for _ in nodes))]
         self.chars = self._totals(node.chars for node in nodes)
         self.tags = self._below([not node.text for node in nodes])
-        self._headlines = self._totals(node.tag == "h1" for node in nodes)
+        self.headlines = self._totals(node.tag == "h1" for node in nodes)
+        self.articles = self._totals(node.tag == "article" for node in nodes)
         self._headings = self._totals(node.tag in dom.HEADINGS for node in nodes)
         self._mains = self._totals(node.tag == "main" for node in nodes)
         self._find_runs()
@@ -51,7 +53,7 @@ class Page:
 
         noisy = [node.linked or out for node, out in zip(nodes, self._furniture)]
         self.noise = self._totals(node.chars * is_noise for node, is_noise in zip(nodes, noisy))
-        self.noise_tags = self._below([is_noise and not n.text for n, is_noise in zip(nodes, noisy)])
+        self.noise_tags = self._below([out and not node.text for node, out in zip(nodes, noisy)])
         own = [0 if out else node.chars for node, out in zip(nodes, self._furniture)]
         self.content = self._totals(own)
         self.bare_links = self._totals(chars * bare for chars, bare in zip(own, self._bare))
@@ -84,11 +86,16 @@ class Page:
         return next((outer for outer in self.path(place) if self.nodes[outer].tag in tags), 0)
 
     def headline(self, root: int, home: int) -> int:
-        """The last ``h1`` between ``root`` and ``home``, or ``home`` if it has one or none is."""
-        before_end = range(root, self.end[home])
-        found = [n for n in before_end if self.nodes[n].tag == "h1" and self.content[n]]
-        trusted = (n for n in reversed(found) if self.doubts[n] <= self.doubts[home] + 1)
-        return min(next((n for n in trusted if n >= home or not self.noise[n]), home), home)
+        """Where the story in ``home`` begins: there, or at a heading between ``root`` and it.
+
+        That is the last ``h1`` if there is one, and else the first heading among its siblings.
+        """
+        found = (n for n in range(root, self.end[home]) if self.nodes[n].tag == "h1")
+        trusted = [n for n in found if self.content[n] and self.doubts[n] <= self.doubts[home] + 1]
+        plain = (n for n in reversed(trusted) if n >= home or not self.noise[n])
+        siblings = self.children(self.nodes[home].parent) if home != root else ()
+        lesser = (n for n in siblings if self.nodes[n].tag in dom.HEADINGS - {"h1"})
+        return min(next(chain(plain, filter(self.content.__getitem__, lesser)), home), home)
 
     def is_loose(self, place: int) -> bool:
         """Whether all of a node's text is one block that stands directly in a division."""
@@ -117,13 +124,15 @@ class Page:
 
     def is_thread(self, place: int, signs: Callable[[int], object]) -> bool:
         """Whether a node is a series of entries without headings, each begun by a signing text."""
-        if self._runs[place] < 2 or self._headlines[place]:
+        tag = self.nodes[place].tag
+        if tag not in _SERIES or self._runs[place] < 2 or self.headlines[place]:
             return False
         filled = (child for child in self.children(place) if self.chars[child])
         entries = [child for child in filled if self.nodes[child].tag not in dom.HEADINGS]
         return len(entries) > 1 and all(
             self.nodes[entry].tag in _ENTRIES
-            and not self._headings[place if self._runs[entry] == 1 else entry]
+            and not self._headings[entry]
+            and (self._runs[entry] > 1 or tag == "div" and not self._headings[place])
             and signs(self._first_text[entry])
             for entry in entries
         )
@@ -151,11 +160,11 @@ class Page:
     def _wraps_article(self, place: int) -> bool:
         """Whether an element, whatever it calls itself, lies around the article and not beside."""
         tag, share = self.nodes[place].tag, self.chars[place] / max(self.chars[0], 1)
-        if self._mains[place] or self._headlines[place] and (share > 0.5 or tag == "article"):
+        if self._mains[place] or self.headlines[place] and (share > 0.5 or tag == "article"):
             return True
         whole_page = share >= PAGE_FORM_SHARE and self._runs[place] >= PAGE_FORM_BLOCKS
         is_page = tag == "form" and whole_page or tag == "article" and share > 0.5
-        return is_page and not self._headlines[0]
+        return is_page and not self.headlines[0]
 
     def _settle_articles(self) -> None:
         """Take all ``article`` elements but the page's own for comments or teasers.
@@ -172,14 +181,14 @@ class Page:
 
             def claim(n: int) -> tuple[bool, bool, float]:
                 leads_on = linked[n] and not titled[n]
-                return self._headlines[n] > 0, titled[n] > 0, self.chars[n if leads_on else 0]
+                return self.headlines[n] > 0, titled[n] > 0, self.chars[n if leads_on else 0]
 
             own = max(articles, key=claim)
             for place in articles:
                 if own not in self.subtree(place):
                     self._mark(place)
             articles = [own]
-        if articles and self._headlines[articles[0]]:
+        if articles and self.headlines[articles[0]]:
             for inner, outer in pairwise(self.path(articles[0])):
                 for child in self.children(outer):
                     self.nodes[child].suspect = child != inner
@@ -187,10 +196,9 @@ class Page:
     def _settle_threads(self) -> None:
         """Take entries that each begin with a link, as to their author, for comments or teasers."""
         bare = self._totals(node.chars * is_bare for node, is_bare in zip(self.nodes, self._bare))
-        for place, node in enumerate(self.nodes):
-            if node.tag in ("div", "ol", "section", "ul") and not self._furniture[place]:
-                if 2 * bare[place] < self.chars[place] and self.is_thread(place, bare.__getitem__):
-                    self._mark(place)
+        for place, chars in enumerate(self.chars):
+            if 0 < 2 * bare[place] < chars and self.is_thread(place, bare.__getitem__):
+                self._mark(place)
 
     def _mark(self, place: int) -> None:
         if not self._furniture[place]:

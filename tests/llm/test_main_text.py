@@ -158,14 +158,19 @@ STORIES = {
     "loose divisions": SIDE_BY_SIDE.format(prose(1, 50), paragraphs(*[80] * 6), prose(2, 45)),
     "around a long list": f"{paragraphs(20)}<ul>{ITEMS}</ul>{paragraphs(8)}",
     "a table with links": f"{STORY}<div><table>{CELLS}</table></div>",
-    "a short last chapter": f"{STORY}<section><h2>Thanks</h2><p>To all.</p><p>Really.</p></section>",
-    "a division per line": HEADLINE + "".join(f"<div>{prose(n, 5 * n)}</div>" for n in range(1, 20)),
+    "a short chapter": f"{STORY}<section><h2>Thanks</h2><p>To all.</p><p>Really.</p></section>",
+    "ends in a list": f"{STORY}<ul><li><p>One</p></li><li><p>Two</p></li></ul>",
+    "ends in a quotation": f"{STORY}<blockquote><p>So it goes.</p><p>Anon</p></blockquote>",
+    "uneven sections": f"{HEADLINE}<section>{REST * 3}</section><section><p>The end.</p></section>",
+    "a lesser headline": f"<h2>Title</h2><div>{REST * 2}</div>",
+    "line by line": HEADLINE + "".join(f"<div>{prose(n, 5 * n)}</div>" for n in range(1, 20)),
 }
 
 
 @pytest.mark.parametrize("story", STORIES)
 @pytest.mark.parametrize(
-    "frame", ["<body>{}", f"<nav>{LINKS}</nav><main>{{}}</main>", f"<div>{LINKS}</div><div>{{}}</div>"]
+    "frame",
+    ["<body>{}", f"<nav>{LINKS}</nav><main>{{}}</main>", f"<div>{LINKS}</div><div>{{}}</div>"],
 )
 def test_every_part_of_the_story_stays(story, frame):
     assert main_text(frame.format(STORIES[story])).split("\n\n") == blocks_of(STORIES[story])
@@ -173,6 +178,7 @@ def test_every_part_of_the_story_stays(story, frame):
 
 BRIEF = "<h1>In brief</h1>" + paragraphs(20)
 REMARK = f"<article>{paragraphs(90, 120)}</article>"
+TEASER = f"<article><h3><a href=/next>Read this too</a></h3>{paragraphs(40)}</article>"
 NAMED_REMARKS = "".join(f"<div><span>Reader</span><p>{prose(n, 14)}</p></div>" for n in range(4))
 INTRUSIONS = {
     "a site's name": (STORY, "<h1>Site</h1><article class='post topic-social-media'>{}</article>"),
@@ -180,6 +186,8 @@ INTRUSIONS = {
     "a longer comment": (BRIEF, "<article>{}</article>" + REMARK),
     "the same, nested": (BRIEF, "<article>{}" + REMARK + "</article>"),
     "the same, no heading": (paragraphs(20), "<main><article>{}</article>" + REMARK),
+    "teasers": (STORY, "<div>{}</div><div>" + TEASER * 2),
+    "small print": (STORY, f"<div>{paragraphs(15)}</div><div>{{}}</div><div>{paragraphs(8)}</div>"),
     "a linked advert": (STORY, "<article>{}<div><a href=/buy>Buy the best shoes now</a></div>"),
     "a bare advert": (STORY, "<article><a href=/buy>Buy now</a>{}<p><a href=/buy>Sale</a> »</p>"),
     "a thread with links": (STORY, "<article>{}<div class=thread>" + CHATTER),

@@ -97,7 +97,7 @@ def by_recursion(body):
         reaches, has_prose = density[node] >= threshold, peak(node) >= usual / 6
         if node in core.path():
             inside = node is core
-        elif inside:
+        elif inside := inside or node in story:
             redeemed = (reaches or has_prose) and node.chars(is_body_text)
             if is_menu(node) and not redeemed or not node.chars(is_content):
                 return []
@@ -110,6 +110,9 @@ def by_recursion(body):
     densest = max(density, key=lambda node: sum(map(density.get, node.children)))
     threshold = min(map(density.get, densest.path()))
     core = next(node for node in densest.path() if node.tag in ("div", "body"))
+    # The story begins at the heading beside the core. Only the body is never taken to its end.
+    story = core.parent.children if core.parent else []
+    story = story[: story.index(core)] if core.parent is body else story
     peaks = [peak(child) for child in core.children if peak(child)]
     usual, blocks = sum(peaks) / len(peaks), {}
     for text in kept(body, False):
