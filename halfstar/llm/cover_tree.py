@@ -82,7 +82,7 @@ def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tree:
-    """Vectors in tree order. By level: the ``bounds`` of its nodes, and their measured ``radii``."""
+    """Vectors in tree order. By level: the nodes' ``bounds`` and their measured ``radii``."""
 
     def __init__(self, vectors: np.ndarray, births: np.ndarray) -> None:
         self.vectors, self.points = vectors, directions(vectors)

@@ -20,22 +20,26 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_lists, to_matrix
 from halfstar.llm import cover_tree
 from halfstar.llm.columns import is_usable_vector
-from halfstar.llm.components import smallest_reachable
+from halfstar.llm.components import smallest_reachable, united
 from halfstar.operators.lookup import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Table, staged
 
 # A node's children are chosen among about so many of its members. That affects only the speed.
 SAMPLE_SIZE = 512
 # A node has at most so many children of half its radius, and as many bundles of its other members.
 MAX_CHILDREN = 64
-PARTNERS_PER_TASK = 8
+CELLS_PER_BAND = 4
+COPIES_PER_WAVE = 4
 
+_MEMBERS = ("row", "vec_id", "embedding", "node")
 _CHILDREN = "node string, child int, centre array<double>, cover double"
 _FINDINGS = "row long, vec_id long, n long, reaches long"
 
@@ -76,7 +80,7 @@ def near_duplicate_groups(
         )
     ).frame
     top = _Top(rows.where("node IS NOT NULL"), settings)
-    findings = staged(_traversed(top.members, top.undecided, settings.threshold)).frame
+    findings = _traversed(top.members, top.undecided, settings.threshold)
 
     cells = top.nodes.select("node", "size", "hub", "n")
     placed = lookup(top.members.drop("embedding"), cells, "node", counts="size")
@@ -85,7 +89,8 @@ def near_duplicate_groups(
     # Every vector has been counted among its own links.
     linked = counted.groupBy("row", "vec_id").agg((F.sum("n") - 1).alias("n_links")).drop("row")
     everyone = linked.union(rows.where("node IS NULL").selectExpr("vec_id", "0L"))
-    return lookup(everyone, roots.select(F.col("node").alias("vec_id"), "root"), "vec_id").selectExpr(
+    by_id = roots.select(F.col("node").alias("vec_id"), "root")
+    return lookup(everyone, by_id, "vec_id").selectExpr(
         "vec_id",
         "n_links",
         "coalesce(root, vec_id) AS component_id",
@@ -143,12 +148,14 @@ class _Top:
         )
         dealt = drawn.withColumn("part", F.expr(f"pmod(xxhash64(draw), {parts})"))
         moved = dealt.groupBy("node", "part").cogroup(offered.groupBy("node", "part"))
-        schema = members.selectExpr("row", "vec_id", "embedding", "node", "0 child", "0D away").schema
-        placed = staged(moved.applyInArrow(_moved, schema)).frame
+        shape = members.selectExpr(*_MEMBERS, "0 AS child", "0D AS away")
+        placed = staged(moved.applyInArrow(_moved, shape.schema)).frame
 
         path = F.concat_ws(".", "child", "node").alias("node")
         measured = placed.groupBy("node", "child").agg(
-            F.count("*").alias("size"), F.min("vec_id").alias("anchor"), F.max("away").alias("radius")
+            F.count("*").alias("size"),
+            F.min("vec_id").alias("anchor"),
+            F.max("away").alias("radius"),
         )
         born = measured.join(children, ["node", "child"]).join(parents.drop("size"), "node")
         figures = F.col("node").alias("parent"), "size", "anchor", "centre", "radius", "n", "hub"
@@ -232,28 +239,40 @@ def _moved(members: pa.Table, children: pa.Table) -> pa.Table:
             covered = (distances <= covers).any(axis=1)
             child[covered] = distances[covered].argmin(axis=1)
         away = np.linalg.norm(points - centres[child], axis=1)
-    kept = members.select(["row", "vec_id", "embedding", "node"])
-    return kept.append_column("child", [child]).append_column("away", [away])
+    return members.select(_MEMBERS).append_column("child", [child]).append_column("away", [away])
 
 
 def _traversed(members: DataFrame, undecided: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of cells, the ``n`` links of each vector that has any, and an id that it reaches.
+    """For each vector and task that finds it a link: how many, ``n``, and an id that it reaches.
 
-    A cell's tree is built once, and meets its partners a few at a time.
+    A cell's tree is built once. Cells are put into bands, and a task takes all undecided pairs
+    between two bands, so that a tree which it receives serves several pairs. Tasks run in stored
+    waves, of which none shuffles more than a few copies of the trees.
     """
-    partners = Window.partitionBy("b").orderBy("a")
-    meetings = undecided.select("*", (F.row_number().over(partners) - 1).alias("place"))
-    visits = meetings.selectExpr(
-        "b AS host",
-        f"place DIV {PARTNERS_PER_TASK} AS turn",
-        "inline(array(struct(a AS node, true AS guest), struct(b AS node, false AS guest)))",
+    root = F.regexp_replace("node", r"^(\d+\.)*", "")
+    place = F.row_number().over(Window.partitionBy(root).orderBy(F.reverse("node"))) - 1
+    band = F.concat_ws(".", F.floor(place / CELLS_PER_BAND), root).alias("band")
+    involved = undecided.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    cells = staged(involved.select("node", band))
+    banded = undecided.join(cells.frame.toDF("a", "ours"), "a")
+    sides = banded.join(cells.frame.toDF("b", "theirs"), "b").selectExpr(
+        "sort_array(array(ours, theirs)) AS task",
+        "inline(array(struct(a AS node, b AS partner), struct(b AS node, NULL AS partner)))",
     )
-    needed = members.join(visits.select("node").distinct(), "node", "left_semi")
+    visits = staged(sides.groupBy("task", "node").agg(F.collect_list("partner").alias("partners")))
+
     component = members.schema["embedding"].dataType.simpleString()
     schema = f"node string, rows array<long>, ids array<long>, births array<int>, flat {component}"
-    trees = needed.groupBy("node").applyInArrow(_tree_row, schema)
-    met = trees.join(visits, "node").groupBy("host", "turn")
-    return met.applyInArrow(lambda cells: _findings(cells, threshold), _FINDINGS)
+    needed = members.join(cells.frame, "node", "left_semi")
+    trees = staged(needed.groupBy("node").applyInArrow(_tree_row, schema)).frame
+
+    waves = max(math.ceil(visits.rows / max(COPIES_PER_WAVE * cells.rows, 1)), 1)
+    tasks, found = shuffle_partitions(members.sparkSession), []
+    for wave in range(waves):
+        due = visits.frame.where(F.pmod(F.xxhash64("task"), F.lit(waves)) == wave)
+        met = trees.join(due, "node").repartition(tasks, "task").groupBy("task")
+        found.append(staged(met.applyInArrow(lambda rows: _findings(rows, threshold), _FINDINGS)))
+    return reduce(Table.union, found).frame
 
 
 def _tree_row(members: pa.Table) -> pa.Table:
@@ -271,22 +290,25 @@ def _tree_row(members: pa.Table) -> pa.Table:
 
 
 def _findings(cells: pa.Table, threshold: float) -> pa.Table:
-    def load(place: int) -> tuple[np.ndarray, np.ndarray, cover_tree.Tree]:
-        names = "rows", "ids", "births", "flat"
-        rows, ids, births, flat = (cells[name][place].values.to_numpy() for name in names)
-        return rows, ids, cover_tree.Tree(flat.reshape(len(ids), -1), births)
-
-    guests, parts = cells["guest"].to_numpy(), []
-    host_rows, host_ids, host = load(int(guests.argmin()))
-    for place in np.flatnonzero(guests).tolist():
-        guest_rows, guest_ids, guest = load(place)
-        rows, ids = np.r_[host_rows, guest_rows], np.r_[host_ids, guest_ids]
-        counts, roots = cover_tree.link(host, guest, threshold)
-        if cells["node"][place] == cells["host"][place]:
-            counts[len(host_rows) :] = 0
-        found = {"row": rows, "vec_id": ids, "n": counts, "reaches": ids[roots]}
-        parts.append(pa.table(found).filter(counts > 0))
-    return pa.concat_tables(parts)
+    """Traverse each of a task's cells with its ``partners``."""
+    rows, ids = (pc.list_flatten(cells[name]).to_numpy() for name in ("rows", "ids"))
+    ends = np.cumsum(pc.list_value_length(cells["ids"]))
+    nodes = cells["node"].to_pylist()
+    places, trees = dict(zip(nodes, np.split(np.arange(len(ids)), ends))), {}
+    for node, flat, births in zip(nodes, cells["flat"], cells["births"]):
+        vectors = flat.values.to_numpy().reshape(len(births), -1)
+        trees[node] = cover_tree.Tree(vectors, births.values.to_numpy())
+
+    totals, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for node, partners in zip(nodes, cells["partners"].to_pylist()):
+        for partner in partners:
+            both = np.r_[places[node], places[partner]]
+            counts, firsts = cover_tree.link(trees[node], trees[partner], threshold)
+            # A cell that meets itself has the same counts twice, and this adds them once.
+            totals[both] += counts
+            roots = united(roots, both, both[firsts])
+    found = pa.table({"row": rows, "vec_id": ids, "n": totals, "reaches": ids[roots]})
+    return found.filter(totals > 0)
 
 
 def _directions(members: pa.Table) -> np.ndarray:

@@ -69,8 +69,8 @@ def test_levels_are_nested_and_separated_and_their_radii_halve():
 
 def test_the_bounds_spare_most_comparisons_in_few_dimensions(monkeypatch):
     tree, compared = tree_of(np.random.default_rng(0).normal(size=(8_000, 3))), []
-    distance = cover_tree.distance
-    monkeypatch.setattr(cover_tree, "distance", lambda c: compared.append(np.size(c)) or distance(c))
+    plain = cover_tree.distance
+    monkeypatch.setattr(cover_tree, "distance", lambda c: compared.append(np.size(c)) or plain(c))
     cover_tree.link(tree, tree, 0.9995)
     assert sum(compared) < 0.15 * 8_000**2
 
@@ -106,7 +106,7 @@ def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
     rows += [(1, [1e300, 0.0], 0), (2, [5e-324, 0.0], 0), (2, [5e-324, 0.0], 0), (3, [1.0], 0)]
-    rows += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0], 1), (None, [1.0, 0.0], 0)]
+    rows += [(n, [1.0, 0.0], topic) for n, topic in [(4, None), (5, None), (6, 1), (None, 0)]]
     alone = [(n, 0, n, True) for n in (3, 4, 5, 6, None, *range(10, 22))]
     expected = [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), *alone]
     assert in_order(groups(spark, rows)) == in_order(expected)
