@@ -1,9 +1,9 @@
 """Drawing the documents that resemble a target, by importance resampling (Xie et al., 2023).
 
 Texts are bags of hashed word n-grams. A bucket's gain is the logarithm of how much more frequent it
-is in the target than in the corpus, and a document weighs the mean gain of its features. With Gumbel
-noise added, the highest scores are a weighted sample without replacement. Gains, weights and scores
-are whole thousandths, so that no result depends on the order of a sum.
+is in the target than in the corpus, and a document weighs the mean gain of its features. With
+Gumbel noise added, the highest scores are a weighted sample without replacement. Gains, weights and
+scores are whole thousandths, so that no result depends on the order of a sum.
 
 Texts are never decoded or shuffled. Only counts by bucket and a few numbers per document move.
 """
@@ -104,7 +104,9 @@ def gains(corpus_counts: np.ndarray, target_counts: np.ndarray) -> np.ndarray:
     return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios], np.int64)
 
 
-def weigh(documents: DataFrame, by_bucket: np.ndarray, settings: Settings = Settings()) -> DataFrame:
+def weigh(
+    documents: DataFrame, by_bucket: np.ndarray, settings: Settings = Settings()
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_features`` and the floored mean gain as ``weight``."""
     shared = documents.sparkSession.sparkContext.broadcast(by_bucket)
 

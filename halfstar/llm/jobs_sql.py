@@ -41,7 +41,8 @@ links AS (
     WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93),
 reached AS (
     SELECT vec_id, vec_id AS other FROM embeddings
-    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other)
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other)
 SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
        min(other) AS component_id, vec_id = component_id AS kept
 FROM reached GROUP BY vec_id"""

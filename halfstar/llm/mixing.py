@@ -4,7 +4,8 @@ Each source's documents are lined up in a seeded order and cut into blocks of eq
 Its target comes to an exact quota of blocks, which the tree deals out among the shards as ranges of
 slots. A permutation of the source's blocks says which block each slot draws, so no block is drawn
 again before all others have been. Each shard then shuffles its own blocks. The shards look like the
-parts of one global shuffle, though nothing is sorted globally and no source is gathered in one task.
+parts of one global shuffle, though nothing is sorted globally and no source is gathered in one
+task.
 """
 
 from __future__ import annotations

@@ -81,10 +81,9 @@ class Index:
         def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best: dict[tuple[int, int], list[np.ndarray]] = {}
             for tree in (_loaded(batch, row) for batch in rows for row in range(len(batch))):
-                width = len(tree.components)
-                parts = tree.search(*wave.value[width], k, relaxation) if width in wave.value else ()
-                for number, part in enumerate(parts):
-                    best[width, number] = _merged(best.get((width, number)), part, k)
+                if (width := len(tree.components)) in wave.value:
+                    for number, part in enumerate(tree.search(*wave.value[width], k, relaxation)):
+                        best[width, number] = _merged(best.get((width, number)), part, k)
             return (pa.record_batch(part, names=_FOUND) for part in best.values())
 
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

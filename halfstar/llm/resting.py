@@ -16,7 +16,7 @@ CHUNK_BITS = 11
 
 @dataclass(frozen=True)
 class Resting:
-    """``stored`` has each original row as a ``payload``, with a unique ``row`` and its ``chunk``."""
+    """``stored`` has each given row as a ``payload``, with a unique ``row`` and its ``chunk``."""
 
     stored: DataFrame
 

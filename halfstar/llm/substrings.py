@@ -53,8 +53,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     (word numbers from 0, end exclusive) and ``text``, the kept words joined by one space.
 
     Doubling ends at ``window`` words at the latest, since longer repeats cover no further word. At
-    that length windows are told apart by at least 96 bits of BLAKE2. Its salt is drawn anew for each
-    run, so nobody can write two passages that will collide.
+    that length windows are told apart by at least 96 bits of BLAKE2. Its salt is drawn anew for
+    each run, so nobody can write two passages that will collide.
 
     Null, empty and short texts lose nothing, and long ones are taken whole. Rows without an id come
     last. Rows that share an id follow one another in an order that their partitioning decides, so
@@ -181,7 +181,10 @@ class _Chunk:
         """The windows of the next length that lie in one document and whose halves both survive."""
         second_half = np.roll(self.survives, self.length - level.length)
         starts = np.flatnonzero(self.survives & second_half & (self.words_left >= level.length))
-        keys = self.digests(starts, level) if level.decisive else [self.hashes(level.length)[starts]]
+        if level.decisive:
+            keys = self.digests(starts, level)
+        else:
+            keys = [self.hashes(level.length)[starts]]
         order = batches.hash_order(keys[0])
         hashes = [key[order] for key in keys]
         return _Candidates(starts[order], batches.run_bounds(*hashes), hashes)

@@ -73,7 +73,8 @@ def test_documents_like_the_target_are_drawn_far_more_often(spark):
 
 
 def test_tied_scores_go_to_the_smaller_id(spark):
-    rows, settings = [(n, "same") for n in range(3_000)], importance.Settings(min_words=1, percent=50)
+    rows = [(n, "same") for n in range(3_000)]
+    settings = importance.Settings(min_words=1, percent=50)
     found = resampled(spark, rows, TARGET, settings)
     assert len({row.score for row in found if row.rank}) < 1_400
     assert in_order(found) == by_definition(rows, TARGET, settings)

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from halfstar.llm import infilling
 from halfstar.sources.literals import literal_frame
-from tests.llm.helpers import ODD_TEXTS, documents, in_order, physical_plan, prose
+from tests.llm.helpers import DOCUMENTS, ODD_TEXTS, documents, in_order, physical_plan, prose
 
 PIECES = ["\n", "\n", "\r\n", "a", "line of code", "é", "😀", " ", "<", "P", "S>", "M", ">", " "]
 SETTINGS = [
@@ -50,7 +50,7 @@ def test_outputs_equal_sliced_strings_and_restore_exactly(spark, rows, settings)
 
 
 def test_a_sentinel_is_not_found_across_neighbouring_texts(spark):
-    frame = literal_frame(spark, enumerate(["a<", "P", "", ">b<S", ">"]), "doc_id long, text string")
+    frame = literal_frame(spark, enumerate(["a<", "P", "", ">b<S", ">"]), DOCUMENTS)
     result = infilling.transform(frame.coalesce(1))
     assert [row.form == "plain" for row in result.collect()] == [False, False, True, False, False]
     assert "Exchange" not in physical_plan(result)

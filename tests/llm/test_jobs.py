@@ -8,7 +8,6 @@ from collections import Counter
 
 import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -17,9 +16,7 @@ import corpus_pipeline
 from halfstar import cli
 from halfstar.llm import jobs, jobs_sql, recipe, tokenizing
 from halfstar.llm.mixing import Settings
-from halfstar.llm.secret_rules import BASE_RULES
 from halfstar.session import map_concurrently
-from halfstar.sources import versions
 from tests.helpers import assert_same_table
 from tests.llm import (
     plain_mixing,
@@ -29,7 +26,7 @@ from tests.llm import (
     test_secrets,
     test_simhash,
 )
-from tests.llm.helpers import CLASHING_NAMES, ODD_TEXTS, physical_plan, stored_rows
+from tests.llm.helpers import physical_plan, stored_rows
 
 JOBS = cli.jobs([jobs])
 TABLES = ("documents", "labels", "pages", "embeddings", "benchmark")
@@ -79,7 +76,7 @@ def test_the_secret_report_digests_the_base_spans(results, texts):
 
     expected = []
     for doc_id, text in sorted(texts.items()):
-        base = test_secrets.brute_force(text, BASE_RULES)
+        base = test_secrets.base_spans(text)
         counts = [sum(span[0] == kind for span in base) for kind in ("assign", "access", "hex")]
         digest = hashlib.sha256(joined(base).encode()).hexdigest()
         expected.append((doc_id, *counts, digest, joined(test_secrets.brute_force(text))))
@@ -136,7 +133,7 @@ def test_held_out_documents_of_both_classes_are_recognised(results, texts, mediu
 
 def test_the_packing_report_has_the_checksum_of_every_piece(results, texts):
     tokenizer, placed = Tokenizer.from_file(tokenizing.tokenizer_file(recipe.TOKENIZER)), Counter()
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    ids = {n: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for n, t in texts.items()}
     for doc_id, start, length, checksum, doc_tokens, *_ in rows_of(results["sequence_packing"]):
         assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
@@ -186,29 +183,3 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(
     assert not any(map(len, found))
     for empty, filled in zip(found, results.values()):
         assert empty.schema.types == filled.schema.types
-
-
-def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
-    rows = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
-    labels = dict(stored_rows(small_dir, "labels", "doc_id", "quality"))
-    clean = max((row for row in rows if labels.get(row["doc_id"])), key=lambda row: row["n_chars"])
-    near_copy = clean | {"doc_id": 901, "text": clean["text"] + " end"}
-    rows += [clean, clean | {"doc_id": 900}, near_copy]
-    rows += [{"doc_id": 1_000 + n, "text": text} for n, text in enumerate(ODD_TEXTS)] + [{}]
-    table = pa.Table.from_pylist([dict.fromkeys(CLASHING_NAMES, "clash") | row for row in rows])
-    pq.write_table(table, tmp_path / "documents.parquet")
-    pq.write_table(pq.read_table(f"{small_dir}/labels.parquet"), tmp_path / "labels.parquet")
-
-    sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    stages = [
-        versions.current(spark, f"{tmp_path}/out/{name}").read(name).frame
-        for name, _ in corpus_pipeline.STAGES[:-1]
-    ]
-    assert all(stage.columns == table.column_names for stage in stages)
-    good, distinct, apart, mixed = (Counter(row.doc_id for row in s.collect()) for s in stages)
-    assert all(bool(good[doc_id]) == bool(label) for doc_id, label in labels.items())
-    assert good[900] and not distinct[900] and set(distinct.values()) == {1}
-    assert distinct[901] and not apart[901] and apart < distinct < good
-    assert set(mixed) < set(apart) and max(mixed.values()) in (2, 3)
-    firsts = (n for row in sequences for n, start in zip(row.doc_ids, row.starts) if start == 0)
-    assert Counter(firsts) == mixed

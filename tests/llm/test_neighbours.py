@@ -36,7 +36,8 @@ def test_waves_answer_every_query_once_and_never_shuffle_the_trees(spark, monkey
 
     def watched(index, wave, *options):
         found = search_wave(index, wave, *options)
-        waves.append((len(wave.value[3][0]), shuffles_of("ids", found), shuffles_of("score", found)))
+        query_ids, _ = wave.value[3]
+        waves.append((len(query_ids), shuffles_of("ids", found), shuffles_of("score", found)))
         return found
 
     monkeypatch.setattr(neighbours.Index, "_search_wave", watched)
