@@ -19,9 +19,9 @@ def replayed(ratings: DataFrame, penalty: float = SHRUNK.penalty) -> DataFrame:
     """Add to each usable rating what was known just before it, and the ``pred`` that this gives.
 
     ``mu`` is the mean of all past ratings. ``b_i`` shrinks how far the movie's ``n_movie`` past
-    ratings lie above that mean. ``b_u`` shrinks the residuals of the user's ``n_user`` past ratings,
-    each taken against the ``mu`` and ``b_i`` of its own time. Ratings of the very first second have
-    no mean and no prediction, and leave a residual of 0.
+    ratings lie above that mean. ``b_u`` shrinks the residuals of the user's ``n_user`` past
+    ratings, each taken against the ``mu`` and ``b_i`` of its own time. Ratings of the very first
+    second have no mean and no prediction, and leave a residual of 0.
     """
 
     def shrunk(total: str, count: str) -> Column:

@@ -1,7 +1,7 @@
 """Each movie's nearest neighbours, by the exact cosine of their columns in a sparse matrix.
 
-No pair of a user's movies ever becomes a row. A task has a fixed strip of movies, streams blocks
-of whole users through one accumulator of their products with all movies, and emits once. Every strip
+No pair of a user's movies ever becomes a row. A task has a fixed strip of movies, streams blocks of
+whole users through one accumulator of their products with all movies, and emits once. Every strip
 reads the stored blocks where they lie, so the ratings are shuffled once, however many strips and
 cores there are. No user and no partner is capped or sampled.
 """
@@ -110,8 +110,8 @@ def nearest_movies(
 def _division(entries: int, stored_parts: int, width: int, tasks: int) -> tuple[int, int]:
     """Into how many groups of users and strips of movies the work is divided.
 
-    Memory asks for strips and the number of entries for groups. Idle cores get more groups while the
-    stored parts last, and only then more strips.
+    Memory asks for strips and the number of entries for groups. Idle cores get more groups while
+    the stored parts last, and only then more strips.
     """
     strips = max(math.ceil(width * width / CELLS_PER_STRIP), 1)
     groups = min(max(math.ceil(entries / ENTRIES_PER_TASK), tasks // strips, 1), stored_parts)

@@ -20,8 +20,10 @@ SPAN_BITS = 16
 _FIRST = Window.unboundedPreceding
 
 
-def with_past(rows: DataFrame, keys: Sequence[str], value: str, count: str, total: str) -> DataFrame:
-    """Add the ``count`` of the rows with equal keys and a smaller ``ts``, and their ``total`` value.
+def with_past(
+    rows: DataFrame, keys: Sequence[str], value: str, count: str, total: str
+) -> DataFrame:
+    """Add the ``count`` of rows with equal keys and a smaller ``ts``, and their ``total`` value.
 
     Without keys, that is the past of all rows. Keys, times and values must not be null.
     """

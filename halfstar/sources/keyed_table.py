@@ -27,7 +27,8 @@ ROWS_PER_RANGE = 2_000_000
 class KeyedTable:
     """The table ``name`` in a versioned folder. Each row has the ``revision`` that last set it.
 
-    Ranges go by the hash of ``ranged_by``, by default the first key. A row never changes that value.
+    Ranges go by the hash of ``ranged_by``, by default the first key. A row never changes that
+    value.
     """
 
     spark: SparkSession
@@ -61,7 +62,8 @@ class KeyedTable:
         part = self._part(version.notes[self.name]["ranges"])
         asked = checkpointed(wanted.distinct(), parts=F.collect_set(part))
         stored = self._parts.read(version, asked.stats["parts"])
-        found = stored.join(broadcast_if_small(asked.frame, asked.size), wanted.columns, "left_semi")
+        keys = broadcast_if_small(asked.frame, asked.size)
+        found = stored.join(keys, wanted.columns, "left_semi")
         return self._newest(found).drop("revision", "part")
 
     def write(self, changes: DataFrame, version: Version, previous: Version | None = None) -> None:

@@ -100,7 +100,8 @@ def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream requests and feed side by side, and match each prediction with the rating after it."""
-    return replay(spark, "request_outcomes", ["rating_feed", "score_requests"], data_dir, output_dir)
+    tables = ["rating_feed", "score_requests"]
+    return replay(spark, "request_outcomes", tables, data_dir, output_dir)
 
 
 def stream_factor_retraining(

@@ -53,13 +53,14 @@ def start(
         )
         scored = model.for_users_of(requests).score(with_time_features(requests, years))
         # Signed-out visitors are filed by their request, so that they do not crowd one range.
-        waiting = scored.selectExpr(*requests.columns, "pred", "coalesce(user_id, request_id) owner")
-        candidates = messages
+        owner = F.coalesce("user_id", "request_id").alias("owner")
+        waiting, candidates = scored.select(*requests.columns, "pred", owner), messages
         if previous:
             reopened = served.rows_of(messages.selectExpr("user_id AS owner", *PAIR), previous)
             everyone = waiting.unionByName(reopened.drop("outcome")).dropDuplicates(["request_id"])
             waiting = checkpointed(everyone).frame
-            candidates = messages.unionByName(feed.rows_of(waiting.select(*PAIR).dropna(), previous))
+            earlier = feed.rows_of(waiting.select(*PAIR).dropna(), previous)
+            candidates = messages.unionByName(earlier)
         matched = with_next_event(waiting, candidates, PAIR, F.bitwise_not("message_id"), "outcome")
         concurrently(
             spark,

@@ -111,8 +111,8 @@ def test_neighbours_are_exact_however_the_users_are_divided(spark, tasks, entrie
 
 
 def test_strips_read_the_stored_blocks_without_shuffling_them(spark, capsys):
-    cells = spark.range(100_000).selectExpr("id DIV 4 AS user_id", "id % 50 AS movie_id", "1D value")
-    entries = checkpointed(cells)
+    cells = spark.range(100_000).selectExpr("id DIV 4 AS user_id", "id % 50 AS movie_id")
+    entries = checkpointed(cells.withColumn("value", F.lit(1.0)))
     for tasks, strips in ((4, 1), (64, 16)):
         nearest_movies(entries, 5, min_common=1, tasks=tasks).explain("formatted")
         plan = capsys.readouterr().out
