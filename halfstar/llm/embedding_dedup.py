@@ -67,7 +67,8 @@ def near_duplicate_groups(
     A row links to nothing if its label is null, or if its vector is null, empty or zero or holds a
     null or non-finite component. Vectors of different lengths never meet. Repeated rows link like
     any copies, and linked rows that share an id share a component. A row without an id links to
-    nothing, has no component and is kept.
+    nothing, has no component and is kept. An empty table gives no rows, and other columns are
+    ignored, whatever their names.
     """
     label = F.col(within).cast("string") if within else F.lit("")
     usable = F.col("vec_id").isNotNull() & is_usable_vector("embedding")

@@ -43,7 +43,8 @@ def duplicate_groups(
 
     Each of ``described`` adds a column that is a function of the compared content. Null and empty
     texts are equal, and long ones are compared whole. Repeated rows each count in ``group_size``
-    and all get the same answer.
+    and all get the same answer. An empty table gives no rows, and other columns are ignored,
+    whatever their names.
     """
     keyed = _keyed(documents, equality or Equality())
     descriptions = [describe(F.col("content")).alias(name) for name, describe in described.items()]

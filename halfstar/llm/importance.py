@@ -65,7 +65,8 @@ def resample(documents: DataFrame, target: DataFrame, settings: Settings = Setti
 
     Null and empty texts have no features and weigh 0, and long ones are read whole. An empty target
     has all buckets equally often. Repeated rows each count, tie, and get ranks of their own. A row
-    without an id draws its noise as if its id were empty, and loses ties.
+    without an id draws its noise as if its id were empty, and loses ties. An empty corpus gives no
+    rows, and other columns are ignored, whatever their names.
     """
     corpus_counts, target_counts = map_concurrently(
         documents.sparkSession, lambda rows: bucket_counts(rows, settings), (documents, target)

@@ -64,7 +64,8 @@ def transform(documents: DataFrame, settings: Settings = Settings()) -> DataFram
     ``middle_chars`` (null if plain), and the new ``text``. Where the cuts tie, the middle is empty.
 
     Null and empty texts stay plain and empty, and a text that holds a sentinel stays as it is.
-    Repeated rows are cut alike, and a row without an id draws as if its id were empty.
+    Repeated rows are cut alike, and a row without an id draws as if its id were empty. An empty
+    table gives no rows, and other columns are ignored, whatever their names.
     """
     identity = F.concat(F.lit(f"{settings.seed}:"), whole_text("doc_id"))
     draws = {

@@ -32,7 +32,8 @@ def scan(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Base detections always stand. The score is the highest confidence, or 0.
 
     Texts are searched whole, and null or empty ones have no words. Every row is scanned on its own,
-    so ids may be null or repeated.
+    so ids may be null or repeated. An empty table gives no rows, and other columns are ignored,
+    whatever their names.
     """
     words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0)
     keywords = " ".join(sorted({keyword for rule in rules for keyword in rule.keywords}))

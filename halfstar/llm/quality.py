@@ -62,7 +62,8 @@ class Classifier:
         A score depends on the whole text and on nothing else, so repeated rows and rows without an
         id are scored like any other. All examples tied for the last place vote. A null or empty
         text resembles none of them and gets 0. A classifier without examples has nothing against
-        any text and gives 1.
+        any text and gives 1. An empty table gives no rows, and other columns are ignored, whatever
+        their names.
         """
         return documents.select(document_id(), self._score(documents.sparkSession).alias("score"))
 

@@ -71,7 +71,8 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
 
     Texts are taken whole. Null and empty ones have fingerprint 0 and link like any other. Repeated
     rows get the same answer, and an id that is the smallest of two fingerprints links those. A row
-    without an id links to nothing and has no component.
+    without an id links to nothing and has no component. An empty table gives no rows, and other
+    columns are ignored, whatever their names.
     """
     return link_fingerprints(fingerprints(documents, settings), settings)
 

@@ -58,7 +58,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Null, empty and short texts lose nothing, and long ones are taken whole. Rows without an id come
     last. Rows that share an id follow one another in an order that their partitioning decides, so
-    of repeated rows exactly one keeps its words.
+    of repeated rows exactly one keeps its words. An empty table gives no rows, and other columns
+    are ignored, whatever their names.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
