@@ -92,10 +92,10 @@ class _Selection:
         peaks = [self.peak[child] for child in page.children(self.core) if self.peak[child]]
         self.prose = PROSE_SHARE * sum(peaks) / len(peaks) if peaks else math.inf
 
-        # The story runs from its headline to the end of the division that has headline and core.
+        # Nothing is looked for outside the innermost element that claims to hold the content.
         self.root = page.innermost(self.core, {"article", "main"})
-        around_chapters = page.innermost(self.core, DIVISIONS - {"section"})
-        self.home = self.root if nodes[self.root].tag == "article" else around_chapters
+        self.home = page.home(self.root, self.core)
+        # The story runs from its headline to the end of the division that has headline and home.
         headline = page.headline(self.root, self.home)
         shared = next(place for place in page.path(self.home) if place <= headline)
         self.story = range(headline, page.end[shared or self.home])
@@ -130,7 +130,7 @@ class _Selection:
     def _stays_within(self, place: int) -> bool:
         """Within the story, what misses the threshold may stay if it is merely short."""
         page, node = self.page, self.page.nodes[place]
-        if node.suspect:
+        if node.suspect and not (page.headlines[place] and place in page.subtree(self.home)):
             in_article = place in page.subtree(self.home) or node.tag == "section"
             has_prose = SUSPECT_WEIGHT * self.peak[place] >= 2 * self.prose
             return in_article and has_prose and not page.is_loose(place)

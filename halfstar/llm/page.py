@@ -12,7 +12,9 @@ from halfstar.llm import dom
 DIVISIONS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
 # Less text than this, alone in a division and in no paragraph, is a notice.
 NOTICE_CHARS = 200
+# An element with this share of its text in bare links is a menu.
 MENU_LINK_SHARE = 0.6
+# Suspect names that are nested deeper than this add no further doubt.
 MAX_DOUBTS = 8
 # A form with this share of the page's text, and this many blocks of it, is the page itself.
 PAGE_FORM_SHARE, PAGE_FORM_BLOCKS = 0.95, 3
@@ -85,6 +87,24 @@ class Page:
         """The first node on a path that has one of these tags, or else the body."""
         return next((outer for outer in self.path(place) if self.nodes[outer].tag in tags), 0)
 
+    def home(self, root: int, core: int) -> int:
+        """The division from ``core`` up to ``root`` that holds the story.
+
+        That is the article if there is one. Else it is the first that is no mere section, and
+        either has a headline or is the last before menus or furniture come in.
+        """
+
+        def clutter(place: int) -> int:
+            return self.chars[place] - self.content[place] + self.bare_links[place]
+
+        for inner, outer in pairwise(self.path(core)):
+            if inner == root or self.nodes[root].tag == "article":
+                break
+            complete = self.headlines[inner] or clutter(outer) > clutter(inner)
+            if complete and self.nodes[inner].tag in DIVISIONS - {"section"}:
+                return inner
+        return root
+
     def headline(self, root: int, home: int) -> int:
         """Where the story in ``home`` begins: there, or at a heading between ``root`` and it.
 

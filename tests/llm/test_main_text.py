@@ -156,12 +156,14 @@ STORIES = {
     "three divisions": SIDE_BY_SIDE.format(paragraphs(30), paragraphs(*[80] * 6), paragraphs(25)),
     "three under a headline": HEADLINE + SIDE_BY_SIDE.format(FIRST, REST * 4, paragraphs(25)),
     "loose divisions": SIDE_BY_SIDE.format(prose(1, 50), paragraphs(*[80] * 6), prose(2, 45)),
+    "terse divisions": SIDE_BY_SIDE.format(prose(1, 8), paragraphs(*[80] * 6), paragraphs(5)),
     "around a long list": f"{paragraphs(20)}<ul>{ITEMS}</ul>{paragraphs(8)}",
     "a table with links": f"{STORY}<div><table>{CELLS}</table></div>",
     "a short chapter": f"{STORY}<section><h2>Thanks</h2><p>To all.</p><p>Really.</p></section>",
     "ends in a list": f"{STORY}<ul><li><p>One</p></li><li><p>Two</p></li></ul>",
     "ends in a quotation": f"{STORY}<blockquote><p>So it goes.</p><p>Anon</p></blockquote>",
     "uneven sections": f"{HEADLINE}<section>{REST * 3}</section><section><p>The end.</p></section>",
+    "a named header": f"<div class=post-header>{HEADLINE}<p>By us</p></div><div>{REST * 2}</div>",
     "a lesser headline": f"<h2>Title</h2><div>{REST * 2}</div>",
     "line by line": HEADLINE + "".join(f"<div>{prose(n, 5 * n)}</div>" for n in range(1, 20)),
 }

@@ -79,6 +79,9 @@ def by_recursion(body):
     def is_body_text(text):
         return is_content(text) and not is_bare_link(text) and not text.within("h2")
 
+    def clutter(node):
+        return node.chars(lambda text: is_bare_link(text) or not is_content(text))
+
     def composite(node):
         below = [inner for inner in node.everything()[1:] if not inner.text]
         chars, tags = node.chars(), len(below) or 1
@@ -96,7 +99,7 @@ def by_recursion(body):
     def kept(node, inside):
         reaches, has_prose = density[node] >= threshold, peak(node) >= usual / 6
         if node in core.path():
-            inside = node is core
+            inside = home in node.path()
         elif inside := inside or node in story:
             redeemed = (reaches or has_prose) and node.chars(is_body_text)
             if is_menu(node) and not redeemed or not node.chars(is_content):
@@ -110,9 +113,10 @@ def by_recursion(body):
     densest = max(density, key=lambda node: sum(map(density.get, node.children)))
     threshold = min(map(density.get, densest.path()))
     core = next(node for node in densest.path() if node.tag in ("div", "body"))
-    # The story begins at the heading beside the core. Only the body is never taken to its end.
-    story = core.parent.children if core.parent else []
-    story = story[: story.index(core)] if core.parent is body else story
+    home = [node for node in core.path() if clutter(node) == clutter(core)][-1]
+    # The story begins at the heading beside its home. Only the body is never taken to its end.
+    story = home.parent.children if home.parent else []
+    story = story[: story.index(home)] if home.parent is body else story
     peaks = [peak(child) for child in core.children if peak(child)]
     usual, blocks = sum(peaks) / len(peaks), {}
     for text in kept(body, False):
