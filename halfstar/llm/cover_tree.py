@@ -23,6 +23,8 @@ SLACK = 1e-6
 LEAF_SIZE = 8
 NODES_AT_ONCE = 128
 
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector in doubles, times a power of two that keeps its square from overflowing."""
@@ -90,16 +92,15 @@ class Tree:
         self.bounds = [np.flatnonzero(np.r_[births, 0] <= level) for level in levels]
         self.radii = [self._radii(bounds) for bounds in self.bounds]
 
-    def nodes(self, level: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The starts, ends and radii of nodes. Below the last level, single vectors go on."""
+    def nodes(self, level: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of nodes, and their radii. The last level repeats for ever."""
         level = min(level, len(self.bounds) - 1)
-        bounds = self.bounds[level]
-        return bounds[numbers], bounds[numbers + 1], self.radii[level][numbers]
+        return self.bounds[level][np.stack([numbers, numbers + 1])], self.radii[level][numbers]
 
     def children(self, level: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The children of nodes, and for each the place of its parent among ``numbers``."""
         below = self.bounds[min(level + 1, len(self.bounds) - 1)]
-        first, after = np.searchsorted(below, self.nodes(level, numbers)[:2])
+        first, after = np.searchsorted(below, self.nodes(level, numbers)[0])
         parents = np.repeat(np.arange(len(numbers)), after - first)
         return np.arange(len(parents)) + (after - np.cumsum(after - first))[parents], parents
 
@@ -117,43 +118,49 @@ def link(left: Tree, right: Tree, threshold: float) -> tuple[np.ndarray, np.ndar
     size = len(left.points) + len(right.points)
     count_steps, chain_steps = np.zeros((2, size + 1), np.int64)
     roots = np.arange(size)
-    for ours, theirs in linked_ranges(left, right, threshold):
+    for ours, theirs, linked in linked_nodes(left, right, threshold):
         theirs = theirs + len(left.points)
-        roots = united(roots, ours[0], theirs[0])
-        for (start, end), partners in ((ours, theirs[1] - theirs[0]), (theirs, ours[1] - ours[0])):
-            np.add.at(count_steps, start, partners)
-            np.subtract.at(count_steps, end, partners)
-            np.add.at(chain_steps, start, 1)
-            np.subtract.at(chain_steps, end - 1, 1)
+        for (start, end), others, links in ((ours, theirs, linked), (theirs, ours, linked.T)):
+            partners = links @ (others[1] - others[0])
+            count_steps[start] += partners
+            count_steps[end] -= partners
+            chain_steps[start] += partners > 0
+            chain_steps[end - 1] -= partners > 0
+        # One link of every node at a time soon connects all that the many others would.
+        while (apart := linked & (roots[ours[0], None] != roots[theirs[0]])).any():
+            rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+            a, b = np.r_[rows, apart.argmax(0)[columns]], np.r_[apart.argmax(1)[rows], columns]
+            roots = united(roots, ours[0, a], theirs[0, b])
     # The members of a linked range are connected through its partners.
     chained = np.flatnonzero(np.cumsum(chain_steps))
     return np.cumsum(count_steps)[:-1], united(roots, chained, chained + 1)
 
 
-def linked_ranges(
-    left: Tree, right: Tree, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of left and right ranges (starts, ends) that hold every linked pair exactly once."""
+def linked_nodes(left: Tree, right: Tree, threshold: float) -> Iterator[_Block]:
+    """Blocks that hold every linked pair of vectors exactly once.
+
+    A block has left and right nodes as starts and ends, and a matrix of which are wholly linked.
+    """
     limit = distance(threshold)
 
     def visit(
         level: int, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        *our_ranges, our_radii = left.nodes(level, ours)
-        *their_ranges, their_radii = right.nodes(level, theirs)
-        between = distance(left.points[our_ranges[0]] @ right.points[their_ranges[0]].T)
-        in_reach = between - their_radii <= (our_radii + limit + SLACK)[:, None]
-        rows, columns = np.nonzero(wanted & in_reach)
-
-        a, b = np.array(our_ranges)[:, rows], np.array(their_ranges)[:, columns]
-        linked = between[rows, columns] + our_radii[rows] + their_radii[columns] < limit - SLACK
-        single = (a[1] - a[0] == 1) & (b[1] - b[0] == 1)
-        close = single & ~linked
-        linked[close] = cosines(left.vectors[a[0, close]], right.vectors[b[0, close]]) >= threshold
-        yield a[:, linked], b[:, linked]
-
-        undecided = np.zeros_like(wanted)
-        undecided[rows, columns] = ~linked & ~single
+    ) -> Iterator[_Block]:
+        (a, our_radii), (b, their_radii) = left.nodes(level, ours), right.nodes(level, theirs)
+        between = distance(left.points[a[0]] @ right.points[b[0]].T)
+        in_reach = wanted & (between - their_radii <= (limit + SLACK + our_radii)[:, None])
+        near = np.flatnonzero(in_reach.any(axis=0))
+        theirs, b, in_reach = theirs[near], b[:, near], in_reach.take(near, axis=1)
+
+        farthest = between.take(near, axis=1) + their_radii[near]
+        linked = in_reach & (farthest < (limit - SLACK - our_radii)[:, None])
+        single = np.outer(a[1] - a[0] == 1, b[1] - b[0] == 1)
+        rows, columns = np.nonzero(in_reach & single & ~linked)
+        exact = cosines(left.vectors[a[0, rows]], right.vectors[b[0, columns]])
+        linked[rows, columns] = exact >= threshold
+        yield a, b, linked
+
+        undecided = in_reach & ~linked & ~single
         opened = np.flatnonzero(undecided.any(axis=1))
         our_children, our_parents = left.children(level, ours[opened])
         for first in range(0, len(our_children), NODES_AT_ONCE):
@@ -161,7 +168,7 @@ def linked_ranges(
             inherited = undecided[opened[our_parents[tile]]]
             met = np.flatnonzero(inherited.any(axis=0))
             their_children, their_parents = right.children(level, theirs[met])
-            inherited = inherited[:, met[their_parents]]
+            inherited = inherited.take(met[their_parents], axis=1)
             yield from visit(level + 1, our_children[tile], their_children, inherited)
 
     root = np.zeros(1, np.int64)

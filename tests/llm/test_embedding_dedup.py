@@ -48,12 +48,21 @@ def test_the_traversal_yields_every_linked_pair_exactly_once(width, threshold):
     vectors = clustered(width, 1_500, width, 0.6)
     left, right = tree_of(vectors[:900]), tree_of(vectors[900:])
     found = np.zeros((900, 600), int)
-    for ours, theirs in cover_tree.linked_ranges(left, right, threshold):
-        for our_start, our_end, their_start, their_end in zip(*ours, *theirs):
-            found[our_start:our_end, their_start:their_end] += 1
+    for ours, theirs, linked in cover_tree.linked_nodes(left, right, threshold):
+        for row, column in np.argwhere(linked):
+            found[slice(*ours[:, row]), slice(*theirs[:, column])] += 1
     assert found.any() and np.array_equal(found, all_links(left.vectors, right.vectors, threshold))
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_a_tree_with_itself_gives_the_counts_and_components_of_brute_force(seed):
+    threshold = [-0.5, 0.5, 0.93, 0.999][seed % 4]
+    tree = tree_of(clustered(seed, 1 + 60 * seed, 2 + seed**2, 0.7))
+    counts, roots = cover_tree.link(tree, tree, threshold)
+    found = [(n, counts[n] - 1, roots[n], n == roots[n]) for n in range(len(tree.points))]
+    assert found == brute_force(tree.vectors, np.zeros(len(found)), threshold)
+
+
 def test_levels_are_nested_and_separated_and_their_radii_halve():
     tree = tree_of(np.random.default_rng(0).normal(size=(2_000, 3)))
     assert len(tree.bounds) > 4 and len(tree.bounds[-1]) == 2_001
