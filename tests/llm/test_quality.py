@@ -1,11 +1,14 @@
 """The quality classifier: its vote by brute force, and its accuracy on held-out labels."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import quality, recipe
-from halfstar.llm.terms import term_matrix
+from halfstar.llm.batches import hash_words
+from halfstar.llm.terms import _BYTE_CLASSES, term_matrix
 from halfstar.sources.literals import literal_frame
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, prose
 
@@ -27,6 +30,45 @@ def classifier(spark):
     return quality.fit(documents(spark, rows), literal_frame(spark, labels, LABELS))
 
 
+def plain_terms(text):
+    """The terms of one text, counted item by item."""
+    data, words = text.encode(), text.encode().lower().split()
+    kinds = [next((n for n, kind in enumerate(_BYTE_CLASSES) if chr(b) in kind), 0) for b in data]
+
+    def gaps(items):
+        last = {}
+        for place, item in enumerate(items):
+            yield min((place - last.get(item, place)).bit_length(), 9)
+            last[item] = place
+
+    families = [
+        (256, (int(hash_words(pa.array([word]))[0]) % 256 for word in words)),
+        (512, (64 * a + 8 * b + c for a, b, c in zip(kinds, kinds[1:], kinds[2:]))),
+        (10, gaps(words)),
+        (10, gaps(zip(words, words[1:], words[2:]))),
+    ]
+    counted = [(width, Counter(items)) for width, items in families]
+    shares = [counts[n] / (counts.total() or 1) for width, counts in counted for n in range(width)]
+    overlong = sum(len(word) for word in words if len(word) > 64) / (len(b"".join(words)) or 1)
+    return np.sqrt([*shares, overlong])
+
+
+def test_terms_equal_those_counted_item_by_item():
+    texts = [*filter(None, ODD_TEXTS), "", junk(1), junk(2), prose(3, 2_000, 300), "a " + "x" * 96]
+    np.testing.assert_allclose(term_matrix(pa.array(texts)), list(map(plain_terms, texts)))
+
+
+def test_the_examples_lie_as_a_plain_singular_value_decomposition_puts_them(classifier):
+    texts = [*(junk(i) if i % 3 == 0 else prose(i, 80) for i in range(90)), ""]
+    terms = np.array(list(map(plain_terms, texts)))
+    weighted = (terms * (1 + np.log(92 / (1 + (terms > 0).sum(axis=0)))))[:-1]
+    left, strengths, _ = np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1, keepdims=True))
+    latent = (left * strengths)[:, :48]
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    fitted = classifier.vectors[:-1]
+    np.testing.assert_allclose(fitted @ fitted.T, latent @ latent.T, atol=1e-5)
+
+
 def test_each_labelled_text_is_one_example(classifier):
     assert sorted(classifier.labels) == [0] * 31 + [1] * 60
 
