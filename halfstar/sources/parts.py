@@ -1,8 +1,9 @@
 """Rows that version after version adds to, filed so that a reader need not open most of them.
 
 Every row has a whole number, its ``part``, and a version writes one Parquet folder per part that it
-adds to. Its manifest lists for each part the versions that hold its rows. A part with too many such
-layers is written once more as one, so reading a part opens few files however long its history is.
+adds to. Its manifest lists for each part the versions that hold its rows. When a part has too many
+such layers, the newer ones are written once more as one. So reading a part opens few files however
+long its history is, and a large old layer is not copied for the sake of a few new rows.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.session import concurrently
 from halfstar.sources.versions import Version
 
 MAX_LAYERS = 8
+# A layer is left as it is while it has over so many times the rows of all newer ones.
+SETTLED_RATIO = 4
+
+# By part and from the oldest on: each layer's version number, and its number of rows.
+_Layers = dict[int, list[tuple[int, int]]]
 
 
 @dataclass(frozen=True)
@@ -32,13 +39,8 @@ class Parts:
     ) -> DataFrame:
         """The rows of some parts as of a version, from all of their ``layers`` or only some."""
         held = self._layers(version)
-        paths = [
-            f"{version.table_path(self.name, number)}/folder={part}"
-            for part in (held if parts is None else parts)
-            for number in held.get(part, [])[layers]
-        ]
-        schema = StructType.fromJson(version.tables[self.name]["schema"])
-        return version.spark.read.schema(schema).parquet(*paths).drop("folder")
+        chosen = held if parts is None else held.keys() & parts
+        return self._scan(version, {part: held[part][layers] for part in chosen})
 
     def add(
         self,
@@ -47,17 +49,42 @@ class Parts:
         previous: Version | None,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Add rows to those of ``previous``. Parts that are written again go through ``merge``."""
-        held = self._layers(previous) if previous else {}
-        if overgrown := {part for part, layers in held.items() if len(layers) > self.max_layers}:
-            rows = merge(rows.unionByName(self.read(previous, overgrown)))
-            held = {part: layers for part, layers in held.items() if part not in overgrown}
+        """Add rows, which must be cheap to read again, to those of ``previous``.
+
+        Layers that are written once more go through ``merge`` together with them.
+        """
+        held, unsettled = self._layers(previous) if previous else {}, {}
+        for part, layers in held.items():
+            if len(layers) > self.max_layers:
+                kept = _settled([size for _, size in layers])
+                held[part], unsettled[part] = layers[:kept], layers[kept:]
+        if unsettled:
+            rows = merge(rows.unionByName(self._scan(previous, unsettled)))
         # Ranges of the order, unlike whole parts, spread even one huge part over all tasks.
         filed = rows.withColumn("folder", F.col("part")).repartitionByRange("folder", *self.order)
         in_order = filed.sortWithinPartitions("folder", *self.order)
-        written = version.write(self.name, in_order, ["folder"], parts=F.collect_set("part"))
-        held |= {part: [*held.get(part, []), version.number] for part in written.stats["parts"]}
+        sizes = rows.groupBy("part").count()
+        _, written = concurrently(
+            version.spark, lambda: version.write(self.name, in_order, ["folder"]), sizes.collect
+        )
+        for part, size in written:
+            held[part] = [*held.get(part, []), (version.number, size)]
         version.tables[self.name]["layers"] = held
 
-    def _layers(self, version: Version) -> dict[int, list[int]]:
+    def _layers(self, version: Version) -> _Layers:
         return {int(part): layers for part, layers in version.tables[self.name]["layers"].items()}
+
+    def _scan(self, version: Version, chosen: _Layers) -> DataFrame:
+        paths = [
+            f"{version.table_path(self.name, number)}/folder={part}"
+            for part, layers in chosen.items()
+            for number, _ in layers
+        ]
+        schema = StructType.fromJson(version.tables[self.name]["schema"])
+        return version.spark.read.schema(schema).parquet(*paths).drop("folder")
+
+
+def _settled(sizes: list[int]) -> int:
+    """How many of the oldest layers stay as they are. The newest two never do."""
+    older = range(len(sizes) - 2)
+    return next((n for n in older if sizes[n] <= SETTLED_RATIO * sum(sizes[n + 1 :])), len(older))

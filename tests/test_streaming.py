@@ -128,10 +128,10 @@ def test_a_batch_reads_its_own_days_and_no_manifest_yet_knows_a_redelivery_after
 def test_a_small_batch_reads_a_bounded_part_of_a_long_history(
     spark, tmp_path, monkeypatch, job, options, statement
 ):
-    read, opened = Parts.read, []
+    scan, opened = Parts._scan, []
 
-    def watched(*arguments, **named):
-        frame = read(*arguments, **named)
+    def watched(*arguments):
+        frame = scan(*arguments)
         opened.append([pq.read_metadata(name).num_rows for name in frame.inputFiles()])
         return frame
 
@@ -142,7 +142,7 @@ def test_a_small_batch_reads_a_bounded_part_of_a_long_history(
         land(inbox, number, messages)
         os.utime(f"{inbox.folder}/{number}.parquet", (JULY_2024 + number,) * 2)
     with monkeypatch.context() as patch:
-        patch.setattr(Parts, "read", watched)
+        patch.setattr(Parts, "_scan", watched)
         job.start(spark, inbox, folder, **options).awaitTermination()
 
     assert max(map(len, opened)) == MAX_LAYERS + 1 and max(map(sum, opened)) < 80
