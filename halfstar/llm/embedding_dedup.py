@@ -36,11 +36,13 @@ from halfstar.sources.scratch import Table, staged
 SAMPLE_SIZE = 512
 # A node has at most so many children of half its radius, and as many bundles of its other members.
 MAX_CHILDREN = 64
+# Bundles come out uneven, so they are planned to fill only this share of a cell.
+BUNDLE_FILL = 0.7
 CELLS_PER_BAND = 4
 COPIES_PER_WAVE = 4
 
 _MEMBERS = ("row", "vec_id", "embedding", "node")
-_CHILDREN = "node string, child int, centre array<double>, cover double"
+_CHILDREN = "node string, child int, seed array<double>, centre array<double>, cover double"
 _FINDINGS = "row long, vec_id long, n long, reaches long"
 
 
@@ -203,26 +205,30 @@ class _Top:
 
 
 def _children(sample: pa.Table, cell_size: int) -> pa.Table:
-    """The centres that cover much of a node at half its radius, and bundles for the rest.
+    """The centres that ``cover`` much of a node at half its radius, and bundles for the rest.
 
-    A child of a few members would cost more as a row than it saves. Those members stay around the
-    parent's centre in bundles, and become children of their own within their cells.
+    A child of a few members would cost more as a row than it saves. Such members are bundled around
+    the nearest ``seed``, and become children of their own further down.
     """
     points = _directions(sample.sort_by("draw"))
     size, radius = sample["size"][0].as_py(), sample["radius"][0].as_py()
-    shares = np.zeros(len(points))
+    chosen, loose = points[:0], points
     if radius > cover_tree.SLACK:
-        shares = np.bincount(cover_tree.cover(points, radius / 2)) / len(points)
-    chosen = np.flatnonzero(shares >= max(1 / MAX_CHILDREN, cell_size / size / 8))
-    bundles = min(math.ceil(1.25 * (1 - shares[chosen].sum()) * size / cell_size), MAX_CHILDREN)
-    centres = np.vstack([points[chosen], *[points.mean(axis=0)] * max(bundles, 1)])
-    numbers = np.arange(len(centres), dtype=np.int32)
+        centre_of = cover_tree.cover(points, radius / 2)
+        large = np.bincount(centre_of) / len(points) >= max(1 / MAX_CHILDREN, cell_size / size / 8)
+        chosen, loose = points[np.flatnonzero(large)], points[~large[centre_of]]
+    cells = len(loose) / len(points) * size / cell_size
+    bundles = min(int(cells / BUNDLE_FILL) + 1, MAX_CHILDREN)
+    seeds = np.resize(np.vstack([loose, chosen]), (bundles, points.shape[1]))
+    nearest = np.eye(bundles)[(loose @ seeds.T).argmax(axis=1)]
+    middles = (nearest.T @ loose + seeds) / (nearest.sum(axis=0) + 1)[:, None]
     return pa.table(
         {
-            "node": pa.repeat(sample["node"][0], len(centres)),
-            "child": numbers,
-            "centre": to_lists(centres),
-            "cover": pa.array(np.full(len(centres), radius / 2), mask=numbers >= len(chosen)),
+            "node": pa.repeat(sample["node"][0], len(chosen) + bundles),
+            "child": np.arange(len(chosen) + bundles, dtype=np.int32),
+            "seed": to_lists(np.vstack([chosen, seeds])),
+            "centre": to_lists(np.vstack([chosen, middles])),
+            "cover": pa.array([radius / 2] * len(chosen) + [None] * bundles, pa.float64()),
         }
     )
 
@@ -232,13 +238,15 @@ def _moved(members: pa.Table, children: pa.Table) -> pa.Table:
     child, away = np.zeros(len(members), np.int32), np.zeros(len(members))
     if len(members):
         children, points = children.sort_by("child"), _directions(members)
-        centres = to_matrix(children["centre"], points.shape[1])
+        seeds, centres = (to_matrix(children[name], points.shape[1]) for name in ("seed", "centre"))
         covers = children["cover"].drop_null().to_numpy()
-        child[:] = len(covers) + members["draw"].to_numpy() % (len(children) - len(covers))
-        if len(covers):
-            distances = cover_tree.distance(points @ centres[: len(covers)].T)
-            covered = (distances <= covers).any(axis=1)
-            child[covered] = distances[covered].argmin(axis=1)
+        to_covers, to_bundles = np.hsplit(cover_tree.distance(points @ seeds.T), [len(covers)])
+        # Ties go to a bundle that is drawn at random, so that even exact copies can be divided.
+        drawn = members["draw"].to_numpy() % to_bundles.shape[1]
+        to_bundles[np.arange(len(points)), drawn] -= 4 * cover_tree.SLACK
+        child[:] = len(covers) + to_bundles.argmin(axis=1)
+        if (covered := (to_covers <= covers).any(axis=1)).any():
+            child[covered] = to_covers[covered].argmin(axis=1)
         away = np.linalg.norm(points - centres[child], axis=1)
     return members.select(_MEMBERS).append_column("child", [child]).append_column("away", [away])
 

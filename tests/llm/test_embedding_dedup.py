@@ -94,21 +94,37 @@ def test_counts_and_components_equal_brute_force_for_any_cell_size(spark, width,
     assert sorted(map(tuple, found)) == brute_force(vectors, topics, settings.threshold)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_a_crowd_of_copies_is_linked_without_entering_a_cell(spark, monkeypatch):
-    rng, traversed, visited = np.random.default_rng(2), embedding_dedup._traversed, []
+@pytest.fixture
+def visited(monkeypatch):
+    """Per run, how many vectors and pairs of cells the upper levels have left undecided."""
+    traversed, counts = embedding_dedup._traversed, []
 
     def watched(members, undecided, threshold):
-        visited.append(members.join(undecided, members.node == undecided.b, "left_semi").count())
+        cells = undecided.selectExpr("explode(array(a, b)) AS node")
+        counts.append((members.join(cells, "node", "left_semi").count(), undecided.count()))
         return traversed(members, undecided, threshold)
 
     monkeypatch.setattr(embedding_dedup, "_traversed", watched)
+    return counts
+
+
+def test_more_groups_than_a_node_has_children_are_still_kept_apart(spark, visited):
+    rng, group = np.random.default_rng(3), np.arange(15_000) % 150
+    vectors = rng.normal(size=(150, 48))[group] + 0.02 * rng.normal(size=(15_000, 48))
+    found = groups(spark, ((n, v, 0) for n, v in enumerate(vectors.tolist())), Settings(0.93, 64))
+    assert sorted(map(tuple, found)) == [(n, 99, n % 150, n < 150) for n in range(15_000)]
+    assert visited[0][1] < 0.2 * math.comb(15_000 // 64, 2)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_crowd_of_copies_is_linked_without_entering_a_cell(spark, visited):
+    rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3_000, 64))
     vectors[:2_000] = vectors[0] + np.repeat([0, 0.02], 1_000)[:, None] * vectors[:2_000]
     topics = (np.arange(3_000) >= 2_000).astype(int)
     found = groups(spark, zip(range(3_000), vectors.tolist(), topics.tolist()), Settings(0.93, 200))
     assert sorted(map(tuple, found)) == brute_force(vectors, topics, 0.93)
-    assert visited == [1_000]
+    assert visited[0][0] == 1_000
 
 
 def test_odd_rows_have_their_stated_results(spark):
