@@ -8,6 +8,7 @@ import pytest
 
 from halfstar.llm import cover_tree, embedding_dedup
 from halfstar.llm.embedding_dedup import Settings, near_duplicate_groups
+from halfstar.session import map_concurrently
 from tests.llm.helpers import documents, in_order
 
 SCHEMA = "vec_id long, embedding array<double>, topic int"
@@ -84,14 +85,15 @@ def test_the_bounds_spare_most_comparisons_in_few_dimensions(monkeypatch):
     assert sum(compared) < 0.15 * 8_000**2
 
 
-@pytest.mark.parametrize(
-    ("width", "settings"),
-    [(64, Settings()), (64, Settings(cell_size=60)), (3, Settings(0.995, cell_size=100))],
-)
-def test_counts_and_components_equal_brute_force_for_any_cell_size(spark, width, settings):
-    vectors, topics = clustered(1, 1_200, width, 0.5), np.arange(1_200) % 7 // 3
-    found = groups(spark, zip(range(1_200), vectors.tolist(), topics.tolist()), settings)
-    assert sorted(map(tuple, found)) == brute_force(vectors, topics, settings.threshold)
+def test_counts_and_components_equal_brute_force_for_any_cell_size(spark):
+    def compare(case):
+        width, settings = case
+        vectors, topics = clustered(1, 1_200, width, 0.5), np.arange(1_200) % 7 // 3
+        found = groups(spark, zip(range(1_200), vectors.tolist(), topics.tolist()), settings)
+        assert sorted(map(tuple, found)) == brute_force(vectors, topics, settings.threshold), case
+
+    cases = [(64, Settings()), (64, Settings(cell_size=60)), (3, Settings(0.995, cell_size=100))]
+    map_concurrently(spark, compare, cases)
 
 
 @pytest.fixture
