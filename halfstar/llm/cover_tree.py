@@ -93,17 +93,21 @@ class Tree:
         self.radii = [self._radii(bounds) for bounds in self.bounds]
 
     def nodes(self, level: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of nodes, and their radii. The last level repeats for ever."""
-        level = min(level, len(self.bounds) - 1)
+        """The starts and ends of nodes, and their radii. The first and last level go on."""
+        level = np.clip(level, 0, len(self.bounds) - 1)
         return self.bounds[level][np.stack([numbers, numbers + 1])], self.radii[level][numbers]
 
     def children(self, level: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The children of nodes, and for each the place of its parent among ``numbers``."""
-        below = self.bounds[min(level + 1, len(self.bounds) - 1)]
+        below = self.bounds[np.clip(level + 1, 0, len(self.bounds) - 1)]
         first, after = np.searchsorted(below, self.nodes(level, numbers)[0])
         parents = np.repeat(np.arange(len(numbers)), after - first)
         return np.arange(len(parents)) + (after - np.cumsum(after - first))[parents], parents
 
+    def lag(self, other: Tree) -> int:
+        """For how many levels the root stays whole, until the other's nodes are about as small."""
+        return sum(radii.max() > 2 * self.radii[0][0] for radii in other.radii)
+
     def _radii(self, bounds: np.ndarray) -> np.ndarray:
         centres = self.points[np.repeat(bounds[:-1], np.diff(bounds))]
         return np.maximum.reduceat(np.linalg.norm(self.points - centres, axis=1), bounds[:-1])
@@ -141,12 +145,13 @@ def linked_nodes(left: Tree, right: Tree, threshold: float) -> Iterator[_Block]:
 
     A block has left and right nodes as starts and ends, and a matrix of which are wholly linked.
     """
-    limit = distance(threshold)
+    limit, our_lag, their_lag = distance(threshold), left.lag(right), right.lag(left)
 
     def visit(
         level: int, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray
     ) -> Iterator[_Block]:
-        (a, our_radii), (b, their_radii) = left.nodes(level, ours), right.nodes(level, theirs)
+        a, our_radii = left.nodes(level - our_lag, ours)
+        b, their_radii = right.nodes(level - their_lag, theirs)
         between = distance(left.points[a[0]] @ right.points[b[0]].T)
         in_reach = wanted & (between - their_radii <= (limit + SLACK + our_radii)[:, None])
         near = np.flatnonzero(in_reach.any(axis=0))
@@ -162,12 +167,12 @@ def linked_nodes(left: Tree, right: Tree, threshold: float) -> Iterator[_Block]:
 
         undecided = in_reach & ~linked & ~single
         opened = np.flatnonzero(undecided.any(axis=1))
-        our_children, our_parents = left.children(level, ours[opened])
+        our_children, our_parents = left.children(level - our_lag, ours[opened])
         for first in range(0, len(our_children), NODES_AT_ONCE):
             tile = slice(first, first + NODES_AT_ONCE)
             inherited = undecided[opened[our_parents[tile]]]
             met = np.flatnonzero(inherited.any(axis=0))
-            their_children, their_parents = right.children(level, theirs[met])
+            their_children, their_parents = right.children(level - their_lag, theirs[met])
             inherited = inherited.take(met[their_parents], axis=1)
             yield from visit(level + 1, our_children[tile], their_children, inherited)
 

@@ -77,12 +77,26 @@ def test_levels_are_nested_and_separated_and_their_radii_halve():
             assert apart.min() > tree.radii[level][parent] / 2 - 1e-9
 
 
-def test_the_bounds_spare_most_comparisons_in_few_dimensions(monkeypatch):
-    tree, compared = tree_of(np.random.default_rng(0).normal(size=(8_000, 3))), []
+@pytest.mark.parametrize(("width", "spread", "share"), [(3, 100, 0.15), (64, 0.05, 0.01)])
+def test_the_bounds_spare_most_comparisons_in_few_dimensions_or_with_a_crowd(
+    monkeypatch, width, spread, share
+):
+    vectors, compared = np.random.default_rng(0).normal(size=(8_000, width)), []
+    left, right = tree_of(vectors), tree_of(vectors[0] + spread * vectors)
     plain = cover_tree.distance
     monkeypatch.setattr(cover_tree, "distance", lambda c: compared.append(np.size(c)) or plain(c))
-    cover_tree.link(tree, tree, 0.9995)
-    assert sum(compared) < 0.15 * 8_000**2
+    cover_tree.link(left, right, 0.9995)
+    assert sum(compared) < share * 8_000**2
+
+
+@pytest.mark.parametrize("spread", [0, 0.01, 0.2])
+def test_trees_of_very_different_radii_are_linked_alike_either_way_round(spread):
+    vectors = np.random.default_rng(1).normal(size=(900, 4))
+    wide, tight = tree_of(vectors), tree_of(vectors[0] + spread * vectors[:300])
+    for left, right in ((wide, tight), (tight, wide)):
+        linked = all_links(left.vectors, right.vectors, 0.93)
+        counts, _ = cover_tree.link(left, right, 0.93)
+        assert np.array_equal(counts, np.r_[linked.sum(axis=1), linked.sum(axis=0)])
 
 
 def test_counts_and_components_equal_brute_force_for_any_cell_size(spark):
