@@ -89,7 +89,9 @@ def nearest_movies(
 
     def by_strip(work: Callable[[Iterable[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
         marked = (blocks.withColumn("strip", F.lit(strip)) for strip in range(strips))
-        return reduce(DataFrame.union, (part.mapInArrow(work, schema) for part in marked))
+        # Spark would run a union of frames that it knows to have one partition each as one task.
+        done = (part.mapInArrow(work, schema).coalesce(groups + 1) for part in marked)
+        return reduce(DataFrame.union, done)
 
     if groups == 1:
         found = by_strip(lambda rows: select(multiply(rows)), _NEIGHBOURS_SCHEMA)
@@ -110,12 +112,12 @@ def nearest_movies(
 def _division(entries: int, stored_parts: int, width: int, tasks: int) -> tuple[int, int]:
     """Into how many groups of users and strips of movies the work is divided.
 
-    Memory asks for strips and the number of entries for groups. Idle cores get more groups while
-    the stored parts last, and only then more strips.
+    Memory asks for strips, and the number of entries for groups. Idle cores get more strips first:
+    a strip only reads the blocks again, whereas every group shuffles its products of all movies.
     """
-    strips = max(math.ceil(width * width / CELLS_PER_STRIP), 1)
-    groups = min(max(math.ceil(entries / ENTRIES_PER_TASK), tasks // strips, 1), stored_parts)
-    return groups, max(strips, min(tasks // groups, _MAX_STRIPS))
+    groups = max(math.ceil(entries / ENTRIES_PER_TASK), 1)
+    strips = max(math.ceil(width * width / CELLS_PER_STRIP), min(tasks // groups, _MAX_STRIPS), 1)
+    return min(max(groups, tasks // strips), stored_parts), strips
 
 
 def _sum_by_partner(

@@ -113,11 +113,12 @@ def test_neighbours_are_exact_however_the_users_are_divided(spark, tasks, entrie
 def test_strips_read_the_stored_blocks_without_shuffling_them(spark, capsys):
     cells = spark.range(100_000).selectExpr("id DIV 4 AS user_id", "id % 50 AS movie_id")
     entries = checkpointed(cells.withColumn("value", F.lit(1.0)))
-    for tasks, strips in ((4, 1), (64, 16)):
+    for tasks, strips in ((4, 4), (64, 32)):
         nearest_movies(entries, 5, min_common=1, tasks=tasks).explain("formatted")
         plan = capsys.readouterr().out
         assert len(re.findall(r"Scan ExistingRDD.*\nOutput .*block#", plan)) == strips
         assert not re.search(r"Exchange\nInput .*block#", plan)
+        assert tasks > 32 or not re.search(r"Exchange\nInput .*products#", plan)
 
 
 @pytest.mark.parametrize("cores", [4, 64, 4_000])
