@@ -4,7 +4,7 @@ Every row draws a ticket: the MD5 of the seed, its user, its movie and its time.
 out the rows with the lowest tickets. Instead of sorting the strata, the rows are staged with their
 tickets' leading digits and the last winning ticket of each stratum is located by counting. The
 sample is then a row-by-row comparison. The ratings are never shuffled, and their order and layout
-do not matter.
+do not matter. A sample within the rest of another can share that one's staged copy.
 """
 
 from __future__ import annotations
@@ -24,12 +24,59 @@ from halfstar.sources.scratch import staged
 
 # This many leading hexadecimal digits of a ticket form a number that a double holds exactly.
 DRAW_DIGITS = 13
+NEXT_DRAW = "next_draw"
 
 _ALL_DRAWS = range(16**DRAW_DIGITS)
 _MARGIN_IN_DEVIATIONS = 25
 _MIN_MARGIN = 0.002
 
 
+@dataclass(frozen=True)
+class Lottery:
+    """``share`` of each stratum is held, by the tickets that ``seed`` gives the rows."""
+
+    share: Fraction
+    seed: int
+
+    def __post_init__(self) -> None:
+        if not 0 < self.share < 1:
+            raise ValueError(f"The held-out share must lie between 0 and 1, not {self.share}.")
+
+
+@dataclass(frozen=True)
+class Ticketed:
+    """Staged ``rows`` that carry their ``NEXT_DRAW`` in a ``lottery`` which is yet to be held.
+
+    Those draws are told apart within ``window``. Any part of the rows can take their place.
+    """
+
+    rows: DataFrame
+    lottery: Lottery
+    window: range
+
+    def sample(self) -> DataFrame:
+        """What :func:`stratified_sample` gives for the rows, without another copy of them."""
+        drawn = self.rows.withColumnRenamed(NEXT_DRAW, "draw")
+        return _sample(drawn, _Strata.of(drawn), self.lottery, self.window)
+
+
+@dataclass(frozen=True)
+class _Strata:
+    """The ratings at which ``n`` rows are divided."""
+
+    n: int
+    breaks: list[float]
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> _Strata:
+        series = {"rating": Series(F.col("rating"), MIN_RATING, MAX_RATING)}
+        n, breaks = quantiles(ratings, series, (0, *QUARTILES, 1)).get("rating", (0, []))
+        return cls(n, sorted(set(breaks))[1:-1])
+
+    def number(self) -> Column:
+        return sum(((F.col("rating") > edge).cast("int") for edge in self.breaks), F.lit(1))
+
+
 @dataclass(frozen=True)
 class _Cut:
     """Where a stratum's sample ends: after ``quota`` rows, at a ``draw`` that may be tied."""
@@ -46,22 +93,33 @@ def stratified_sample(ratings: DataFrame, share: Fraction, seed: int) -> DataFra
     on the right and are numbered from 1. A stratum's quota is rounded up. Equal tickets are
     ordered by rating, and identical rows are interchangeable.
     """
-    if not 0 < share < 1:
-        raise ValueError(f"The held-out share must lie between 0 and 1, not {share}.")
-    series = {"rating": Series(F.col("rating"), MIN_RATING, MAX_RATING)}
-    n, breaks = quantiles(ratings, series, (0, *QUARTILES, 1)).get("rating", (0, []))
-    if not n:
-        return ratings.withColumns({"stratum": F.lit(1), "held": F.lit(False)})
-
-    inner_breaks = sorted(set(breaks))[1:-1]
-    stratum = sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
-    stratified = ratings.withColumn("stratum", stratum)
-    for window in (_likely_draws(share, n), _ALL_DRAWS):
-        drawn = staged(_with_draws(stratified, seed, window)).frame
-        cuts = _find_cuts(drawn, len(inner_breaks) + 1, share, window)
-        if all(cut.draw in window for cut in cuts.values()):
-            break
-    return _flag(drawn, cuts, seed).drop("draw")
+    lottery = Lottery(share, seed)
+    return _sample(ratings, _Strata.of(ratings), lottery)
+
+
+def sample_ahead(ratings: DataFrame, now: Lottery, later: Lottery) -> Ticketed:
+    """The sample of one lottery, staged with the draws of a later one among the rows not held."""
+    strata = _Strata.of(ratings)
+    window = _likely_draws(later.share, max(int(strata.n * (1 - now.share)), 1))
+    ticketed = _with_draws(ratings, later.seed, window).withColumnRenamed("draw", NEXT_DRAW)
+    return Ticketed(_sample(ticketed, strata, now), later, window)
+
+
+def _sample(
+    ratings: DataFrame, strata: _Strata, lottery: Lottery, window: range | None = None
+) -> DataFrame:
+    """Hold a lottery. Given a ``window``, the ratings are staged with their ``draw`` already."""
+    if not strata.n:
+        return ratings.drop("draw").withColumns({"stratum": F.lit(1), "held": F.lit(False)})
+    drawn, count = ratings.withColumn("stratum", strata.number()), len(strata.breaks) + 1
+    if window is None:
+        window = _likely_draws(lottery.share, strata.n)
+        drawn = staged(_with_draws(drawn, lottery.seed, window)).frame
+    cuts = _find_cuts(drawn, count, lottery.share, window)
+    if any(cut.draw not in window for cut in cuts.values()):
+        drawn = staged(_with_draws(drawn, lottery.seed, _ALL_DRAWS)).frame
+        cuts = _find_cuts(drawn, count, lottery.share, _ALL_DRAWS)
+    return _flag(drawn, cuts, lottery.seed).drop("draw")
 
 
 def ticket(seed: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import lookup
-from halfstar.operators.sampling import leading_number, stratified_sample, ticket
+from halfstar.operators.sampling import (
+    NEXT_DRAW,
+    Lottery,
+    Ticketed,
+    leading_number,
+    sample_ahead,
+    stratified_sample,
+    ticket,
+)
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import Table, checkpointed, staged
 from halfstar.sources.tables import PAIR
@@ -20,6 +28,7 @@ VALIDATION_SHARE = Fraction(1, 10)
 VALIDATION_SEED = 1
 TUNING_SHARE = Fraction(1, 5)
 TUNING_SEED = 820
+TUNING = Lottery(TUNING_SHARE, TUNING_SEED)
 
 
 @dataclass(frozen=True)
@@ -29,6 +38,7 @@ class Holdout:
     kept: DataFrame
     returned: DataFrame
     validation: DataFrame
+    ticketed_train: Ticketed | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -43,6 +53,12 @@ class Holdout:
             validation=self.validation.select("*", stayed),
         )
 
+    def for_tuning(self, lottery: Lottery = TUNING) -> TuningSplit:
+        """Split the train rows again. They are copied unless :func:`hold_out` knew the lottery."""
+        if self.ticketed_train and self.ticketed_train.lottery == lottery:
+            return TuningSplit(*_separate(self.ticketed_train.sample()))
+        return split_for_tuning(self.train, lottery.share, lottery.seed)
+
 
 @dataclass(frozen=True)
 class TuningSplit:
@@ -64,21 +80,30 @@ def with_sides(**sides: DataFrame) -> DataFrame:
 
 
 def hold_out(
-    ratings: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = VALIDATION_SEED
+    ratings: DataFrame,
+    share: Fraction = VALIDATION_SHARE,
+    seed: int = VALIDATION_SEED,
+    tuning: Lottery | None = None,
 ) -> Holdout:
     """Split usable ratings, with any further columns, into train and validation.
 
-    No row is lost: held rows whose user or movie the rest lacks return to train.
+    No row is lost: held rows whose user or movie the rest lacks return to train. Naming the
+    ``tuning`` split that will follow changes no row, and lets both share one copy of the log.
     """
-    kept, warm, cold = _separate(ratings, share, seed)
-    return Holdout(kept, returned=cold, validation=warm)
+    if tuning is None:
+        kept, warm, cold = _separate(stratified_sample(ratings, share, seed))
+        return Holdout(kept, returned=cold, validation=warm)
+    ticketed = sample_ahead(ratings, Lottery(share, seed), tuning)
+    kept, warm, cold = _separate(ticketed.rows)
+    sides = (side.drop(NEXT_DRAW) for side in (kept, cold, warm))
+    return Holdout(*sides, replace(ticketed, rows=kept.unionByName(cold)))
 
 
 def split_for_tuning(
     train: DataFrame, share: Fraction = TUNING_SHARE, seed: int = TUNING_SEED
 ) -> TuningSplit:
     """Split train rows again, with new strata. Held rows of unseen users or movies drop out."""
-    return TuningSplit(*_separate(train, share, seed))
+    return TuningSplit(*_separate(stratified_sample(train, share, seed)))
 
 
 def fold_number(folds: int, seed: int = TUNING_SEED) -> Column:
@@ -86,17 +111,16 @@ def fold_number(folds: int, seed: int = TUNING_SEED) -> Column:
     return (leading_number(ticket(seed), 8) % folds).cast("int")
 
 
-def _separate(ratings: DataFrame, share: Fraction, seed: int) -> tuple[DataFrame, ...]:
+def _separate(rows: DataFrame) -> tuple[DataFrame, ...]:
     """The rows not held; held rows whose user and movie occur among those; other held rows."""
-    columns, rows = ratings.columns, stratified_sample(ratings, share, seed)
-
+    columns = rows.drop("stratum", "held").columns
     # Ids that were held out entirely are far fewer than the others, so it is they that are joined.
-    def held_entirely(key: str) -> Table:
-        ids = rows.groupBy(key).agg(F.bool_and("held").alias(f"cold_{key}"))
-        return checkpointed(ids.where(f"cold_{key}"))
-
-    users, movies = map_concurrently(rows.sparkSession, held_entirely, PAIR)
-    checked = lookup(lookup(rows.where("held"), users, "user_id"), movies, "movie_id")
+    by_id = rows.groupingSets([[key] for key in PAIR], *PAIR).agg(F.bool_and("held").alias("cold"))
+    ids = checkpointed(by_id.where("cold"), **{key: F.count(key) for key in PAIR})
+    checked = rows.where("held")
+    for key in PAIR:
+        own = ids.where(F.col(key).isNotNull(), ids.stats[key])
+        checked = lookup(checked, own.select(key, F.col("cold").alias(f"cold_{key}")), key)
     cold = F.coalesce("cold_user_id", "cold_movie_id", F.lit(False)).alias("cold")
     held = staged(checked.select(*columns, cold)).frame
     return (

@@ -12,6 +12,7 @@ from halfstar.operators.features import (
     release_years,
     with_time_features,
 )
+from halfstar.operators.sampling import Lottery
 from halfstar.operators.splitting import Holdout, hold_out
 from halfstar.sources.scratch import Table
 from halfstar.sources.stages import Stages
@@ -29,18 +30,25 @@ def featured_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_features(usable_ratings(spark, data_dir), catalogue_years(spark, data_dir))
 
 
-def plain_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Holdout:
-    """The standard split of the usable ratings: made anew, or the one stored in ``output_dir``."""
+def plain_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Lottery | None = None
+) -> Holdout:
+    """The standard split of the usable ratings: made anew, or the one stored in ``output_dir``.
+
+    ``tuning`` names the split of the train rows that will follow, if any.
+    """
     if output_dir:
         return read_split(stored_split(spark, data_dir, output_dir), without=TIME_COLUMNS)
-    return hold_out(usable_ratings(spark, data_dir))
+    return hold_out(usable_ratings(spark, data_dir), tuning=tuning)
 
 
-def featured_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Holdout:
+def featured_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Lottery | None = None
+) -> Holdout:
     """The same split, with the four time columns."""
     if output_dir:
         return read_split(stored_split(spark, data_dir, output_dir))
-    return hold_out(featured_ratings(spark, data_dir))
+    return hold_out(featured_ratings(spark, data_dir), tuning=tuning)
 
 
 def stored_split(spark: SparkSession, data_dir: str, output_dir: str) -> Version:

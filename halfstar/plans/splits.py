@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import splitting
 from halfstar.operators.features import MODELLING_COLUMNS
 from halfstar.operators.sampling import stratified_sample
-from halfstar.operators.splitting import VALIDATION_SEED, VALIDATION_SHARE, with_sides
+from halfstar.operators.splitting import TUNING, VALIDATION_SEED, VALIDATION_SHARE, with_sides
 from halfstar.plans.inputs import plain_holdout, stored_split
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import RATING_COLUMNS, usable_messages, usable_ratings
@@ -28,13 +28,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every train row with its side for tuning: 'tune_train', 'tune_test' or 'discarded'."""
-    return splitting.split_for_tuning(plain_holdout(spark, data_dir, output_dir).train).labelled()
+    return plain_holdout(spark, data_dir, output_dir, TUNING).for_tuning().labelled()
 
 
 def split_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distribution of stars on each side of both splits, beside the overall one."""
-    holdout = plain_holdout(spark, data_dir, output_dir)
-    tuning = splitting.split_for_tuning(holdout.train).labelled()
+    holdout = plain_holdout(spark, data_dir, output_dir, TUNING)
+    tuning = holdout.for_tuning().labelled()
     return splitting.balance(tuning.unionByName(with_sides(validation=holdout.validation)))
 
 

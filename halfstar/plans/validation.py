@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.models import additive, backtest, diagnostics, evaluation, online, tuning
 from halfstar.models.additive import UNSHRUNK, Variant
 from halfstar.operators.features import TIME_COLUMNS, with_rating_time
+from halfstar.operators.splitting import TUNING
 from halfstar.plans.inputs import featured_holdout
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import usable_ratings
@@ -23,7 +24,7 @@ def bias_ladder(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def lambda_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The error of each penalty from 0 to 10 on a fifth of the train rows, with the best marked."""
-    return tuning.penalty_curve(featured_holdout(spark, data_dir, output_dir).train)
+    return tuning.sweep(featured_holdout(spark, data_dir, output_dir, TUNING).for_tuning())
 
 
 def lambda_cross_validation(
@@ -37,8 +38,8 @@ def model_regularized(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One row: the tuned penalty, and the validation error after refitting on all train rows."""
-    holdout = featured_holdout(spark, data_dir, output_dir)
-    penalty = tuning.best_penalty(tuning.penalty_curve(holdout.train))
+    holdout = featured_holdout(spark, data_dir, output_dir, TUNING)
+    penalty = tuning.best_penalty(tuning.sweep(holdout.for_tuning()))
     model = additive.fit(holdout.train, [Variant(penalty)])
     measured = evaluation.errors(model.attach(holdout.validation), [model.prediction()])
     return measured.select(

@@ -9,8 +9,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from halfstar.operators.sampling import stratified_sample
-from halfstar.operators.splitting import hold_out, split_for_tuning
+from halfstar.operators import sampling
+from halfstar.operators.sampling import Lottery, stratified_sample
+from halfstar.operators.splitting import TUNING, hold_out, split_for_tuning
 from tests.helpers import ratings_frame
 from tests.made_up import random_ratings
 
@@ -74,3 +75,39 @@ def test_splits_lose_no_row_and_test_only_known_ids(spark):
     for column in (0, 1):
         assert {r[column] for r in validation} <= {r[column] for r in fitted + tested + discarded}
         assert {r[column] for r in tested} <= {r[column] for r in fitted}
+
+
+def assert_is_split_of(split, train, lottery):
+    rows = [tuple(row) for row in train.collect()]
+    sample = list(sample_by_sorting(rows, lottery.share, lottery.seed).elements())
+    users, movies = ({row[key] for row in sample if not row[-1]} for key in (0, 1))
+
+    def side(row):
+        warm = row[0] in users and row[1] in movies
+        return "tune_train" if not row[-1] else "tune_test" if warm else "discarded"
+
+    expected = Counter((*row[:4], side(row)) for row in sample)
+    assert Counter(map(tuple, split.labelled().collect())) == expected
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [CASES["one row"], CASES["every row eleven times"], [(1, 2, 3.0, 4)] * 20_000],
+    ids=["one row", "tied cuts", "a cut far from its share"],
+)
+def test_a_tuning_split_that_is_drawn_ahead_has_the_same_rows(spark, rows):
+    holdout = hold_out(ratings_frame(spark, rows), tuning=TUNING)
+    assert_is_split_of(holdout.for_tuning(), holdout.train, TUNING)
+
+
+def test_only_an_unannounced_tuning_split_copies_the_log_again(spark, monkeypatch):
+    copies, staged = [], sampling.staged
+    monkeypatch.setattr(sampling, "staged", lambda rows: copies.append(rows) or staged(rows))
+    ratings = ratings_frame(spark, CASES["mixed"] + [(n, n, 3.0, 0) for n in range(2000, 2100)])
+    holdout, other = hold_out(ratings, tuning=TUNING), Lottery(Fraction(1, 3), seed=5)
+    assert holdout.train.columns == holdout.validation.columns == ratings.columns
+
+    assert_is_split_of(holdout.for_tuning(), holdout.train, TUNING)
+    assert len(copies) == 1
+    assert_is_split_of(holdout.for_tuning(other), holdout.train, other)
+    assert len(copies) == 2
