@@ -58,6 +58,8 @@ _FURNITURE_WORDS = _COMMENT_WORDS | _names(
     "signup social sponsor sponsored subscribe toolbar topbar werbung publicite publicidad "
     "publicidade pubblicita advertentie"
 )
+# These words of a name only say that the element holds something, so "ad-box" is just "ad".
+_HOLDER_WORDS = _names("area bar block box container slot unit widget wrap wrapper")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a layout or a topic, and generated ones, say nothing about the element.
 _UNTELLING = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\S*\d[a-z]\S*")
@@ -243,8 +245,9 @@ def _declared(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[b
         # The ids of chapters, headings and inline elements are anchors named after their text.
         anchor = attribute == "id" and (tag == "section" or tag in HEADINGS or tag not in BLOCKS)
         for name in _UNTELLING.sub("", attributes.get(attribute, "")).split():
-            words = {word.lower() for word in _WORD.findall(name)}
-            listed = words & _FURNITURE_WORDS | (set() if in_article else words & {"header"})
+            words = {word.lower() for word in _WORD.findall(name)} - _HOLDER_WORDS
+            heads_content = in_article or tag in ("th", "thead", "tr")
+            listed = words & _FURNITURE_WORDS | (set() if heads_content else words & {"header"})
             if listed and anchor:
                 outright |= tag == "section" and words <= _COMMENT_WORDS
             elif listed:

@@ -25,7 +25,8 @@ from halfstar.llm.page import DIVISIONS, Page
 
 # A subtree holds prose if its densest node reaches this share of what is usual in the core.
 PROSE_SHARE = 1 / 6
-# Beside a division that has its own headline, and so looks complete, it takes this many times that.
+# A division with its own headline looks complete. What the site puts beside it, and not into one
+# part of the page with it, takes this many times that share.
 RIVAL_FACTOR = 4
 # Each tag in a suspect element counts so many times. Within the article, prose makes up for it.
 SUSPECT_WEIGHT = 10
@@ -92,20 +93,20 @@ class _Selection:
         peaks = [self.peak[child] for child in page.children(self.core) if self.peak[child]]
         self.prose = PROSE_SHARE * sum(peaks) / len(peaks) if peaks else math.inf
 
-        # Nothing is looked for outside the innermost element that claims to hold the content.
+        # Only a missing headline is looked for outside the element that claims to hold the content.
         self.root = page.innermost(self.core, {"article", "main"})
         self.home = page.home(self.root, self.core)
         # The story runs from its headline to the end of the division that has headline and home.
-        headline = page.headline(self.root, self.home)
+        headline = page.headline(page.frame(self.root), self.home)
         shared = next(place for place in page.path(self.home) if place <= headline)
-        self.story = range(headline, page.end[shared or self.home])
+        self.story = range(headline, page.end[max(shared, self.root) or self.home])
         self.entered = {*page.path(self.core), *page.path(headline)}
         paragraphs = (place for place in self.story if self.density[place] >= self.prose)
         self.last_prose = max(paragraphs, default=self.story.stop)
 
     def texts(self) -> Iterator[dom.Node]:
         """The texts of which no enclosing node is turned down, in page order."""
-        page, place, accepted_until = self.page, self.root, 0
+        page, place, accepted_until = self.page, min(self.root, self.story.start), 0
         while place < page.end[self.root]:
             if place in self.entered:
                 stays = True
@@ -120,7 +121,8 @@ class _Selection:
     def _joins_from_outside(self, place: int) -> bool:
         """Beside the story it takes prose, and the threshold too unless that prose is all."""
         page = self.page
-        bar = self.prose * (RIVAL_FACTOR if page.headlines[self.home] else 1)
+        rival = page.headlines[self.home] and not page.is_part(page.nodes[place].parent)
+        bar = self.prose * (RIVAL_FACTOR if rival else 1)
         if self.peak[place] < bar or page.is_notice(place):
             return False
         if page.nodes[place].suspect or page.articles[place]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Container, Iterable, Iterator
 from itertools import chain, pairwise
@@ -24,6 +25,8 @@ _FREE_STANDING = DIVISIONS - {"td"} | {"p", "header", "figure"}
 _ITEMS = frozenset({"li", "td", "tr"})
 _SERIES = frozenset({"div", "ol", "section", "ul"})
 _ENTRIES = frozenset({"article", "div", "li", "p", "section"})
+# The header or footer of these is their own text, such as the source of a quotation.
+_SELF_CONTAINED = frozenset({"blockquote", "figure"})
 _WORDY = re.compile(r"\w")
 
 
@@ -45,14 +48,15 @@ class Page:
         self.chars = self._totals(node.chars for node in nodes)
         self.tags = self._below([not node.text for node in nodes])
         self.headlines = self._totals(node.tag == "h1" for node in nodes)
-        self.articles = self._totals(node.tag == "article" for node in nodes)
         self._headings = self._totals(node.tag in dom.HEADINGS for node in nodes)
         self._mains = self._totals(node.tag == "main" for node in nodes)
+        self._navs = [place for place, node in enumerate(nodes) if node.tag == "nav"]
         self._find_runs()
         self._furniture = self._declared_furniture()
         self._settle_articles()
         self._settle_threads()
 
+        self.articles = self._totals(node.tag == "article" for node in nodes)
         noisy = [node.linked or out for node, out in zip(nodes, self._furniture)]
         self.noise = self._totals(node.chars * is_noise for node, is_noise in zip(nodes, noisy))
         self.noise_tags = self._below([out and not node.text for node, out in zip(nodes, noisy)])
@@ -87,6 +91,21 @@ class Page:
         """The first node on a path that has one of these tags, or else the body."""
         return next((outer for outer in self.path(place) if self.nodes[outer].tag in tags), 0)
 
+    def is_part(self, place: int) -> bool:
+        """Whether an element is a part of the page, and no wrapper around the site.
+
+        A wrapper has the page's first text or a ``nav``, and does not claim to hold the content.
+        """
+        if self.nodes[place].tag == "main":
+            return True
+        navs = bisect_left(self._navs, self.end[place]) - bisect_left(self._navs, place)
+        return not navs and self.chars[place] > 0 and place > self._first_text[0]
+
+    def frame(self, root: int) -> int:
+        """``root``, or else the part of the page around it that has the headline which it lacks."""
+        around = next(filter(self.headlines.__getitem__, self.path(root)), root)
+        return around if self.is_part(around) else root
+
     def home(self, root: int, core: int) -> int:
         """The division from ``core`` up to ``root`` that holds the story.
 
@@ -167,6 +186,7 @@ class Page:
         bare = {node.run for _, node in texts if node.linked} - worded
         in_menu = _FREE_STANDING | _ITEMS
         self._bare = [node.run in bare and nodes[node.block].tag in in_menu for node in nodes]
+        self._bare_chars = self._totals(node.chars * bare for node, bare in zip(nodes, self._bare))
         self._first_text: list[int] = []
         for place, _ in texts:
             self._first_text += [place] * (place + 1 - len(self._first_text))
@@ -174,9 +194,18 @@ class Page:
     def _declared_furniture(self) -> list[bool]:
         marks = [False] * len(self.nodes)
         for place, node in enumerate(self.nodes):
-            marks[place] = marks[node.parent] or node.furniture and not self._wraps_article(place)
+            beside = node.furniture and not (self._wraps_article(place) or self._is_caption(place))
+            marks[place] = marks[node.parent] or beside
         return marks
 
+    def _is_caption(self, place: int) -> bool:
+        """Whether a header or footer belongs to the text beside it, and not to the site."""
+        tag, parent = self.nodes[place].tag, self.nodes[place].parent
+        if self.nodes[parent].tag in _SELF_CONTAINED:
+            return tag in ("header", "footer")
+        heads = tag == "header" and 0 < 2 * self.chars[place] < self.chars[parent]
+        return heads and self._headings[place] > 0 and self.is_part(parent)
+
     def _wraps_article(self, place: int) -> bool:
         """Whether an element, whatever it calls itself, lies around the article and not beside."""
         tag, share = self.nodes[place].tag, self.chars[place] / max(self.chars[0], 1)
@@ -190,7 +219,7 @@ class Page:
         """Take all ``article`` elements but the page's own for comments or teasers.
 
         Its own is the first of those that have the best heading. If that is a headline, all that
-        lies beside the article is suspect.
+        lies beside the article is suspect. Chapters in it or after it are sections of one story.
         """
         places = (place for place, node in enumerate(self.nodes) if node.tag == "article")
         articles = [place for place in places if self.chars[place] and not self._furniture[place]]
@@ -205,17 +234,30 @@ class Page:
 
             own = max(articles, key=claim)
             for place in articles:
-                if own not in self.subtree(place):
+                if own in self.subtree(place):
+                    continue
+                follows = place > own and self.nodes[place].parent == self.nodes[own].parent
+                if not (follows or place in self.subtree(own)) or not self._is_chapter(place):
                     self._mark(place)
-            articles = [own]
+                    continue
+                for chapter in (place, own) if follows else (place,):
+                    self.nodes[chapter].tag = "section"
+            articles = [own] if self.nodes[own].tag == "article" else []
         if articles and self.headlines[articles[0]]:
             for inner, outer in pairwise(self.path(articles[0])):
                 for child in self.children(outer):
                     self.nodes[child].suspect = child != inner
 
+    def _is_chapter(self, place: int) -> bool:
+        """Whether an element begins with a plain ``h2``, leads nowhere else and is not signed."""
+        first = self.nodes[self._first_text[place]]
+        if self.nodes[first.block].tag != "h2" or first.linked or self._bare_chars[place]:
+            return False
+        return all(self.nodes[child].tag != "footer" for child in self.children(place))
+
     def _settle_threads(self) -> None:
         """Take entries that each begin with a link, as to their author, for comments or teasers."""
-        bare = self._totals(node.chars * is_bare for node, is_bare in zip(self.nodes, self._bare))
+        bare = self._bare_chars
         for place, chars in enumerate(self.chars):
             if 0 < 2 * bare[place] < chars and self.is_thread(place, bare.__getitem__):
                 self._mark(place)
