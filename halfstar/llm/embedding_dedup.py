@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_lists, to_matrix
-from halfstar.llm import cover_tree
+from halfstar.llm import cover_tree, selection
 from halfstar.llm.columns import is_usable_vector
 from halfstar.llm.components import smallest_reachable, united
 from halfstar.operators.lookup import lookup
@@ -101,6 +101,18 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(
+    embeddings: DataFrame, settings: Settings = Settings(), within: str | None = "label"
+) -> DataFrame:
+    """The rows that :func:`near_duplicate_groups` keeps, with all columns, whatever their names.
+
+    Rows that share an id all stay if one of them is kept, so no group is ever left without a row.
+    """
+    groups = near_duplicate_groups(embeddings, settings, within)
+    fates = groups.groupBy("vec_id").agg(F.bool_or("kept").alias("kept"))
+    return selection.without(embeddings, fates.where("NOT kept").select("vec_id"))
+
+
 class _Top:
     """The upper levels, grown and traversed until every undecided pair is one of two cells.
 

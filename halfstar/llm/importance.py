@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm import batches
+from halfstar.llm import batches, selection
 from halfstar.llm.columns import texts, whole_text
 from halfstar.operators.ranking import numbered
 from halfstar.session import map_concurrently
@@ -74,6 +74,17 @@ def resample(documents: DataFrame, target: DataFrame, settings: Settings = Setti
     return draw(weigh(documents, gains(corpus_counts, target_counts), settings), settings)
 
 
+def drawn_documents(
+    documents: DataFrame, target: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """The rows that :func:`resample` draws, with all of their columns, whatever their names.
+
+    Rows that share an id, or lack one, all stay if one of them is drawn.
+    """
+    drawn = resample(documents, target, settings).where("rank IS NOT NULL")
+    return selection.only(documents, drawn.select("doc_id"))
+
+
 def bucket_counts(rows: DataFrame, settings: Settings = Settings()) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
 

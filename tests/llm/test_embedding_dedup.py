@@ -160,3 +160,12 @@ def test_a_cosine_that_ties_with_the_threshold_links(spark, threshold, n_links):
     rows = [(n, vector, n) for n, vector in enumerate(vectors)]
     found = groups(spark, rows, Settings(threshold, cell_size=2), within=None)
     assert [row.n_links for row in sorted(found)] == n_links
+
+
+def test_one_whole_row_of_each_group_stays(spark):
+    staying = [(1, [1.0, 0.0], 0), (3, [0.0, 1.0], 0), (4, None, 0), (None, [1.0, 0.0], 0)]
+    going = [(2, [2.0, 0.1], 0), (2, [2.0, 0.1], 0), (5, [0.1, 3.0], 0)]
+    rows = documents(spark, staying + going, SCHEMA)
+    found = embedding_dedup.drop_near_duplicates(rows, within="topic")
+    assert found.columns == rows.columns
+    assert in_order(found.collect()) == in_order(documents(spark, staying, SCHEMA).collect())

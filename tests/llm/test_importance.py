@@ -83,3 +83,12 @@ def test_tied_scores_go_to_the_smaller_id(spark):
 @pytest.mark.parametrize(("rows", "target"), [([], TARGET), (ROWS[:60], []), (ROWS[:5], TARGET)])
 def test_empty_sides_and_nothing_to_draw(spark, rows, target):
     assert in_order(resampled(spark, rows, target)) == by_definition(rows, target)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_drawn_documents_come_back_whole(spark):
+    drawn = {row[0] for row in by_definition(ROWS, TARGET) if row[4]}
+    corpus = documents(spark, ROWS).selectExpr("*", "1 AS payload", "2 AS listed")
+    found = importance.drawn_documents(corpus, documents(spark, enumerate(TARGET)))
+    assert found.columns == corpus.columns
+    assert in_order(found.collect()) == in_order(r for r in corpus.collect() if r.doc_id in drawn)
