@@ -57,7 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     An empty text gives the end id alone, and a long one fills many sequences. Each copy of a
     document, with or without an id, is placed on its own, and sequences are numbered at random.
     """
-    return packing.sequences(packing.pack(recipe.token_pieces(docs, id_bytes=2)))
+    return packing.sequences(packing.pack(recipe.token_pieces(docs, recipe.ID_BYTES)))
 
 
 STAGES = [

@@ -10,6 +10,8 @@ order, and copies of a document are no nearer to each other than any two pieces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +52,16 @@ def pack(pieces: DataFrame, window: int = WINDOW, seed: int = 0) -> DataFrame:
     return placed.withColumn("payload", part).select("payload.*", "sequence_id", "offset")
 
 
-def sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+def sequences(
+    packed: DataFrame, window: int = WINDOW, pad_id: int = 0, listed: Sequence[str] = ()
+) -> DataFrame:
     """Join the ``ids`` of packed pieces: one row per sequence, as a trainer reads it.
 
     Returns ``sequence_id``, the pieces' ``doc_ids``, ``starts`` and ``lengths`` in order,
     ``n_tokens`` and ``ids``, which are padded to ``window`` unless their number is a power of two.
+    The ``listed`` columns of the pieces follow under their own names, as arrays in the same order.
     """
-    piece = F.struct("offset", "doc_id", "start", "length", "ids")
+    piece = F.struct(*dict.fromkeys(["offset", "doc_id", "start", "length", "ids", *listed]))
     joined = packed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")
     )
@@ -71,6 +76,7 @@ def sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
         F.col("pieces.length").alias("lengths"),
         "n_tokens",
         F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
+        *(F.col("pieces")[name].alias(name) for name in listed),
     )
 
 

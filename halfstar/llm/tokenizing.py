@@ -6,13 +6,16 @@ import json
 import os
 import re
 import string
+import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from halfstar.llm import batches
@@ -62,6 +65,17 @@ def token_pieces(
     return texts(documents).mapInArrow(encode, schema)
 
 
+def checksum(ids: Column, id_bytes: int) -> Column:
+    """The CRC-32 of ids as little-endian 32-bit numbers, whatever ``id_bytes`` they are kept in."""
+
+    def digest(column: pa.Array) -> pa.Array:
+        data, bounds = batches.flat_bytes(column)
+        pieces = (data[start:end].view(f"<u{id_bytes}") for start, end in pairwise(bounds))
+        return pa.array([zlib.crc32(piece.astype("<u4")) for piece in pieces], pa.int64())
+
+    return F.arrow_udf(digest, "long")(ids)
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int) -> pa.RecordBatch:
     counts = -(-sizes // window)
     rows = np.repeat(np.arange(len(sizes)), counts)

@@ -1,5 +1,6 @@
 """Tokenising and packing: the tokenizer's own ids come back out of the sequences."""
 
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 from pathlib import Path
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from halfstar.llm import pack_plan, packing, recipe, tokenizing
+from halfstar.llm import jobs, pack_plan, packing, recipe, tokenizing
 from halfstar.sources.literals import literal_frame
 from tests.helpers import assert_same_table
 from tests.llm.helpers import ODD_TEXTS, documents, prose
@@ -142,3 +143,19 @@ def test_sequences_are_shuffled_and_copies_meet_only_by_chance(spark):
     apart = firsts.groupby("doc_id")["sequence_id"].agg(np.ptp) / firsts["sequence_id"].max()
     assert (apart < 0.002).sum() <= 12 and apart.mean() == pytest.approx(1 / 3, abs=0.03)
     assert abs(firsts["sequence_id"].corr(firsts["length"])) < 0.1
+
+
+def test_the_report_reads_cut_pieces_out_of_the_padded_sequences(spark, tmp_path):
+    rows = [(n, prose(n, 20) + " the" * 1_100) for n in range(12)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(tokenizing.tokenizer_file(recipe.TOKENIZER))
+    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in rows}
+    pieces, filled = jobs.sequence_packing(spark, str(tmp_path)).collect(), Counter()
+    assert any(piece.start % packing.WINDOW for piece in pieces)
+    for piece in pieces:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
+        filled[piece.sequence_id] += piece.length
+    assert filled.total() == sum(map(len, ids.values()))
+    padded = {key: n if n.bit_count() == 1 else packing.WINDOW for key, n in filled.items()}
+    assert {piece.sequence_id: piece.padded_length for piece in pieces} == padded
