@@ -9,7 +9,7 @@ latent space holds enough of the text for the comparison to mean something.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from halfstar.llm.terms import N_TERMS, term_matrix
 
 THRESHOLD = 0.7
 DOCUMENTS_PER_BLOCK = 64
+EXAMPLES_PER_BLOCK = 256
 # Similarities this close are tied, so that rounding never decides who votes.
 _TIE = 1e-9
 
@@ -121,12 +122,15 @@ def fit(
         .agg(F.avg("label").alias("label"), F.min("doc_id").alias("doc_id"))
     )
     described = distinct.mapInArrow(_described, "doc_id long, label double, terms array<float>")
-    table = described.toArrow().sort_by("doc_id")
-    terms = to_matrix(table["terms"], N_TERMS).astype(np.float64)
+    table = described.toArrow()
+    by_id = np.argsort(table["doc_id"].to_numpy())
+    views = [row for chunk in table["terms"].chunks for row in to_matrix(chunk, N_TERMS)]
+    terms = [views[place] for place in by_id]
     rarity, projection = _latent_space(terms, settings.dimensions)
-    vectors = _unit_rows(terms @ (rarity[:, None] * projection))
+    latent = (block @ (rarity[:, None] * projection) for block in _blocks(terms))
+    vectors = _unit_rows(np.vstack([projection[:0], *latent]))
     voting = settings.neighbours, settings.temperature, settings.familiar
-    return Classifier(rarity, projection, vectors, table["label"].to_numpy(), *voting)
+    return Classifier(rarity, projection, vectors, table["label"].to_numpy()[by_id], *voting)
 
 
 def _described(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +139,21 @@ def _described(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "label"]).append_column("terms", terms)
 
 
-def _latent_space(terms: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _blocks(terms: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """A few examples at a time in double precision, so that the sample is never copied whole."""
+    for first in range(0, len(terms), EXAMPLES_PER_BLOCK):
+        yield np.array(terms[first : first + EXAMPLES_PER_BLOCK], np.float64)
+
+
+def _latent_space(terms: Sequence[np.ndarray], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Inverse document frequencies, and the weighted terms' leading right singular vectors."""
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit_rows(terms * rarity)
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    counts = (np.count_nonzero(block, axis=0) for block in _blocks(terms))
+    rarity = 1 + np.log((1 + len(terms)) / (1 + sum(counts, np.zeros(N_TERMS))))
+    products = np.zeros((N_TERMS, N_TERMS))
+    for block in _blocks(terms):
+        weighted = _unit_rows(block * rarity)
+        products += weighted.T @ weighted
+    strengths, directions = np.linalg.eigh(products)
     leading = np.flatnonzero(strengths > _TIE)[-dimensions:]
     return rarity, directions[:, leading]
 

@@ -1,5 +1,6 @@
 """The quality classifier: its vote by brute force, and its accuracy on held-out labels."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from halfstar.llm import quality, recipe
 from halfstar.llm.batches import hash_words
-from halfstar.llm.terms import _BYTE_CLASSES, term_matrix
+from halfstar.llm.terms import _BYTE_CLASSES, N_TERMS, term_matrix
 from halfstar.sources.literals import literal_frame
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, prose
 
@@ -124,3 +125,16 @@ def test_without_examples_nothing_is_rejected(spark):
     rows = documents(spark, [(1, junk(1)), (2, None)])
     untaught = quality.fit(rows, literal_frame(spark, [], LABELS))
     assert dict(untaught.scores(rows).collect()) == {1: 1.0, 2: 1.0}
+
+
+def test_the_fit_makes_no_copy_of_all_its_examples(spark):
+    n = quality.Settings().max_examples
+    rows = spark.range(n).selectExpr("id AS doc_id", "concat('word ', id) AS text", "1 AS quality")
+    tracemalloc.start()
+    try:
+        fitted = quality.fit(rows, rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    collected = n * N_TERMS * 4
+    assert len(fitted.labels) == n and peak < 2 * collected
