@@ -12,7 +12,7 @@ import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -81,7 +81,7 @@ def nearest_movies(
     packed = pack_by_user(unit_entries, entries.rows, _lay_out)
     spark, width = entries.frame.sparkSession, movies.rows
     stored_parts = task_count(spark, entries.rows)
-    tasks = tasks or min(packed.rows, spark.sparkContext.defaultParallelism)
+    tasks = tasks or min(packed.stats["blocks"], spark.sparkContext.defaultParallelism)
     groups, strips = _division(entries.rows, stored_parts, width, tasks)
     blocks = packed.frame if groups == stored_parts else packed.frame.coalesce(groups)
     multiply = partial(_task_products, width=width, strips=strips, entries_at_once=entries_at_once)
@@ -173,13 +173,15 @@ def _task_products(
 
 
 def _loads(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[tuple[int, list[tuple]]]:
-    blocks: list[tuple] = []
-    for batch in batches:
-        for strip, block in zip(batch["strip"].to_pylist(), batch["block"]):
-            blocks.append(unpack(block))
-            if sum(len(values) for *_, values in blocks) >= entries:
-                yield strip, blocks
-                blocks = []
+    batches = filter(len, batches)
+    if (first := next(batches, None)) is None:
+        return
+    strip, blocks = first["strip"][0].as_py(), []
+    for block in unpack(chain([first], batches)):
+        blocks.append(block)
+        if sum(len(values) for *_, values in blocks) >= entries:
+            yield strip, blocks
+            blocks = []
     if blocks:
         yield strip, blocks
 
