@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models import additive
 from halfstar.models.additive import AdditiveModel
+from halfstar.models.trees import fit as fit_trees
 from halfstar.operators.features import TIME_COLUMNS
-from halfstar.sources.scratch import staged
 
 FEATURES = ("b_i", "b_u", "n_b_i", "n_b_u", *TIME_COLUMNS)
 
 TREES = 6
 TREE_DEPTH = 4
 STEP_SIZE = 0.25
-SEED = 820
 
 # Stands in for a missing year or age. It is below every real one, so one split can set it apart.
 _MISSING = -1e9
@@ -33,18 +30,14 @@ def boosted_predictions(
     """
     effects = additive.fit(train, depth=2)
     inputs = {f"x_{name}": F.coalesce(name, F.lit(_MISSING)) for name in FEATURES}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    scored = assembler.transform(_with_effects(effects, rows).withColumns(inputs))
+    scored = _with_effects(effects, rows).withColumns(inputs)
     if not effects.n:
         return scored.select(*rows.columns, "b_i", "b_u", F.col("mu").alias("pred"))
 
     featured = (_as_if_unseen if leave_one_out else _with_effects)(effects, train)
-    examples = staged(featured.withColumns(inputs).select(*inputs, "rating"))
-    learner = GBTRegressor(
-        labelCol="rating", maxIter=trees, maxDepth=TREE_DEPTH, stepSize=STEP_SIZE, seed=SEED
-    )
-    boosted = learner.fit(assembler.transform(examples.frame)).transform(scored)
-    return boosted.select(*rows.columns, "b_i", "b_u", F.col("prediction").alias("pred"))
+    examples = featured.withColumns(inputs)
+    boosted = fit_trees(examples, list(inputs), "rating", trees, TREE_DEPTH, STEP_SIZE)
+    return boosted.predict(scored).select(*rows.columns, "b_i", "b_u", "pred")
 
 
 def _with_effects(effects: AdditiveModel, rows: DataFrame) -> DataFrame:
