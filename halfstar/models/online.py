@@ -6,16 +6,26 @@ makes them honest features for another model, and an error measure that needs no
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import SHRUNK
-from halfstar.operators.timelines import with_past
+from halfstar.operators.timelines import ROWS_PER_SLAB, Slabs, with_past
 from halfstar.sources.scratch import staged
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, SCHEMAS
 
+_SUMS_SCHEMA = "slab int, key bigint, n bigint, total double"
+_FIGURES = ("n_movie", "n_user", "mu", "b_i", "b_u", "pred")
+_FIGURES_SCHEMA = "n_movie bigint, n_user bigint, mu double, b_i double, b_u double, pred double"
+# The kinds of running total.
+_OVERALL, _MOVIE, _USER = range(3)
 
-def replayed(ratings: DataFrame, penalty: float = SHRUNK.penalty) -> DataFrame:
+
+def replayed(
+    ratings: DataFrame, penalty: float = SHRUNK.penalty, rows_per_slab: range = ROWS_PER_SLAB
+) -> DataFrame:
     """Add to each usable rating what was known just before it, and the ``pred`` that this gives.
 
     ``mu`` is the mean of all past ratings. ``b_i`` shrinks how far the movie's ``n_movie`` past
@@ -24,20 +34,41 @@ def replayed(ratings: DataFrame, penalty: float = SHRUNK.penalty) -> DataFrame:
     second have no mean and no prediction, and leave a residual of 0.
     """
 
-    def shrunk(total: str, count: str) -> Column:
-        return F.coalesce(F.try_divide(F.expr(total), F.col(count) + penalty), F.lit(0.0))
-
-    overall = with_past(ratings.select(*RATING_COLUMNS), [], "rating", "n_all", "stars")
-    dated = staged(overall.selectExpr(*RATING_COLUMNS, "try_divide(stars, n_all) AS mu")).frame
-    by_movie = staged(
-        with_past(dated, ["movie_id"], "rating", "n_movie", "stars")
-        .withColumn("b_i", shrunk("stars - n_movie * mu", "n_movie"))
-        .withColumn("residual", F.expr("coalesce(rating - mu - b_i, 0D)"))
-        .drop("stars")
-    ).frame
-    return (
-        with_past(by_movie, ["user_id"], "residual", "n_user", "residuals")
-        .withColumn("b_u", shrunk("residuals", "n_user"))
-        .withColumn("pred", F.expr("mu + b_i + b_u"))
-        .select(*RATING_COLUMNS, "n_movie", "n_user", "mu", "b_i", "b_u", "pred")
-    )
+    def shrunk(total: pd.Series, count: pd.Series) -> pd.Series:
+        return (total / (count + penalty).replace(0, np.nan)).fillna(0.0)
+
+    def with_movie_effects(slab: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        overall, movies = (before[before["kind"] == kind] for kind in (_OVERALL, _MOVIE))
+        slab = with_past(slab.assign(all=0), "all", "rating", "n_all", "stars", overall)
+        slab["mu"] = slab["stars"] / slab["n_all"]
+        slab = with_past(slab, "movie_id", "rating", "n_movie", "stars", movies)
+        slab["b_i"] = shrunk(slab["stars"] - slab["n_movie"] * slab["mu"], slab["n_movie"])
+        slab["residual"] = (slab["rating"] - slab["mu"] - slab["b_i"]).fillna(0.0)
+        return slab
+
+    def user_sums(slab: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        users = with_movie_effects(slab, before).groupby(["slab", "user_id"], as_index=False)
+        return users["residual"].agg(n="size", total="sum").rename(columns={"user_id": "key"})
+
+    def figures(slab: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        slab = with_movie_effects(slab.sort_values("ts", ignore_index=True), before)
+        users = before[before["kind"] == _USER]
+        slab = with_past(slab, "user_id", "residual", "n_user", "residuals", users)
+        slab["b_u"] = shrunk(slab["residuals"], slab["n_user"])
+        slab["pred"] = slab["mu"] + slab["b_i"] + slab["b_u"]
+        return slab[[*RATING_COLUMNS, *_FIGURES]]
+
+    slabs = Slabs.of(ratings, rows_per_slab)
+    rows = slabs.assign(ratings.select(*RATING_COLUMNS), salt=F.xxhash64(*RATING_COLUMNS))
+    by_movie = rows.groupBy("slab", F.col("movie_id").alias("key"))
+    movies = staged(by_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))).frame
+    overall = movies.groupBy("slab").agg(F.lit(0), F.sum("n"), F.sum("total"), F.lit(_OVERALL))
+    sums = movies.withColumn("kind", F.lit(_MOVIE)).union(overall)
+    stars = staged(slabs.before(sums, "kind", "key")).frame
+
+    # A residual needs the stars before it, so the slabs are gone through twice.
+    by_user = slabs.grouped(rows).cogroup(slabs.grouped(stars))
+    residuals = slabs.before(by_user.applyInPandas(user_sums, _SUMS_SCHEMA), "key")
+    before = stars.unionByName(residuals.withColumn("kind", F.lit(_USER)))
+    met = slabs.grouped(rows).cogroup(slabs.grouped(before))
+    return met.applyInPandas(figures, f"{SCHEMAS['ratings']}, {_FIGURES_SCHEMA}")

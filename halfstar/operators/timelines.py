@@ -1,42 +1,109 @@
 """Looking back and ahead in time within a key, however many rows the key or one second has.
 
-Rows are first reduced to one per key and second. A window then runs within spans of time, and a
-second one across each key's spans. So no window holds more than a span's seconds or a key's spans.
+Looking back, the rows are cut into slabs of consecutive seconds. A slab is told what each of its
+keys has gathered before it, and adds its own rows to that. So any number of running totals, over
+any keys, move only their sums per slab and key.
+
+Looking ahead, rows are first reduced to one per key and second. A window then runs within spans of
+time, and a second one across each key's spans. So no window holds more than a span's seconds or a
+key's spans.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import array_of
+from halfstar.operators.blocks import task_count
 from halfstar.operators.lookup import lookup
-from halfstar.sources.scratch import checkpointed, staged
+from halfstar.sources.scratch import checkpointed
 
+ROWS_PER_SLAB = range(25_000, 400_000)
+# The cuts between slabs are placed by so many times each. Every row then goes to its slab.
+PROBES_PER_SLAB = 1_000
 # A span has 2 to the power of this many seconds, about 18 hours. A century has 48,000 of them.
 SPAN_BITS = 16
 
 _FIRST = Window.unboundedPreceding
 
 
+@dataclass(frozen=True)
+class Slabs:
+    """Runs of time with about equally many rows. Slab k ends with the second ``cuts[k]``.
+
+    A crowded second is several cuts in a row, and its rows are dealt over the slabs between them.
+    The cuts decide only where the work is done.
+    """
+
+    cuts: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, rows_per_slab: range = ROWS_PER_SLAB) -> Slabs:
+        """Slabs that suit the ``ts`` of these rows, which must not be null."""
+        n = rows.count()
+        count = task_count(rows.sparkSession, n, rows_per_slab)
+        if count == 1:
+            return cls([])
+        shares = array_of(f"{k / count!r}D" for k in range(1, count))
+        probe = rows.sample(min(PROBES_PER_SLAB * count / n, 1.0), seed=0)
+        return cls(probe.agg(F.percentile_approx("ts", shares, 20 * count)).first()[0])
+
+    def assign(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Add each row's ``slab``. The ``salt`` deals out the rows of a crowded second."""
+        cuts = array_of(f"{cut}L" for cut in self.cuts).cast("array<long>")
+        slab = F.col("slab")
+        rows = rows.withColumn("slab", F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            beyond = F.get(cuts, slab + (2**bit - 1)) < F.col("ts")
+            rows = rows.withColumn("slab", slab + F.when(beyond, 2**bit).otherwise(0))
+        spare = array_of(str(self.cuts.count(cut) - 1) for cut in self.cuts).cast("array<int>")
+        crowded = (F.get(cuts, slab) == F.col("ts")) & (F.get(spare, slab) > 0)
+        dealt = F.when(crowded, 1 + F.pmod(salt, F.get(spare, slab))).otherwise(0)
+        return rows.withColumn("slab", (slab + dealt).cast("int"))
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """The rows by their ``slab``, each of which is a task."""
+        return rows.repartitionById(len(self.cuts) + 1, "slab").groupBy("slab")
+
+    def before(self, sums: DataFrame, *keys: str) -> DataFrame:
+        """Turn ``n`` and ``total`` per ``slab`` and keys into those of all earlier seconds."""
+        # The slabs of one crowded second share their turn, so that none is the past of another.
+        turns = [
+            min(slab, bisect_left(self.cuts, cut) + 1) for slab, cut in enumerate(self.cuts)
+        ] + [len(self.cuts)]
+        turn = array_of(map(str, turns))[F.col("slab")]
+        earlier = Window.partitionBy(*keys).orderBy(turn).rangeBetween(_FIRST, -1)
+        pasts = (F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "total"))
+        return sums.select("slab", *keys, *pasts).where("n > 0")
+
+
 def with_past(
-    rows: DataFrame, keys: Sequence[str], value: str, count: str, total: str
-) -> DataFrame:
-    """Add the ``count`` of rows with equal keys and a smaller ``ts``, and their ``total`` value.
+    rows: pd.DataFrame, key: str, value: str, count: str, total: str, before: pd.DataFrame
+) -> pd.DataFrame:
+    """Add to a slab the ``count`` of rows with equal key and smaller ``ts``, and their ``total``.
 
-    Without keys, that is the past of all rows. Keys, times and values must not be null.
+    ``before`` has the ``n`` and ``total`` of the earlier slabs, by ``key``.
     """
-    seconds = rows.groupBy(*keys, "ts").agg(F.count("*").alias(count), F.sum(value).alias(total))
-    spanned = _with_other_spans(seconds, keys, [count, total], F.sum, F.asc("_span"))
-    earlier = Window.partitionBy(*keys, "_span").orderBy("ts").rowsBetween(_FIRST, -1)
-    zero = F.lit(0)
-    sums = (
-        (F.coalesce(f"_{name}", zero) + F.coalesce(F.sum(name).over(earlier), zero)).alias(name)
-        for name in (count, total)
-    )
-    past = staged(spanned.select(*keys, "ts", *sums, F.col(count).alias("_rows")))
-    return lookup(rows, past, *keys, "ts", counts="_rows").select(*rows.columns, count, total)
+    order = np.lexsort((rows["ts"], rows[key]))
+    keys, times, values = (rows[name].to_numpy()[order] for name in (key, "ts", value))
+    new_key = np.r_[True, keys[1:] != keys[:-1]]
+    new_second = new_key | np.r_[True, times[1:] != times[:-1]]
+    places = np.arange(len(rows))
+    key_start, second_start = (np.maximum.accumulate(places * new) for new in (new_key, new_second))
+    running = pd.Series(values).groupby(key_start, sort=False).cumsum().to_numpy()
+    carried = before.set_index("key")[["n", "total"]].reindex(keys, fill_value=0)
+    counts, totals = np.empty(len(rows), np.int64), np.empty(len(rows))
+    counts[order] = carried["n"].to_numpy() + second_start - key_start
+    within = np.where(second_start > key_start, running[second_start - 1], 0.0)
+    totals[order] = carried["total"].to_numpy() + within
+    return rows.assign(**{count: counts, total: totals})
 
 
 def with_next_event(

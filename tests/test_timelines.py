@@ -1,6 +1,7 @@
 """Looking back and ahead in time, against going through the rows one by one."""
 
 import random
+import re
 from statistics import fmean
 
 import pytest
@@ -52,3 +53,16 @@ def test_each_row_gets_the_first_event_of_its_key_from_its_own_second_on(spark):
         for key, ts, n in rows
     ]
     assert found.collect() == expected
+
+
+def test_the_replay_is_exact_across_slabs_and_shuffles_no_row_with_its_figures(spark, capsys):
+    users = [2**62 + n for n in range(25)]
+    rng, choices = random.Random(3), (users, range(9), [0.5, 2.0, 3.3, 5.0], TIMES)
+    ratings = [tuple(map(rng.choice, choices)) for _ in range(300)]
+    ratings += [(*row[:3], ts) for row in ratings[:150] for ts in (min(TIMES), 77)]
+    replayed = online.replayed(ratings_frame(spark, ratings), rows_per_slab=range(35, 40))
+    expected = one_by_one(ratings)
+    found = sorted(map(tuple, replayed.collect()), key=lambda row: row[:4])
+    assert found == [pytest.approx(row, abs=1e-12) for row in expected]
+    replayed.explain("formatted")
+    assert not re.search(r"Exchange\nInput .*\b(mu|b_i)#", capsys.readouterr().out)
