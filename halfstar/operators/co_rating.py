@@ -8,7 +8,6 @@ cores there are. No user and no partner is capped or sampled.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
@@ -28,7 +27,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
 from halfstar.sources.scratch import Table
 
-ENTRIES_AT_ONCE = 4_000_000
+ENTRIES_AT_ONCE = 1_000_000
 CELLS_PER_STRIP = 16_000_000
 # This bounds what a lost task costs, and is enough to dwarf the one accumulator that it emits.
 ENTRIES_PER_TASK = 256_000_000
@@ -136,40 +135,57 @@ def _lay_out(entries: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return run_lengths(entries["user_id"]), entries["movie"], entries["value"]
 
 
-def _partial_products(
-    blocks: list[tuple], strip: int, width: int, strips: int
-) -> Iterator[_Products]:
-    """Movie by movie of a strip, the products over some blocks' users, in cache-sized pieces."""
-    sizes, movie, value = map(np.concatenate, zip(*blocks))
-    own = np.flatnonzero(movie % strips == strip)
-    if not len(own):
-        return
-    own = own[np.argsort(movie[own], kind="stable")]
-    ends = sizes.cumsum()
-    user = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[own]
-    own_movie, own_value, spans, span_ends = movie[own], value[own], sizes[user], ends[user]
-
-    piece = spans.cumsum() // max(_TERMS_AT_ONCE, width)
-    cuts = np.flatnonzero(np.diff(own_movie) | np.diff(piece)) + 1
-    for first, last in pairwise([0, *cuts, len(own)]):
-        # The positions of all entries of these raters of the movie.
-        counts = spans[first:last]
-        at = np.repeat(span_ends[first:last] - counts.cumsum(), counts)
-        at += np.arange(len(at))
-        products = value[at]
-        products *= np.repeat(own_value[first:last], counts)
-        yield _sum_by_partner(int(own_movie[first]), movie[at].astype(int), products, None, width)
+class _Strip:
+    """The products of a strip of movies with all movies, summed in place.
+
+    It takes twelve bytes a cell from the start, however many users are added.
+    """
+
+    def __init__(self, movies: range, width: int) -> None:
+        self._movies = movies
+        self._products = np.zeros((len(movies), width))
+        self._common = np.zeros((len(movies), width), np.int32)
+
+    def add(self, blocks: list[tuple]) -> None:
+        """Add the products over some blocks' users, movie by movie in cache-sized pieces."""
+        sizes, movie, value = map(np.concatenate, zip(*blocks))
+        strips, width = self._movies.step, self._products.shape[1]
+        own = np.flatnonzero(movie % strips == self._movies.start)
+        if not len(own):
+            return
+        own = own[np.argsort(movie[own], kind="stable")]
+        ends = sizes.cumsum()
+        user = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[own]
+        own_movie, own_value, spans, span_ends = movie[own], value[own], sizes[user], ends[user]
+
+        piece = spans.cumsum() // max(_TERMS_AT_ONCE, width)
+        cuts = np.flatnonzero(np.diff(own_movie) | np.diff(piece)) + 1
+        for first, last in pairwise([0, *cuts, len(own)]):
+            # The positions of all entries of these raters of the movie.
+            counts = spans[first:last]
+            at = np.repeat(span_ends[first:last] - counts.cumsum(), counts)
+            at += np.arange(len(at))
+            products = value[at]
+            products *= np.repeat(own_value[first:last], counts)
+            row, partners = own_movie[first] // strips, movie[at].astype(int)
+            self._products[row] += np.bincount(partners, products, width)
+            self._common[row] += np.bincount(partners, minlength=width)
+
+    def __iter__(self) -> Iterator[_Products]:
+        for movie, products, common in zip(self._movies, self._products, self._common):
+            if len(partners := np.flatnonzero(common)):
+                yield _Products(movie, partners, products[partners], common[partners])
 
 
 def _task_products(
     batches: Iterable[pa.RecordBatch], width: int, strips: int, entries_at_once: int
-) -> list[_Products]:
+) -> Iterable[_Products]:
     """The products of a task's strip, summed over all of its blocks a few at a time."""
-    totals: list[_Products] = []
+    totals = None
     for strip, blocks in _loads(batches, entries_at_once):
-        more = _partial_products(blocks, strip, width, strips)
-        totals = list(_add_up(heapq.merge(totals, more, key=attrgetter("movie")), width))
-    return totals
+        totals = totals or _Strip(range(strip, width, strips), width)
+        totals.add(blocks)
+    return totals or ()
 
 
 def _loads(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[tuple[int, list[tuple]]]:

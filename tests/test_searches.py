@@ -1,6 +1,7 @@
 """The top-product and neighbour searches, against scoring every pair."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -138,3 +139,16 @@ def test_what_a_task_emits_does_not_grow_with_its_blocks():
         return sum(batch.nbytes for batch in co_rating._encode(totals))
 
     assert emitted(1) == emitted(101) > 0
+
+
+def test_a_task_holds_its_strip_of_products_only_once():
+    entries = {"user_id": np.zeros(600), "movie": np.arange(600), "value": np.ones(600)}
+    block = cloudpickle.dumps(co_rating._lay_out(entries))
+    batch = pa.record_batch({"strip": [0], "block": [block]})
+    tracemalloc.start()
+    try:
+        co_rating._task_products([batch] * 3, width=600, strips=1, entries_at_once=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * 600 * 600
