@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
 from halfstar.models import factors
-from halfstar.models.factors import FactorModel, Settings
+from halfstar.models.factors import Settings
 from halfstar.operators.ranking import mark_best
 from halfstar.operators.splitting import split_for_tuning
 from halfstar.session import map_concurrently
@@ -36,13 +36,11 @@ def settings_grid(
     split = split_for_tuning(train)
     candidates = [Settings(rank, penalty) for rank, penalty in product(ranks, penalties)]
 
-    def figures(model: FactorModel) -> tuple:
-        mean = F.lit(model.mean).cast("double")
-        tested = model.predict(split.test).agg(F.count("*"), rmse(mean), rmse(F.col("pred")))
-        n, rmse_mean, test_rmse = tested.first()
-        train_rmse = model.curve[-1].train_rmse if model.curve else None
-        settings = model.settings
-        return settings.rank, settings.penalty, model.n, n, rmse_mean, train_rmse, test_rmse
-
-    grid = map_concurrently(spark, figures, factors.fit_many(split.train, candidates))
+    trials = factors.try_many(split.train, split.test, candidates)
+    mean = F.lit(trials[0].mean).cast("double")
+    n, rmse_mean = split.test.agg(F.count("*"), rmse(mean)).first()
+    grid = [
+        (settings.rank, settings.penalty, trial.n, n, rmse_mean, trial.train_rmse, trial.rmse)
+        for settings, trial in zip(candidates, trials)
+    ]
     return mark_best(literal_frame(spark, grid, _SCHEMA), len(grid), "rmse", "n_factors", "penalty")

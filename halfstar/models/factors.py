@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import array_of, dot, run_lengths, to_lists, to_matrix
+from halfstar.functions.metrics import rmse
 from halfstar.models.least_squares import (
     Problems,
     normal_sums,
@@ -46,6 +47,8 @@ from halfstar.sources.versions import Version
 # Starting vectors differ from each other by up to this much in every factor.
 START_SPREAD = 0.05
 
+_SUMS = ("count(1) AS n", "sum(rating) AS total", "sum(rating * rating) AS squares")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -177,35 +180,93 @@ def fit_many(
     spark = ratings.sparkSession
     if start and any(settings.rank != start.settings.rank for settings in candidates):
         raise ValueError("A fit can only start from a model of the same rank.")
-    sums = [F.expr(sql) for sql in ("count(1) AS n", "sum(rating) AS total")]
-    squares = F.expr("sum(rating * rating) AS squares")
-    movies = checkpointed(
-        ratings.groupBy("movie_id").agg(*sums, squares),
-        n=F.coalesce(F.sum("n"), F.lit(0)),
-        mean=F.sum("total") / F.sum("n"),
-        squares=F.sum("squares"),
-    )
+    movies = _rated_movies(ratings)
     # Repeats collapse into one entry, so the catalogue bounds the entries of any one user.
-    pairs = ratings.groupBy("user_id", "movie_id")
+    entries = ratings.groupBy("user_id", "movie_id").agg(*map(F.expr, _SUMS))
     starts = map_concurrently(spark, lambda one: _starting_vectors(movies, one, start), candidates)
-    ranks = [settings.rank for settings in candidates]
-    width = max(sum(ranks), sums_width(max(ranks)))
-    if movies.rows and fits_broadcast(spark, movies.rows * width * WORD_BYTES):
-        ids = np.sort(movies.frame.select("movie_id").toArrow()["movie_id"].to_numpy())
-        packed = pack_by_user(pairs.agg(*sums), movies.stats["n"], partial(_lay_out, movie_ids=ids))
+    if _suits_blocks(movies, candidates):
+        lay_out = partial(_lay_out, movie_ids=_sorted_ids(movies))
+        packed = pack_by_user(entries.drop("squares"), movies.stats["n"], lay_out)
         fits = _alternate_in_blocks(packed, starts, candidates)
     else:
-        alternate = partial(_alternate_by_joins, staged(pairs.agg(*sums, squares)).frame)
+        alternate = partial(_alternate_by_joins, staged(entries).frame)
         fits = map_concurrently(spark, lambda pair: alternate(*pair), zip(starts, candidates))
 
-    models, n = [], movies.stats["n"]
-    for settings, (*tables, passes) in zip(candidates, fits):
-        curve = []
-        for gain, lengths in passes:
-            error = max(movies.stats["squares"] - gain, 0.0)
-            curve.append(Progress(math.sqrt(error / n), error + settings.penalty * lengths))
-        models.append(FactorModel(settings, n, movies.stats["mean"], *tables, tuple(curve)))
-    return models
+    n, mean = movies.stats["n"], movies.stats["mean"]
+    return [
+        FactorModel(settings, n, mean, *tables, _curve(movies, settings, passes))
+        for settings, (*tables, passes) in zip(candidates, fits)
+    ]
+
+
+class Trial(NamedTuple):
+    """A fit to ``n`` ratings with this ``mean``, and its errors on them and on held-out ones."""
+
+    n: int
+    mean: float | None
+    train_rmse: float | None
+    rmse: float | None
+
+
+def try_many(ratings: DataFrame, tested: DataFrame, candidates: Sequence[Settings]) -> list[Trial]:
+    """Fit as :func:`fit_many` does, and measure each model on the ``tested`` rows it can predict.
+
+    In blocks, a user's tested rows rest beside their ratings. They are predicted in the task that
+    solves the user, so that no candidate's user vectors are stored or shuffled.
+    """
+    spark, movies = ratings.sparkSession, _rated_movies(ratings)
+    n, mean = movies.stats["n"], movies.stats["mean"]
+
+    def by_joins(model: FactorModel) -> Trial:
+        (error,) = model.predict(tested).agg(rmse(F.col("pred"))).first()
+        return Trial(n, mean, model.curve[-1].train_rmse if model.curve else None, error)
+
+    if not _suits_blocks(movies, candidates):
+        return map_concurrently(spark, by_joins, fit_many(ratings, candidates))
+
+    columns = "user_id", "movie_id", "rating"
+    held = tested.selectExpr(*columns, "1 AS held")
+    both = held.union(ratings.selectExpr(*columns, "0"))
+    entries = both.groupBy("user_id", "movie_id", "held").agg(*map(F.expr, _SUMS))
+    lay_out = partial(_lay_out_with_held, movie_ids=_sorted_ids(movies))
+    packed = pack_by_user(entries, n + held.count(), lay_out)
+    starts = map_concurrently(spark, lambda one: _starting_vectors(movies, one, None), candidates)
+    _, sides, vectors, passes = _passes_in_blocks(packed, starts, candidates)
+    ((count, *errors),) = sum_over_blocks(packed, list(zip(sides, vectors)), _held_errors, 1)
+    curves = (_curve(movies, *fitted) for fitted in zip(candidates, passes))
+    return [
+        Trial(n, mean, curve[-1].train_rmse, math.sqrt(max(error, 0) / count) if count else None)
+        for curve, error in zip(curves, errors)
+    ]
+
+
+def _rated_movies(ratings: DataFrame) -> Table:
+    return checkpointed(
+        ratings.groupBy("movie_id").agg(*map(F.expr, _SUMS)),
+        n=F.coalesce(F.sum("n"), F.lit(0)),
+        mean=F.sum("total") / F.sum("n"),
+        squares=F.sum("squares"),
+    )
+
+
+def _suits_blocks(movies: Table, candidates: Sequence[Settings]) -> bool:
+    ranks = [settings.rank for settings in candidates]
+    size = movies.rows * max(sum(ranks), sums_width(max(ranks))) * WORD_BYTES
+    return movies.rows > 0 and fits_broadcast(movies.frame.sparkSession, size)
+
+
+def _sorted_ids(movies: Table) -> np.ndarray:
+    return np.sort(movies.frame.select("movie_id").toArrow()["movie_id"].to_numpy())
+
+
+def _curve(
+    movies: Table, settings: Settings, passes: list[tuple[float, float]]
+) -> tuple[Progress, ...]:
+    curve, n = [], movies.stats["n"]
+    for gain, lengths in passes:
+        error = max(movies.stats["squares"] - gain, 0.0)
+        curve.append(Progress(math.sqrt(error / n), error + settings.penalty * lengths))
+    return tuple(curve)
 
 
 def _with_vector(rows: DataFrame, vectors: Table, key: str, name: str) -> DataFrame:
@@ -255,6 +316,7 @@ class _Block(NamedTuple):
     n: np.ndarray
     by_user: Problems
     by_movie: Problems
+    held: Columns | None = None
 
 
 class _MovieSide(NamedTuple):
@@ -265,7 +327,8 @@ class _MovieSide(NamedTuple):
 
 
 def _lay_out(entries: Columns, movie_ids: np.ndarray) -> _Block:
-    count, total, sizes = entries["n"], entries["total"], run_lengths(entries["user_id"])
+    count, total = entries["n"], entries["total"]
+    sizes = run_lengths(entries["user_id"]) if len(count) else np.zeros(0, int)
     starts, user = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
     movie = np.searchsorted(movie_ids, entries["movie_id"])
     order, raters = np.argsort(movie, kind="stable"), np.bincount(movie, minlength=len(movie_ids))
@@ -277,6 +340,28 @@ def _lay_out(entries: Columns, movie_ids: np.ndarray) -> _Block:
     )
 
 
+def _lay_out_with_held(entries: Columns, movie_ids: np.ndarray) -> _Block:
+    """A block that also has the ``held`` entries whose user and movie occur among the others."""
+    fitted, held = ({k: v[entries["held"] == side] for k, v in entries.items()} for side in (0, 1))
+    block = _lay_out(fitted, movie_ids)
+    known = np.isin(held["user_id"], block.user_ids) & np.isin(held["movie_id"], movie_ids)
+    kept = {name: held[name][known] for name in ("n", "total", "squares")}
+    kept["user"] = np.searchsorted(block.user_ids, held["user_id"][known]).astype(np.int32)
+    kept["movie"] = np.searchsorted(movie_ids, held["movie_id"][known]).astype(np.int32)
+    return block._replace(held=kept)
+
+
+def _held_errors(block: _Block, fits: Sequence[tuple[_MovieSide, np.ndarray]]) -> np.ndarray:
+    """One row: the number of held ratings, and each fit's squared error on them."""
+    held = block.held
+    errors = [held["n"].sum()]
+    for last_sent, movies in fits:
+        users = solve_problems(block.by_user, *last_sent)
+        pred = np.einsum("ij,ij->i", users[held["user"]], movies[held["movie"]])
+        errors.append((held["squares"] - pred * (2 * held["total"] - held["n"] * pred)).sum())
+    return np.array([errors], float)
+
+
 def _movie_sums(block: _Block, sides: Sequence[_MovieSide]) -> np.ndarray:
     users = (solve_problems(block.by_user, *side) for side in sides)
     return np.hstack([normal_sums(block.by_movie, vectors) for vectors in users])
@@ -292,9 +377,10 @@ def _user_rows(block: _Block, movies: _MovieSide) -> dict[str, np.ndarray | pa.A
     return {"user_id": block.user_ids, "n": block.n, "factors": vectors}
 
 
-def _alternate_in_blocks(
+def _passes_in_blocks(
     packed: Table, starts: Sequence[Table], candidates: Sequence[Settings]
-) -> list[_Fit]:
+) -> tuple[list[pa.Table], list[_MovieSide], list[np.ndarray], list[list]]:
+    """Per candidate: its start, what its last pass sent out, its final movies and its passes."""
     spark = packed.frame.sparkSession
     tables = map_concurrently(spark, lambda one: one.frame.toArrow().sort_by("movie_id"), starts)
     vectors = [to_matrix(table["factors"], one.rank) for table, one in zip(tables, candidates)]
@@ -309,6 +395,14 @@ def _alternate_in_blocks(
         for i, part in zip(active, np.hsplit(solved, np.cumsum(widths))):
             vectors[i] = part[:, :-2]
             passes[i].append(tuple(part[:, -2:].sum(axis=0).tolist()))
+    return tables, list(sides.values()), vectors, passes
+
+
+def _alternate_in_blocks(
+    packed: Table, starts: Sequence[Table], candidates: Sequence[Settings]
+) -> list[_Fit]:
+    spark = packed.frame.sparkSession
+    tables, sides, vectors, passes = _passes_in_blocks(packed, starts, candidates)
 
     def finish(i: int) -> _Fit:
         # The last pass's user vectors never left their tasks, so they are solved once more.

@@ -209,3 +209,14 @@ def test_hit_rates_count_the_liked_movies_in_each_top_ten(spark, small_dir):
         hits, n_liked = len(liked[row.user_id] & set(row.recommended)), len(liked[row.user_id])
         assert len(set(row.recommended) - rated[row.user_id]) == 10
         assert (row.n_liked, *row[3:]) == (n_liked, hits, hits / 10, hits / n_liked)
+
+
+def test_trials_give_the_errors_of_whole_models_without_their_tables(spark, odd_dir, brief_model):
+    ratings = usable_ratings(spark, odd_dir)
+    tested = ratings.union(ratings.withColumn("user_id", F.xxhash64("user_id"))).where("ts % 2 = 0")
+    (error,) = brief_model.predict(tested).agg(rmse(F.col("pred"))).first()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(factors, "map_blocks")
+        (trial,) = factors.try_many(ratings, tested, [BRIEF])
+    expected = brief_model.n, brief_model.mean, brief_model.curve[-1].train_rmse, error
+    assert error > 0 and tuple(trial) == pytest.approx(expected, rel=1e-9)
