@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from halfstar.models import additive
 from halfstar.models.additive import AdditiveModel
+from halfstar.operators.blocks import task_count
 from halfstar.operators.co_rating import nearest_movies
 from halfstar.operators.lookup import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import Table, checkpointed
 from halfstar.sources.tables import PAIR
 
 NEIGHBOURS = 20
 MIN_COMMON_USERS = 5
+OPINIONS_PER_TASK = range(25_000, 1_000_000)
+
+_USED_WEIGHT = "sum(similarity) FILTER (WHERE value IS NOT NULL)"
 
 
 @dataclass(frozen=True)
@@ -35,16 +40,26 @@ class NeighbourhoodModel:
         pairs = F.collect_list(F.struct("neighbour_id", "similarity")).alias("near")
         lists = self.neighbours.groupBy("movie_id").agg(pairs)
         near = checkpointed(lists.select("movie_id", "near.neighbour_id", "near.similarity"))
-        opinions = self.opinions.frame.withColumnRenamed("movie_id", "neighbour_id")
+        # A user's opinions travel once, as a map that the catalogue bounds. The neighbours are
+        # looked up in it after the join, so that they do not multiply the shuffled rows.
+        spark = rows.sparkSession
+        needed = task_count(spark, self.opinions.rows, OPINIONS_PER_TASK)
+        tasks = max(needed, shuffle_partitions(spark))
+        entries = F.collect_list(F.struct("movie_id", "value"))
+        by_user = self.opinions.frame.repartition(tasks, "user_id").groupBy("user_id")
+        opinions = by_user.agg(F.map_from_entries(entries).alias("opinions"))
+        asked = rows.select(*PAIR).distinct().repartition(tasks, "user_id")
         corrections = checkpointed(
-            lookup(rows.select(*PAIR).distinct(), near, "movie_id")
-            .select(*PAIR, F.inline(F.arrays_zip("neighbour_id", "similarity")))
-            .join(opinions, ["user_id", "neighbour_id"])
+            lookup(asked, near, "movie_id")
+            .join(opinions.hint("shuffle_hash"), "user_id")
+            .withColumn("value", F.expr("transform(neighbour_id, movie -> opinions[movie])"))
+            .select(*PAIR, F.inline_outer(F.arrays_zip("similarity", "value")))
             .groupBy(*PAIR)
             .agg(
-                F.expr("int(count(1)) AS n_used"),
-                F.expr("sum(similarity * value) / (1 + sum(similarity)) AS correction"),
+                F.expr("int(count(value)) AS n_used"),
+                F.expr(f"sum(similarity * value) / (1 + {_USED_WEIGHT}) AS correction"),
             )
+            .where("n_used > 0")
         )
         base = self.effects.estimate()
         return self.effects.attach(lookup(rows, corrections, *PAIR)).select(
