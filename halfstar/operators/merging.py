@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year
+from halfstar.operators.lookup import sieved
 from halfstar.session import fits_broadcast
 from halfstar.sources.scratch import checkpointed
 from halfstar.sources.tables import PAIR
@@ -28,6 +29,8 @@ def rating_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     if fits_broadcast(stored.sparkSession, fresh.size):
         # Only the stored rows that the messages concern then take part in the shuffle.
         stored = stored.join(F.broadcast(fresh.frame.select(*PAIR)), list(PAIR), "left_semi")
+    else:
+        stored, _ = sieved(stored, fresh.select(*PAIR))
     merged = fresh.frame.select(*PAIR, F.struct("rating", "ts").alias("fresh")).join(
         stored.select(*PAIR, "rating", "ts"), list(PAIR), "left"
     )

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.session import broadcast_if_small
+from halfstar.operators.lookup import sieved
+from halfstar.session import broadcast_if_small, fits_broadcast
 from halfstar.sources import versions
 from halfstar.sources.parts import MAX_LAYERS, Parts
 from halfstar.sources.scratch import checkpointed, measure
@@ -45,13 +46,17 @@ class KeyedTable:
         return version.notes[self.name]["revision"] if version else None
 
     def read(self) -> DataFrame:
-        """The current rows. The ranges' snapshots are not shuffled while the changes are few."""
+        """The current rows. Of the snapshots, at most the rows that may have changed shuffle."""
         version = versions.current(self.spark, self.folder)
         snapshots = self._parts.read(version, layers=slice(1))
         changes = self._parts.read(version, layers=slice(1, None))
         changed = measure(changes.select(*self.keys))
-        changed_keys = broadcast_if_small(changed.frame, changed.size)
-        unchanged = snapshots.join(changed_keys, list(self.keys), "left_anti")
+        if fits_broadcast(self.spark, changed.size):
+            unchanged = snapshots.join(F.broadcast(changed.frame), list(self.keys), "left_anti")
+        else:
+            doubtful, others = sieved(snapshots, changed)
+            cleared = doubtful.join(changed.frame, list(self.keys), "left_anti")
+            unchanged = cleared.unionByName(others)
         return self._newest(changes).unionByName(unchanged).drop("part")
 
     def rows_of(self, wanted: DataFrame, version: Version) -> DataFrame:
