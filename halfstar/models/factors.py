@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import array_of, dot, run_lengths, to_lists, to_matrix
+from halfstar.functions.arrays import array_of, compact, dot, run_lengths, to_lists, to_matrix
 from halfstar.functions.metrics import rmse
 from halfstar.models.least_squares import (
     Problems,
@@ -38,10 +38,17 @@ from halfstar.models.least_squares import (
     solve_sums,
     sums_width,
 )
-from halfstar.operators.blocks import Columns, map_blocks, pack_by_user, sum_over_blocks
+from halfstar.operators.blocks import (
+    Columns,
+    map_blocks,
+    pack_by_user,
+    pack_sums_by_user,
+    sum_over_blocks,
+)
 from halfstar.operators.lookup import lookup, narrowed
 from halfstar.session import concurrently, fits_broadcast, map_concurrently
 from halfstar.sources.scratch import WORD_BYTES, Table, checkpointed, staged
+from halfstar.sources.tables import PAIR
 from halfstar.sources.versions import Version
 
 # Starting vectors differ from each other by up to this much in every factor.
@@ -181,14 +188,15 @@ def fit_many(
     if start and any(settings.rank != start.settings.rank for settings in candidates):
         raise ValueError("A fit can only start from a model of the same rank.")
     movies = _rated_movies(ratings)
-    # Repeats collapse into one entry, so the catalogue bounds the entries of any one user.
-    entries = ratings.groupBy("user_id", "movie_id").agg(*map(F.expr, _SUMS))
     starts = map_concurrently(spark, lambda one: _starting_vectors(movies, one, start), candidates)
+    # Repeats collapse into one entry, so the catalogue bounds the entries of any one user.
     if _suits_blocks(movies, candidates):
         lay_out = partial(_lay_out, movie_ids=_sorted_ids(movies))
-        packed = pack_by_user(entries.drop("squares"), movies.stats["n"], lay_out)
+        rows = ratings.selectExpr(*PAIR, "double(rating) AS total")
+        packed = pack_sums_by_user(rows, PAIR, movies.stats["n"], lay_out)
         fits = _alternate_in_blocks(packed, starts, candidates)
     else:
+        entries = ratings.groupBy(*PAIR).agg(*map(F.expr, _SUMS))
         alternate = partial(_alternate_by_joins, staged(entries).frame)
         fits = map_concurrently(spark, lambda pair: alternate(*pair), zip(starts, candidates))
 
@@ -331,7 +339,8 @@ def _lay_out(entries: Columns, movie_ids: np.ndarray) -> _Block:
     sizes = run_lengths(entries["user_id"]) if len(count) else np.zeros(0, int)
     starts, user = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
     movie = np.searchsorted(movie_ids, entries["movie_id"])
-    order, raters = np.argsort(movie, kind="stable"), np.bincount(movie, minlength=len(movie_ids))
+    order = np.argsort(compact(movie), kind="stable")
+    raters = np.bincount(movie, minlength=len(movie_ids))
     return _Block(
         entries["user_id"][starts],
         np.add.reduceat(count, starts),

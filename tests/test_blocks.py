@@ -26,3 +26,29 @@ def test_a_pass_has_one_task_a_core_however_many_parts_are_stored(spark, monkeyp
         return np.array([[len(seen) == 1, 1]], float)
 
     assert blocks.sum_over_blocks(packed, [], first_of_its_task, 1).tolist() == [[cores, 3 * cores]]
+
+
+def test_repeats_are_added_up_however_they_arrive(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_DISPATCH", 1)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
+    columns = "if(id % 2 = 0, 7, xxhash64(id % 300)) AS user_id", "int(id % 3) AS key", "id"
+    rows = spark.range(3_000).selectExpr(*columns)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        packed = blocks.pack_sums_by_user(rows, ["user_id", "key"], 3_000, dict)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stored = list(blocks.unpack(packed.frame.toArrow().to_batches()))
+    found = [entry for block in stored for entry in zip(*block.values())]
+    expected = rows.groupBy("user_id", "key").agg(F.sum("id"), F.count("*")).collect()
+    assert sorted(found) == sorted(map(tuple, expected))
+    assert all(list(block["user_id"]) == sorted(block["user_id"]) for block in stored)
+    assert sum(len(set(block["user_id"])) for block in stored) == 151
+
+
+def test_many_varied_keys_stay_apart(spark):
+    keys = ["user_id", *(f"key_{i}" for i in range(8))]
+    others = (f"id % 256 AS {key}" for key in keys[1:])
+    rows = spark.range(512, numPartitions=1).selectExpr("id AS user_id", *others)
+    packed = blocks.pack_sums_by_user(rows, keys, 512, lambda block: block["user_id"].tolist())
+    assert list(blocks.unpack(packed.frame.toArrow().to_batches())) == [list(range(512))]
