@@ -2,25 +2,37 @@
 
 Movies with the same genres stand on one *shelf*, best first, and are equally good matches for any
 user. So users are matched with shelves, and only the front of a few shelves is ever looked at.
+
+While the catalogue fits the broadcast limit, the ratings are shuffled once, into blocks of whole
+users, and each list is finished in its user's block. Beyond it, joins give the same lists.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import array_of, dot
+from halfstar.functions.arrays import array_of, compact, dot, to_matrix
 from halfstar.functions.metrics import COMPARED_DECIMALS
 from halfstar.functions.text import genre_list
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.popularity import LIST_LENGTH
 from halfstar.models.recommending import LIKED_FROM
+from halfstar.operators.blocks import Columns, map_blocks, pack_sums_by_user
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import numbered
-from halfstar.operators.top_products import top_products
+from halfstar.operators.top_products import contenders, top_products
+from halfstar.session import fits_broadcast
 from halfstar.sources.scratch import Table, checkpointed, staged
 from halfstar.sources.tables import PAIR
 
+# A task matches so few users at a time that this many pairs suffice even if all shelves tie.
+_PAIRS_AT_ONCE = 1 << 20
+_SCHEMA = "user_id bigint, place int, movie_id bigint, score double, b_i double"
+
 
 def recommend(
     model: AdditiveModel, ratings: DataFrame, movies: DataFrame, length: int = LIST_LENGTH
@@ -32,6 +44,124 @@ def recommend(
     ``place``, ``movie_id``, ``score`` and ``b_i``; movies that match no genre are never offered.
     """
     chart, n_genres = _shelved(model, movies)
+    in_blocks = chart.rows > 0 and fits_broadcast(ratings.sparkSession, chart.size)
+    return (_match_in_blocks if in_blocks else _match_by_joins)(ratings, chart, n_genres, length)
+
+
+class _Catalogue(NamedTuple):
+    """The movies by position; the shelves' genres and sizes; and all positions, shelf by shelf."""
+
+    movie_id: np.ndarray
+    b_i: np.ndarray
+    shelf: np.ndarray
+    genres: np.ndarray
+    sizes: np.ndarray
+    shelved: np.ndarray
+
+
+class _Block(NamedTuple):
+    """Users, and one entry for each movie that they rated. User k's begin at ``starts[k]``."""
+
+    user_ids: np.ndarray
+    starts: np.ndarray
+    position: np.ndarray
+    liked: np.ndarray
+
+
+def _match_in_blocks(ratings: DataFrame, chart: Table, n_genres: int, length: int) -> DataFrame:
+    listed = chart.frame.toArrow().sort_by("position")
+    fronts, shelf = np.unique(listed["shelf"].to_numpy(), return_inverse=True)
+    catalogue = _Catalogue(
+        listed["movie_id"].to_numpy().astype(np.int64),
+        listed["b_i"].to_numpy(),
+        shelf,
+        genres=to_matrix(listed["genres"], n_genres)[fronts],
+        sizes=np.bincount(shelf),
+        shelved=np.argsort(shelf, kind="stable"),
+    )
+    rated = (
+        lookup(ratings, chart.select("movie_id", "position"), "movie_id")
+        .where("position IS NOT NULL")
+        .selectExpr("bigint(user_id)", "position", f"if(rating >= {LIKED_FROM}, 1L, 0L) AS likes")
+    )
+    packed = pack_sums_by_user(rated, ["user_id", "position"], ratings.count(), _lay_out)
+    return map_blocks(packed, catalogue, lambda *both: _lists(*both, length), _SCHEMA)
+
+
+def _lay_out(entries: Columns) -> _Block:
+    user_ids, starts = np.unique(entries["user_id"], return_index=True)
+    position = compact(entries["position"])
+    return _Block(user_ids, np.r_[starts, len(position)], position, entries["likes"] > 0)
+
+
+def _lists(block: _Block, catalogue: _Catalogue, length: int) -> Columns:
+    step, parts = max(_PAIRS_AT_ONCE // len(catalogue.sizes), 1), []
+    for first in range(0, len(block.user_ids), step):
+        starts = block.starts[first : first + step + 1]
+        user, own = np.repeat(np.arange(len(starts) - 1), np.diff(starts)), slice(*starts[[0, -1]])
+        user, *rest = _best_unrated(user, block.position[own], block.liked[own], catalogue, length)
+        parts.append((block.user_ids[first + user], *rest))
+    user_id, place, position, score = map(np.concatenate, zip(*parts))
+    movie_id, b_i = catalogue.movie_id[position], catalogue.b_i[position]
+    return {"user_id": user_id, "place": place, "movie_id": movie_id, "score": score, "b_i": b_i}
+
+
+def _best_unrated(
+    rater: np.ndarray, rated: np.ndarray, liked: np.ndarray, catalogue: _Catalogue, length: int
+) -> tuple[np.ndarray, ...]:
+    """User, place, position and score of the lists of some users, who are numbered from 0."""
+    sizes, n_movies = catalogue.sizes, len(catalogue.shelf)
+    user, shelf, score, n_rated = _best_shelves(rater, rated, liked, catalogue, length)
+    # Shelves that tie for a user form a tier, which fills the places that better tiers leave.
+    compared = score.round(COMPARED_DECIMALS)
+    opens = (np.diff(user, prepend=-1) != 0) | (np.diff(compared, prepend=-1) != 0)
+    tier, unrated = np.flatnonzero(opens)[opens.cumsum() - 1], sizes[shelf] - n_rated
+    before = unrated.cumsum() - unrated
+    left = length - before[tier] + before[np.searchsorted(user, user)]
+    depths = np.where(left > 0, np.minimum(left + n_rated, sizes[shelf]), 0)
+
+    match = np.repeat(np.arange(len(user)), depths)
+    shift = (sizes.cumsum() - sizes)[shelf] - (depths.cumsum() - depths)
+    position = catalogue.shelved[np.arange(len(match)) + shift[match]]
+    pairs = user[match] * n_movies + position, rater * n_movies + rated
+    fresh = np.flatnonzero(np.isin(*pairs, assume_unique=True, invert=True))
+    offers = fresh[np.argsort(tier[match[fresh]] * n_movies + position[fresh], kind="stable")]
+    user, position, score = user[match[offers]], position[offers], score[match[offers]]
+    place = (np.arange(len(user)) - np.searchsorted(user, user) + 1).astype(np.int32)
+    return tuple(column[place <= length] for column in (user, place, position, score))
+
+
+def _best_shelves(
+    rater: np.ndarray, rated: np.ndarray, liked: np.ndarray, catalogue: _Catalogue, length: int
+) -> tuple[np.ndarray, ...]:
+    """User, shelf, cosine and movies rated there, for all shelves that can matter, best first."""
+    genres, sizes, visited = catalogue.genres, catalogue.sizes, catalogue.shelf[rated]
+    fans, starts = np.unique(rater[liked], return_index=True)
+    if not len(fans):
+        return fans, fans, np.zeros(0), fans
+    profiles = np.add.reduceat(genres[visited[liked]], starts)
+    visits, counts = np.unique(rater * len(sizes) + visited, return_counts=True)
+    user, shelf = np.divmod(visits, len(sizes))
+    emptied = (counts == sizes[shelf]) & np.isin(user, fans)
+    bans = np.stack([np.searchsorted(fans, user[emptied]), shelf[emptied]])
+
+    own_lengths, lengths = np.linalg.norm(profiles, axis=1), np.linalg.norm(genres, axis=1)
+    units = profiles / own_lengths[:, None], genres / lengths[:, None]
+    found = (
+        (row, shelf, np.einsum("ij,ij->i", profiles[row], genres[shelf]))
+        for row, shelf in contenders(*units, bans, length, 10.0**-COMPARED_DECIMALS, len(sizes))
+    )
+    row, shelf, overlap = map(np.concatenate, zip(*found))
+    score = overlap / own_lengths[row] / lengths[shelf]
+    order = np.lexsort((-score.round(COMPARED_DECIMALS), row))
+    order = order[overlap[order] > 0]
+    user, shelf = fans[row[order]], shelf[order]
+    wanted = user * len(sizes) + shelf
+    at = np.searchsorted(visits[:-1], wanted)
+    return user, shelf, score[order], np.where(visits[at] == wanted, counts[at], 0)
+
+
+def _match_by_joins(ratings: DataFrame, chart: Table, n_genres: int, length: int) -> DataFrame:
     shelves = chart.where(F.col("depth") == 0).select("shelf", "genres")
     pairs = ratings.groupBy(*PAIR).agg((F.max("rating") >= LIKED_FROM).alias("liked"))
     visits = staged(

@@ -114,25 +114,31 @@ def _search_tile(
     item_ids, margin = ids.to_numpy(), 0.0 if decimals is None else 10.0**-decimals
     winners = (
         _rank_exactly(rows, item_ids[columns], queries[rows] * items[columns], length, decimals)
-        for rows, columns in _contenders(queries, items, bans, length, margin)
+        for rows, columns in contenders(queries, items, bans, length, margin)
     )
     rows, places, winning_ids, scores = map(np.concatenate, zip(*winners))
     found = [asked["query"].take(rows), pa.array(places + 1, pa.int32()), winning_ids, scores]
     return pa.table(found, names=["query", "place", "item", "score"])
 
 
-def _contenders(
-    queries: np.ndarray, items: np.ndarray, bans: np.ndarray, length: int, margin: float
+def contenders(
+    queries: np.ndarray,
+    items: np.ndarray,
+    bans: np.ndarray,
+    length: int,
+    margin: float,
+    shortlist: int = _FIRST_SHORTLIST,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few queries at a time, pairs of row and column that are sure to include the winners.
 
+    ``items`` come longest first, and ``bans`` holds sorted rows above their forbidden columns.
     The shortlisted items are dealt into lanes. Each lane's maximum is a different item, so no
     winner lies below the ``length``-th highest maximum, and few other items lie above it.
     """
     lanes = max(_LANES, 2 * length)
     query_lengths, item_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
     slack = margin + _RELATIVE_SLACK * query_lengths * item_lengths[0]
-    pending, size = np.ones(len(queries), bool), _FIRST_SHORTLIST
+    pending, size = np.ones(len(queries), bool), shortlist
     while pending.any():
         for rows, scores in _scores(queries, np.flatnonzero(pending), items[:size], bans, lanes):
             maxima = scores.max(axis=1)
