@@ -33,12 +33,14 @@ def recommend(
     movies: DataFrame | None = None,
     by: str = "b_i",
     length: int = LIST_LENGTH,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """For every user, the unrated ``movies`` with the highest effect, or ``by`` 'n' the most rated.
 
     ``model`` holds the movie effects of ``ratings``. All users share one order of the movies, so
     a user who has rated k of them needs only its first k + ``length`` places, and no user is ever
-    paired with the whole catalogue. ``pred`` includes the user's own effect.
+    paired with the whole catalogue. ``pred`` includes the user's own effect. ``users`` narrows down
+    who gets a list.
     """
     listed = model.effect_table("b_i")
     if movies is not None:
@@ -49,12 +51,14 @@ def recommend(
     positioned = lookup(model.attach(ratings), chart.select("movie_id", "position"), "movie_id")
     user_effect = model.variants[0].effect("b_u", "sum(rating - mu - b_i[0])", "count(1)")
     # The set holds each movie once, so the catalogue bounds it however often a user rates.
-    users = positioned.groupBy("user_id").agg(
+    raters = positioned.groupBy("user_id").agg(
         F.expr(user_effect).alias("b_u"), F.collect_set("position").alias("rated")
     )
+    if users is not None:
+        raters = raters.join(users.select("user_id"), "user_id", "left_semi")
     leading = F.sequence(F.lit(0), (F.size("rated") + length - 1).cast("long"))
     unrated = F.slice(F.array_except(leading, "rated"), 1, length)
-    picks = users.select("user_id", "b_u", F.posexplode(unrated).alias("index", "position"))
+    picks = raters.select("user_id", "b_u", F.posexplode(unrated).alias("index", "position"))
     return lookup(picks.where(F.col("position") < chart.rows), chart, "position").select(
         "user_id",
         (F.col("index") + 1).alias("place"),
