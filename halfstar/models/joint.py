@@ -6,19 +6,22 @@ eliminated: given the effects of movies and time they have a closed form. What r
 system with one unknown per movie and calendar key, which conjugate gradients solve in a few passes.
 
 The steps are the same at every size. The movies' part of each vector stays in a table, and only the
-calendar's part is an array. The ratings rest in buckets of users, so a pass does not shuffle them
-while the movies can be broadcast.
+calendar's part is an array. While the movies can be broadcast, the ratings rest in blocks of whole
+users, and a pass only adds up the blocks' sums. Beyond that limit, a pass joins them to the movies.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import array_of
+from halfstar.functions.arrays import array_of, compact, run_lengths, to_lists
 from halfstar.models import additive
 from halfstar.models.additive import (
     DEFAULT_PENALTY,
@@ -27,8 +30,10 @@ from halfstar.models.additive import (
     AdditiveModel,
     Variant,
 )
+from halfstar.operators.blocks import Columns, map_blocks, pack_sums_by_user, sum_over_blocks
+from halfstar.operators.features import TIME_COLUMNS
 from halfstar.operators.lookup import lookup
-from halfstar.session import shuffle_partitions
+from halfstar.session import concurrently, fits_broadcast, shuffle_partitions
 from halfstar.sources.scratch import Table, bucketed, checkpointed, staged
 
 TOLERANCE = 0.005
@@ -51,7 +56,8 @@ def fit(
     start = additive.fit(train, [Variant(penalty)])
     if not start.n:
         return start
-    system = _System(train, start)
+    in_blocks = fits_broadcast(train.sparkSession, start.effects["b_i"].size)
+    system = (_SystemInBlocks if in_blocks else _System)(train, start)
     return system.model(*_conjugate_gradients(system, tolerance))
 
 
@@ -97,15 +103,11 @@ class _System:
         self.time_stiffness = np.array([key.n for key in self.time_keys]) + self.penalty
 
         # A user has at most one cell per movie and month, however many ratings they give.
-        places = [self._place(name).alias(name) for name in TIME_EFFECTS]
-        cells = train.groupBy("user_id", "movie_id", *places).agg(
-            F.count("*").alias("n"), F.sum(F.col("rating") - start.mu).alias("excess")
+        self.cells, (self.movies, time_system) = concurrently(
+            train.sparkSession, lambda: self._cells(train), lambda: self._overlaps(train)
         )
-        by_user = cells.repartition(shuffle_partitions(train.sparkSession), "user_id")
-        self.cells = bucketed(by_user, "user_id").frame.withColumn("places", F.array(*TIME_EFFECTS))
-        self.movies = self._movies()
         # Not inv(): OpenBLAS's threaded LU can deadlock once the process has forked for the JVM.
-        self.time_inverse = np.linalg.pinv(self._time_system(), hermitian=True)
+        self.time_inverse = np.linalg.pinv(time_system, hermitian=True)
 
     def downhill(
         self, movies: Table, point: str, times: np.ndarray, name: str, with_ratings: bool = False
@@ -115,20 +117,12 @@ class _System:
         Without the ratings it is the change of slope along the point, taken as a direction. The
         table's ``product`` is that of the two over all movies.
         """
-        # Movies take the place -1, so that one aggregation serves both kinds of key.
-        place = F.explode(F.array_append("places", -1)).alias("place")
-        sums = checkpointed(
-            self._with_user_effects(movies, point, times, with_ratings)
-            .select("movie_id", place, F.expr("residual - n * b_u AS rest"))
-            .groupBy("place", F.expr("if(place < 0, movie_id, NULL) AS movie_id"))
-            .agg(F.sum("rest").alias("rest")),
-            times=F.expr("collect_list(if(place < 0, NULL, struct(place, rest)))"),
-        )
-        joined = movies.frame.join(sums.frame.drop("place"), "movie_id")
+        by_movie, by_place = self._rests(movies, point, times, with_ratings)
+        joined = movies.frame.join(by_movie, "movie_id")
         sloped = joined.withColumn(name, F.col("rest") - self.penalty * F.col(point)).drop("rest")
         # A checkpoint would inherit its plan's size estimate, which each further join multiplies.
         table = staged(sloped, product=F.sum(F.col(point) * F.col(name)))
-        return table, _by_place(sums.stats["times"]) - self.penalty * times
+        return table, by_place - self.penalty * times
 
     def borne_by_movies(self, movies: Table, column: str) -> np.ndarray:
         """Per time key: the sum of a column over the movies, each weighted by its share there."""
@@ -137,13 +131,9 @@ class _System:
 
     def model(self, movies: Table, times: np.ndarray) -> AdditiveModel:
         """The model with these effects of movies and time, and the user effects that suit them."""
-        cells = self._with_user_effects(movies, "value", times, with_ratings=True)
-        users = cells.groupBy("user_id").agg(
-            F.sum("n").alias("n"), F.array(F.min("b_u")).alias("value")
-        )
         effects = {
             "b_i": movies.select("movie_id", "n", F.array("value").alias("value")),
-            "b_u": checkpointed(users),
+            "b_u": checkpointed(self._users(movies, times)),
         }
         for name in TIME_EFFECTS:
             value = F.array(_constants(times)[self._place(name)]).alias("value")
@@ -156,6 +146,35 @@ class _System:
         found = F.array_position(keys, F.coalesce(EFFECT_KEYS[name], F.lit(_NULL_KEY)))
         return (found - 1).cast("int")
 
+    def _cells(self, train: DataFrame) -> Table:
+        places = [self._place(name).alias(name) for name in TIME_EFFECTS]
+        cells = train.groupBy("user_id", "movie_id", *places).agg(
+            F.count("*").alias("n"), F.sum(F.col("rating") - self.start.mu).alias("excess")
+        )
+        by_user = cells.repartition(shuffle_partitions(train.sparkSession), "user_id")
+        return bucketed(by_user, "user_id")
+
+    def _rests(
+        self, movies: Table, point: str, times: np.ndarray, with_ratings: bool
+    ) -> tuple[DataFrame, np.ndarray]:
+        """What all six effects leave, summed per movie as ``rest``, and per time key."""
+        # Movies take the place -1, so that one aggregation serves both kinds of key.
+        place = F.explode(F.array(*TIME_EFFECTS, F.lit(-1))).alias("place")
+        sums = checkpointed(
+            self._with_user_effects(movies, point, times, with_ratings)
+            .select("movie_id", place, F.expr("residual - n * b_u AS rest"))
+            .groupBy("place", F.expr("if(place < 0, movie_id, NULL) AS movie_id"))
+            .agg(F.sum("rest").alias("rest")),
+            times=F.expr("collect_list(if(place < 0, NULL, struct(place, rest)))"),
+        )
+        return sums.frame.drop("place"), _by_place(sums.stats["times"])
+
+    def _users(self, movies: Table, times: np.ndarray) -> DataFrame:
+        cells = self._with_user_effects(movies, "value", times, with_ratings=True)
+        return cells.groupBy("user_id").agg(
+            F.sum("n").alias("n"), F.array(F.min("b_u")).alias("value")
+        )
+
     def _with_user_effects(
         self, movies: Table, point: str, times: np.ndarray, with_ratings: bool
     ) -> DataFrame:
@@ -166,12 +185,20 @@ class _System:
         residual = (F.col("excess") if with_ratings else 0) - F.col("n") * explained
         user = Window.partitionBy("user_id")
         best = F.sum("residual").over(user) / (F.sum("n").over(user) + self.penalty)
-        cells = lookup(self.cells, narrow, "movie_id", counts="raters")
+        cells = lookup(self.cells.frame, narrow, "movie_id", counts="raters")
         return cells.withColumn("residual", residual).withColumn("b_u", best)
 
-    def _movies(self) -> Table:
+    def _overlaps(self, train: DataFrame) -> tuple[Table, np.ndarray]:
+        """The movies and the time system, from the counts of ratings per movie and month."""
+        counts = train.groupBy("movie_id", *TIME_COLUMNS).agg(F.count("*").alias("n"))
+        places = F.array(*map(self._place, TIME_EFFECTS)).alias("places")
+        months = staged(counts.select("movie_id", places, "n")).frame
+        movies = self._movies(months)
+        return movies, self._time_system(months, movies)
+
+    def _movies(self, months: DataFrame) -> Table:
         """Each movie's starting ``value``, ``stiffness`` and ``shares`` in the time keys."""
-        overlaps = self.cells.select("movie_id", F.explode("places").alias("place"), "n")
+        overlaps = months.select("movie_id", F.explode("places").alias("place"), "n")
         listed = (
             overlaps.groupBy("movie_id", "place")
             .agg(F.sum("n").alias("n"))
@@ -186,14 +213,14 @@ class _System:
             )
         )
 
-    def _time_system(self) -> np.ndarray:
+    def _time_system(self, months: DataFrame, movies: Table) -> np.ndarray:
         """The equations of the time effects once the movies are eliminated, for fixed users."""
-        calendar_cells = self.cells.groupBy("places").agg(F.sum("n").alias("weight"))
+        calendar_cells = months.groupBy("places").agg(F.sum("n").alias("weight"))
         direct = calendar_cells.selectExpr(
             "transform(places, p -> struct(p AS place, 1D AS share)) AS shares", "weight"
         )
         entries = (
-            direct.union(self.movies.frame.selectExpr("shares", "-stiffness"))
+            direct.union(movies.frame.selectExpr("shares", "-stiffness"))
             .select("*", F.explode("shares").alias("a"))
             .select("a", "weight", F.explode("shares").alias("b"))
             .groupBy("a.place", "b.place")
@@ -205,6 +232,96 @@ class _System:
         return system
 
 
+class _SystemInBlocks(_System):
+    """The same system for movies that can be broadcast: its cells rest in blocks of users."""
+
+    def _cells(self, train: DataFrame) -> Table:
+        calendar = {column: ([], []) for column in TIME_COLUMNS}
+        for place, key in enumerate(self.time_keys):
+            values, places = calendar[EFFECT_KEYS[key.effect]]
+            values.append(_NULL_KEY if key.key_value is None else key.key_value)
+            places.append(place)
+        movie_ids, _ = _in_order(self.start.effects["b_i"], "n")
+        lay_out = partial(_lay_out, movie_ids=movie_ids, calendar=calendar)
+        excess = (F.col("rating") - self.start.mu).alias("excess")
+        rows = train.select(F.col("user_id").cast("long"), "movie_id", *TIME_COLUMNS, excess)
+        filled = rows.fillna(_NULL_KEY, TIME_COLUMNS)
+        return pack_sums_by_user(filled, rows.columns[:-1], self.start.n, lay_out)
+
+    def _rests(
+        self, movies: Table, point: str, times: np.ndarray, with_ratings: bool
+    ) -> tuple[DataFrame, np.ndarray]:
+        ids, values = _in_order(movies, point)
+        effects = _Effects(values, times, self.penalty, with_ratings)
+        sums = sum_over_blocks(self.cells, effects, _block_rests, len(ids) + len(times)).ravel()
+        by_movie = pa.table({"movie_id": ids, "rest": sums[: len(ids)]})
+        return F.broadcast(movies.frame.sparkSession.createDataFrame(by_movie)), sums[len(ids) :]
+
+    def _users(self, movies: Table, times: np.ndarray) -> DataFrame:
+        effects = _Effects(_in_order(movies, "value")[1], times, self.penalty, with_ratings=True)
+        schema = "user_id bigint, n bigint, value array<double>"
+        return map_blocks(self.cells, effects, _block_users, schema)
+
+
+class _Block(NamedTuple):
+    """Users with their numbers of cells, and those cells. ``places`` has a row per time effect."""
+
+    user_ids: np.ndarray
+    sizes: np.ndarray
+    movie: np.ndarray
+    places: np.ndarray
+    n: np.ndarray
+    excess: np.ndarray
+
+    def per_user(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.sizes.cumsum() - self.sizes, dtype=float)
+
+
+class _Effects(NamedTuple):
+    """What a pass sends to every task. Movies are in the order of their ids."""
+
+    movies: np.ndarray
+    times: np.ndarray
+    penalty: float
+    with_ratings: bool
+
+
+def _lay_out(cells: Columns, movie_ids: np.ndarray, calendar: dict[str, tuple]) -> _Block:
+    sizes = run_lengths(cells["user_id"])
+    places = [
+        np.take(own_places, np.searchsorted(values, cells[column]))
+        for column, (values, own_places) in calendar.items()
+    ]
+    numbers = np.searchsorted(movie_ids, cells["movie_id"]), np.stack(places), cells["n"]
+    user_ids = cells["user_id"][sizes.cumsum() - 1]
+    return _Block(user_ids, sizes, *map(compact, numbers), cells["excess"])
+
+
+def _best_user_effects(block: _Block, effects: _Effects) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's residual after movies and time, and each user's best effect for those."""
+    explained = sum(map(effects.times.take, block.places), effects.movies.take(block.movie))
+    residual = (block.excess if effects.with_ratings else 0) - block.n * explained
+    return residual, block.per_user(residual) / (block.per_user(block.n) + effects.penalty)
+
+
+def _block_rests(block: _Block, effects: _Effects) -> np.ndarray:
+    residual, b_u = _best_user_effects(block, effects)
+    rest = residual - block.n * b_u.repeat(block.sizes)
+    by_place = sum(np.bincount(places, rest, len(effects.times)) for places in block.places)
+    return np.r_[np.bincount(block.movie, rest, len(effects.movies)), by_place][:, None]
+
+
+def _block_users(block: _Block, effects: _Effects) -> dict[str, np.ndarray | pa.Array]:
+    n, (_, b_u) = block.per_user(block.n).astype(np.int64), _best_user_effects(block, effects)
+    return {"user_id": block.user_ids, "n": n, "value": to_lists(b_u[:, None])}
+
+
+def _in_order(movies: Table, column: str) -> list[np.ndarray]:
+    """The sorted ids of movies that are few enough to broadcast, and a column of theirs."""
+    table = movies.frame.select("movie_id", column).toArrow().sort_by("movie_id")
+    return [values.to_numpy() for values in table.columns]
+
+
 def _with(movies: Table, **columns: Column) -> Table:
     return replace(movies, frame=movies.frame.withColumns(columns))
 

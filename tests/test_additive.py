@@ -116,3 +116,18 @@ def test_joint_fit_is_the_same_whatever_may_be_broadcast(spark, odd_dir):
             assert_same_table(fitted(), expected)
     finally:
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
+
+
+def test_joint_fit_joins_no_rating_in_its_steps_while_the_movies_are_few(spark, monkeypatch):
+    rows = frame(spark, TRAIN * 300).selectExpr(
+        "*",
+        "int(user_id % 2) AS month_rating",
+        "int(nullif(movie_id, 20)) AS year_release",
+        "25 AS year_rating",
+        "int(25 - nullif(movie_id, 20)) AS years_lapsed",
+    )
+    with monkeypatch.context() as patch:
+        patch.delattr(joint, "lookup")
+        fitted = to_pandas(joint.fit(rows).effect_rows())
+    assert objective_and_largest_refit(to_pandas(rows), fitted)[1] < joint.TOLERANCE
+    assert (fitted.groupby("effect")["n"].sum() == 300 * len(TRAIN)).all()
