@@ -1,8 +1,11 @@
 """Stored blocks: what a task holds and emits does not grow with their number."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from halfstar.models import factors
 from halfstar.operators import blocks
 
 
@@ -52,3 +55,20 @@ def test_many_varied_keys_stay_apart(spark):
     rows = spark.range(512, numPartitions=1).selectExpr("id AS user_id", *others)
     packed = blocks.pack_sums_by_user(rows, keys, 512, lambda block: block["user_id"].tolist())
     assert list(blocks.unpack(packed.frame.toArrow().to_batches())) == [list(range(512))]
+
+
+def test_a_pass_holds_little_memory_however_many_blocks_it_reads():
+    ids = np.arange(200_000)
+    entries = {"user_id": ids // 10, "movie_id": ids % 500, "n": ids * 0 + 1, "total": ids % 9 / 2}
+    pieces = blocks._in_pieces(factors._lay_out(entries, np.arange(500)))
+    sides = [factors._MovieSide(np.ones((500, 2)), 0.1)]
+
+    def peak(count):
+        tracemalloc.start()
+        try:
+            sum(factors._movie_sums(block, sides) for block in blocks.unpack([pieces] * count))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(20) < min(1.1 * peak(3), 30 * len(ids))
