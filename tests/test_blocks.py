@@ -72,3 +72,17 @@ def test_a_pass_holds_little_memory_however_many_blocks_it_reads():
             tracemalloc.stop()
 
     assert peak(20) < min(1.1 * peak(3), 30 * len(ids))
+
+
+def test_entries_travel_in_short_rows_even_if_all_are_bound_for_one_block():
+    entries = np.zeros(50_000, [("user_id", np.int64), ("movie_id", np.int64)])
+    entries["movie_id"] = np.arange(len(entries))
+    sent = blocks._in_parcels(entries, 7)
+    parcels = sent["parcel"].to_pylist()
+    assert len(sent["number"].unique()) == 1 and max(map(len, parcels)) <= 4_096
+    assert b"".join(parcels) == entries.tobytes()
+
+
+def test_packing_leaves_the_batch_limit_of_later_jobs_alone(spark):
+    blocks.pack_sums_by_user(spark.range(10).toDF("user_id"), ["user_id"], 10, len)
+    assert spark.sparkContext.getLocalProperty(blocks._BATCH_BYTES_SETTING) is None
