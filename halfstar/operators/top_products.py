@@ -3,7 +3,8 @@
 Queries are hashed into blocks and items into shards, both of bounded size. A task takes one block
 and one shard, and returns only each query's best. The winners of several shards are then merged.
 Items within the broadcast limit are sent to the executors once. Beyond it, a shard is shuffled to
-each block.
+each block. A block's queries stream past the shard a batch at a time, each with its exclusions, so
+a task's memory follows neither their number nor how much they exclude in all.
 
 A product cannot exceed the product of the two lengths. So a task tries the longest items first, and
 is done with a query once no shorter item could still win (Teflioudi et al., 2015). For most users
@@ -13,8 +14,7 @@ that leaves the greater part of the catalogue unscored.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,23 +70,23 @@ def top_products(
         .select("query", "tile", F.array().alias("banned"), "factors")
         .union(bans.withColumn("factors", F.array()))
     )
-    query_tiles = query_side.repartitionById(blocks * shards, "tile").groupBy("tile")
-    search = partial(_search_tile, length=length, decimals=decimals)
-    # New column names keep Spark from confusing the two sides when they come from one table.
-    item_columns = "item AS id", "factors AS vector", "tile"
+    rows, shared = query_side.withColumn("asks", F.lit(True)), None
     if fits_broadcast(spark, items.size):
-        catalogue = tiled(items.frame, F.lit(0), shard).selectExpr(*item_columns).toArrow()
-        shared = spark.sparkContext.broadcast(catalogue)
-
-        def search_shard(tile: pa.Table) -> pa.Table:
-            own = pc.equal(shared.value["tile"], tile["tile"][0].as_py() % shards)
-            return search(tile, shared.value.filter(own))
-
-        best = query_tiles.applyInArrow(search_shard, _SCHEMA)
+        catalogue = tiled(items.frame, F.lit(0), shard).select("item", "factors", "tile")
+        shared = spark.sparkContext.broadcast(catalogue.toArrow())
     else:
-        item_side = tiled(items.frame, every(blocks), shard).selectExpr(*item_columns)
-        item_tiles = item_side.repartitionById(blocks * shards, "tile").groupBy("tile")
-        best = query_tiles.cogroup(item_tiles).applyInArrow(lambda a, b: search(a, b), _SCHEMA)
+        item_side = tiled(items.frame, every(blocks), shard)
+        rows = rows.union(item_side.select("item", "tile", F.array(), "factors", F.lit(False)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked, own in _whole_queries(batches):
+            if shared is not None:
+                number = asked["tile"][0].as_py() % shards
+                own = shared.value.filter(pc.equal(shared.value["tile"], number))
+            yield from _search_batch(asked, own, length, decimals).to_batches()
+
+    tiles = rows.repartitionById(blocks * shards, "tile").sortWithinPartitions("asks", "query")
+    best = tiles.mapInArrow(search, _SCHEMA)
     if shards == 1:
         return best
     # This rounds exactly as NumPy does within a shard.
@@ -95,16 +95,36 @@ def top_products(
     return best.withColumn("place", place).where(F.col("place") <= length)
 
 
-def _search_tile(
+def _whole_queries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """A sorted tile's queries, about a batch at a time, with the items that came ahead of them.
+
+    The last query of a batch waits for the next, which may begin with its other row.
+    """
+    items, waiting = [], []
+    for batch in filter(len, batches):
+        n_items = batch["asks"].false_count
+        if n_items or not items:
+            items.append(batch[:n_items].select(["query", "factors"]))
+            shard = pa.Table.from_batches(items).rename_columns(["item", "factors"])
+        rows = pa.Table.from_batches([*waiting, batch[n_items:]])
+        of_last = pc.is_in(rows["query"], batch["query"][-1:]).combine_chunks()
+        if of_last.false_count:
+            yield rows[: of_last.false_count], shard
+        waiting = list(filter(len, rows.filter(of_last).to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting), shard
+
+
+def _search_batch(
     query_side: pa.Table, item_side: pa.Table, length: int, decimals: int | None
 ) -> pa.Table:
     asked = query_side.filter(pc.greater(pc.list_value_length(query_side["factors"]), 0))
     if not len(asked) or not len(item_side):
         return pa.table({})
-    rank = len(item_side["vector"][0])
-    queries, items = to_matrix(asked["factors"], rank), to_matrix(item_side["vector"], rank)
+    rank = len(item_side["factors"][0])
+    queries, items = to_matrix(asked["factors"], rank), to_matrix(item_side["factors"], rank)
     longest_first = np.argsort(-np.linalg.norm(items, axis=1))
-    items, ids = items[longest_first], item_side["id"].take(longest_first)
+    items, ids = items[longest_first], item_side["item"].take(longest_first)
 
     owners = pc.list_parent_indices(query_side["banned"].combine_chunks())
     rows = pc.index_in(query_side["query"], asked["query"]).take(owners)

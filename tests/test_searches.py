@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.recommending import hit_rates
 from halfstar.operators import co_rating
+from halfstar.operators import top_products as searching
 from halfstar.operators.co_rating import nearest_movies
 from halfstar.operators.top_products import top_products
 from halfstar.sources.literals import literal_frame
@@ -77,6 +78,31 @@ def test_a_catalogue_within_the_limit_is_not_copied_for_each_block(spark, capsys
     assert "CoGroups" not in plan and plan.count("Scan ExistingRDD") == 1
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_queries_are_searched_a_batch_at_a_time_and_keep_their_exclusions(
+    request, spark, monkeypatch, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    search = searching._search_batch
+
+    def search_few(rows, *others):
+        if len(rows) > 8:
+            raise MemoryError(f"{len(rows)} rows at once")
+        return search(rows, *others)
+
+    monkeypatch.setattr(searching, "_search_batch", search_few)
+    queries = vector_table(spark, "query", np.ones((60, 1)))
+    items = vector_table(spark, "item", 20.0 - np.arange(20)[:, None])
+    excluded = spark.range(60).selectExpr("id AS query", "id % 2 AS item")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = top_products(queries, items, excluded, length=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((row.query, row.item) for row in found) == [(q, 1 - q % 2) for q in range(60)]
+
+
 def test_hit_rates_keep_the_order_of_a_list_and_users_without_one(spark):
     lists = [(1, 2, 10), (1, 1, 30), (1, 3, 20), (3, 1, 10)]
     liked = [(1, 10), (1, 20), (1, 40), (1, 50), (2, 10)]
