@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models import additive, factors
+from halfstar.models.packed import pack_ratings
 from halfstar.sources.scratch import staged
 
 
 def stacked_predictions(train: DataFrame, rows: DataFrame) -> DataFrame:
     """Learn both models from ``train``; add the additive ``base`` and the combined ``pred``."""
-    effects = additive.fit(train)
-    residuals = effects.score(train, "base").selectExpr(
-        "user_id", "movie_id", "rating - base AS rating"
-    )
-    vectors = factors.fit(staged(residuals).frame)
+    packed = pack_ratings(train)
+    effects = additive.fit(train, packed=packed)
+    if packed and additive.suits_blocks(effects):
+        residuals = additive.residuals(effects, packed)
+    else:
+        columns = "user_id", "movie_id", "rating - base AS rating"
+        residuals = staged(effects.score(train, "base").selectExpr(*columns)).frame
+    vectors = factors.fit(residuals)
     pred = F.col("base") + F.coalesce("product", F.lit(0.0))
     scored = vectors.predict(effects.score(rows, "base"), "product")
     return scored.select(*rows.columns, "base", pred.alias("pred"))
